@@ -11,11 +11,12 @@ from pyspark.sql.types import IntegralType, StringType
 from dialbook.operators.filters import drop_missing
 from dialbook.operators.reshape import quoted
 from dialbook.operators.sizing import fits_broadcast, measured, shuffle_partitions
+from dialbook.operators.skew import hot_keys, key_hash
 
 TILE_ROWS = 500
 
-_SAMPLE_SHARE = 0.02
-_MIN_SAMPLED = 8
+# Pieces of a hot key are kept well below a task's share, since two may hash to the same task.
+_WAYS_PER_SHARE = 16
 
 
 def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -51,7 +52,7 @@ def link_groups(
 
     def tiled(side: DataFrame, own: str, opposite: str) -> DataFrame:
         return (
-            attach(side.withColumn("_group", _key_hash(keys)), crowded, ["_group"])
+            attach(side.withColumn("_group", key_hash(keys)), crowded, ["_group"])
             .withColumn(own, _one_of(own, side))
             .withColumn(opposite, _each_of(opposite))
             .drop("_group")
@@ -87,23 +88,20 @@ def lookup(
 
 
 def _salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    hot = _hot_keys(rows, keys)
-    if hot is None:
+    hot = hot_keys(rows, keys)
+    if not hot:
         return rows.join(other, list(keys), how)
+    ways = [math.ceil(shares * _WAYS_PER_SHARE) for shares in hot.values()]
+    splits = rows.sparkSession.createDataFrame(pa.table({"_key": list(hot), "_ways": ways}))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", _key_hash(keys)).join(F.broadcast(hot), "_key", "left")
+        marked = side.withColumn("_key", key_hash(keys)).join(F.broadcast(splits), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_ways")
 
     dealt, copied = salted(rows, _one_of("_ways", rows)), salted(other, _each_of("_ways"))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    """Keys are hashed as text so that both sides agree even if their integer widths differ."""
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
-
-
 def _one_of(ways: str, rows: DataFrame) -> Column:
     """Pick a way for each row. A retried task picks the same, which a random salt would not."""
     plain = [f.name for f in rows.schema if isinstance(f.dataType, IntegralType | StringType)]
@@ -115,23 +113,6 @@ def _each_of(ways: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.coalesce(ways, F.lit(1)) - 1))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more than one task's share of the rows, hence at most one key per task.
-
-    The sample only decides how work is spread; the join itself sees every row.
-    """
-    tasks = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(_key_hash(keys).alias("_key")).sample(_SAMPLE_SHARE, seed=0)
-    commonest = sample.rollup("_key").count().orderBy(F.desc("count")).limit(tasks + 1)
-    counts = dict(commonest.collect())
-    fair_share = max(counts.pop(None, 0) / tasks, _MIN_SAMPLED)
-    ways = {key: math.ceil(4 * n / fair_share) for key, n in counts.items() if n >= fair_share}
-    if not ways:
-        return None
-    table = pa.table({"_key": list(ways), "_ways": list(ways.values())})
-    return rows.sparkSession.createDataFrame(table)
-
-
 def _crowded_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int
 ) -> DataFrame:
@@ -139,7 +120,7 @@ def _crowded_keys(
 
     def groups(side: DataFrame, is_left: bool) -> DataFrame:
         keyed = side.select(*keys).dropna()
-        return keyed.select(_key_hash(keys).alias("_group"), F.lit(is_left).alias("is_left"))
+        return keyed.select(key_hash(keys).alias("_group"), F.lit(is_left).alias("is_left"))
 
     return (
         groups(left, True)

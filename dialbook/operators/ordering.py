@@ -9,13 +9,17 @@ executor's work is redone.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dialbook.operators.skew import hot_keys, key_hash
 from dialbook.scratch import materialize
 
+_Function = Callable[..., Column]
+
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add the column ``name``, counting without gaps from ``start`` in the given order."""
@@ -49,85 +53,103 @@ class SplitWindow:
     """Window functions over ordered groups of any size.
 
     ``SplitWindow.over(rows, keys, order).lag(value, name).result()`` gives what ``lag(value)``
-    gives over ``Window.partitionBy(keys).orderBy(order)``. ``order`` must be unique in a group.
+    gives over ``Window.partitionBy(keys).orderBy(order)``; ``order`` must be unique in a group.
+    Groups that fit in a task do use that window. Only the hot ones are sliced.
     """
 
-    sliced: DataFrame
+    ordinary: DataFrame
+    sliced: DataFrame | None
     keys: Sequence[str]
     order: str
 
     @classmethod
-    def over(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "SplitWindow":
-        """Cut ``rows`` into slices; a large group spans several."""
-        ranged = rows.repartitionByRange(*keys, order)
-        return cls(materialize(ranged.withColumn("_slice", F.spark_partition_id())), keys, order)
-
-    def lag(self, value: Column, name: str) -> "SplitWindow":
+    def over(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
+        """Set the hot groups of ``rows`` apart and cut them into slices."""
+        hot = hot_keys(rows, keys)
+        if not hot:
+            return cls(rows, None, keys, order)
+        is_hot = key_hash(keys).isin(list(hot))
+        ranged = rows.where(is_hot).repartitionByRange(*keys, order)
+        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+        return cls(rows.where(~is_hot), sliced, keys, order)
+
+    def lag(self, value: Column, name: str) -> Self:
         """Add the value of the group's previous row, null on its first."""
         return self._neighbour(value, name, F.lag, F.max_by)
 
-    def lead(self, value: Column, name: str) -> "SplitWindow":
+    def lead(self, value: Column, name: str) -> Self:
         """Add the value of the group's next row, null on its last."""
         return self._neighbour(value, name, F.lead, F.min_by)
 
-    def running_sum(self, value: Column, name: str) -> "SplitWindow":
+    def running_sum(self, value: Column, name: str) -> Self:
         """Add the sum of the group's values up to and including each row; nulls count as 0."""
-        return self._running(value, name, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+        return self._running(F.zeroifnull(value), name, F.sum, lambda a, b: a + F.zeroifnull(b))
 
-    def running_min(self, value: Column, name: str) -> "SplitWindow":
+    def running_min(self, value: Column, name: str) -> Self:
         """Add the least of the group's values up to and including each row."""
         return self._running(value, name, F.min, F.least)
 
-    def row_number(self, name: str) -> "SplitWindow":
+    def row_number(self, name: str) -> Self:
         """Add each row's position in its group, from 1."""
         return self.running_sum(F.lit(1), name)
 
     def result(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop("_slice")
-
-    def _neighbour(
-        self,
-        value: Column,
-        name: str,
-        shift: Callable[[Column | str], Column],
-        at_edge: Callable[[Column, str], Column],
-    ) -> "SplitWindow":
+        if self.sliced is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.sliced.drop("_slice"))
+
+    def _neighbour(self, value: Column, name: str, shift: _Function, at_edge: _Function) -> Self:
         # The struct tells a neighbour whose value is null from no neighbour at all.
         boxed = F.struct(value.alias("value"))
-        carried = self._with_carry(
-            at_edge(boxed, self.order), shift("_summary").over(self._across_slices())
+        return self._add(
+            name,
+            whole=shift(value).over(self._window()),
+            summary=at_edge(boxed, self.order),
+            carry=shift("_summary").over(self._across_slices()),
+            carried=F.coalesce(shift(boxed).over(self._window("_slice")), "_carry")["value"],
         )
-        neighbour = F.coalesce(shift(boxed).over(self._within_slice()), "_carry")["value"]
-        return replace(self, sliced=carried.withColumn(name, neighbour).drop("_carry"))
-
-    def _running(
-        self,
-        value: Column,
-        name: str,
-        aggregate: Callable[[Column | str], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> "SplitWindow":
-        earlier_slices = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, 0)
-        carried = self._with_carry(aggregate(value), aggregate("_summary").over(earlier_slices))
-        total = combine(aggregate(value).over(so_far), F.col("_carry"))
-        return replace(self, sliced=carried.withColumn(name, total).drop("_carry"))
-
-    def _with_carry(self, summary: Column, carry: Column) -> DataFrame:
-        """Only one group can straddle a cut, so there is at most one carry per slice."""
-        group = F.struct(*self.keys)
-        carries = (
-            self.sliced.groupBy("_slice", *self.keys)
-            .agg(summary.alias("_summary"))
-            .select("_slice", group.alias("_group"), carry.alias("_carry"))
-            .where(F.isnotnull("_carry"))
+
+    def _running(self, value: Column, name: str, aggregate: _Function, combine: _Function) -> Self:
+        def up_to(window: WindowSpec, last: int) -> WindowSpec:
+            return window.rowsBetween(Window.unboundedPreceding, last)
+
+        in_slice = aggregate(value).over(up_to(self._window("_slice"), 0))
+        return self._add(
+            name,
+            whole=aggregate(value).over(up_to(self._window(), 0)),
+            summary=aggregate(value),
+            carry=aggregate("_summary").over(up_to(self._across_slices(), -1)),
+            carried=combine(in_slice, F.col("_carry")),
         )
-        grouped = self.sliced.withColumn("_group", group)
-        return grouped.join(F.broadcast(carries), ["_slice", "_group"], "left").drop("_group")
 
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy("_slice", *self.keys).orderBy(self.order)
+    def _add(
+        self, name: str, whole: Column, summary: Column, carry: Column, carried: Column
+    ) -> Self:
+        """Add ``whole`` to ordinary groups, and ``carried`` to sliced ones.
+
+        Each slice of a group is reduced to its ``summary``, and gets a ``carry`` from the other
+        slices' summaries. Only one group can straddle a cut, so there is one carry per cut at most.
+        """
+        sliced = self.sliced
+        if sliced is not None:
+            group = F.struct(*self.keys).alias("_group")
+            carries = (
+                sliced.groupBy("_slice", *self.keys)
+                .agg(summary.alias("_summary"))
+                .select("_slice", group, carry.alias("_carry"))
+                .where(F.isnotnull("_carry"))
+            )
+            sliced = (
+                sliced.select("*", group)
+                .join(F.broadcast(carries), ["_slice", "_group"], "left")
+                .withColumn(name, carried)
+                .drop("_group", "_carry")
+            )
+        return replace(self, ordinary=self.ordinary.withColumn(name, whole), sliced=sliced)
+
+    def _window(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(*within, *self.keys).orderBy(self.order)
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_slice")

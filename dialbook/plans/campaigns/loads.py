@@ -23,7 +23,7 @@ def load_account(load: CampaignLoad) -> DataFrame:
         before = load.warehouse.read(table, before=load.load_id)
         overwritten = before.where(F.lit(False))
         if table == tables.CONTACTS:
-            keys = distinct_keys(load.screening.loaded, ["id_empresario"])
+            keys = distinct_keys(load.written(Stage.MEMBERSHIPS), ["id_empresario"])
             overwritten = before.join(keys, "id_empresario", "semi")
         after = load.warehouse.read(table)
         counts = count_rows(rows_before=before, rows_overwritten=overwritten, rows_after=after)

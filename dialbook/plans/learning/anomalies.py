@@ -31,6 +31,9 @@ ANOMALY_SCORE = 5.0
 _LEAST_VARIANCE = 0.02**2
 _MEDIAN_OF_SQUARED_NORMAL = 0.455
 
+# Small files seldom show a rare signal at all, so they count for less in the median.
+_ROWS_FOR_A_FULL_VOTE = 500
+
 _FILE = ["file_id", "id_campania"]
 
 
@@ -63,8 +66,10 @@ def signal_shares(rows: DataFrame, countries: DataFrame, centres: DataFrame) ->
 def file_anomalies(shares: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """One row per file, with the signal that it shows most in excess of its peers."""
     shares = materialize(shares.withColumn("norm", F.struct("signal", "peers")))
+    # Four decimals bound the distinct values that the weighted median has to hold.
+    vote = F.least("file_rows", F.lit(_ROWS_FOR_A_FULL_VOTE))
     norms = shares.groupBy("norm").agg(
-        _median(F.col("share")).alias("usual_share"),
+        F.percentile(F.round("share", 4), 0.5, vote).alias("usual_share"),
         (math.pi / 2 * F.avg(1 / F.col("file_rows")) / F.count("*")).alias("norm_variance"),
     )
     compared = attach(shares, norms, ["norm"]).withColumns(
@@ -74,8 +79,9 @@ def file_anomalies(shares: DataFrame, threshold: float = ANOMALY_SCORE) -> DataF
         }
     )
     beyond_chance = F.pow("excess", 2) / _MEDIAN_OF_SQUARED_NORMAL - F.col("by_chance")
+    typical = F.percentile_approx(beyond_chance, 0.5)
     spreads = compared.groupBy("signal").agg(
-        F.greatest(_median(beyond_chance), F.lit(_LEAST_VARIANCE)).alias("between_files")
+        F.greatest(typical, F.lit(_LEAST_VARIANCE)).alias("between_files")
     )
     scored = attach(compared, measured(spreads), ["signal"]).withColumn(
         "score", F.expr("round(excess / sqrt(by_chance + between_files), 3)")
@@ -85,10 +91,6 @@ def file_anomalies(shares: DataFrame, threshold: float = ANOMALY_SCORE) -> DataF
     return worst.withColumn("anomalous", F.col("score") >= threshold)
 
 
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5)
-
-
 def _angle(share: str) -> Column:
     """Anscombe's transform, under which any share of n rows varies by chance by about 1 / n."""
     return F.expr(f"2 * asin(sqrt(({share} * file_rows + 3 / 8) / (file_rows + 3 / 4)))")

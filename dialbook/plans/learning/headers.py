@@ -138,8 +138,9 @@ def _settle(claims: Column) -> Column:
 
 
 def _confidence(role: Column) -> Column:
-    """The role's share of the column's likelihood over all roles."""
-    roles = F.lit([*PERSONAL_COLUMNS, ATTRIBUTE])
+    """The role's share of the column's likelihood over the roles that no other column took."""
+    taken = F.array_remove(F.map_values("chosen"), role)
+    roles = F.array_except(F.lit([*PERSONAL_COLUMNS, ATTRIBUTE]), taken)
     total = F.aggregate(roles, F.lit(0.0), lambda so_far, other: so_far + F.exp(_score(other)))
     return F.round(F.exp(_score(role)) / total, 4)
 

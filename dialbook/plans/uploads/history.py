@@ -8,12 +8,13 @@ from dialbook.functions.csv_text import without_bom
 from dialbook.operators.ordering import SplitWindow
 from dialbook.operators.reshape import compute_once
 from dialbook.plans.uploads.parsing import split_uploads
+from dialbook.scratch import materialize
 from dialbook.sources.warehouse import Warehouse
 
 
 def header_changes(uploads: DataFrame) -> DataFrame:
     """The attribute names by which each valid upload differs from its campaign's previous one."""
-    headers = (
+    headers = materialize(
         split_uploads(uploads)
         .groupBy("id_campania", "upload_id", "attribute_names")
         .agg(F.bool_and(F.col("status") == "ok").alias("valid"))
@@ -47,7 +48,7 @@ def upload_copies(uploads: DataFrame) -> DataFrame:
     Files are compared by length and SHA-256 digest, so that their content is never shuffled.
     """
     same = ["id_campania", "content_bytes", "digest"]
-    digests = (
+    digests = materialize(
         compute_once(uploads, "content", without_bom(F.col("content")))
         .select(
             "upload_id",

@@ -4,6 +4,7 @@ from itertools import groupby, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dialbook import tables
 from dialbook.operators.dedup import keep_last
@@ -22,6 +23,8 @@ _STATE, _ADDED, _CHANGED = "state", "added", "changed"
 # Reading a table joins it to its pending changes, so after this many they are folded into it.
 MAX_PENDING_CHANGES = 16
 
+_MAX_REMEMBERED_SCHEMAS = 1000
+
 
 class Warehouse:
     """Parquet tables that start as ``<source>/<table>.parquet`` and change under ``destination``.
@@ -38,6 +41,7 @@ class Warehouse:
         self.spark = spark
         self.source = str(source).rstrip("/")
         self.destination = str(destination or scratch_folder(spark)).rstrip("/")
+        self._schemas: dict[str, StructType] = {}
 
     def source_path(self, table: str) -> str:
         """Where the table lay before any change."""
@@ -56,13 +60,13 @@ class Warehouse:
         parts = self._parts(table, before)
         state = None
         if not parts or (parts[0].kind != _STATE and self._in_source(table)):
-            state = self.spark.read.parquet(self.source_path(table))
+            state = self._scan(self.source_path(table))
         for kind, run in groupby(parts, key=lambda part: part.kind):
             paths = [part.path for part in run]
             if kind == _CHANGED:
                 state = self._with_changes(state, paths, tables.KEYS[table])
             elif state is None:
-                state = self.spark.read.parquet(*paths)
+                state = self._scan(*paths)
             else:
                 state = state.unionByName(self.spark.read.schema(state.schema).parquet(*paths))
         return state
@@ -76,7 +80,7 @@ class Warehouse:
         parts = finished_parts(self.spark, self.folder(table), checked_label(label))
         if not parts:
             raise LookupError(f"{table} has no finished write labelled {label}")
-        return self.spark.read.parquet(parts[0].path)
+        return self._scan(parts[0].path)
 
     def replace(self, table: str, state: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``state`` the whole table, and return it as written."""
@@ -104,7 +108,20 @@ class Warehouse:
         if label is not None and self.has_written(table, label):
             return self.written(table, label)
         path = write_part(self.spark, rows.write.format("parquet"), self.folder(table), kind, label)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self._remember(path, rows.schema)
+        return self._scan(path)
+
+    def _scan(self, *paths: str) -> DataFrame:
+        """Read folders that share a schema. Inferring it costs a Spark job, so it is done once."""
+        if paths[0] in self._schemas:
+            return self.spark.read.schema(self._schemas[paths[0]]).parquet(*paths)
+        rows = self.spark.read.parquet(*paths)
+        self._remember(paths[0], rows.schema)
+        return rows
+
+    def _remember(self, path: str, schema: StructType) -> None:
+        if len(self._schemas) < _MAX_REMEMBERED_SCHEMAS:
+            self._schemas[path] = schema
 
     def _in_source(self, table: str) -> bool:
         return bool(matching_paths(self.spark, self.source_path(table)))
@@ -119,7 +136,7 @@ class Warehouse:
     def _with_changes(
         self, state: DataFrame | None, paths: list[str], keys: tuple[str, ...]
     ) -> DataFrame:
-        changes = self.spark.read.parquet(*paths).withColumn("_path", F.col("_metadata.file_path"))
+        changes = self._scan(*paths).withColumn("_path", F.col("_metadata.file_path"))
         newest = keep_last(changes, keys, ["_path"]) if len(paths) > 1 else changes
         newest = newest.drop("_path")
         return newest if state is None else upsert(state, newest, keys)
