@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,8 +30,9 @@ MISSING_TOKENS = (
     "null",
 )
 
-DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy")
+MONTH_FIRST_LAYOUT = "MM/dd/yyyy"
 DAY_FIRST_LAYOUT = "dd/MM/yyyy"
+DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", MONTH_FIRST_LAYOUT)
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}(\.0+)?\z"
 _DECIMAL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
@@ -61,7 +62,7 @@ def text_or_default(cell: Column, default: str = "") -> Column:
 
 def remove_chars(text: Column, chars: str = ",") -> Column:
     """The text without any of ``chars``; nothing is trimmed."""
-    return F.translate(text, chars, "")
+    return reduce(F.replace, map(F.lit, chars), text)
 
 
 def clamp_enum(cell: Column, allowed: Sequence[str], default: str) -> Column:

@@ -5,9 +5,14 @@ with a header of its own. All quantifiers below are possessive, so matching take
 constant stack however long a cell is.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The delimiters that spreadsheets use, most common first.
+DELIMITERS = ",;\t|"
+
 _BOM = b"\xef\xbb\xbf"
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _LINE_END = r"\r?(?:\n|\z)"
@@ -49,7 +54,27 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def has_broken_quotes(record: Column) -> Column:
+def has_broken_quotes(record: Column, delimiters: str = ",") -> Column:
     """Whether a quoted cell of the record never closes, or goes on after closing."""
-    cell = f'(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+)'
-    return record.contains('"') & ~record.rlike(rf"\A{cell}(?:,{cell})*+\z")
+    cell = f'(?:"{_INSIDE_QUOTES}"|(?!")[^{delimiters}]*+)'
+    return record.contains('"') & ~record.rlike(rf"\A{cell}(?:[{delimiters}]{cell})*+\z")
+
+
+def guess_delimiter(header: Column) -> Column:
+    """The one of :data:`DELIMITERS` that occurs most often in a header line."""
+    candidates = (
+        F.struct(F.regexp_count(header, F.lit(f"[{d}]")), F.lit(-rank), F.lit(d).alias("delimiter"))
+        for rank, d in enumerate(DELIMITERS)
+    )
+    return F.greatest(*candidates)["delimiter"]
+
+
+def by_delimiter(delimiter: Column, expression: Callable[[str], Column]) -> Column:
+    """The expression made for whichever of :data:`DELIMITERS` a row has."""
+    return F.coalesce(*(F.when(delimiter == d, expression(d)) for d in DELIMITERS))
+
+
+def join_cells(cells: Column) -> Column:
+    """A comma-separated record of the cells, each in quotes; null cells are empty."""
+    escaped = F.transform(cells, lambda cell: F.replace(cell, F.lit('"'), F.lit('""')))
+    return F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))

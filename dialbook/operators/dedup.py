@@ -1,7 +1,8 @@
 """Keeping one row per key.
 
 These are aggregations rather than windows: each task reduces its own rows first, so a key that
-holds most of the table sends one row per task through the shuffle.
+holds most of the table sends one row per task through the shuffle. Rows are sorted by key on the
+way, which is fastest with the most varied key first.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,7 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialbook.operators.joins import attach
 from dialbook.operators.reshape import quoted
+from dialbook.operators.sizing import measured
 
 Order = Sequence[str | Column]
 
@@ -29,6 +32,17 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys).distinct()
 
 
+def surplus_rows(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """All rows but the one with the lowest id of each key, which they name as ``kept_id``."""
+    repeated = (
+        rows.groupBy(*keys)
+        .agg(F.min(id_column).alias("kept_id"), F.count("*").alias("times"))
+        .where("times > 1")
+        .drop("times")
+    )
+    return attach(rows, measured(repeated), keys, "inner").where(F.col(id_column) > F.col("kept_id"))
+
+
 def _keep(
     choose: Callable[[Column, Column], Column],
     rows: DataFrame,

@@ -45,12 +45,12 @@ def similar_pairs(
 def _candidates(sets: DataFrame, threshold: float, bands: int, band_width: int) -> DataFrame:
     """The pairs of sets that agree on a whole band and are near enough in size."""
     hashes = F.transform("tokens", lambda token: F.xxhash64("block", token))
-    signed = materialize(
-        spread(sets).select(
-            "set", F.size("tokens").alias("size"), _band_keys(hashes, bands, band_width).alias("keys")
-        )
-    )
-    buckets = signed.select("set", "size", F.explode("keys"))
+    keys = _band_keys(hashes, bands, band_width).alias("keys")
+    signed = materialize(spread(sets).select("set", F.size("tokens").alias("size"), keys))
+    buckets = signed.select("set", "size", F.explode("keys").alias("bucket"))
+    # Nearly all buckets hold a single set, and need not go through the join.
+    shared = materialize(buckets.groupBy("bucket").count().where("count > 1"))
+    buckets = materialize(attach(buckets, shared, ["bucket"], "semi"))
     left, right = (buckets.toDF(f"set_{side}", f"size_{side}", "bucket") for side in "ab")
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
     return (

@@ -32,12 +32,13 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to the cores ahead of costly per-row work.
 
-    A Parquet row group is read by one task. Inputs with enough row groups are not shuffled.
+    A Parquet row group is read by one task. Inputs with enough row groups are not shuffled. A
+    stream has no size of its own, so it is ``sized_like`` the files that it is about to read.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
+    size = estimated_bytes(rows if sized_like is None else sized_like)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows

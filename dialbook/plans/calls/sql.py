@@ -16,3 +16,8 @@ CALL_COVERAGE = """
         count(DISTINCT id_campania_eo) FILTER (en_llamada) AS locked,
         called / memberships AS coverage
     FROM campania_eos LEFT JOIN registro_llamadas USING (id_campania_eo) GROUP BY id_campania"""
+
+RELOGGED_CALLS = """
+    SELECT a.id_registro, id_campania_eo, id_usuario, inicio, min(b.id_registro) AS kept_id
+    FROM registro_llamadas a JOIN registro_llamadas b USING (id_campania_eo, id_usuario, inicio)
+    WHERE b.id_registro < a.id_registro GROUP BY ALL"""

@@ -49,7 +49,7 @@ def winning_rows(loaded: DataFrame) -> DataFrame:
 
 def contacts_per_file(loaded: DataFrame, countries: DataFrame, centres: DataFrame) -> DataFrame:
     """One clean contact per file and key, taken wholly from the key's first row in the file."""
-    firsts = keep_first(_personal(loaded), ["file_id", "id_empresario"], ["row_id"])
+    firsts = keep_first(_personal(loaded), ["id_empresario", "file_id"], ["row_id"])
     return clean_contacts(firsts, countries, centres)
 
 

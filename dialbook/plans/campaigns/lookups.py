@@ -48,7 +48,7 @@ def lookup_candidates(rows: DataFrame, countries: DataFrame, centres: DataFrame)
 
 def countries_by_contact(rows: DataFrame, countries: DataFrame) -> DataFrame:
     """For each row, the country given by every row of its contact in the same file."""
-    contact = ["file_id", "id_empresario"]
+    contact = ["id_empresario", "file_id"]
     keyed = drop_missing(rows, ["id_empresario"])
     entries = with_country(
         keyed.select(*contact, F.col("row_id").alias("source_row_id"), "pais"),

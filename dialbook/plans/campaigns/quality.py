@@ -49,7 +49,7 @@ def file_quality(rows: DataFrame, countries: DataFrame, centres: DataFrame) -> D
 
 def discarded_values(rows: DataFrame) -> DataFrame:
     """Each cell of a contact's later rows in a file that differs from its first row's."""
-    contact, compared = ["file_id", "id_empresario"], PERSONAL_COLUMNS[1:]
+    contact, compared = ["id_empresario", "file_id"], PERSONAL_COLUMNS[1:]
     cells = F.struct(*(null_if_token(F.col(name)).alias(name) for name in compared))
     keyed = drop_missing(rows, ["id_empresario"]).select(*contact, "row_id", cells.alias("cells"))
     repeated = measured(
@@ -60,9 +60,10 @@ def discarded_values(rows: DataFrame) -> DataFrame:
     repeats = materialize(attach(keyed, repeated, contact, "inner"))
     kept = repeats.where("row_id = kept_row_id").select(*contact, F.col("cells").alias("kept"))
     later = attach(repeats.where("row_id > kept_row_id"), kept, contact, "inner")
+    ids = ["file_id", "id_empresario", "kept_row_id"]
     return conform(
-        unpivot_differences(later, ["row_id", *contact, "kept_row_id"], compared, "kept", "cells"),
-        ["row_id", "column_name", *contact, "kept_row_id", "kept_value", "discarded_value"],
+        unpivot_differences(later, ["row_id", *ids], compared, "kept", "cells"),
+        ["row_id", "column_name", *ids, "kept_value", "discarded_value"],
         {"old": "kept_value", "new": "discarded_value"},
     )
 

@@ -1,6 +1,6 @@
 """What the campaign jobs return, in DuckDB's SQL."""
 
-from dialbook.plans.sql import bad_number, date, each, missing, value
+from dialbook.plans.sql import YEAR, bad_number, date, each, missing, value
 from dialbook.tables import CONTACT_VALUES, PERSONAL_COLUMNS
 
 _VALUES = ", ".join(CONTACT_VALUES)
@@ -202,3 +202,25 @@ DISCARDED_VALUES = f"""
         SELECT * FROM campaign_rows WHERE NOT {_KEYLESS}
         QUALIFY row_id = min(row_id) OVER (PARTITION BY file_id, id_empresario))
     SELECT * FROM ({_CONFLICTS}) WHERE kept_value IS DISTINCT FROM discarded_value"""
+
+MISREAD_DATES = rf"""
+    WITH dates AS (
+        SELECT file_id, row_id, id_empresario, fecha_alta,
+            try_strptime(fecha_alta, '%m/%d/%Y') AS loaded_as,
+            try_strptime(fecha_alta, '%d/%m/%Y') AS corrected
+        FROM campaign_rows WHERE regexp_full_match(fecha_alta, '\d\d/\d\d/{YEAR}')),
+    day_first AS (
+        SELECT file_id FROM dates GROUP BY file_id
+        HAVING count(corrected) FILTER (loaded_as IS NULL)
+            > count(loaded_as) FILTER (corrected IS NULL))
+    SELECT * FROM dates SEMI JOIN day_first USING (file_id)
+    WHERE corrected IS NOT NULL AND corrected IS DISTINCT FROM loaded_as"""
+
+_TIDY_KEY = r"regexp_replace(lower(trim(id_empresario, ' ')), '^0*([0-9]+)(\.0)?$', '\1')"
+
+MANGLED_KEYS = f"""
+    WITH stored AS (SELECT id_empresario AS key, {_TIDY_KEY} AS tidy FROM empresarios)
+    SELECT id_empresario, count(DISTINCT row_id) AS file_rows, min(file_id) AS first_file_id,
+        min(key) AS stored_id, count(DISTINCT key) AS stored_matches
+    FROM campaign_rows ANTI JOIN empresarios USING (id_empresario) JOIN stored ON tidy = {_TIDY_KEY}
+    WHERE NOT {_KEYLESS} AND NOT {missing("key")} GROUP BY id_empresario"""

@@ -83,3 +83,18 @@ SCHEMA_PROFILE = f"""
     SELECT path, json_type, count(*) AS occurrences, count(DISTINCT delivery_id) AS deliveries,
         min(received_at) AS first_seen, max(received_at) AS last_seen
     FROM ({_nodes("'*'")}) GROUP BY path, json_type"""
+
+SIGNATURE_FAILURES = f"""
+    WITH signed AS MATERIALIZED (
+        SELECT received_at, coalesce(body, ''::BLOB) AS content, coalesce(signature, '') AS sent,
+            {_hmac(SAMPLE_KEY)} AS due
+        FROM deliveries)
+    SELECT received_at::DATE AS received_day,
+        CASE WHEN sent = '' THEN 'absent' WHEN lower(sent) = due THEN 'upper_case'
+            WHEN trim(sent, ' ') = due THEN 'padded' WHEN ends_with(sent, due) THEN 'prefixed'
+            WHEN length(sent) >= 16 AND starts_with(due, sent) THEN 'cut_short'
+            ELSE 'mismatch' END AS cause,
+        count(*) AS deliveries, count(DISTINCT content) AS bodies,
+        count(DISTINCT content) FILTER (content NOT IN (SELECT content FROM signed WHERE sent = due))
+            AS lost_bodies
+    FROM signed WHERE sent <> due GROUP BY 1, 2"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dialbook import tables
 from dialbook.functions.identifiers import phone_identifier
 from dialbook.operators.joins import attach
-from dialbook.scratch import materialize
+from dialbook.scratch import cached, materialize
 from dialbook.sources.warehouse import Warehouse
 
 SCORED_FROM = date(2024, 9, 1)
@@ -56,19 +56,21 @@ def answer_probabilities(features: DataFrame, scored_from: date = SCORED_FROM) -
     """Fit a logistic regression on the calls before a day, and score the calls from then on."""
     inputs = [name for name in features.columns if name not in ("id_registro", "day", "answered")]
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1 << 14)
-    calls = hasher.transform(materialize(features))
-    past = calls.where(F.col("day") < scored_from).withColumn("label", F.expr("double(answered)"))
-    scored = calls.where(F.col("day") >= scored_from)
+    calls = materialize(features)
+    scored = hasher.transform(calls.where(F.col("day") >= scored_from))
+    # Calls that are alike count as one weighted case, so the fit iterates over far fewer rows.
+    cases = calls.where(F.col("day") < scored_from).groupBy(*inputs, "answered").count()
 
-    total, answered = past.agg(F.count("*"), F.count_if("answered")).first()
-    if answered in (0, total):
-        probability = F.lit((answered + 1) / (total + 2))
-    else:
-        regression = LogisticRegression(
-            regParam=_PRIOR_CALLS / 4 / total, standardization=False, tol=1e-4
-        )
-        scored = regression.fit(past).transform(scored)
-        probability = vector_to_array(F.col("probability"))[1]
+    with cached(cases.withColumn("label", F.col("answered").cast("double"))) as past:
+        total, answered = past.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
+        if answered in (0, total):
+            probability = F.lit((answered + 1) / (total + 2))
+        else:
+            regression = LogisticRegression(
+                weightCol="count", regParam=_PRIOR_CALLS / total, tol=1e-4
+            )
+            scored = regression.fit(hasher.transform(past)).transform(scored)
+            probability = vector_to_array(F.col("probability"))[1]
     return scored.select("id_registro", "answered", probability.alias("probability"))
 
 

@@ -6,12 +6,22 @@ among attributes. A refused file's column is then scored against each of these b
 log-likelihood, as in naive Bayes, so that cells can overrule a wrong or absent heading.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialbook import tables
 from dialbook.functions.cells import null_if_token
-from dialbook.functions.csv_text import decode_utf8, split_cells, split_records, without_bom
+from dialbook.functions.csv_text import (
+    DELIMITERS,
+    by_delimiter,
+    decode_utf8,
+    guess_delimiter,
+    split_cells,
+    split_records,
+    without_bom,
+)
 from dialbook.functions.identifiers import plain_letters, word_trigrams
 from dialbook.operators.joins import attach
 from dialbook.operators.reshape import compute_once
@@ -21,7 +31,6 @@ from dialbook.sources.warehouse import Warehouse
 from dialbook.tables import PERSONAL_COLUMNS
 
 ATTRIBUTE = "attribute"
-DELIMITERS = ",;\t|"
 
 # A clue rarer than this says nothing about a column. That also bounds the size of the model.
 _RAREST_CLUE = 1e-4
@@ -70,18 +79,14 @@ def propose_columns(refused: DataFrame, profiles: DataFrame) -> DataFrame:
 def _cells_by_position(uploads: DataFrame) -> DataFrame:
     """Every cell of the uploads, each split by the delimiter most frequent in its first line."""
     lines = split_records(decode_utf8(without_bom(F.col("content"))), DELIMITERS)
-    counts = (
-        F.struct(F.regexp_count(F.get("lines", 0), F.lit(f"[{d}]")), F.lit(-rank), F.lit(d))
-        for rank, d in enumerate(DELIMITERS)
-    )
     records = (
         compute_once(uploads, "lines", lines)
-        .withColumn("delimiter", F.greatest(*counts)["col3"])
+        .withColumn("delimiter", guess_delimiter(F.get("lines", 0)))
         .select("upload_id", "delimiter", F.posexplode("lines").alias("record_no", "line"))
     )
-    cells = (F.when(F.col("delimiter") == d, split_cells(F.col("line"), d)) for d in DELIMITERS)
+    cells = by_delimiter(F.col("delimiter"), partial(split_cells, F.col("line")))
     return records.select(
-        "upload_id", "delimiter", "record_no", F.posexplode(F.coalesce(*cells)).alias("pos", "text")
+        "upload_id", "delimiter", "record_no", F.posexplode(cells).alias("pos", "text")
     ).withColumn("column_no", F.col("pos").cast("bigint") + 1)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dialbook import tables
 from dialbook.functions.cells import clamp_enum, text_or_default
+from dialbook.operators.dedup import surplus_rows
 from dialbook.operators.filters import drop_missing
 from dialbook.operators.joins import attach
 from dialbook.operators.mutations import repoint
@@ -49,17 +50,8 @@ def repaired_contacts(contacts: DataFrame, centres: DataFrame) -> DataFrame:
 def surplus_memberships(memberships: DataFrame) -> DataFrame:
     """A contact's memberships in a campaign after the first, whose key is ``kept_id``."""
     member = ["id_campania", "id_empresario"]
-    repeated = (
-        drop_missing(memberships, ["id_empresario"])
-        .groupBy(*member)
-        .agg(F.min(_MEMBERSHIP).alias("kept_id"), F.count("*").alias("times"))
-        .where("times > 1")
-    )
-    return (
-        attach(memberships, measured(repeated), member, "inner")
-        .where(F.col(_MEMBERSHIP) != F.col("kept_id"))
-        .select(_MEMBERSHIP, *member, "kept_id")
-    )
+    keyed = drop_missing(memberships, ["id_empresario"]).select(_MEMBERSHIP, *member)
+    return surplus_rows(keyed, member, _MEMBERSHIP)
 
 
 def largest_campaign(memberships: DataFrame) -> int | None:
@@ -151,3 +143,10 @@ def rehearse_largest_purge(spark: SparkSession, source: str) -> DataFrame:
     """A trial run of :func:`purge_campaign` on the largest campaign, in a scratch folder."""
     campaign = largest_campaign(Warehouse(spark, source).read(tables.MEMBERSHIPS))
     return purge_campaign(spark, source, campaign=campaign)
+
+
+def compact_table(
+    spark: SparkSession, source: str, destination: str | None = None, *, table: str
+) -> DataFrame:
+    """Gather a table's source and changes into one Parquet folder, which any tool can read."""
+    return Warehouse(spark, source, destination).compact(table)

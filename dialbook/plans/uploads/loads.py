@@ -121,15 +121,16 @@ def load_uploaded_files(
     source: str,
     destination: str | None = None,
     *,
+    table: str = tables.UPLOADS,
     csv_folder: str | None = None,
     load_id: str | None = None,
 ) -> DataFrame:
     """Run the campaign load from raw CSV files, and report what every file added.
 
-    The files are those of the upload table, or else ``<csv_folder>/id_campania=<id>/*.csv``.
+    The files are those of the upload ``table``, or else ``<csv_folder>/id_campania=<id>/*.csv``.
     """
     warehouse = Warehouse(spark, source, destination)
-    uploads = uploads_in_folder(spark, csv_folder) if csv_folder else warehouse.read(tables.UPLOADS)
+    uploads = uploads_in_folder(spark, csv_folder) if csv_folder else warehouse.read(table)
     return load_uploads(warehouse, uploads, load_id)
 
 

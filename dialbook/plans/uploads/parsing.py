@@ -36,31 +36,29 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
     has its personal cells by name, and the arrays ``attribute_names`` and ``attribute_values``.
     """
     require_columns(uploads, ["upload_id", "id_campania", "content"])
-    files = _with_header(spread(uploads.select("upload_id", "id_campania", "content")))
+    files = with_header(spread(uploads.select("upload_id", "id_campania", "content")))
     lines = F.when(F.isnull("refusal"), F.col("lines")).otherwise(F.array(F.lit("")))
-    records = files.select(
-        "upload_id",
-        "id_campania",
-        "refusal",
-        "header",
-        F.posexplode(lines).alias("record_no", "line"),
-    ).withColumn("cells", split_cells(F.col("line")))
-
-    def cell(name: str) -> Column:
-        return F.get("cells", (F.array_position("header", name) - 1).cast("int"))
-
+    places = {f"{n}_at": F.expr(f"int(array_position(header, '{n}')) - 1") for n in PERSONAL_COLUMNS}
+    attribute_names = F.slice("header", _PERSONAL + 1, F.size("header"))
+    records = (
+        files.withColumns({**places, "attribute_names": attribute_names})
+        .select("*", F.posexplode(lines).alias("record_no", "line"))
+        .withColumn("cells", split_cells(F.col("line")))
+    )
+    cells = {name: F.get("cells", f"{name}_at") for name in PERSONAL_COLUMNS}
+    attributes = F.size("attribute_names")
     faults = {
-        "bad_csv": has_broken_quotes(F.col("line")) | (F.size("cells") > F.size("header")),
-        "bad_discount": (F.col("record_no") > 0) & is_bad_number(cell("descuento")),
+        "bad_csv": has_broken_quotes(F.col("line")) | (F.size("cells") > _PERSONAL + attributes),
+        "bad_discount": (F.col("record_no") > 0) & is_bad_number(cells["descuento"]),
     }
     return records.select(
         "upload_id",
         "id_campania",
         F.col("record_no").cast("bigint"),
         F.coalesce("refusal", first_match(faults, "ok")).alias("status"),
-        *(null_if_token(cell(name)).alias(name) for name in PERSONAL_COLUMNS),
-        _after_personal("header").alias("attribute_names"),
-        _after_personal("cells").alias("attribute_values"),
+        *(null_if_token(cell).alias(name) for name, cell in cells.items()),
+        "attribute_names",
+        F.slice("cells", _PERSONAL + 1, attributes).alias("attribute_values"),
     )
 
 
@@ -99,7 +97,7 @@ def is_good_header(names: Column) -> Column:
     )
 
 
-def _with_header(uploads: DataFrame) -> DataFrame:
+def with_header(uploads: DataFrame) -> DataFrame:
     """Add each file's ``lines`` and ``header``, and the ``refusal`` that these alone justify."""
     text = decode_utf8(without_bom(F.coalesce("content", F.lit(b""))))
     files = compute_once(uploads, "lines", split_records(text))
@@ -112,10 +110,6 @@ def _with_header(uploads: DataFrame) -> DataFrame:
     return files.withColumn("refusal", first_match(refusals))
 
 
-def _after_personal(array: str) -> Column:
-    return F.slice(array, _PERSONAL + 1, F.greatest(F.size("header") - _PERSONAL, F.lit(0)))
-
-
 def _readable_records(warehouse: Warehouse) -> DataFrame:
     lines = materialize(split_uploads(warehouse.read(tables.UPLOADS)))
     return lines_of_files(lines, READABLE).where("record_no > 0")

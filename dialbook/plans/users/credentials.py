@@ -13,6 +13,7 @@ from dialbook import tables
 from dialbook.functions.passwords import (
     DEFAULT_COST,
     bcrypt_hash,
+    bcrypt_matches,
     hash_cost,
     hash_salt,
     is_usable_hash,
@@ -35,6 +36,7 @@ TRIAL_COST = 4
 _WORK_PER_TASK = 1 << 20
 
 _HASH = "contrasena_encriptada"
+_EXPORT_SCHEMA = f"id_usuario bigint, contrasena string, {_HASH} string"
 
 
 def issue_credentials(users: DataFrame, folder: str, cost: int = DEFAULT_COST) -> DataFrame:
@@ -42,18 +44,21 @@ def issue_credentials(users: DataFrame, folder: str, cost: int = DEFAULT_COST) -
 
     Drawing is not repeatable, so the export is the only record: everything else is read from it.
     """
-    spark = users.sparkSession
     hashed = bcrypt_hash(F.col("contrasena"), cost)
-    # Spark sizes tasks by bytes and cannot see that these few bytes are slow to hash.
-    tasks = math.ceil(users.count() * 2**cost / _WORK_PER_TASK)
     credentials = (
-        users.select("id_usuario")
-        .repartition(max(tasks, spark.sparkContext.defaultParallelism), "id_usuario")
+        _spread_for_hashing(users.select("id_usuario"), cost)
         .withColumn("contrasena", random_password())
         .withColumn(_HASH, hashed)
     )
     write_csv(credentials, folder)
-    return read_export(spark, folder, credentials.schema)
+    return read_export(users.sparkSession, folder, _EXPORT_SCHEMA)
+
+
+def _spread_for_hashing(rows: DataFrame, cost: int) -> DataFrame:
+    """Spark sizes tasks by bytes, and cannot see that these few bytes are slow to hash."""
+    tasks = math.ceil(rows.count() * 2**cost / _WORK_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(tasks, cores), "id_usuario")
 
 
 def hash_findings(users: DataFrame) -> DataFrame:
@@ -105,6 +110,17 @@ def provision_missing_credentials(
     )
 
 
+def verify_new_credentials(
+    spark: SparkSession, source: str, destination: str | None = None
+) -> DataFrame:
+    """Check that each password last issued to users without one works, before it is handed out."""
+    warehouse = Warehouse(spark, source, destination)
+    issued = read_export(spark, warehouse.folder(NEW_CREDENTIALS_EXPORT), _EXPORT_SCHEMA)
+    logins = issued.drop(_HASH).join(warehouse.read(tables.USERS), "id_usuario", "left")
+    works = bcrypt_matches(F.col("contrasena"), F.col(_HASH))
+    return _spread_for_hashing(logins, DEFAULT_COST).select("id_usuario", works.alias("works"))
+
+
 def rehearse_credentials(spark: SparkSession, source: str) -> DataFrame:
     """A trial run of :func:`provision_credentials`: cheap hashes, written to a scratch folder."""
     return provision_credentials(spark, source, cost=TRIAL_COST)

@@ -5,7 +5,7 @@ The jobs themselves have no default key. These runs write only to scratch folder
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialbook.plans.events import contents, verification
+from dialbook.plans.events import contents, rejections, verification
 from dialbook.streaming import events
 
 # Made-up keys: the one that sample deliveries are signed with, and one to rotate them to.
@@ -68,3 +68,8 @@ def stream_latest_tracking_status(spark: SparkSession, source: str) -> DataFrame
 def stream_events_with_contacts(spark: SparkSession, source: str) -> DataFrame:
     """Stream the sample feed, attaching each event's contact."""
     return events.stream_events_with_contacts(spark, source, key=SAMPLE_KEY)
+
+
+def diagnose_signature_failures(spark: SparkSession, source: str) -> DataFrame:
+    """Count the sample feed's failed signatures by day and cause."""
+    return rejections.diagnose_signature_failures(spark, source, key=SAMPLE_KEY)

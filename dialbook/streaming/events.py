@@ -83,7 +83,7 @@ def ingest_signed_events(
 ) -> DataFrame:
     """Authenticate, parse and store posts as they arrive, and return the accepted events."""
     feed = Feed(Warehouse(spark, source, destination), pace)
-    judged = judge_deliveries(feed.read(tables.DELIVERIES), key).drop("document")
+    judged = judge_deliveries(feed.read_spread(tables.DELIVERIES), key).drop("document")
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(batch):
@@ -98,7 +98,7 @@ def stream_drop_replays(
 ) -> DataFrame:
     """Pass on each verified payload only once, however often it is retried or replayed."""
     feed = Feed(Warehouse(spark, source, destination), pace)
-    fresh = first_sightings(accepted_events(feed.read(tables.DELIVERIES), key))
+    fresh = first_sightings(accepted_events(feed.read_spread(tables.DELIVERIES), key))
 
     def write(batch: DataFrame, label: str) -> None:
         if feed.warehouse.has_written(DISTINCT_PAYLOADS, label):
@@ -115,7 +115,7 @@ def stream_hourly_verdicts(
 ) -> DataFrame:
     """Count deliveries by hour and verdict, so that a wrong key or a wave of forgeries shows."""
     feed = Feed(Warehouse(spark, source, destination), pace)
-    counts = hourly_verdicts(judge_deliveries(feed.read(tables.DELIVERIES), key))
+    counts = hourly_verdicts(judge_deliveries(feed.read_spread(tables.DELIVERIES), key))
     feed.run(feed.amending(tables.HOURLY_VERDICTS, counts))
     return feed.output(tables.HOURLY_VERDICTS, counts.schema)
 
@@ -125,7 +125,7 @@ def stream_latest_tracking_status(
 ) -> DataFrame:
     """Keep every shipment's current status, from events that come repeated and out of order."""
     feed = Feed(Warehouse(spark, source, destination), pace)
-    statuses = tracking_status(accepted_events(feed.read(tables.DELIVERIES), key))
+    statuses = tracking_status(accepted_events(feed.read_spread(tables.DELIVERIES), key))
     feed.run(feed.amending(tables.TRACKING_STATUS, statuses))
     return feed.output(tables.TRACKING_STATUS, statuses.schema)
 
@@ -136,7 +136,7 @@ def stream_events_with_contacts(
     """Attach the contact's name, mobile and country to each verified event, for follow-up."""
     warehouse = Warehouse(spark, source, destination)
     feed = Feed(warehouse, pace)
-    mentions = accepted_events(feed.read(tables.DELIVERIES), key).select(
+    mentions = accepted_events(feed.read_spread(tables.DELIVERIES), key).select(
         "delivery_id", field("guia"), field("estatus"), field("id_empresario")
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from dialbook.operators.sizing import spread
 from dialbook.sources.folders import locate
 from dialbook.sources.warehouse import Warehouse
 from dialbook.tables import INPUT_SCHEMAS
@@ -59,6 +60,13 @@ class Feed:
         reader = spark.readStream.schema(INPUT_SCHEMAS[table])
         return reader.option("maxFilesPerTrigger", self.pace.files_per_batch).parquet(path)
 
+    def read_spread(self, table: str) -> DataFrame:
+        """Stream a table whose rows are costly, using all cores even for a small backlog."""
+        if self.pace.every:
+            return self.read(table)
+        reader = self.warehouse.spark.read.schema(INPUT_SCHEMAS[table])
+        return spread(self.read(table), reader.parquet(self.warehouse.source_path(table)))
+
     def appending(self, table: str, rows: DataFrame) -> Sink:
         """A sink that appends the rows of a stateless stream to a table."""
         return Sink(table, rows, partial(self.warehouse.append, table))
