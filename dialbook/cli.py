@@ -27,7 +27,7 @@ def _minutes(text: str) -> timedelta:
 
 
 # How each keyword option of a job is given: its flag, and the settings for argparse.
-_OPTIONS = {
+OPTIONS = {
     "attributes": ("--attributes", {"nargs": "*", "metavar": "NAME"}),
     "campaign": ("--campaign", {"type": int}),
     "cost": ("--cost", {"type": int}),
@@ -65,8 +65,8 @@ def _add_job(commands: argparse._SubParsersAction, job: Callable) -> None:
         if name == "pace":
             command.add_argument("--files-per-batch", type=int)
             command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-        elif name in _OPTIONS:
-            flag, settings = _OPTIONS[name]
+        elif name in OPTIONS:
+            flag, settings = OPTIONS[name]
             required = parameter.default is parameter.empty
             command.add_argument(flag, dest=name, required=required, **settings)
 

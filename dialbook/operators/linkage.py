@@ -42,8 +42,8 @@ def link_records(
     has ``id``, ``match``, ``probability``, ``agrees_on`` and ``ties``: the number of known records
     that fit in the same way, of which ``match`` is the lowest.
     """
-    agreements = _agreements(sought, known, fields)
-    model = _fit(_pattern_counts(agreements), fields)
+    agreements = agreement_groups(sought, known, fields)
+    model = _fit(pattern_counts(agreements), fields)
     return _best_matches(agreements, model), model
 
 
@@ -64,7 +64,7 @@ def _subsets(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def _agreements(sought: DataFrame, known: DataFrame, fields: Sequence[str]) -> DataFrame:
+def agreement_groups(sought: DataFrame, known: DataFrame, fields: Sequence[str]) -> DataFrame:
     """For each sought record, the groups of known records that agree on at least ``agreed``."""
     wanted = materialize(_subsets(sought, fields))
     groups = materialize(
@@ -77,7 +77,7 @@ def _agreements(sought: DataFrame, known: DataFrame, fields: Sequence[str]) -> D
     )
 
 
-def _pattern_counts(agreements: DataFrame) -> dict[tuple[int, int], int]:
+def pattern_counts(agreements: DataFrame) -> dict[tuple[int, int], int]:
     """How many of all pairs are comparable and agree on exactly each two sets of fields.
 
     There are at most 3 ** fields patterns. Inclusion and exclusion turns "at least" into "exactly".

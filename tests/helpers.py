@@ -36,19 +36,23 @@ NOON = datetime(2024, 9, 5, 12)
 _ARROW_TYPES = {"bigint": "int64", "timestamp_ntz": "timestamp[us]"}
 
 
-def arrow_table(table, rows):
+def arrow_table(columns, rows):
     """Rows as dicts, or as tuples of the leading columns; other columns are null."""
-    fields = (field.split() for field in SCHEMAS[table].split(","))
+    fields = (field.split() for field in columns.split(","))
     schema = pa.schema({name: _ARROW_TYPES.get(kind, kind) for name, kind in fields})
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, schema)
 
 
+def frame(spark, columns, rows):
+    return spark.createDataFrame(arrow_table(columns, rows), columns)
+
+
 def write_tables(folder, **rows):
     """Write a source folder; the tables that are not given are empty."""
     Path(folder).mkdir(exist_ok=True)
-    for table in SCHEMAS:
-        pq.write_table(arrow_table(table, rows.get(table, [])), f"{folder}/{table}.parquet")
+    for table, columns in SCHEMAS.items():
+        pq.write_table(arrow_table(columns, rows.get(table, [])), f"{folder}/{table}.parquet")
     return str(folder)
 
 
