@@ -36,8 +36,6 @@ def country_clues() -> Column:
 
 def fit_country_model(training: DataFrame) -> PipelineModel:
     """Naive Bayes from ``clues`` to ``id_pais``. Fitting is counting, so it needs no iteration."""
-    if training.isEmpty():
-        raise ValueError("no contact with a known country is left to learn from")
     labels = StringIndexer(inputCol="id_pais", outputCol="label").fit(training)
     model = Pipeline(
         stages=[
@@ -59,9 +57,14 @@ def proposed_countries(contacts: DataFrame, countries: DataFrame) -> DataFrame:
     described = attach(contacts, known, ["id_pais"]).select(
         "id_empresario", first_match(roles).alias("role"), "id_pais", country_clues().alias("clues")
     )
+    wanted = described.where(F.isnotnull("role"))
     with cached(described.where(F.isnull("role")).select("id_pais", "clues")) as training:
-        model = fit_country_model(training)
-    return model.transform(described.where(F.isnotnull("role"))).selectExpr(
+        if training.isEmpty():
+            no_model = F.raise_error("no contact with a known country is left to learn from")
+            predicted = wanted.withColumn("country", no_model.cast("string"))
+        else:
+            predicted = fit_country_model(training).transform(wanted)
+    return predicted.selectExpr(
         "id_empresario", "role", "id_pais", "CAST(country AS bigint) AS predicted_id_pais"
     )
 
