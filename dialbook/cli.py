@@ -64,7 +64,7 @@ def _add_job(commands: argparse._SubParsersAction, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "pace":
             command.add_argument("--files-per-batch", type=int)
-            command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+            command.add_argument("--every", help="keep running at an interval like '1 minute'")
         elif name in OPTIONS:
             flag, settings = OPTIONS[name]
             required = parameter.default is parameter.empty

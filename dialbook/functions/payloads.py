@@ -94,7 +94,7 @@ def _walk(text: str, positions: bool) -> Iterator[tuple[str, str, object]]:
 
 def _encodable(text: str) -> str:
     """JSON may escape half of a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else _LONE_SURROGATE.sub("�", text)
+    return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)
 
 
 def _leaves(texts: pa.Array) -> pa.Array:

@@ -40,7 +40,8 @@ def surplus_rows(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFr
         .where("times > 1")
         .drop("times")
     )
-    return attach(rows, measured(repeated), keys, "inner").where(F.col(id_column) > F.col("kept_id"))
+    repeats = attach(rows, measured(repeated), keys, "inner")
+    return repeats.where(F.col(id_column) > F.col("kept_id"))
 
 
 def _keep(

@@ -138,9 +138,8 @@ def _best_matches(agreements: DataFrame, model: MatchModel) -> DataFrame:
         weight = F.when(_has("agreed", i), in_favour).when(_has("compared", i), against)
         log_odds += F.zeroifnull(weight)
         names.append(F.when(_has("agreed", i), name))
-    scored = agreements.select(
-        "id", "match", "ties", (-log_odds).alias("doubt"), F.concat_ws(",", *names).alias("agrees_on")
-    )
+    agrees_on = F.concat_ws(",", *names).alias("agrees_on")
+    scored = agreements.select("id", "match", "ties", (-log_odds).alias("doubt"), agrees_on)
     return keep_first(scored, ["id"], ["doubt", "match", "agrees_on"]).selectExpr(
         "id", "match", "1 / (1 + exp(doubt)) AS probability", "agrees_on", "ties"
     )

@@ -26,8 +26,9 @@ def misread_dates(rows: DataFrame) -> DataFrame:
         parse_timestamp(text, [MONTH_FIRST_LAYOUT]).alias("loaded_as"),
         parse_timestamp(text, [DAY_FIRST_LAYOUT]).alias("corrected"),
     )
-    votes = dates.groupBy("file_id").agg((F.count("corrected") - F.count("loaded_as")).alias("lead"))
-    in_day_first_files = attach(dates, measured(votes.where("lead > 0")), ["file_id"], "semi")
+    lead = (F.count("corrected") - F.count("loaded_as")).alias("lead")
+    day_first = measured(dates.groupBy("file_id").agg(lead).where("lead > 0"))
+    in_day_first_files = attach(dates, day_first, ["file_id"], "semi")
     return in_day_first_files.where("corrected IS NOT NULL AND NOT corrected <=> loaded_as")
 
 

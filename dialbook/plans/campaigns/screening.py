@@ -32,8 +32,8 @@ class Screening:
     The rows have :data:`ROW_IDENTITY`, the ten personal columns, and then either any number of
     attribute columns or a single map of attributes. All checks are done on construction.
 
-    ``loaded`` has the identity, the personal columns and an ``attributes`` map. ``rejected`` has
-    the other rows whole, with their ``reason``.
+    ``loaded`` has the identity, the personal columns, an ``attributes`` map and its size as
+    ``attribute_count``. ``rejected`` has the other rows whole, with their ``reason``.
     """
 
     def __init__(self, rows: DataFrame):
@@ -44,7 +44,7 @@ class Screening:
         marks = materialize(refused).withColumn("_refused", F.lit(True))
         self._rows = attach(rows, marks, ["file_id"])
         loaded, rejected = split_rejects(self._rows, self._rules)
-        self.loaded = loaded.select(*ROW_IDENTITY, *PERSONAL_COLUMNS, attributes)
+        self.loaded = loaded.select(*ROW_IDENTITY, *PERSONAL_COLUMNS, *attributes)
         self.rejected = rejected.drop("_refused")
 
     def numbered_rejects(self) -> DataFrame:
@@ -63,10 +63,12 @@ class Screening:
         )
 
 
-def _attributes(rows: DataFrame) -> Column:
+def _attributes(rows: DataFrame) -> tuple[Column, Column]:
     personal, others = split_columns(rows, len(PERSONAL_COLUMNS), ignore=_ENVELOPE)
     if set(personal) != set(PERSONAL_COLUMNS):
         raise ValueError(f"the personal columns must come before the attributes, not {personal}")
     if len(others) == 1 and isinstance(rows.schema[others[0]].dataType, MapType):
-        return column(others[0]).alias("attributes")
-    return pack_attributes({name: column(name) for name in others}).alias("attributes")
+        packed, count = column(others[0]), F.size(column(others[0]))
+    else:
+        packed, count = pack_attributes({name: column(name) for name in others}), F.lit(len(others))
+    return packed.alias("attributes"), count.alias("attribute_count")

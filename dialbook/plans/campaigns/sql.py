@@ -61,7 +61,8 @@ _LOAD = f"""WITH
         FROM cells JOIN keyed USING (file_id, id_empresario)),
     countries_after AS (
         SELECT * FROM campanias_paises
-        UNION SELECT id_pais, id_campania FROM loaded JOIN paises p ON p.nombre = {value("pais")})"""
+        UNION SELECT id_pais, id_campania
+        FROM loaded JOIN paises p ON p.nombre = {value("pais")})"""
 
 PREPARED_CONTACTS = f"{_LOAD} SELECT * FROM prepared"
 STAGED_CONTACTS = f"{_LOAD} SELECT * FROM incoming"

@@ -95,6 +95,6 @@ SIGNATURE_FAILURES = f"""
             WHEN length(sent) >= 16 AND starts_with(due, sent) THEN 'cut_short'
             ELSE 'mismatch' END AS cause,
         count(*) AS deliveries, count(DISTINCT content) AS bodies,
-        count(DISTINCT content) FILTER (content NOT IN (SELECT content FROM signed WHERE sent = due))
-            AS lost_bodies
+        count(DISTINCT content) FILTER (
+            content NOT IN (SELECT content FROM signed WHERE sent = due)) AS lost_bodies
     FROM signed WHERE sent <> due GROUP BY 1, 2"""

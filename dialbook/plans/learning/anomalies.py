@@ -57,7 +57,8 @@ def signal_shares(rows: DataFrame, countries: DataFrame, centres: DataFrame) ->
     mix = (
         attach(files, reached, ["id_campania"], "inner")
         .join(by_country.select(*_FILE, "id_pais", "rows"), [*_FILE, "id_pais"], "left")
-        .selectExpr(*_FILE, "file_rows", "'country_' || id_pais signal", "rows", "id_campania peers")
+        .withColumn("signal", F.format_string("country_%d", "id_pais"))
+        .select(*general.columns, F.col("id_campania").alias("peers"))
     )
     share = F.zeroifnull("rows") / F.col("file_rows")
     return general.unionByName(mix, allowMissingColumns=True).withColumn("share", share)

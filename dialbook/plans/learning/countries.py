@@ -16,22 +16,21 @@ from dialbook.sources.warehouse import Warehouse
 # Labelled contacts whose key ends in one of these digits are kept out of training, for testing.
 HELD_OUT_ENDINGS = ("3", "7")
 
-# An international prefix and an area code together take up to this many digits.
-_DIALLING_CODE_DIGITS = 6
-
 
 def country_clues() -> Column:
-    """The mail's domain, and the dialling codes of every length that each phone could have."""
+    """The mail's domain, and each run of three digits in a phone together with its position.
+
+    The model finds out by itself which positions hold the dialling codes.
+    """
 
-    def dialling_codes(name: str) -> Column:
-        return F.transform(
-            F.array_repeat(phone_identifier(F.col(name)), _DIALLING_CODE_DIGITS),
-            lambda digits, i: F.concat(F.lit(f"{name} "), F.left(digits, i + 1)),
-        )
+    def digit_runs(name: str) -> Column:
+        digits = F.coalesce(phone_identifier(F.col(name)), F.lit(""))
+        runs = F.regexp_extract_all(digits, F.lit("(?=(...))."), 1)
+        return F.transform(runs, lambda run, place: F.concat_ws(" ", F.lit(name), place, run))
 
     domain = F.concat(F.lit("@"), F.substring_index(mail_identifier(F.col("mail")), "@", -1))
     domain = F.array(F.coalesce(domain, F.lit("no mail")))
-    return F.array_compact(F.concat(dialling_codes("telefono"), dialling_codes("celular"), domain))
+    return F.concat(digit_runs("telefono"), digit_runs("celular"), domain)
 
 
 def fit_country_model(training: DataFrame) -> PipelineModel:
@@ -39,7 +38,7 @@ def fit_country_model(training: DataFrame) -> PipelineModel:
     labels = StringIndexer(inputCol="id_pais", outputCol="label").fit(training)
     model = Pipeline(
         stages=[
-            CountVectorizer(inputCol="clues", outputCol="features", vocabSize=1 << 15),
+            CountVectorizer(inputCol="clues", outputCol="features", vocabSize=1 << 16),
             NaiveBayes(modelType="complement"),
             IndexToString(inputCol="prediction", outputCol="country", labels=labels.labels),
         ]

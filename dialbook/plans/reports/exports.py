@@ -91,5 +91,8 @@ def export_call_sheets(
     warehouse = Warehouse(spark, source, destination)
     inputs = (tables.MEMBERSHIPS, tables.CONTACTS, tables.COUNTRIES, tables.DETAILS)
     sheets = materialize(call_sheets(*map(warehouse.read, inputs), attributes))
-    write_csv(sheets, warehouse.folder(CALL_SHEETS), partition_by=["id_campania"])
+    # Even ranges give a small campaign few files, and a huge one many tasks.
+    order = ["id_campania", "id_campania_eo"]
+    in_order = sheets.repartitionByRange(*order).sortWithinPartitions(*order)
+    write_csv(in_order, warehouse.folder(CALL_SHEETS), partition_by=["id_campania"])
     return sheets

@@ -40,7 +40,8 @@ COUNTRY_DISCREPANCIES = """
     SELECT id_campania, id_pais, coalesce(n, 0) AS contacts,
         CASE WHEN n IS NULL THEN 'no_members' WHEN r.id_pais IS NULL THEN 'not_recorded'
             ELSE 'ok' END AS status
-    FROM actual FULL JOIN (SELECT DISTINCT * FROM campanias_paises) r USING (id_campania, id_pais)"""
+    FROM actual
+    FULL JOIN (SELECT DISTINCT * FROM campanias_paises) r USING (id_campania, id_pais)"""
 
 
 def _foreign_key(column: str, target: str) -> str:

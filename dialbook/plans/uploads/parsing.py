@@ -38,7 +38,7 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
     require_columns(uploads, ["upload_id", "id_campania", "content"])
     files = with_header(spread(uploads.select("upload_id", "id_campania", "content")))
     lines = F.when(F.isnull("refusal"), F.col("lines")).otherwise(F.array(F.lit("")))
-    places = {f"{n}_at": F.expr(f"int(array_position(header, '{n}')) - 1") for n in PERSONAL_COLUMNS}
+    places = {f"{n}_at": F.array_position("header", n).cast("int") - 1 for n in PERSONAL_COLUMNS}
     attribute_names = F.slice("header", _PERSONAL + 1, F.size("header"))
     records = (
         files.withColumns({**places, "attribute_names": attribute_names})
@@ -46,7 +46,7 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
         .withColumn("cells", split_cells(F.col("line")))
     )
     cells = {name: F.get("cells", f"{name}_at") for name in PERSONAL_COLUMNS}
-    attributes = F.size("attribute_names")
+    attributes = F.array_size("attribute_names")
     faults = {
         "bad_csv": has_broken_quotes(F.col("line")) | (F.size("cells") > _PERSONAL + attributes),
         "bad_discount": (F.col("record_no") > 0) & is_bad_number(cells["descuento"]),

@@ -84,7 +84,7 @@ def _standard_order(names: Column) -> Column:
 
 
 def _in_order(cells: Column) -> Column:
-    surplus = F.slice(cells, F.size("order") + 1, F.size(cells))
+    surplus = F.slice(cells, F.array_size("order") + 1, F.array_size(cells))
     return F.concat(F.transform("order", lambda position: F.get(cells, position)), surplus)
 
 

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from dialbook.sources.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
@@ -33,16 +36,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scratch Parquet table.
 
     Unlike a checkpoint, the table tells the optimizer its true size and can be read by column.
-    Its folder is made here and is removed when the application ends.
+    Its folder is made here and is removed with the enclosing :func:`scratch_scope`, or else when
+    the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
     file_system, path = locate(spark, folder)
     file_system.deleteOnExit(path)
+    _made_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, as endless streams must."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, path = locate(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a few writes. Their lineage stays, so losing them is safe."""

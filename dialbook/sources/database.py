@@ -58,5 +58,12 @@ class Database:
         counted = self.read_table(spark, f"(SELECT COUNT(*) AS n FROM {staging}) counted")
         if counted.first()[0] != sliced.count():
             raise RuntimeError(f"{staging} does not hold each row once; stage it again")
-        slices = {"lowerBound": 0, "upperBound": self.connections, "numPartitions": self.connections}
-        return self.read_table(spark, staging, rows.columns, partitionColumn=_SLICE, **slices)
+        return self.read_table(
+            spark,
+            staging,
+            rows.columns,
+            partitionColumn=_SLICE,
+            lowerBound=0,
+            upperBound=self.connections,
+            numPartitions=self.connections,
+        )

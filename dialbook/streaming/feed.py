@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dialbook.operators.sizing import spread
+from dialbook.scratch import scratch_scope
 from dialbook.sources.folders import locate
 from dialbook.sources.warehouse import Warehouse
 from dialbook.tables import INPUT_SCHEMAS
@@ -102,7 +103,8 @@ class Feed:
 
     def _start(self, sink: Sink) -> StreamingQuery:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            sink.write(batch, f"{sink.name}-{batch_id}")
+            with scratch_scope(self.warehouse.spark):
+                sink.write(batch, f"{sink.name}-{batch_id}")
 
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         return (

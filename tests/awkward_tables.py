@@ -13,13 +13,13 @@ from dialbook.tables import PERSONAL_COLUMNS
 from tests.helpers import HEADER, NOON, sign
 
 MISSING = [None, "", "NaN", "nan", "N/A", "#N/A N/A"]
-KEYS = ["007", "7", "7.0", "007 ", "e1", "E1", "\U0001f600", "～", *map(str, range(100, 400))]
+KEYS = ["007", "7", "7.0", "007 ", "e1", "E1", "\U0001f600", "\uff5e", *map(str, range(100, 400))]
 CELLS = {
     "nombre": ["Ruiz, Ana,", "N,A", ",", ' "Pepe" ', "a\r\nb", "a\rb", "back\\", "#1", "ÉVA LÓPEZ"],
     "mail": ["a@x.example", " A@X.example ", "no-at", "o'neil@x.example"],
     "telefono": ["0123456789", "123456789.0", "(012) 345-6789", "12.0", "1.0\n", ".0", "1.0.0"],
     "celular": ["+99 5550001", "995550001.0", "000", "٣٣٣٣٣٣٣.0"],
-    "pais": ["Perú", "Perú", "Perú", "peru ", "Twin", "Twin", "Chile", "Atlantis", " "],
+    "pais": ["Perú", "Perú", "Peru\u0301", "peru ", "Twin", "Twin", "Chile", "Atlantis", " "],
     "descuento": ["15", "15.0", "05", "+20", "-5.000", "999999999999999999"],
     "fecha_alta": [
         *("2024-07-03", "07/03/2024", "2024-03-10 02:30:00", "0001-01-01", "1582-10-10"),
@@ -30,7 +30,7 @@ CELLS = {
     "centro_alta": ["Norte", "Norte", "Sur", "norte", "Nort", "Lejos"],
 }
 BAD_DISCOUNTS = ["12.5", "20%", " 5", "5\n", "1.", "1" * 19]
-VALUES = ["1", "15.0", "-2.5", "2024-07-03", "x", "\U0001f600", "～", 'a,"b"\n', " "]
+VALUES = ["1", "15.0", "-2.5", "2024-07-03", "x", "\U0001f600", "\uff5e", 'a,"b"\n', " "]
 TIMES = [None, datetime(2024, 3, 10, 2, 30), datetime(1, 1, 1), datetime(2024, 7, 3, 0, 0, 0, 5)]
 
 
@@ -40,7 +40,8 @@ def build(seed=1):
         "paises": [(1, "Perú"), (2, "Chile"), (9, "Twin"), (4, "Twin"), (5, None), (6, "NaN")],
         "centros": [
             *((10, 1, "Norte"), (11, 2, "Norte"), (13, 4, "Sur"), (12, 4, "Sur"), (14, 9, "Sur")),
-            *((15, 9, "Norte"), (16, None, "Norte"), (17, 1, None), (18, 1, "N/A"), (19, 77, "Sur")),
+            *((15, 9, "Norte"), (16, None, "Norte"), (17, 1, None), (18, 1, "N/A")),
+            (19, 77, "Sur"),
         ],
         "campanias_paises": [(1, 1), (2, 1), (77, 2), (1, 50)],
         "campaign_rows": _campaign_rows(rng),
@@ -99,12 +100,12 @@ def _upload(rng):
 
 
 def _uploads(rng):
-    texts = [
-        *("", "﻿", "\r\n\n", HEADER, f"\n\n{HEADER}\nk", f"﻿﻿{HEADER}", f"{HEADER},"),
-        *(f"{HEADER},a,a", f"{HEADER},mail", HEADER.replace(",", ";"), HEADER.replace(",mail", "")),
-        *(f'{HEADER}\nk,"open', f"{HEADER}\nk{',' * 10}", f'{HEADER},"cut', f'{HEADER}\nk,5" tall'),
-        *(f"{HEADER},x\nk,,,,,,12.5,,,,y", f'{HEADER}\n""\n \n', f'{HEADER}\nk,"{'""\n' * 50_000}"'),
-    ]
+    long_cell = '""\n' * 50_000
+    texts = ["", "\ufeff", "\r\n\n", f"\n\n{HEADER}\nk", f"\ufeff\ufeff{HEADER}"]
+    texts += [HEADER.replace(",", ";"), HEADER.replace(",mail", "")]
+    endings = ["", ",", ",a,a", ",mail", ',"cut', '\nk,"open', "\nk" + "," * 10, '\nk,5" tall']
+    endings += [",x\nk,,,,,,12.5,,,,y", '\n""\n \n', f'\nk,"{long_cell}"']
+    texts += [HEADER + ending for ending in endings]
     good = [_upload(rng) for _ in range(14)]
     contents = [*good, *good[:2] * 3, None, f"{HEADER}\nk,José".encode("latin-1")]
     contents += [text.encode() for text in texts]
@@ -129,7 +130,8 @@ def _deliveries(rng):
         "a/b~c": [{"": {}}, [[1, [False]], None]],
     }
     bodies = [None, b"", b" ", b"null", b" 1.5e3 ", b'"x"', b"true", b"[]", b"{}", b'"\xff"', b"{"]
-    bodies += [b"[" * 30 + b"]" * 30, b'{"\\u0067uia":"\\ud83d\\ude00"}', b'[{"evento":"x"}]', b"01"]
+    bodies += [b"[" * 30 + b"]" * 30, b'{"\\u0067uia":"\\ud83d\\ude00"}']
+    bodies += [b'[{"evento":"x"}]', b"01"]
     for _ in range(120):
         event = {name: rng.choice(pool) for name, pool in members.items() if rng.random() < 0.9}
         style = {"ensure_ascii": rng.random() < 0.5, "indent": rng.choice([None, 1])}
@@ -137,8 +139,8 @@ def _deliveries(rng):
     posts = [(body, sign(body)) for body in bodies[:-10]]
     for body in rng.choices(bodies, k=120):
         right = sign(body)
-        wrong = [None, "", right.upper(), f"sha256={right}", f"{right} ", right[:32], sign(body, "x")]
-        posts.append((body, rng.choice([right] * 5 + wrong)))
+        wrong = [None, "", right.upper(), f"sha256={right}", f"{right} ", right[:32]]
+        posts.append((body, rng.choice([right] * 5 + wrong + [sign(body, "x")])))
     starts = [NOON, NOON, datetime(2024, 3, 10, 2)]
     return [
         (number, rng.choice(starts) + timedelta(seconds=rng.uniform(0, 5000)), *post)
@@ -192,7 +194,7 @@ def _members_and_calls(rng):
 
 def _users(rng):
     tail = "a" * 22 + "./" * 15 + "Z"
-    hashes = [f"${kind}${cost}${tail}" for kind in ("2a", "2x") for cost in ("03", "04", "12", "32")]
+    hashes = [f"${kind}${cost:02d}${tail}" for kind in ("2a", "2x") for cost in (3, 4, 12, 32)]
     hashes += [None, "", "nan", f"$2b$12${tail}\n", f"$2b$12${tail[1:]}", f"$2y$31${tail[::-1]}"]
     addresses = [*CELLS["mail"], "É@x.example", "é@x.example", "b@x.example"]
     users = [(i, f"User {i}", _cell(rng, addresses), hashed) for i, hashed in enumerate(hashes * 2)]

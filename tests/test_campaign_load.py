@@ -56,7 +56,8 @@ def test_absent_columns_are_named_before_anything_is_written(spark, awkward, des
 def test_a_contact_listed_twice_in_a_csv_file(spark, tmp_path, destination):
     source = write_tables(tmp_path, paises=[(1, "Perú"), (2, "Chile")])
     path = tmp_path / "july.csv"
-    path.write_text(f'{HEADER},saldo,Saldo,a.b\n07,"Ruiz, Ana",,,,Perú,,,,,1\n07,Eva,,,,Chile\n,x\n')
+    lines = [f"{HEADER},saldo,Saldo,a.b", '07,"Ruiz, Ana",,,,Perú,,,,,1', "07,Eva,,,,Chile", ",x"]
+    path.write_text("\n".join(lines), encoding="utf-8")
     jobs.load_campaign_file(spark, source, destination, csv_file=str(path), campaign=68)
     read = Warehouse(spark, source, destination).read
     assert bag(read(tables.CONTACTS)) == bag(
@@ -66,7 +67,8 @@ def test_a_contact_listed_twice_in_a_csv_file(spark, tmp_path, destination):
     details = bag(read(tables.DETAILS).drop("id_campania_eo"))
     assert details == {("saldo", "1"): 2, ("saldo", None): 2, ("Saldo", None): 4, ("a.b", None): 4}
     assert bag(read(tables.CAMPAIGN_COUNTRIES)) == bag([(1, 68), (2, 68)])
-    assert bag(read(tables.REJECTED_RECORDS).select("row_id", "reason")) == bag([(3, "missing_key")])
+    rejected = read(tables.REJECTED_RECORDS)
+    assert bag(rejected.select("row_id", "reason")) == bag([(3, "missing_key")])
 
 
 @pytest.mark.parametrize("text", ["", "nombre,id_empresario\n", f"{HEADER},a,a\n"])
@@ -101,7 +103,8 @@ def test_unresolved_names_get_the_nearest_known_name(spark, source):
             known[centre["id_pais"]].append((centre["id_centro"], centre["nombre_centro"]))
     failures = Counter()
     for row in stored_rows(source, tables.CAMPAIGN_ROWS):
-        scope = min((i for i, name in countries if name and name == value(row["pais"])), default=None)
+        matching = [id_ for id_, name in countries if name and name == value(row["pais"])]
+        scope = min(matching, default=None)
         name = value(row["pais" if scope is None else "centro_alta"])
         if name and all(name != other for _, other in known[scope]):
             failures[scope, name] += 1
@@ -113,6 +116,7 @@ def test_unresolved_names_get_the_nearest_known_name(spark, source):
             if other is not None
         ]
         distance, id_ = min((pair for pair in distances if pair[0] <= 2), default=(None, None))
-        return "pais" if scope is None else "centro", scope, name, failures[scope, name], id_, distance
+        kind = "pais" if scope is None else "centro"
+        return kind, scope, name, failures[scope, name], id_, distance
 
     assert bag(jobs.unresolved_lookup_names(spark, source)) == bag(finding(*f) for f in failures)

@@ -17,7 +17,8 @@ from tests.helpers import NOON, bag, records, sign, signed_deliveries, stored_ro
 def test_only_standard_json_with_an_exact_signature_is_accepted(spark, tmp_path):
     not_json = [b"NaN", b"[1,]", b"{'a': 1}", b"\xef\xbb\xbf{}", b'"a\tb"', b"/**/1", b"+1", b"\n"]
     altered = (99, NOON, b"{} ", sign(b"{}"))
-    source = write_tables(tmp_path, deliveries=[*signed_deliveries(b"{}", b"{}", *not_json), altered])
+    deliveries = [*signed_deliveries(b"{}", b"{}", *not_json), altered]
+    source = write_tables(tmp_path, deliveries=deliveries)
     verdicts = bag(sample_feed.backfill_signed_events(spark, source).select("verdict"))
     assert verdicts == {("accepted",): 2, ("bad_json",): len(not_json), ("bad_signature",): 1}
 

@@ -60,7 +60,8 @@ def test_enumerations_are_case_sensitive(spark):
     assert_maps(spark, lambda cell: cells.clamp_enum(cell, ["a", "b"], "other"), cases)
 
 
-_TABLES = st.lists(st.lists(st.text('a,;"\r\n \\é', max_size=4), min_size=1, max_size=4), max_size=4)
+_CELLS = st.text('a,;"\r\n \\é', max_size=4)
+_TABLES = st.lists(st.lists(_CELLS, min_size=1, max_size=4), max_size=4)
 
 
 @settings(max_examples=12, deadline=None, database=None)
@@ -130,7 +131,7 @@ def test_leaves_are_found_at_any_depth_and_in_any_encoding(spark):
     leaves = [tuple(found[0].values()) for found in evaluate(spark, payloads.json_leaves, texts)]
     assert leaves == [
         ("/0" * 899, "array", None, None),
-        ("/~0~1", "string", "�", None),
+        ("/~0~1", "string", "\ufffd", None),
         ("", "number", None, float("inf")),
         ("/a", "number", None, 1.0),
     ]

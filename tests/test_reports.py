@@ -23,7 +23,8 @@ def test_each_campaign_gets_a_folder_of_call_sheets(spark, awkward, destination)
 
 def test_exported_contacts_are_valid_uploads(spark, awkward, destination):
     exported = jobs.export_contacts_csv(spark, awkward, destination).count()
-    files = [brute_force.parse_upload(path.read_bytes()) for path in Path(destination).rglob("*.csv")]
+    paths = Path(destination).rglob("*.csv")
+    files = [brute_force.parse_upload(path.read_bytes()) for path in paths]
     assert {file[0] for file in files} == {"ok"}
     assert sum(len(file[2]) for file in files) == exported
 

@@ -8,6 +8,7 @@ from dialbook import scratch
 from dialbook.sources import warehouse as warehouse_module
 from dialbook.sources.csv_files import read_csv, read_export, write_csv
 from dialbook.sources.database import Database
+from dialbook.sources.folders import matching_paths
 from dialbook.sources.warehouse import Warehouse
 from tests.helpers import bag, frame, records, settings, write_tables
 
@@ -23,7 +24,7 @@ def names(users):
 
 def test_csv_cells_are_read_as_text(spark, tmp_path):
     path = tmp_path / "a.csv"
-    path.write_bytes('﻿a.b,c\r\n007,NA\r\n\r\n"a ""q"", b"," x\ny"\r\nshort\r\n'.encode())
+    path.write_bytes('\ufeffa.b,c\r\n007,NA\r\n\r\n"a ""q"", b"," x\ny"\r\nshort\r\n'.encode())
     rows = read_csv(spark, str(path))
     assert rows.columns == ["row_id", "a.b", "c"]
     assert bag(rows) == bag([(1, "007", None), (2, 'a "q", b', " x\ny"), (3, "short", None)])
@@ -61,7 +62,8 @@ def test_changes_apply_in_order_and_leave_the_source_alone(spark, warehouse):
     final = bag([(1, "Anna"), (2, "Eva"), (3, None), (4, "Sol")])
     assert names(warehouse.read("usuarios")) == names(warehouse.compact("usuarios")) == final
     assert warehouse.read("usuarios", before="second").count() == 3
-    assert names(Warehouse(spark, warehouse.source).read("usuarios")) == bag([(1, "Ana"), (2, "Eva")])
+    original = Warehouse(spark, warehouse.source).read("usuarios")
+    assert names(original) == bag([(1, "Ana"), (2, "Eva")])
 
 
 def test_pending_changes_are_folded_in_when_they_pile_up(spark, warehouse, monkeypatch):
@@ -104,6 +106,14 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        inside = scratch.materialize(outside).inputFiles()
+    assert not any(matching_paths(spark, file) for file in inside)
+    assert outside.count() == 3
+
+
 def test_staging_replaces_earlier_rows_and_spares_the_live_table(spark):
     database, schema = Database.of_session(spark), "k string, v string"
     database.write_table(frame(spark, schema, [("live", "x")]), "people")

@@ -58,7 +58,8 @@ def test_merging_contacts_moves_their_memberships(run, before, after):
     assert after(tables.CONTACTS) == bag(list(row.values())[:10] for row in merged)
     assert len(merged) + len(successors) == len(before(tables.CONTACTS))
     assert set(successors.values()) <= {row["id_empresario"] for row in merged}
-    assert after(tables.MEMBERSHIPS) == moved(before(tables.MEMBERSHIPS), "id_empresario", successors)
+    expected = moved(before(tables.MEMBERSHIPS), "id_empresario", successors)
+    assert after(tables.MEMBERSHIPS) == expected
 
 
 def test_details_are_stored_once_each(run, before, after):

@@ -41,8 +41,8 @@ def test_header_drift_compares_consecutive_valid_uploads(spark, source):
         if upload.status == "ok":
             previous, latest[upload.campaign] = latest.get(upload.campaign, upload), upload
             for name in set(upload.attributes) ^ set(previous.attributes):
-                change = "added" if name in upload.attributes else "dropped"
-                expected.append((upload.upload_id, upload.campaign, previous.upload_id, name, change))
+                ids = upload.upload_id, upload.campaign, previous.upload_id
+                expected.append((*ids, name, "added" if name in upload.attributes else "dropped"))
     assert bag(jobs.upload_header_drift(spark, source)) == bag(expected)
 
 
