@@ -10,11 +10,15 @@ from pyspark.sql.types import IntegralType, StringType
 
 from dialbook.operators.filters import drop_missing
 from dialbook.operators.reshape import quoted
-from dialbook.operators.sizing import fits_broadcast, measured, shuffle_partitions
-from dialbook.operators.skew import hot_keys, key_hash
+from dialbook.operators.sizing import fits_broadcast, shuffle_partitions
+from dialbook.operators.skew import hot_keys, key_hash, sampled_keys
+from dialbook.operators.tallies import count_rows_by
+from dialbook.scratch import materialize
 
 TILE_ROWS = 500
 
+_SAMPLED_PER_TILE = 10
+
 # Pieces of a hot key are kept well below a task's share, since two may hash to the same task.
 _WAYS_PER_SHARE = 16
 
@@ -45,7 +49,7 @@ def link_groups(
     cannot foresee from its input. So large groups are cut into tiles of about ``tile_rows`` rows
     a side, and the tiles are spread over all tasks. No match is lost or repeated.
     """
-    crowded = measured(_crowded_keys(left, right, keys, tile_rows))
+    crowded = materialize(_crowded_keys(left, right, keys, tile_rows))
     if crowded.isEmpty():
         return left.join(right, list(keys))
     tile = [*keys, "_left", "_right"]
@@ -116,19 +120,9 @@ def _each_of(ways: str) -> Column:
 def _crowded_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int
 ) -> DataFrame:
-    """The keys that need more than one tile, with the number of tiles along each side."""
-
-    def groups(side: DataFrame, is_left: bool) -> DataFrame:
-        keyed = side.select(*keys).dropna()
-        return keyed.select(key_hash(keys).alias("_group"), F.lit(is_left).alias("is_left"))
-
-    return (
-        groups(left, True)
-        .union(groups(right, False))
-        .groupBy("_group")
-        .agg(
-            F.ceil(F.count_if("is_left") / tile_rows).alias("_left"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_right"),
-        )
-        .where("least(_left, _right) > 0 AND greatest(_left, _right) > 1")
-    )
+    """The keys that seem to need more than one tile, with the number of tiles along each side."""
+    share = min(_SAMPLED_PER_TILE / tile_rows, 1.0)
+    sides = {"_left": sampled_keys(left, keys, share), "_right": sampled_keys(right, keys, share)}
+    tiles = {side: F.greatest(F.ceil(F.col(side) / share / tile_rows), F.lit(1)) for side in sides}
+    crowded = count_rows_by(["_key"], **sides).withColumns(tiles).where("_left > 1 OR _right > 1")
+    return crowded.withColumnRenamed("_key", "_group")

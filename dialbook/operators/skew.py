@@ -18,15 +18,18 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
+def sampled_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
+    """The key hashes of a sample. It only decides how work is spread, never what a result holds."""
+    return rows.select(*keys).sample(share, seed=0).select(key_hash(keys).alias("_key"))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The hashes of the keys with at least one task's share of the rows, and how many shares.
 
-    So there are at most as many as a shuffle has tasks. They are found in a sample, which only
-    decides how work is spread and has no bearing on any result.
+    So there are at most as many as a shuffle has tasks.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).select(key_hash(keys).alias("key"))
-    commonest = sample.rollup("key").count().orderBy(F.desc("count")).limit(tasks + 1)
-    counts = dict(commonest.collect())
+    with_total = sampled_keys(rows, keys, _SAMPLE_SHARE).rollup("_key").count()
+    counts = dict(with_total.orderBy(F.desc("count")).limit(tasks + 1).collect())
     share = max(counts.pop(None, 0) / tasks, _MIN_SAMPLED)
     return {key: count / share for key, count in counts.items() if count >= share}

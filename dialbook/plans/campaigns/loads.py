@@ -76,14 +76,16 @@ def load_campaign(
 def resume_campaign_load(
     spark: SparkSession, source: str, destination: str | None = None, *, load_id: str | None = None
 ) -> DataFrame:
-    """Load in two sittings, stopping once the memberships are written, and total each campaign.
+    """Load in sittings, stopping once the memberships are written, and total each campaign.
 
-    The second sitting knows only the inputs and what the first one left in storage.
+    Each restart knows only the inputs and what is in storage. The first finishes the load, and
+    the second finds nothing left to do.
     """
-    first = _load(Warehouse(spark, source, destination), load_id)
-    first.run([Stage.QUARANTINE, Stage.CONTACTS, Stage.MEMBERSHIPS])
-    warehouse = Warehouse(spark, source, first.warehouse.destination)
-    _load(warehouse, first.load_id).run()
+    stopped = _load(Warehouse(spark, source, destination), load_id)
+    stopped.run([Stage.QUARANTINE, Stage.CONTACTS, Stage.MEMBERSHIPS])
+    for _ in range(2):
+        warehouse = Warehouse(spark, source, stopped.warehouse.destination)
+        _load(warehouse, stopped.load_id).run()
     return campaign_totals(
         *map(warehouse.read, (tables.MEMBERSHIPS, tables.DETAILS, tables.CAMPAIGN_COUNTRIES))
     )

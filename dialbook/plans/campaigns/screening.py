@@ -1,5 +1,7 @@
 """Deciding which rows of the campaign files are loaded and which are set aside."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
@@ -30,28 +32,33 @@ class Screening:
     """Campaign rows, checked and divided. One bad discount refuses its whole file.
 
     The rows have :data:`ROW_IDENTITY`, the ten personal columns, and then either any number of
-    attribute columns or a single map of attributes. All checks are done on construction.
-
-    ``loaded`` has the identity, the personal columns, an ``attributes`` map and its size as
-    ``attribute_count``. ``rejected`` has the other rows whole, with their ``reason``.
+    attribute columns or a single map of attributes.
     """
 
     def __init__(self, rows: DataFrame):
         require_columns(rows, (*ROW_IDENTITY, *PERSONAL_COLUMNS))
-        attributes = _attributes(rows)
+        self._rows = rows
+        self._attributes = _attributes(rows)
         self._rules = {**row_rules(), "file_refused": F.col("_refused")}
-        refused = distinct_keys(rows.where(self._rules["bad_discount"]), ["file_id"])
-        marks = materialize(refused).withColumn("_refused", F.lit(True))
-        self._rows = attach(rows, marks, ["file_id"])
-        loaded, rejected = split_rejects(self._rows, self._rules)
-        self.loaded = loaded.select(*ROW_IDENTITY, *PERSONAL_COLUMNS, *attributes)
-        self.rejected = rejected.drop("_refused")
+
+    @cached_property
+    def loaded(self) -> DataFrame:
+        """The rows to load: identity, personal columns, ``attributes`` and ``attribute_count``."""
+        keyed = self._rows.where(~self._rules["missing_key"])
+        accepted = attach(keyed, self._refused_files, ["file_id"], "anti")
+        return accepted.select(*ROW_IDENTITY, *PERSONAL_COLUMNS, *self._attributes)
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """The other rows, whole, with their ``reason``."""
+        _, rejected = split_rejects(self._marked(), self._rules)
+        return rejected.drop("_refused")
 
     def numbered_rejects(self) -> DataFrame:
         """The rejected rows with ``record_no``, by which a sender finds them in their file."""
         reason = first_match(self._rules)
         finding = F.struct("id_empresario", "descuento", reason.alias("reason"))
-        findings = self._rows.select(
+        findings = self._marked().select(
             "file_id", "row_id", F.when(reason.isNotNull(), finding).alias("finding")
         )
         return (
@@ -62,6 +69,16 @@ class Screening:
             .select("row_id", "file_id", "record_no", "finding.*")
         )
 
+    @cached_property
+    def _refused_files(self) -> DataFrame:
+        """Checks every discount, once, before any row is handed out."""
+        bad_rows = self._rows.where(self._rules["bad_discount"])
+        return materialize(distinct_keys(bad_rows, ["file_id"]))
+
+    def _marked(self) -> DataFrame:
+        marks = self._refused_files.withColumn("_refused", F.lit(True))
+        return attach(self._rows, marks, ["file_id"])
+
 
 def _attributes(rows: DataFrame) -> tuple[Column, Column]:
     personal, others = split_columns(rows, len(PERSONAL_COLUMNS), ignore=_ENVELOPE)

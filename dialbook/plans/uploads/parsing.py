@@ -26,6 +26,8 @@ from dialbook.tables import PERSONAL_COLUMNS
 STATUSES = ("bad_encoding", "empty", "bad_header", "bad_csv", "bad_discount", "ok")
 READABLE = ("bad_discount", "ok")
 
+LARGE_UPLOAD_BYTES = 1 << 20
+
 _PERSONAL = len(PERSONAL_COLUMNS)
 
 
@@ -36,15 +38,12 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
     has its personal cells by name, and the arrays ``attribute_names`` and ``attribute_values``.
     """
     require_columns(uploads, ["upload_id", "id_campania", "content"])
-    files = with_header(spread(uploads.select("upload_id", "id_campania", "content")))
-    lines = F.when(F.isnull("refusal"), F.col("lines")).otherwise(F.array(F.lit("")))
-    places = {f"{n}_at": F.array_position("header", n).cast("int") - 1 for n in PERSONAL_COLUMNS}
-    attribute_names = F.slice("header", _PERSONAL + 1, F.size("header"))
-    records = (
-        files.withColumns({**places, "attribute_names": attribute_names})
-        .select("*", F.posexplode(lines).alias("record_no", "line"))
-        .withColumn("cells", split_cells(F.col("line")))
-    )
+    files = uploads.select("upload_id", "id_campania", "content")
+    # Only one task can find a file's line ends, but any task can then split a line into cells.
+    is_large = F.zeroifnull(F.length("content")) > LARGE_UPLOAD_BYTES
+    of_large = _lines(files.where(is_large)).hint("rebalance", "upload_id", "record_no")
+    lines = _lines(spread(files.where(~is_large))).union(of_large)
+    records = lines.withColumn("cells", split_cells(F.col("line")))
     cells = {name: F.get("cells", f"{name}_at") for name in PERSONAL_COLUMNS}
     attributes = F.array_size("attribute_names")
     faults = {
@@ -110,6 +109,21 @@ def with_header(uploads: DataFrame) -> DataFrame:
     return files.withColumn("refusal", first_match(refusals))
 
 
+def _lines(files: DataFrame) -> DataFrame:
+    """Each file's raw lines, with what its header says about them."""
+    lines = F.when(F.isnull("refusal"), F.col("lines")).otherwise(F.array(F.lit("")))
+    layout = [
+        F.slice("header", _PERSONAL + 1, F.size("header")).alias("attribute_names"),
+        *(F.expr(f"int(array_position(header, '{n}')) - 1 AS {n}_at") for n in PERSONAL_COLUMNS),
+    ]
+    return (
+        with_header(files)
+        .select("upload_id", "id_campania", "refusal", *layout, "lines")
+        .select("*", F.posexplode(lines).alias("record_no", "line"))
+        .drop("lines")
+    )
+
+
 def _readable_records(warehouse: Warehouse) -> DataFrame:
     lines = materialize(split_uploads(warehouse.read(tables.UPLOADS)))
     return lines_of_files(lines, READABLE).where("record_no > 0")

@@ -1,11 +1,12 @@
 import os
 
 from dialbook import jobs, tables
+from dialbook.plans.uploads.parsing import split_uploads
 from dialbook.plans.uploads.recovery import RECOVERED_UPLOADS
 from dialbook.sources.warehouse import Warehouse
 from dialbook.tables import PERSONAL_COLUMNS
 from tests import brute_force
-from tests.helpers import HEADER, NOON, bag, records, write_tables
+from tests.helpers import HEADER, NOON, bag, largest_task_share, records, write_tables
 
 
 def test_statuses_agree_with_the_csv_module(spark, source):
@@ -35,6 +36,15 @@ def test_cells_agree_with_the_csv_module(spark, source):
     )
 
 
+def test_the_lines_of_a_large_upload_go_to_many_tasks(spark, without_broadcasts, tmp_path):
+    content = "\n".join([HEADER, *(f"{n},{'x' * 600}" for n in range(1, 2001))]).encode()
+    source = write_tables(tmp_path, campaign_uploads=[(1, 1, "a.csv", NOON, content)])
+    lines = split_uploads(Warehouse(spark, source).read(tables.UPLOADS)).where("record_no > 0")
+    keys = lines.select("record_no", "id_empresario")
+    assert bag(keys) == bag((n, f"{n}") for n in range(1, 2001))
+    assert largest_task_share(lines) < 0.2
+
+
 def test_header_drift_compares_consecutive_valid_uploads(spark, source):
     latest, expected = {}, []
     for upload in brute_force.uploads(source):
