@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from dialbook.operators.filters import drop_missing
 from dialbook.operators.reshape import quoted
-from dialbook.operators.sizing import fits_broadcast, shuffle_partitions
+from dialbook.operators.sizing import dwarfs, fits_broadcast, shuffle_partitions
 from dialbook.operators.skew import hot_keys, key_hash, sampled_keys
 from dialbook.operators.tallies import count_rows_by
 from dialbook.scratch import materialize
@@ -32,6 +32,7 @@ def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"attach cannot do a {how} join")
+    other = narrowed(other, rows, keys)
     if fits_broadcast(other):
         joined = rows.join(F.broadcast(other), list(keys), how)
     else:
@@ -40,6 +41,18 @@ def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return joined.selectExpr(*map(quoted, own + [n for n in joined.columns if n not in own]))
 
 
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of a huge table that a few rows can match; otherwise the table as it is.
+
+    A single file or micro-batch then costs one scan of the table instead of a shuffle of it.
+    """
+    if dwarfs(table, rows):
+        wanted = materialize(rows.select(*keys).distinct())
+        if fits_broadcast(wanted):
+            return materialize(table.join(F.broadcast(wanted), list(keys), "semi"))
+    return table
+
+
 def link_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.operators.dedup import distinct_keys, keep_first
-from dialbook.operators.joins import attach
+from dialbook.operators.joins import attach, narrowed
 from dialbook.operators.ordering import number_rows
 from dialbook.operators.reshape import column, require_columns
+from dialbook.operators.sizing import dwarfs, fits_broadcast
+from dialbook.scratch import materialize
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -17,6 +19,13 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     ``changes`` has one row per key. Every column that it supplies is set, even to null; the other
     columns of ``target`` are kept.
     """
+    if dwarfs(target, changes):
+        changes = materialize(changes)
+        if fits_broadcast(changes):
+            # A full outer join cannot broadcast, so it would shuffle the whole of the target.
+            inserted = attach(changes, target.select(*keys), keys, "anti")
+            updated = update_by_key(target, F.broadcast(changes), keys)
+            return updated.unionByName(inserted, allowMissingColumns=True)
     return _overlay(target, changes, keys, "full")
 
 
@@ -44,7 +53,8 @@ def insert_if_absent(
     target: DataFrame, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """The rows to append so that ``target`` has every key of ``rows``: each new key's first."""
-    return keep_first(rows, keys, order_by).join(distinct_keys(target, keys), list(keys), "anti")
+    stored = distinct_keys(narrowed(target, rows, keys), keys)
+    return keep_first(rows, keys, order_by).join(stored, list(keys), "anti")
 
 
 def assign_keys(

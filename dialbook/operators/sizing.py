@@ -6,6 +6,7 @@ from dialbook.scratch import materialize
 
 _ROW_GROUP_BYTES = 128 << 20
 _WORTH_A_TASK_BYTES = 128 << 10
+_DWARFING_RATIO = 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,6 +24,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def dwarfs(table: DataFrame, rows: DataFrame) -> bool:
+    """Whether ``table`` is so large that any work on ``rows`` is cheap beside shuffling it."""
+    return not fits_broadcast(table) and _input_bytes(table) > _DWARFING_RATIO * _input_bytes(rows)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """The same rows, written out first if their estimate rules out a broadcast.
 
@@ -42,3 +48,9 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     size = estimated_bytes(rows if sized_like is None else sized_like)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the rows' inputs. Unlike their estimate, it is not inflated by joins."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))

@@ -45,7 +45,7 @@ def mangled_keys(rows: DataFrame, contacts: DataFrame) -> DataFrame:
     lookalikes = stored.groupBy(_tidy_key().alias("tidy")).agg(
         F.min("id_empresario").alias("stored_id"), F.count("*").alias("stored_matches")
     )
-    return attach(unknown, lookalikes, ["tidy"], "inner").drop("tidy")
+    return unknown.join(lookalikes, "tidy").drop("tidy")
 
 
 def _tidy_key() -> Column:

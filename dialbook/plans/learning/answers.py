@@ -35,8 +35,8 @@ def call_features(calls: DataFrame, memberships: DataFrame, contacts: DataFrame)
         "inicio",
         (F.col("resultado") == tables.ANSWERED).alias("answered"),
     )
-    called = attach(attach(finished, memberships, ["id_campania_eo"]), traits, ["id_empresario"])
-    return called.selectExpr(
+    members = attach(memberships, traits, ["id_empresario"]).drop("id_empresario")
+    return attach(finished, members, ["id_campania_eo"]).selectExpr(
         "id_registro",
         "CAST(inicio AS date) AS day",
         "answered",

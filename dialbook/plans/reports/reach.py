@@ -29,7 +29,8 @@ def reach_rollup(memberships: DataFrame, contacts: DataFrame) -> DataFrame:
         F.count_if("phone").alias("callable_contacts"),
     )
     pairs = memberships.groupBy("id_empresario", "id_campania").agg(F.count("*").alias("n"))
-    members = attach(pairs, places, ["id_empresario"], "inner")
+    # However often a contact is listed, it is now down to one row per campaign.
+    members = pairs.join(places, "id_empresario")
     groups = ["id_campania", "id_pais", "id_centro_alta"]
     level = (
         F.when(F.grouping("id_pais") == 1, "campaign")

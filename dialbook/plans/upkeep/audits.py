@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from dialbook import tables
 from dialbook.operators.dedup import distinct_keys
 from dialbook.operators.filters import first_match
-from dialbook.operators.joins import attach
 from dialbook.operators.ordering import SplitWindow
 from dialbook.operators.tallies import count_rows_by
 from dialbook.sources.warehouse import Warehouse
@@ -76,8 +75,9 @@ def country_discrepancies(
 ) -> DataFrame:
     """Every pair of campaign and country that is recorded or has members, and which it is."""
     located = contacts.select("id_empresario", "id_pais").dropna()
+    # However often a contact is listed, it enters the join once per campaign.
     members = distinct_keys(memberships, ["id_campania", "id_empresario"])
-    residents = attach(members, located, ["id_empresario"], "inner")
+    residents = members.join(located, "id_empresario")
     faults = {"not_recorded": F.col("recorded") == 0, "no_members": F.col("contacts") == 0}
     return (
         count_rows_by(["id_campania", "id_pais"], contacts=residents, recorded=recorded)

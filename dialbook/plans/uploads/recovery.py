@@ -26,6 +26,9 @@ from dialbook.tables import PERSONAL_COLUMNS
 
 RECOVERED_UPLOADS = "recovered_uploads"
 
+# Control codes and UTF-8 sequences: signs of UTF-16, another code page or UTF-8 that was cut off.
+_NOT_LATIN = r"[\x00\x80-\x9f]|[\xc2\xc3][\xa0-\xbf]"
+
 # Stands in for a line with broken quotes, so that validation still refuses its file.
 _BROKEN_LINE = '""?'
 
@@ -38,21 +41,22 @@ def rewritten_uploads(refused: DataFrame) -> DataFrame:
     is guessed from the cells.
     """
     raw = without_bom(F.col("content"))
-    text = F.coalesce(decode_utf8(raw), F.decode(raw, "ISO-8859-1"))
+    as_latin = F.decode(raw, "ISO-8859-1")
+    text = F.coalesce(decode_utf8(raw), F.when(~as_latin.rlike(_NOT_LATIN), as_latin))
     files = compute_once(refused, "lines", split_records(text, DELIMITERS))
     files = compute_once(files, "delimiter", guess_delimiter(F.get("lines", 0)))
     files = compute_once(files, "headings", _cells(F.get("lines", 0)))
     files = compute_once(files, "names", F.transform("headings", _standard_name))
     files = compute_once(files, "order", _standard_order(F.col("names")))
     repairs = {
-        "encoding": decode_utf8(raw).isNull(),
+        "encoding": decode_utf8(raw).isNull() & F.isnotnull("lines"),
         "delimiter": F.col("delimiter") != ",",
         "headings": F.col("names") != F.col("headings"),
         "order": F.col("order") != F.sort_array("order"),
     }
     content = F.array_join(F.transform("lines", _rewritten_line), "\n").cast("binary")
     made = F.concat_ws(",", *(F.when(needed, name) for name, needed in repairs.items()))
-    rewritten = files.withColumns({"content": content, "repairs": made})
+    rewritten = files.withColumns({"content": F.coalesce(content, "content"), "repairs": made})
     return rewritten.select(*refused.columns, "repairs")
 
 

@@ -58,8 +58,9 @@ class Feed:
             # Spark streams from a folder or from a pattern, but not from a file.
             folder, _, name = path.rpartition("/")
             path = f"{folder}/{{{name}}}"
-        reader = spark.readStream.schema(INPUT_SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", self.pace.files_per_batch).parquet(path)
+        # By default Spark would skip a late file that is a week older than the newest one.
+        options = {"maxFilesPerTrigger": self.pace.files_per_batch, "maxFileAge": "36500d"}
+        return spark.readStream.schema(INPUT_SCHEMAS[table]).options(**options).parquet(path)
 
     def read_spread(self, table: str) -> DataFrame:
         """Stream a table whose rows are costly, using all cores even for a small backlog."""

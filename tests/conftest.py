@@ -5,7 +5,7 @@ import pytest
 
 from dialbook.session import build_session
 from tests import awkward_tables
-from tests.helpers import SCHEMAS, settings, write_tables
+from tests.helpers import SCHEMAS, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -78,5 +78,5 @@ def without_broadcasts(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
-    with settings(spark, large):
+    with session_settings(spark, large):
         yield

@@ -98,7 +98,7 @@ def signed_deliveries(*bodies):
 
 
 @contextmanager
-def settings(spark, values):
+def session_settings(spark, values):
     earlier = {name: spark.conf.get(name) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)

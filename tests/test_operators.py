@@ -15,7 +15,8 @@ from dialbook.operators.filters import split_rejects
 from dialbook.operators.joins import attach, link_groups, lookup
 from dialbook.operators.ordering import SplitWindow, number_rows
 from dialbook.operators.similarity import similar_pairs
-from tests.helpers import bag, frame, largest_task_share, records
+from dialbook.scratch import materialize
+from tests.helpers import bag, frame, largest_task_share, records, session_settings
 
 
 @pytest.fixture
@@ -115,6 +116,20 @@ def test_mutations_act_as_on_a_dict_and_can_be_repeated(spark, stored, changed):
     assert bag(absent) == bag(row[:2] for row in state if not row[2])
 
 
+def test_a_few_rows_meet_a_huge_table_without_shuffling_it(spark, capsys):
+    table = materialize(spark.range(50_000).selectExpr("id AS k", "md5(string(id)) AS v", "1 AS w"))
+    rows = frame(spark, "k bigint, v string", [(7, None), (-1, "new")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        upserted = mutations.upsert(table, rows, ["k"])
+        attached = attach(rows, table.drop("v"), ["k"])
+        upserted.explain()
+        attached.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        assert bag(upserted) == bag(table.where("k <> 7")) + bag([(7, None, 1), (-1, "new", None)])
+        assert bag(attached) == bag([(7, None, 1), (-1, "new", None)])
+        assert bag(mutations.insert_if_absent(table, rows, ["k"], ["v"])) == bag([(-1, "new")])
+
+
 def test_keys_start_at_one_in_an_empty_table(spark):
     rows = frame(spark, "n bigint", [(30,), (10,)])
     keyed = mutations.assign_keys(frame(spark, "id bigint", []), rows, "id", ["n"])

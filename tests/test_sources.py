@@ -10,7 +10,7 @@ from dialbook.sources.csv_files import read_csv, read_export, write_csv
 from dialbook.sources.database import Database
 from dialbook.sources.folders import matching_paths
 from dialbook.sources.warehouse import Warehouse
-from tests.helpers import bag, frame, records, settings, write_tables
+from tests.helpers import bag, frame, records, session_settings, write_tables
 
 
 @pytest.fixture
@@ -33,7 +33,7 @@ def test_csv_cells_are_read_as_text(spark, tmp_path):
 def test_file_order_survives_reading_in_many_splits(spark, tmp_path):
     path = tmp_path / "a.csv"
     path.write_text("n\n" + "".join(f"{n}\n" for n in range(1, 5001)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         rows = records(read_csv(spark, str(path), multiline=False))
     assert bag(rows) == bag((n, str(n)) for n in range(1, 5001))
 

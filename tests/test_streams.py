@@ -1,11 +1,14 @@
-"""Each stream gets its input in shuffled instalments, crashes once just after a write, and is
-restarted. It must end with what a single pass over the whole input gives.
+"""Each stream gets its input in shuffled instalments with ever older file dates, crashes once just
+after a write, and is restarted. It must end with what a single pass over the whole input gives.
 """
 
 import hashlib
+import os
 import random
 import shutil
+import time
 from collections import Counter, defaultdict
+from datetime import timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -35,8 +38,10 @@ def run_roughly(spark, awkward, tmp_path, destination, monkeypatch):
         start = partial(job, spark, str(source), destination, pace=Pace(1), **options)
 
         def land(instalment):
-            landed = arrow_table(SCHEMAS[table], rows[instalment::3])
-            pq.write_table(landed, source / name / f"{instalment}.parquet")
+            path = source / name / f"{instalment}.parquet"
+            pq.write_table(arrow_table(SCHEMAS[table], rows[instalment::3]), path)
+            modified = time.time() - instalment * timedelta(days=30).total_seconds()
+            os.utime(path, (modified, modified))
 
         def write_then_crash(session, writer, folder, *rest, write=warehouse_module.write_part):
             path = write(session, writer, folder, *rest)

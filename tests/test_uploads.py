@@ -92,6 +92,8 @@ def test_recovery_restores_the_cells_of_files_saved_the_wrong_way(spark, tmp_pat
         good.replace(",mail", "").encode(),
         f'{good}09,"cut'.replace(",", "\t").encode(),
         f"{good}09{',x' * 11}".replace(",", "|").encode(),
+        f"{good}09,José".encode()[:-1],
+        good.encode("utf-16"),
         good.encode(),
     ]
     uploads = [(number, 1, "a.csv", NOON, content) for number, content in enumerate(contents)]
@@ -104,6 +106,8 @@ def test_recovery_restores_the_cells_of_files_saved_the_wrong_way(spark, tmp_pat
             (3, "bad_header", "", "bad_header", None),
             (4, "bad_header", "delimiter", "bad_csv", None),
             (5, "bad_header", "delimiter", "bad_csv", None),
+            (6, "bad_encoding", "", "bad_encoding", None),
+            (7, "bad_encoding", "", "bad_encoding", None),
         ]
     )
     recovered = records(Warehouse(spark, source, destination).read(RECOVERED_UPLOADS))
