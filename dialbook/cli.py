@@ -39,7 +39,6 @@ OPTIONS = {
     "load_id": ("--load-id", {}),
     "max_holders": ("--max-holders", {"type": int}),
     "min_probability": ("--min-probability", {"type": float}),
-    "multiline": ("--no-multiline", {"action": "store_false"}),
     "new_key": ("--new-key-file", {"type": _read_key, "metavar": "FILE"}),
     "now": ("--now", {"type": datetime.fromisoformat}),
     "scored_from": ("--scored-from", {"type": date.fromisoformat}),

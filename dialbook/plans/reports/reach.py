@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dialbook import tables
 from dialbook.functions.cells import is_missing
 from dialbook.operators.filters import drop_missing
-from dialbook.operators.joins import attach
+from dialbook.operators.joins import attach, link_groups
 from dialbook.operators.sizing import measured
 from dialbook.scratch import materialize
 from dialbook.sources.warehouse import Warehouse
@@ -62,15 +62,16 @@ def audience_overlap(memberships: DataFrame) -> DataFrame:
         .groupBy("id_empresario")
         .agg(F.sort_array(F.collect_set("id_campania")).alias("campaigns"))
         .groupBy("campaigns")
-        .count()
+        .agg(F.min("id_empresario").alias("combination"), F.count("*").alias("contacts"))
+        .select("combination", F.explode("campaigns").alias("campaign_a"), "contacts")
     )
-    firsts = combinations.select("*", F.posexplode("campaigns").alias("place", "campaign_a"))
-    sizes = measured(firsts.groupBy("campaign_a").agg(F.sum("count").alias("contacts_a")))
-    later = F.slice("campaigns", F.col("place") + 2, F.size("campaigns"))
+    sizes = measured(combinations.groupBy("campaign_a").agg(F.sum("contacts").alias("contacts_a")))
+    partners = combinations.selectExpr("combination", "campaign_a AS campaign_b")
     shared = (
-        firsts.select("campaign_a", F.explode(later).alias("campaign_b"), "count")
+        link_groups(combinations, partners, ["combination"])
+        .where("campaign_a < campaign_b")
         .groupBy("campaign_a", "campaign_b")
-        .agg(F.sum("count").alias("shared_contacts"))
+        .agg(F.sum("contacts").alias("shared_contacts"))
     )
     shared = attach(shared, sizes, ["campaign_a"])
     return attach(shared, sizes.toDF("campaign_b", "contacts_b"), ["campaign_b"]).selectExpr(

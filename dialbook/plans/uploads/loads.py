@@ -100,17 +100,15 @@ def uploads_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_campaign_file(
-    spark: SparkSession, path: str, campaign: int, *, multiline: bool = True
-) -> DataFrame:
-    """One campaign file of any size, read by Spark's CSV source, in the form that a load takes."""
+def read_campaign_file(spark: SparkSession, path: str, campaign: int) -> DataFrame:
+    """One campaign file of any size, read by many tasks, in the form that a load takes."""
     header = read_header(spark, path)
     if not spark.range(1).select(is_good_header(F.lit(header).cast("array<string>"))).first()[0]:
         raise ValueError(f"{path} does not have the header of a campaign file: {header}")
     # Attribute names may differ only in case, which column names cannot.
     personal = header[: len(PERSONAL_COLUMNS)]
     aliases = {name: f"attribute_{i}" for i, name in enumerate(header[len(personal) :])}
-    records = read_csv(spark, path, names=[*personal, *aliases.values()], multiline=multiline)
+    records = read_csv(spark, path, names=[*personal, *aliases.values()])
     attributes = pack_attributes({name: F.col(alias) for name, alias in aliases.items()})
     rows = records.select("row_id", *personal, attributes.alias("attributes"))
     return stamp(rows, file_id=1, id_campania=campaign)
@@ -141,14 +139,10 @@ def load_campaign_file(
     *,
     csv_file: str,
     campaign: int,
-    multiline: bool = True,
     load_id: str | None = None,
 ) -> DataFrame:
-    """Load one CSV file into a campaign, even a file too large to be held as an upload.
-
-    Turn ``multiline`` off if no cell holds a line break, so that many tasks can read the file.
-    """
-    rows = read_campaign_file(spark, csv_file, campaign, multiline=multiline)
+    """Load one CSV file into a campaign, even a file too large to be held as an upload."""
+    rows = read_campaign_file(spark, csv_file, campaign)
     warehouse = Warehouse(spark, source, destination)
     load = CampaignLoad(warehouse, rows, load_id, quarantine=tables.REJECTED_RECORDS)
     return load_account(load.run())

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from dialbook.scratch import materialize, runs_locally
 URL_SETTING = "spark.dialbook.database.url"
 
 _SLICE = "staging_slice"
+_STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
+    def of_session(cls, spark: SparkSession) -> Self:
         """The database that the session names, or for a local trial run a new in-process one."""
         url = spark.conf.get(URL_SETTING, None)
         if url:
@@ -49,15 +51,18 @@ class Database:
         """Replace the rows of ``<table>_staging``, and return them as the database holds them.
 
         The live table is never touched; the database merges the staged rows itself. A task that
-        is retried after its commit inserts twice, so the row count is checked. ``staging_slice``
-        divides the rows evenly for parallel reading, which a text key cannot do.
+        is retried after its commit inserts twice, so a wrong row count means staging afresh.
+        ``staging_slice`` divides the rows evenly for parallel reading, which a text key cannot do.
         """
         spark, staging = rows.sparkSession, f"{table}_staging"
         sliced = materialize(rows.withColumn(_SLICE, F.pmod(F.hash(key), self.connections)))
-        self.write_table(sliced, staging, "overwrite")
-        counted = self.read_table(spark, f"(SELECT COUNT(*) AS n FROM {staging}) counted")
-        if counted.first()[0] != sliced.count():
-            raise RuntimeError(f"{staging} does not hold each row once; stage it again")
+        counting = f"(SELECT COUNT(*) AS n FROM {staging}) counted"
+        for _ in range(_STAGING_ATTEMPTS):
+            self.write_table(sliced, staging, "overwrite")
+            if self.read_table(spark, counting).first()[0] == sliced.count():
+                break
+        else:
+            raise RuntimeError(f"{staging} keeps holding other rows than those written to it")
         return self.read_table(
             spark,
             staging,

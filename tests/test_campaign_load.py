@@ -68,7 +68,7 @@ def test_a_contact_listed_twice_in_a_csv_file(spark, tmp_path, destination):
     assert details == {("saldo", "1"): 2, ("saldo", None): 2, ("Saldo", None): 4, ("a.b", None): 4}
     assert bag(read(tables.CAMPAIGN_COUNTRIES)) == bag([(1, 68), (2, 68)])
     rejected = read(tables.REJECTED_RECORDS)
-    assert bag(rejected.select("row_id", "reason")) == bag([(3, "missing_key")])
+    assert bag(rejected.select("row_id", "reason")) == bag([(4, "missing_key")])
 
 
 @pytest.mark.parametrize("text", ["", "nombre,id_empresario\n", f"{HEADER},a,a\n"])

@@ -1,3 +1,5 @@
+import csv
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +12,7 @@ from dialbook.sources.csv_files import read_csv, read_export, write_csv
 from dialbook.sources.database import Database
 from dialbook.sources.folders import matching_paths
 from dialbook.sources.warehouse import Warehouse
-from tests.helpers import bag, frame, records, session_settings, write_tables
+from tests.helpers import bag, frame, session_settings, write_tables
 
 
 @pytest.fixture
@@ -27,21 +29,42 @@ def test_csv_cells_are_read_as_text(spark, tmp_path):
     path.write_bytes('\ufeffa.b,c\r\n007,NA\r\n\r\n"a ""q"", b"," x\ny"\r\nshort\r\n'.encode())
     rows = read_csv(spark, str(path))
     assert rows.columns == ["row_id", "a.b", "c"]
-    assert bag(rows) == bag([(1, "007", None), (2, 'a "q", b', " x\ny"), (3, "short", None)])
-
-
-def test_file_order_survives_reading_in_many_splits(spark, tmp_path):
-    path = tmp_path / "a.csv"
-    path.write_text("n\n" + "".join(f"{n}\n" for n in range(1, 5001)))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        rows = records(read_csv(spark, str(path), multiline=False))
-    assert bag(rows) == bag((n, str(n)) for n in range(1, 5001))
-
-
-def test_a_value_beyond_the_header_is_not_silently_lost(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("a,b\n1,2,3\n")
-    with pytest.raises(Exception, match="more cells than the header"):
-        read_csv(spark, str(tmp_path / "a.csv"))
+    assert bag(rows) == bag([(2, "007", None), (4, 'a "q", b', " x\ny"), (6, "short", None)])
+
+
+def test_a_file_with_quoted_line_breaks_is_read_in_many_splits(spark, without_broadcasts, tmp_path):
+    rng, path = random.Random(0), tmp_path / "a.csv"
+    texts = ["x", "x", "a\nb", "a\r\n\r\nb", '"', '"\n"', ",", "\n"]
+    written = [(str(n), rng.choice(texts), rng.choice(texts)) for n in range(3000)]
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([("n", "a", "b"), *written])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        rows = read_csv(spark, str(path))
+    assert [row[1:] for row in sorted(bag(rows).elements())] == written
+
+
+def test_quotes_inside_unquoted_cells_are_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('size\n5" tall\nsmall\n7" tall\n')
+    rows = read_csv(spark, str(tmp_path / "a.csv"))
+    assert bag(rows) == bag([(2, '5" tall'), (3, "small"), (4, '7" tall')])
+
+
+# Made-up damaged files, each read together with a sound one.
+@pytest.mark.parametrize(
+    ("content", "message"),
+    [
+        (b"a,b\n1,2,\n", "line 2 of"),
+        (b'a,b\n"1"x,2\n', "line 2 of"),
+        (b'a,b\n1,"cut\n2,3\n', "never closes"),
+        (b"a,b\nJos\xe9,2\n", "not UTF-8"),
+        (b"b,a\n1,2\n", "different headers"),
+    ],
+)
+def test_a_damaged_file_fails_instead_of_losing_cells(spark, tmp_path, content, message):
+    (tmp_path / "1.csv").write_bytes(content)
+    (tmp_path / "2.csv").write_bytes(b"a,b\n1,2\n")
+    with pytest.raises(Exception, match=message):
+        read_csv(spark, str(tmp_path))
 
 
 def test_an_export_replaces_the_earlier_one_only_when_it_succeeds(spark, destination):
@@ -122,3 +145,14 @@ def test_staging_replaces_earlier_rows_and_spares_the_live_table(spark):
         assert bag(database.stage(frame(spark, schema, rows), "people", "k")) == bag(rows)
     assert bag(database.read_table(spark, "people", ["k"])) == bag([("live",)])
     assert "jdbc" not in repr(database)
+
+
+def test_rows_doubled_by_a_retried_task_are_staged_afresh(spark):
+    class RetriesOnce(Database):
+        def write_table(self, rows, table, mode="append"):
+            super().write_table(rows, table, mode)
+            if next(retries, False):
+                super().write_table(rows, table)
+
+    retries, rows = iter([True]), frame(spark, "k string", [("a",), ("b",)])
+    assert bag(RetriesOnce.of_session(spark).stage(rows, "people", "k")) == bag(rows)

@@ -20,7 +20,7 @@ def test_corrections_from_a_csv_file(spark, tmp_path, destination):
     users = jobs.apply_email_updates(spark, source, destination, csv_file=str(path))
     assert bag(users) == bag([(1, "Ana", "o'neil", None), (2, "Eva", "old", None)])
     assert bag(Warehouse(spark, source, destination).read(tables.REJECTED_EMAIL_UPDATES)) == bag(
-        [(3, "1", None, "missing_address"), (5, "two", "c", "bad_id"), (6, None, "d", "missing_id")]
+        [(4, "1", None, "missing_address"), (6, "two", "c", "bad_id"), (7, None, "d", "missing_id")]
     )
 
 
