@@ -33,6 +33,9 @@ class Database:
             return cls(url)
         if not runs_locally(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        # Derby would otherwise leave a log file in the working folder.
+        system = spark._jvm.java.lang.System
+        system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:{uuid4().hex};create=true")
 
     def read_table(

@@ -27,7 +27,7 @@ from dialbook.plans.events.verification import (
 from dialbook.plans.reports.exports import with_country_name
 from dialbook.scratch import cached
 from dialbook.sources.warehouse import Warehouse
-from dialbook.streaming.feed import Feed, Pace, Sink
+from dialbook.streaming.feed import CATCH_UP, Feed, Pace, Sink
 
 DISTINCT_PAYLOADS = "distinct_payloads"
 EVENTS_WITH_CONTACTS = "events_with_contacts"
@@ -79,7 +79,12 @@ def with_contacts(mentions: DataFrame, contacts: DataFrame, countries: DataFrame
 
 
 def ingest_signed_events(
-    spark: SparkSession, source: str, destination: str | None = None, *, key: Key, pace=Pace()
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    *,
+    key: Key,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Authenticate, parse and store posts as they arrive, and return the accepted events."""
     feed = Feed(Warehouse(spark, source, destination), pace)
@@ -94,7 +99,12 @@ def ingest_signed_events(
 
 
 def stream_drop_replays(
-    spark: SparkSession, source: str, destination: str | None = None, *, key: Key, pace=Pace()
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    *,
+    key: Key,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Pass on each verified payload only once, however often it is retried or replayed."""
     feed = Feed(Warehouse(spark, source, destination), pace)
@@ -111,7 +121,12 @@ def stream_drop_replays(
 
 
 def stream_hourly_verdicts(
-    spark: SparkSession, source: str, destination: str | None = None, *, key: Key, pace=Pace()
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    *,
+    key: Key,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Count deliveries by hour and verdict, so that a wrong key or a wave of forgeries shows."""
     feed = Feed(Warehouse(spark, source, destination), pace)
@@ -121,7 +136,12 @@ def stream_hourly_verdicts(
 
 
 def stream_latest_tracking_status(
-    spark: SparkSession, source: str, destination: str | None = None, *, key: Key, pace=Pace()
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    *,
+    key: Key,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep every shipment's current status, from events that come repeated and out of order."""
     feed = Feed(Warehouse(spark, source, destination), pace)
@@ -131,7 +151,12 @@ def stream_latest_tracking_status(
 
 
 def stream_events_with_contacts(
-    spark: SparkSession, source: str, destination: str | None = None, *, key: Key, pace=Pace()
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    *,
+    key: Key,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Attach the contact's name, mobile and country to each verified event, for follow-up."""
     warehouse = Warehouse(spark, source, destination)

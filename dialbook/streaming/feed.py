@@ -28,6 +28,9 @@ class Pace:
     every: str | None = None
 
 
+CATCH_UP = Pace()
+
+
 @dataclass(frozen=True)
 class Sink:
     """One output of a job. ``name`` identifies its checkpoint in the destination.
@@ -48,7 +51,7 @@ class Feed:
     """The input tables of a warehouse, read as streams."""
 
     warehouse: Warehouse
-    pace: Pace = Pace()
+    pace: Pace = CATCH_UP
 
     def read(self, table: str) -> DataFrame:
         """Stream an input table under its declared schema."""

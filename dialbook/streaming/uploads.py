@@ -10,7 +10,7 @@ from dialbook.operators.tallies import count_rows_by
 from dialbook.plans.campaigns.loader import CampaignLoad, Stage
 from dialbook.plans.uploads.loads import ValidatedUploads
 from dialbook.sources.warehouse import Warehouse
-from dialbook.streaming.feed import Feed, Pace, Sink
+from dialbook.streaming.feed import CATCH_UP, Feed, Pace, Sink
 
 # Which record of which upload each streamed membership came from.
 UPLOAD_LEDGER = "upload_ledger"
@@ -63,7 +63,7 @@ def load_arrivals(warehouse: Warehouse, uploads: DataFrame, label: str) -> None:
 
 
 def stream_campaign_uploads(
-    spark: SparkSession, source: str, destination: str | None = None, *, pace=Pace()
+    spark: SparkSession, source: str, destination: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load each uploaded campaign file exactly once, and return the memberships added so far."""
     feed = Feed(Warehouse(spark, source, destination), pace)

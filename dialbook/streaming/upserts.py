@@ -14,11 +14,11 @@ from dialbook.plans.campaigns.contacts import clean_contacts, winning_rows
 from dialbook.plans.campaigns.screening import row_rules
 from dialbook.plans.users.emails import screen_corrections
 from dialbook.sources.warehouse import Warehouse
-from dialbook.streaming.feed import Feed, Pace
+from dialbook.streaming.feed import CATCH_UP, Feed, Pace
 
 
 def stream_contact_upserts(
-    spark: SparkSession, source: str, destination: str | None = None, *, pace=Pace()
+    spark: SparkSession, source: str, destination: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Upsert contacts from campaign file rows as they arrive, and return the contact table.
 
@@ -40,7 +40,7 @@ def stream_contact_upserts(
 
 
 def stream_email_updates(
-    spark: SparkSession, source: str, destination: str | None = None, *, pace=Pace()
+    spark: SparkSession, source: str, destination: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Apply e-mail corrections as they arrive, and return the user table.
 

@@ -10,12 +10,10 @@ from tests.helpers import SCHEMAS, session_settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    logs = tmp_path_factory.mktemp("logs")
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={logs}/derby.log",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
