@@ -18,8 +18,9 @@ def phone_identifier(phone: Column) -> Column:
 
     A final ``.0`` and leading zeros are dropped, since phones were once stored as numbers.
     """
-    digits = F.ltrim(F.regexp_replace(phone, r"\.0\z|[^0-9]", ""), F.lit("0"))
-    return F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits)
+    digits = F.regexp_replace(phone, r"\.0\z|[^0-9]", "")
+    significant = F.regexp_extract(digits, f"[1-9][0-9]{{{MIN_PHONE_DIGITS - 1},}}", 0)
+    return F.nullif(significant, F.lit(""))
 
 
 def name_identifier(name: Column) -> Column:

@@ -37,7 +37,8 @@ def parse_payload(text: Column) -> Column:
 def json_type(text: Column) -> Column:
     """The type of the outermost value of valid JSON text."""
     types = F.create_map(*(F.lit(item) for pair in _TYPE_BY_FIRST_CHAR.items() for item in pair))
-    return F.coalesce(F.try_element_at(types, F.regexp_extract(text, r"\S", 0)), F.lit("number"))
+    first_char = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
+    return F.coalesce(F.try_element_at(types, first_char), F.lit("number"))
 
 
 def typed_value(value: Column, schema: DataType) -> Column:

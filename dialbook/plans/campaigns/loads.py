@@ -20,18 +20,20 @@ def load_account(load: CampaignLoad) -> DataFrame:
     """Each target table's rows before and after a finished load, counted from storage."""
 
     def account(table: str) -> DataFrame:
-        before = load.warehouse.read(table, before=load.load_id)
-        overwritten = before.where(F.lit(False))
+        read = load.warehouse.read
+        frames = {"rows_before": read(table, before=load.load_id), "rows_after": read(table)}
+        added = F.col("rows_after") - F.col("rows_before")
+        overwritten = F.lit(0).cast("bigint")
         if table == tables.CONTACTS:
-            keys = distinct_keys(load.written(Stage.MEMBERSHIPS), ["id_empresario"])
-            overwritten = before.join(keys, "id_empresario", "semi")
-        after = load.warehouse.read(table)
-        counts = count_rows(rows_before=before, rows_overwritten=overwritten, rows_after=after)
-        return counts.select(
+            # Each loaded key either added a contact or overwrote one, so no join is needed.
+            frames["rows_after"] = load.written(Stage.CONTACTS)
+            frames["keys"] = distinct_keys(load.written(Stage.MEMBERSHIPS), ["id_empresario"])
+            overwritten = F.col("keys") - added
+        return count_rows(**frames).select(
             F.lit(table).alias("table_name"),
             "rows_before",
-            (F.col("rows_after") - F.col("rows_before")).alias("rows_added"),
-            "rows_overwritten",
+            added.alias("rows_added"),
+            overwritten.alias("rows_overwritten"),
             "rows_after",
         )
 

@@ -1,6 +1,6 @@
 """Grouping the contact keys of one person through shared mails and phones, and merging them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialbook import tables
@@ -35,13 +35,12 @@ def linked_contacts(contacts: DataFrame, max_holders: int = MAX_HOLDERS) -> Data
         phone_identifier(F.col("celular")),
     )
     held = contacts.select(_KEY, F.explode(F.array_distinct(identifiers)).alias("held")).dropna()
-    shared = (
-        held.groupBy("held")
-        .agg(F.min(_KEY).alias("first_holder"), F.count("*").alias("holders"))
-        .where(F.col("holders").between(2, max_holders))
+    shared = held.groupBy("held").count().where(F.col("count").between(2, max_holders))
+    # Placeholders are gone by now, so no window holds more than ``max_holders`` rows.
+    links = attach(held, measured(shared), ["held"], "semi").select(
+        _KEY, F.min(_KEY).over(Window.partitionBy("held")).alias("first_holder")
     )
-    links = attach(held, measured(shared), ["held"], "inner").where(f"{_KEY} <> first_holder")
-    edges = materialize(links.select(_KEY, "first_holder").distinct())
+    edges = materialize(links.where(f"{_KEY} <> first_holder"))
     return connected_components(edges).withColumnRenamed("node", _KEY)
 
 

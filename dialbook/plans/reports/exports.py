@@ -9,6 +9,7 @@ from dialbook import tables
 from dialbook.functions.cells import format_timestamp, null_if_token
 from dialbook.operators.filters import drop_missing
 from dialbook.operators.joins import attach
+from dialbook.operators.sizing import shuffle_partitions
 from dialbook.scratch import materialize
 from dialbook.sources.csv_files import read_export, write_csv
 from dialbook.sources.warehouse import Warehouse
@@ -93,6 +94,6 @@ def export_call_sheets(
     sheets = materialize(call_sheets(*map(warehouse.read, inputs), attributes))
     # Even ranges give a small campaign few files, and a huge one many tasks.
     order = ["id_campania", "id_campania_eo"]
-    in_order = sheets.repartitionByRange(*order).sortWithinPartitions(*order)
-    write_csv(in_order, warehouse.folder(CALL_SHEETS), partition_by=["id_campania"])
+    ranges = sheets.repartitionByRange(shuffle_partitions(spark), *order)
+    write_csv(ranges.sortWithinPartitions(*order), warehouse.folder(CALL_SHEETS), ["id_campania"])
     return sheets
