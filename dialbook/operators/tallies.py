@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def count_rows_by(keys: Sequence[str], **frames: DataFrame) -> DataFrame:
+def count_rows_by(keys: Sequence[str], /, **frames: DataFrame) -> DataFrame:
     """One row per key of any frame, with one count column per frame; 0 where it has none."""
     tagged = (
         rows.select(*keys, F.lit(i).alias("_frame")) for i, rows in enumerate(frames.values())

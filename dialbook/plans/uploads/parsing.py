@@ -111,9 +111,10 @@ def with_header(uploads: DataFrame) -> DataFrame:
 
 def _lines(files: DataFrame) -> DataFrame:
     """Each file's raw lines, with what its header says about them."""
-    lines = F.when(F.isnull("refusal"), F.col("lines")).otherwise(F.array(F.lit("")))
+    usable = F.isnull("refusal")
+    lines = F.when(usable, F.col("lines")).otherwise(F.array(F.lit("")))
     layout = [
-        F.slice("header", _PERSONAL + 1, F.size("header")).alias("attribute_names"),
+        F.when(usable, F.slice("header", _PERSONAL + 1, F.size("header"))).alias("attribute_names"),
         *(F.expr(f"int(array_position(header, '{n}')) - 1 AS {n}_at") for n in PERSONAL_COLUMNS),
     ]
     return (
