@@ -136,20 +136,31 @@ def _inputs(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def prepare_contacts(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Turn each campaign file into one clean, typed row per contact, with ids resolved."""
+    """Turn each campaign file into one clean, typed row per contact, with ids resolved.
+
+    A contact's first row in a file counts. Keyless rows and files with a bad discount give nothing.
+    """
     return contacts_per_file(*_inputs(Warehouse(spark, source, destination)))
 
 
 def preview_contact_changes(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """List every stored value that loading the campaign files would change, fill or blank."""
+    """List every stored value that loading the campaign files would change, fill or blank.
+
+    One row per stored contact and column that differs, with both values as text. A value is blank
+    if it is null, empty, or ``Default`` in ``sexo``. Nothing is written.
+    """
     warehouse = Warehouse(spark, source, destination)
     return changed_values(warehouse.read(tables.CONTACTS), latest_contacts(*_inputs(warehouse)))
 
 
 def contact_history(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Store the versions of each contact that successive files would otherwise overwrite."""
+    """Store the versions of each contact that successive files would otherwise overwrite.
+
+    A version holds from ``from_file_id`` up to ``to_file_id``, which is null for the current one.
+    Values that return after a change start a new version.
+    """
     warehouse = Warehouse(spark, source, destination)
     versions = contact_versions(contacts_per_file(*_inputs(warehouse)))
     return warehouse.replace(CONTACT_HISTORY, versions)

@@ -132,7 +132,11 @@ def load_campaign_countries(
 def load_campaign_rejects(
     spark: SparkSession, source: str, destination: str | None = None, *, load_id: str | None = None
 ) -> DataFrame:
-    """Quarantine the rows that a load leaves out, and list them so that senders can fix them."""
+    """Quarantine the rows that a load leaves out, and list them so that senders can fix them.
+
+    The ``reason`` is ``bad_discount``, ``missing_key``, or ``file_refused`` if another row of the
+    file has a bad discount.
+    """
     load = _load(Warehouse(spark, source, destination), load_id).run([Stage.QUARANTINE])
     return load.screening.numbered_rejects()
 
@@ -149,7 +153,10 @@ def link_details_by_row(
 def enrol_new_members_only(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Add memberships only for contacts not yet in their campaign, and return those added."""
+    """Add memberships only for contacts not yet in their campaign, and return those added.
+
+    Unlike a full load, this can be repeated on the same files without adding anything.
+    """
     warehouse = Warehouse(spark, source, destination)
     stored = warehouse.read(tables.MEMBERSHIPS)
     newcomers = first_time_members(stored, Screening(warehouse.read(tables.CAMPAIGN_ROWS)).loaded)

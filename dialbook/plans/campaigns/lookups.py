@@ -111,7 +111,11 @@ def _known_names(countries: DataFrame, centres: DataFrame) -> DataFrame:
 def resolve_lookup_ids(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Resolve the names on every file row, showing all candidates where a name is ambiguous."""
+    """Resolve the names on every file row, showing all candidates where a name is ambiguous.
+
+    One row per file row and combination of country and centre; ``candidates`` counts a file row's
+    combinations. A name that matches nothing leaves its id null.
+    """
     read = Warehouse(spark, source, destination).read
     return lookup_candidates(
         read(tables.CAMPAIGN_ROWS), read(tables.COUNTRIES), read(tables.CENTRES)
@@ -121,7 +125,11 @@ def resolve_lookup_ids(
 def attach_countries_by_contact(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Show, for each file row, every country that its contact has in that file."""
+    """Show, for each file row, every country that its contact has in that file.
+
+    ``source_row_id`` is the row that gave the country, so a contact listed k times yields at least
+    k * k rows. A keyless row appears once, with nulls.
+    """
     read = Warehouse(spark, source, destination).read
     return countries_by_contact(read(tables.CAMPAIGN_ROWS), read(tables.COUNTRIES))
 
@@ -129,7 +137,11 @@ def attach_countries_by_contact(
 def unresolved_lookup_names(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """List the country and centre names that match nothing, with the nearest known name."""
+    """List the country and centre names that match nothing, with the nearest known name.
+
+    A name is suggested if it is within two edits, ignoring case and outer spaces. Centres are only
+    compared within their country.
+    """
     read = Warehouse(spark, source, destination).read
     return unresolved_names(
         read(tables.CAMPAIGN_ROWS), read(tables.COUNTRIES), read(tables.CENTRES)

@@ -71,7 +71,11 @@ def discarded_values(rows: DataFrame) -> DataFrame:
 def campaign_file_quality(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Report for each campaign file how much the load would reject, discard or blank."""
+    """Report for each campaign file how much the load would reject, discard or blank.
+
+    All rows count, whether or not they would be loaded. A missing cell is no defect, except for the
+    contact key.
+    """
     read = Warehouse(spark, source, destination).read
     return file_quality(read(tables.CAMPAIGN_ROWS), read(tables.COUNTRIES), read(tables.CENTRES))
 
@@ -79,5 +83,8 @@ def campaign_file_quality(
 def duplicate_contact_conflicts(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Show the values that are lost because only a contact's first row in a file is kept."""
+    """Show the values that are lost because only a contact's first row in a file is kept.
+
+    One row per later row and personal column that differs, compared as raw text.
+    """
     return discarded_values(Warehouse(spark, source, destination).read(tables.CAMPAIGN_ROWS))

@@ -84,7 +84,10 @@ def _events(warehouse: Warehouse, key: Key) -> DataFrame:
 def extract_typed_events(
     spark: SparkSession, source: str, destination: str | None = None, *, key: Key
 ) -> DataFrame:
-    """Parse verified payloads by the shipment schema into a table with one row per package."""
+    """Parse verified payloads by the shipment schema into a table with one row per package.
+
+    A value that is absent or of another type is null, and leaves the rest of its row alone.
+    """
     warehouse = Warehouse(spark, source, destination)
     return warehouse.replace(SHIPMENT_PACKAGES, shipment_packages(_events(warehouse, key)))
 
@@ -92,7 +95,10 @@ def extract_typed_events(
 def flatten_event_payloads(
     spark: SparkSession, source: str, destination: str | None = None, *, key: Key
 ) -> DataFrame:
-    """Unpivot verified payloads of any shape into rows of path and value."""
+    """Unpivot verified payloads of any shape into rows of path and value.
+
+    One row per scalar, empty object or empty array, with its JSON Pointer as ``path``.
+    """
     return payload_leaves(_events(Warehouse(spark, source, destination), key))
 
 

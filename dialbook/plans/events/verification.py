@@ -107,7 +107,8 @@ def backfill_signed_events(
 ) -> DataFrame:
     """Verify and store an archive of posts in one batch, and give every delivery its verdict.
 
-    A backfill that is repeated under the same ``load_id`` stores nothing twice.
+    The verdict is ``missing_signature``, ``bad_signature``, ``bad_json`` or ``accepted``. A
+    backfill that is repeated under the same ``load_id`` stores nothing twice.
     """
     warehouse = Warehouse(spark, source, destination)
     deliveries = spread(warehouse.read(tables.DELIVERIES))

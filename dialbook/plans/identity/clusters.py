@@ -77,7 +77,11 @@ def contact_identity_clusters(
     *,
     max_holders: int = MAX_HOLDERS,
 ) -> DataFrame:
-    """Group the contact keys of one person, linked by any chain of shared mails or phones."""
+    """Group the contact keys of one person, linked by any chain of shared mails or phones.
+
+    A mail or phone held by more than ``max_holders`` contacts is taken for a placeholder and links
+    nobody. A contact without links is a cluster of its own.
+    """
     contacts = Warehouse(spark, source, destination).read(tables.CONTACTS)
     return identity_clusters(contacts, max_holders)
 

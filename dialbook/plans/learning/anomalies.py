@@ -104,7 +104,11 @@ def flag_anomalous_files(
     *,
     threshold: float = ANOMALY_SCORE,
 ) -> DataFrame:
-    """Learn what campaign files usually look like, and flag odd ones before they are loaded."""
+    """Learn what campaign files usually look like, and flag odd ones before they are loaded.
+
+    One row per file, with its most unusual ``signal``, the share of its rows that show it, the
+    usual share, and a ``score`` in standard deviations that is ``anomalous`` from ``threshold`` on.
+    """
     read = Warehouse(spark, source, destination).read
     shares = signal_shares(read(tables.CAMPAIGN_ROWS), read(tables.COUNTRIES), read(tables.CENTRES))
     return file_anomalies(shares, threshold)

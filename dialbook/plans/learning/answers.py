@@ -81,7 +81,11 @@ def predict_call_answer(
     *,
     scored_from: date = SCORED_FROM,
 ) -> DataFrame:
-    """Learn from earlier calls how likely each later call was to be answered."""
+    """Learn from earlier calls how likely each later call was to be answered.
+
+    Calls before ``scored_from`` train the model, from the time of day and week, the campaign and
+    the contact. Each later call is returned with its ``probability`` and its real outcome.
+    """
     read = Warehouse(spark, source, destination).read
     features = call_features(read(tables.CALLS), read(tables.MEMBERSHIPS), read(tables.CONTACTS))
     return answer_probabilities(features, scored_from)

@@ -153,7 +153,11 @@ def _confidence(role: Column) -> Column:
 def infer_upload_columns(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Learn what each personal column looks like, and map the files refused for their header."""
+    """Learn what each personal column looks like, and map the files refused for their header.
+
+    One row per column of each such file, with the personal column that it seems to be, or
+    ``attribute``. ``absent_columns`` lists the personal columns that the file seems to lack.
+    """
     uploads = Warehouse(spark, source, destination).read(tables.UPLOADS)
     lines = materialize(split_uploads(uploads))
     refused = uploads.join(lines.where("status = 'bad_header'"), "upload_id", "semi")

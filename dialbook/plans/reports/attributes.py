@@ -91,7 +91,10 @@ def dominant_values(details: DataFrame, share: float = DOMINANT_SHARE) -> DataFr
 def latest_contact_attributes(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Build each contact's current profile: its newest value of every attribute."""
+    """Build each contact's current profile: its newest value of every attribute.
+
+    The newest value is that of the highest membership. A missing value never hides an older one.
+    """
     read = Warehouse(spark, source, destination).read
     return current_attributes(read(tables.MEMBERSHIPS), read(tables.DETAILS))
 
@@ -99,7 +102,11 @@ def latest_contact_attributes(
 def attribute_catalog(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Recover the schema of each campaign's attributes: names, fill, variety and type."""
+    """Recover the schema of each campaign's attributes: names, fill, variety and type.
+
+    The ``value_type`` is the narrowest of ``empty``, ``integer``, ``decimal``, ``date`` and
+    ``text`` that fits all values.
+    """
     read = Warehouse(spark, source, destination).read
     return attribute_schemas(read(tables.MEMBERSHIPS), read(tables.DETAILS))
 

@@ -106,7 +106,11 @@ def estimated_reach(listings: DataFrame) -> DataFrame:
 def campaign_reach_rollup(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Count memberships and distinct contacts by campaign, country and centre, with subtotals."""
+    """Count memberships and distinct contacts by campaign, country and centre, with subtotals.
+
+    ``level`` tells a subtotal from a group whose country or centre is null. A contact is callable
+    if it has a landline or a mobile.
+    """
     read = Warehouse(spark, source, destination).read
     return reach_rollup(read(tables.MEMBERSHIPS), read(tables.CONTACTS))
 

@@ -94,7 +94,11 @@ def audit_references(spark: SparkSession, source: str, destination: str | None =
 def find_incomplete_loads(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Find the ranges of memberships without details, the trace of loads that stopped halfway."""
+    """Find the ranges of memberships without details, the trace of loads that stopped halfway.
+
+    ``whole_campaign`` marks a range that is all of its campaign, as when its files had no
+    attributes.
+    """
     read = Warehouse(spark, source, destination).read
     return bare_ranges(read(tables.MEMBERSHIPS), read(tables.DETAILS))
 
@@ -102,7 +106,11 @@ def find_incomplete_loads(
 def reconcile_campaign_countries(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Compare the recorded campaign countries with those in which the members now are."""
+    """Compare the recorded campaign countries with those in which the members now are.
+
+    A pair's ``status`` is ``ok``, ``not_recorded`` if it only has members, or ``no_members`` if it
+    is only recorded.
+    """
     read = Warehouse(spark, source, destination).read
     return country_discrepancies(
         read(tables.CAMPAIGN_COUNTRIES), read(tables.MEMBERSHIPS), read(tables.CONTACTS)

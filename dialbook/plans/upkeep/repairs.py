@@ -64,7 +64,11 @@ def largest_campaign(memberships: DataFrame) -> int | None:
 def repair_stored_contacts(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Fix phones read as numbers, missing markers stored as text, and misplaced centres."""
+    """Fix phones read as numbers, missing markers stored as text, and misplaced centres.
+
+    A phone loses its ``.0`` but does not get lost zeros back, and a centre outside the contact's
+    country becomes null. Returns every contact, with whether it was ``repaired``.
+    """
     warehouse = Warehouse(spark, source, destination)
     contacts = repaired_contacts(warehouse.read(tables.CONTACTS), warehouse.read(tables.CENTRES))
     warehouse.replace(tables.CONTACTS, contacts.drop("repaired"))

@@ -76,5 +76,8 @@ def upload_header_drift(
 
 
 def repeated_uploads(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Find files uploaded again to a campaign, since loading them would double its memberships."""
+    """Find files uploaded again to a campaign, since loading them would double its memberships.
+
+    One row per copy after the first, whatever the file is named and whether or not it is valid.
+    """
     return upload_copies(Warehouse(spark, source, destination).read(tables.UPLOADS))

@@ -131,7 +131,12 @@ def _readable_records(warehouse: Warehouse) -> DataFrame:
 
 
 def validate_uploads(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Check the encoding, header, CSV form and discounts of every upload; nothing is loaded."""
+    """Check the encoding, header, CSV form and discounts of every upload; nothing is loaded.
+
+    The ``status`` is the first that applies of ``bad_encoding`` (not UTF-8), ``empty``,
+    ``bad_header``, ``bad_csv`` (broken quotes, or more cells than headings), ``bad_discount`` and
+    ``ok``. Only the last two are readable, and have their records and attributes counted.
+    """
     uploads = Warehouse(spark, source, destination).read(tables.UPLOADS)
     return upload_statuses(split_uploads(uploads))
 

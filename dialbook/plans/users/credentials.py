@@ -134,5 +134,9 @@ def rehearse_missing_credentials(spark: SparkSession, source: str) -> DataFrame:
 def audit_password_hashes(
     spark: SparkSession, source: str, destination: str | None = None
 ) -> DataFrame:
-    """Find users whose stored hash is absent, malformed, too cheap or not freshly salted."""
+    """Find users whose stored hash is absent, malformed, too cheap or not freshly salted.
+
+    The ``status`` is ``absent``, ``malformed``, ``weak`` (cost below 12) or ``ok``. ``salt_users``
+    above 1 shows a salt that was used again.
+    """
     return hash_findings(Warehouse(spark, source, destination).read(tables.USERS))

@@ -86,7 +86,11 @@ def ingest_signed_events(
     key: Key,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Authenticate, parse and store posts as they arrive, and return the accepted events."""
+    """Authenticate, parse and store posts as they arrive, and return the accepted events.
+
+    The others are quarantined as ``missing_signature``, ``bad_signature`` or ``bad_json``. A body
+    that is delivered again is accepted again.
+    """
     feed = Feed(Warehouse(spark, source, destination), pace)
     judged = judge_deliveries(feed.read_spread(tables.DELIVERIES), key).drop("document")
 

@@ -65,7 +65,11 @@ def load_arrivals(warehouse: Warehouse, uploads: DataFrame, label: str) -> None:
 def stream_campaign_uploads(
     spark: SparkSession, source: str, destination: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Load each uploaded campaign file exactly once, and return the memberships added so far."""
+    """Load each uploaded campaign file exactly once, and return the memberships added so far.
+
+    Membership keys follow the order of arrival. Contacts end up as if the files had come by
+    ascending ``upload_id``, however late some are.
+    """
     feed = Feed(Warehouse(spark, source, destination), pace)
     feed.run(Sink("uploads", feed.read(tables.UPLOADS), partial(load_arrivals, feed.warehouse)))
     return feed.output(UPLOAD_LEDGER, _LEDGER_SCHEMA)

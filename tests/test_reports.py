@@ -4,8 +4,11 @@ from itertools import combinations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from dialbook import jobs, tables
+from dialbook.plans.reports.attributes import dominant_values
+from dialbook.plans.reports.reach import estimated_reach
 from tests import brute_force
 from tests.brute_force import value
 from tests.helpers import bag, records, stored_rows
@@ -55,6 +58,22 @@ def test_dominant_values_are_all_found_and_rare_ones_left_out(spark, source):
         assert counts[key] >= 0.01 * total >= abs(estimate - counts[key])
 
 
+def test_sketches_stay_accurate_when_values_far_outnumber_their_counters(spark):
+    rows = spark.range(0, 400_000, numPartitions=16).selectExpr(
+        "'nota' AS nombre_detalle",
+        "CASE WHEN id % 50 = 0 THEN 'día' WHEN id < 3900 THEN 'rare' ELSE string(id) END AS text",
+        "id % 2 AS id_campania",
+    )
+    (found,) = records(dominant_values(rows.withColumnRenamed("text", "valor_detalle")))
+    assert (found["valor_detalle"], found["approx_count"]) == ("día", pytest.approx(8000, abs=600))
+
+    listings = rows.withColumnRenamed("text", "id_empresario")
+    exact = dict(listings.groupBy("id_campania").agg(F.count_distinct("id_empresario")).collect())
+    for row in records(estimated_reach(listings)):
+        assert row["approx_contacts"] == pytest.approx(exact[row["id_campania"]], rel=0.03)
+        assert row["approx_all_contacts"] == pytest.approx(sum(exact.values()), rel=0.03)
+
+
 def test_similar_names_are_true_and_nearly_all_found(spark, source):
     by_country = defaultdict(list)
     for contact in stored_rows(source, tables.CONTACTS):
