@@ -76,8 +76,9 @@ def link_groups(
             .repartition(shuffle_partitions(side.sparkSession), *tile)
         )
 
-    linked = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), tile)
-    return linked.drop("_left", "_right")
+    # Size estimates do not count the copies, so the hint rules out a broadcast.
+    copies = tiled(right, "_right", "_left").hint("merge")
+    return tiled(left, "_left", "_right").join(copies, tile).drop("_left", "_right")
 
 
 def lookup(

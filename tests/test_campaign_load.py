@@ -32,6 +32,8 @@ def test_a_load_that_fails_names_its_stage_and_can_be_finished(spark, awkward, d
     with pytest.raises(LoadError, match="stage 'details'") as failure:
         load.run()
     assert [load.has_finished(stage) for stage in Stage] == [True, True, True, False, False]
+    with pytest.raises(ValueError, match="other rows"):
+        CampaignLoad(warehouse, rows.where("file_id <> 3"), load.load_id).run()
 
     account = jobs.load_campaign(spark, awkward, destination, load_id=failure.value.load_id)
     assert bag(account) == bag(run_sql(awkward, sql.LOAD_ACCOUNT))
