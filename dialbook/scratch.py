@@ -1,7 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -32,29 +32,45 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/dialbook-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a scratch Parquet table.
+def temporary_folder(spark: SparkSession) -> str:
+    """Make a scratch folder that goes with the enclosing :func:`scratch_scope`.
 
-    Unlike a checkpoint, the table tells the optimizer its true size and can be read by column.
-    Its folder is made here and is removed with the enclosing :func:`scratch_scope`, or else when
-    the application ends.
+    Outside any scope it is removed when the application ends.
     """
-    spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
     file_system, path = locate(spark, folder)
+    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     _made_in_scope.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them as a Parquet table in a :func:`temporary_folder`.
+
+    Unlike a checkpoint, the table tells the optimizer its true size and can be read by column.
+    """
+    table = f"{temporary_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, as endless streams must."""
-    made: list[str] = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables made inside the block when it ends.
+
+    The block is given a function that materializes a result so that it outlives the block.
+    """
+    outer, made = _made_in_scope.get([]), []
+
+    def keep(result: DataFrame) -> DataFrame:
+        kept = materialize(result)
+        outer.append(made.pop())
+        return kept
+
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
         for folder in made:
