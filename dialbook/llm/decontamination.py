@@ -49,9 +49,10 @@ _SCORES_PER_STEP = 1 << 19
 class Criteria:
     """When a passage is a candidate, and when a candidate is a match.
 
-    A passage is a candidate if its cosine reaches ``min_relative_cosine`` of what a verbatim copy
-    would get amid as much other text. A share is that of the item's words in the longest common
-    subsequence; it must be reached by count and by IDF weight, so common words alone never match.
+    A share is that of the item's words in the longest common subsequence. It must be reached by
+    count and by IDF weight, so common words alone never match. A passage is a candidate if its
+    cosine, relative to what a verbatim copy would get amid as much other text, falls short of the
+    least share that can match by no more than ``retrieval_margin``.
 
     A match is ``verbatim`` apart from case and punctuation, a ``paraphrase`` with ``min_share``,
     an ``answer`` with the item's answer and ``min_share_with_answer``, or an ``excerpt`` of
@@ -59,12 +60,17 @@ class Criteria:
     no stated answer is read as a completion task, whose answer is its last ``answer_words``.
     """
 
-    min_relative_cosine: float = 0.45
     min_share: float = 0.6
     min_share_with_answer: float = 0.45
     excerpt_words: int = 20
     min_words: int = 8
     answer_words: int = 5
+    retrieval_margin: float = 0.1
+
+    @property
+    def least_share(self) -> float:
+        """The share below which only an excerpt can match."""
+        return min(self.min_share, self.min_share_with_answer)
 
 
 def find_contamination(
@@ -127,13 +133,9 @@ class _Matcher:
 
     def __call__(self, batch: pa.RecordBatch) -> dict:
         terms, offsets = from_binary(batch["terms"], TERM_TYPE)
-        texts, queries, best = np.split(terms, offsets[1:-1]), self._items.passages, {}
-        for doc, place, query, cosine in self._candidates(terms, offsets):
-            item, before = int(queries.text[query]), int(queries.start[query])
-            after = max(len(self._items.texts[item]) - before - _ITEM_PASSAGE_WORDS, 0)
-            # Room for the rest of the item, even if it was rewritten half as long again.
-            start = max(place - _ITEM_PASSAGE_WORDS - before * 3 // 2, 0)
-            end = min(place + PASSAGE_WORDS + _ITEM_PASSAGE_WORDS + after * 3 // 2, len(texts[doc]))
+        texts, best = np.split(terms, offsets[1:-1]), {}
+        for (doc, item, _), (start, end, cosine) in self._regions(terms, offsets).items():
+            start, end = max(start, 0), min(end, len(texts[doc]))
             if checked := self._check(item, texts[doc][start:end]):
                 kind, share, has_answer = checked
                 strength = KINDS.index(kind), share, cosine
@@ -145,17 +147,31 @@ class _Matcher:
             **{name: [row[i] for _, row in best.values()] for i, name in enumerate(_FINDING)},
         }
 
+    def _regions(self, terms: np.ndarray, offsets: np.ndarray) -> dict[tuple, tuple]:
+        """The words to check and the best cosine, per text, item and rough start of the item."""
+        queries, regions = self._items.passages, {}
+        for doc, place, query, cosine in self._candidates(terms, offsets):
+            item, before = int(queries.text[query]), int(queries.start[query])
+            size = max(len(self._items.texts[item]), _ITEM_PASSAGE_WORDS)
+            # Room for the rest of the item, even if it was rewritten half as long again.
+            start = place - _ITEM_PASSAGE_WORDS - before * 3 // 2
+            end = start + PASSAGE_WORDS + _ITEM_PASSAGE_WORDS // 2 + size * 3 // 2
+            key = doc, item, (place - before) // (size // 2)
+            first, last, best = regions.get(key, (start, end, cosine))
+            regions[key] = min(first, start), max(last, end), max(best, cosine)
+        return regions
+
     def _candidates(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """The text, start, benchmark passage and cosine of each pair that is near enough."""
         passages = cut_passages(terms, offsets, PASSAGE_WORDS, _STRIDE)
         directions = (self._queries / self._lengths[:, None]).T
+        bars = (self._criteria.least_share - self._criteria.retrieval_margin) * self._lengths
         step = max(_SCORES_PER_STEP // len(self._queries), 1)
         for first in range(0, len(passages.terms), step):
             vectors = self._space.fold_in(passages.terms[first : first + step])
             # A copy of q inside x has the cosine |q| / |x|, so |x| drops out of the comparison.
             along = vectors @ directions
-            near = along >= self._criteria.min_relative_cosine * self._lengths
-            rows, queries = np.divmod(np.flatnonzero(near), len(self._queries))
+            rows, queries = np.divmod(np.flatnonzero(along >= bars), len(self._queries))
             cosines = np.minimum(along[rows, queries] / np.linalg.norm(vectors[rows], axis=1), 1)
             found = passages.text[first + rows], passages.start[first + rows], queries, cosines
             yield from zip(*(column.tolist() for column in found))
@@ -168,12 +184,11 @@ class _Matcher:
         in_region[region] = True
         present = in_region[text]
         may_quote = b"\1" * criteria.excerpt_words in present.tobytes()
-        least = min(criteria.min_share, criteria.min_share_with_answer)
-        if weights @ present < least and not may_quote:
+        if weights @ present < criteria.least_share and not may_quote:
             return None
         answer = answer if len(answer) else text[-criteria.answer_words :]
-        has_answer = _share_a_run(answer, region, len(answer))
-        if _share_a_run(text, region, len(text)):
+        has_answer = _contains(region, answer)
+        if _contains(region, text):
             return "verbatim", 1.0, has_answer
         if len(text) < criteria.min_words:
             return None
@@ -218,6 +233,14 @@ def _term_numbers(words: Words, vocabulary: pa.Array) -> np.ndarray:
     return (pc.index_in(words.values, vocabulary).fill_null(-1).to_numpy() + 1).astype(TERM_TYPE)
 
 
+def _contains(found: np.ndarray, wanted: np.ndarray) -> bool:
+    data, sought = found.tobytes(), wanted.tobytes()
+    at = data.find(sought)
+    while at > 0 and at % found.itemsize:
+        at = data.find(sought, at + 1)
+    return at >= 0
+
+
 def _share_a_run(wanted: np.ndarray, found: np.ndarray, length: int) -> bool:
     """Whether both hold the same ``length`` terms in a row."""
 

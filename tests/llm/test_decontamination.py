@@ -53,8 +53,9 @@ def test_kinds_of_match_in_blocks_and_odd_rows(spark):
     clean = [(10, halved[2]), (11, " ".join(reversed(words[4]))), (12, "tiny and odd item")]
     clean += [(1, "shares its id with a leak"), *enumerate(ODD_TEXTS, 20)]
     docs, benchmark = documents(spark, [*leaks, *leaks, *clean]), frame(spark, _ITEMS, items)
-    found = find_contamination(docs, benchmark, block_chars=1500).select("doc_id", "item_id", "kind")
-    assert bag(found) == bag([(row[0], *match) for row, match in leaks.items()] * 2)
+    found = find_contamination(docs, benchmark, block_chars=1500)
+    expected = [(row[0], *match) for row, match in leaks.items()] * 2
+    assert bag(found.select("doc_id", "item_id", "kind")) == bag(expected)
     assert bag(drop_contaminated(docs, benchmark)) == bag(documents(spark, clean))
 
 
@@ -67,6 +68,14 @@ def test_a_leak_that_a_third_of_the_corpus_repeats(spark):
     assert bag(found.select("doc_id", "item_id")) == bag((n, 0) for n in range(0, 900, 3))
 
 
+def test_a_very_long_item_is_checked_whole(spark):
+    prose = Prose()
+    item = prose.text(5000)
+    docs = documents(spark, [(1, f"{prose.text(500)} {prose.reworded(item, 500)}")])
+    (match,) = records(find_contamination(docs, frame(spark, _ITEMS, [(7, item)])))
+    assert match["kind"] == "paraphrase" and 0.9 <= match["lcs_share"] < 0.91
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, "some text")]), frame(spark, _ITEMS, [(1, "some text")])
     assert find_contamination(documents(spark, []), benchmark).isEmpty()
