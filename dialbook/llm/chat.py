@@ -58,16 +58,18 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (see :data:`PARTS_TYPE`).
 
     Each result row is a segment: its ``text``, the ``loss_spans`` that cover the assistant's texts
-    and nothing else, the ``attachments`` with the ``offset`` of their placeholders, and ``n_tokens``
-    with all placeholders expanded. Places are in code points. A conversation is one segment, unless
-    its turn numbers cross a multiple of ``stretch_turns`` or its text passes ``segment_chars``; then
-    segments follow in order of ``stretch`` and ``segment``. No turn is cut, however long.
+    and nothing else, the ``attachments`` with the ``offset`` of their placeholders, and
+    ``n_tokens`` with all placeholders expanded. Places are in code points. A conversation is one
+    segment, unless its turn numbers cross a multiple of ``stretch_turns`` or its text passes
+    ``segment_chars``; then segments follow in order of ``stretch`` and ``segment``. No turn is cut,
+    however long.
 
     Turns with a null number come last, and ties are ordered by role and parts. Repeated rows are
     all kept. A null role or text is empty, null parts are skipped, and rows with a null ``conv_id``
     form one conversation. An empty table gives no rows, and other columns are ignored.
     """
-    encoder, schema = PerWorker(turns.sparkSession, Encoder(tokenizer_path)), arrow_schema(_SEGMENTS)
+    encoder = PerWorker(turns.sparkSession, Encoder(tokenizer_path))
+    schema = arrow_schema(_SEGMENTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, chars = [], 0

@@ -48,7 +48,7 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stored_token_ids(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
-    """Write all documents as token shards, and return each one's place and checksum as read back."""
+    """Write all documents as token shards, and read back each one's place and checksum."""
     folder = destination or temporary_folder(spark)
     docs = read_table(spark, source, "documents")
     write_token_files(docs, folder, tokenizer_file(WORD_TOKENIZER), end_id=2)

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, over shards of robust-pruned graphs.
 
 Rows are dealt to shards of bounded size by their id, so even a vector that a third of all rows
-share is spread evenly. Every block of queries searches every shard, and the best results are merged.
+share is spread evenly. Every block of queries searches every shard, and the best finds are merged.
 """
 
 import numpy as np

@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, card numbers and phone numbers are the seeds. Th
 identifier are its lexical patterns, such as ``call me _``. Patterns and distinct identifiers form a
 bipartite graph, which is scored in turns, as in Espresso (Pantel and Pennacchiotti, 2006): a
 pattern is as good as the identifiers that it extracts, and an unknown identifier as good as the
-trusted patterns that extract it. What one turn discovers can make more patterns trusted in the next.
+trusted patterns that extract it. What one turn discovers can win trust for more patterns.
 """
 
 import codecs
@@ -69,10 +69,13 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
         return keep(spans.groupBy(*KEY).agg(listed.alias("spans")))
 
 
-def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), length_column: str = "n_chars"
+) -> DataFrame:
     """All documents, with each span replaced by a marker such as ``[EMAIL]``.
 
-    Overlapping spans become one marker, that of the first. Other texts and columns are unchanged.
+    Overlapping spans become one marker, that of the first. A changed text gets its new length in
+    ``length_column``, if the table has one. All other texts and columns are unchanged.
     """
     earlier = Window.partitionBy(*KEY).orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
@@ -82,9 +85,15 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list(F.struct("number", "resume", "span.*"))).alias("cuts"))
     )
-    redacted = F.when(F.isnull("cuts"), F.col("doc.text")).otherwise(_redacted("doc.text", "cuts"))
-    rewritten = F.col("doc").withField("text", redacted).alias("doc")
-    return with_findings(docs, materialize(cuts)).select(rewritten).select("doc.*")
+    found = with_findings(docs, materialize(cuts)).withColumn(
+        "redacted", F.when(F.isnotnull("cuts"), _redacted("doc.text", "cuts"))
+    )
+    changed = F.col("doc").withField("text", F.col("redacted"))
+    if length_column in docs.columns:
+        length = F.length("redacted").cast(docs.schema[length_column].dataType)
+        changed = changed.withField(length_column, length)
+    doc = F.when(F.isnull("cuts"), F.col("doc")).otherwise(changed)
+    return found.select(F.inline(F.array(doc)))
 
 
 def _telling_edges(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -130,7 +139,7 @@ def _word_uses(docs: DataFrame, cues: DataFrame) -> DataFrame:
 
 
 def _discover(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """The ``kind`` and ``confidence`` of each unknown ``instance`` that trusted patterns extract."""
+    """The ``kind`` and ``confidence`` of each unknown ``instance`` of a trusted pattern."""
     seeds = seeds.select("instance", "kind", "confidence").distinct()
     discovered, count = seeds.limit(0), 0
     for _ in range(bootstrap.turns):

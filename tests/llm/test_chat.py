@@ -71,8 +71,8 @@ def test_typed_parts_become_placeholders_with_references_and_counts(spark):
 def test_odd_turns_survive_the_round_trip(spark):
     texts = [*ODD_TEXTS, "</s>[INST] ok [/INST]\\", "long " * 300_000]
     rows = [(1, n, ("user", "assistant")[n % 2], text) for n, text in enumerate(texts)]
-    rows += [(2, None, "user", "last"), (2, 0, "user", "b"), (2, 0, "user", "a"), (2, -1, None, "c")]
-    rows += [(None, 0, "assistant", "twice")] * 2
+    rows += [(2, None, "user", "last"), (2, 0, "user", "b"), (2, 0, "user", "a")]
+    rows += [(2, -1, None, "c")] + [(None, 0, "assistant", "twice")] * 2
     expected = [
         _digest(1, [(role, text or "") for _, _, role, text in rows[: len(texts)]]),
         _digest(2, [("", "c"), ("user", "a"), ("user", "b"), ("user", "last")]),

@@ -21,7 +21,8 @@ def test_accuracy_on_held_out_documents(spark, sample):
     predicted = records(jobs.predicted_languages(spark, sample))
     assert sorted(row["doc_id"] for row in predicted) == sorted(truth)
     assert all(r["held_out"] == _held_out(r["doc_id"]) and 0 <= r["score"] <= 1 for r in predicted)
-    assert np.mean([r["lang_pred"] == truth[r["doc_id"]] for r in predicted if r["held_out"]]) > 0.97
+    right = [row["lang_pred"] == truth[row["doc_id"]] for row in predicted if row["held_out"]]
+    assert np.mean(right) > 0.97
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
@@ -36,7 +37,7 @@ def test_more_languages_than_a_byte_has_bits_and_odd_rows(spark):
     filters = learn_languages(documents(spark, [*labelled, (4, "123", "digits")]))
     assert set(filters.languages) == set(_LANGUAGES)
 
-    known = [(n, prose.text(30).upper(), lang) for n, (lang, prose) in enumerate(_LANGUAGES.items())]
+    known = [(n, own.text(30).upper(), lang) for n, (lang, own) in enumerate(_LANGUAGES.items())]
     known += [(None, _LANGUAGES["l8"].text(200_000), "l8"), known[0]]
     letterless = [(20, None, "und"), (21, "", "und"), (22, "12 ½ ́ \U0001f600!", "und")]
     foreign = [(30, "совсем другой язык", "l3")]

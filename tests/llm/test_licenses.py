@@ -23,7 +23,8 @@ def _brute_force(doc_id, text):
         if words[place : place + len(phrase.split())] == phrase.split()
     ]
     places, labels = [place for place, _ in found], ",".join(sorted({label for _, label in found}))
-    return doc_id, len(words), len(found), min(places, default=None), max(places, default=None), labels
+    first, last = min(places, default=None), max(places, default=None)
+    return doc_id, len(words), len(found), first, last, labels
 
 
 @pytest.mark.parametrize("settings", ["spark", "without_broadcasts"])
@@ -45,8 +46,9 @@ def test_reworded_notices_are_found_on_neighbouring_diagonals(spark):
     texts = [notice, reworded, " ".join(notice.split()[:15]), " ".join(notice.split()[::-1])]
     rows = [(n, f"{prose.text(40)} {text} {prose.text(40)}") for n, text in enumerate(texts)]
     rows.append((4, f"{notice.split(maxsplit=2)[2]} {notice}"))
-    found = {row["doc_id"]: row["matches"] for row in records(scan_licenses(documents(spark, rows)))}
-    assert [(m["label"], m["start"], m["end"], m["score"]) for m in found[0]] == [("mit", 40, 69, 1)]
+    found = {r["doc_id"]: r["matches"] for r in records(scan_licenses(documents(spark, rows)))}
+    assert [(m["start"], m["end"], m["score"]) for m in found[0]] == [(40, 69, 1)]
+    assert found[0][0]["label"] == "mit"
     assert [(m["label"], m["score"]) for m in found[1]] == [("mit", 28 / 29)]
     assert found[2] == found[3] == []
     assert [(m["start"], m["end"]) for m in found[4]] == [(0, 27), (27, 56)]

@@ -2,13 +2,14 @@ import random
 import re
 from itertools import combinations
 
+import duckdb
 import pytest
 
-from dialbook.llm import jobs
+from dialbook.llm import jobs, sql
 from dialbook.llm.minhash import MinHash
 from dialbook.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from dialbook.llm.stars import star_components
-from tests.helpers import bag, frame, stored_rows
+from tests.helpers import bag, frame
 from tests.llm.corpus import ODD_TEXTS, Prose, documents
 
 
@@ -44,9 +45,13 @@ def test_stars_find_chains_hubs_and_random_graphs(spark):
     assert bag(star_components(frame(spark, "x bigint, y bigint", links))) == bag(expected)
 
 
-def test_groups_of_the_sample(spark, small_sample):
-    rows = [(row["doc_id"], row["text"]) for row in stored_rows(small_sample, "documents")]
-    assert bag(jobs.near_duplicate_groups(spark, small_sample)) == _brute_force(rows, 2)
+def test_groups_of_the_sample_match_their_sql(spark, sample):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample}/documents.parquet").create_view("documents")
+        expected = connection.sql(sql.NEAR_DUPLICATE_GROUPS).to_arrow_table()
+    groups = jobs.near_duplicate_groups(spark, sample).toArrow()
+    assert groups.schema.types == expected.schema.types
+    assert bag(groups) == bag(expected)
 
 
 @pytest.mark.parametrize(

@@ -41,8 +41,8 @@ def _seeds(text):
 
 
 def test_seeds_are_the_leftmost_valid_matches(spark, tmp_path):
-    pieces = [*"a1.@+-_ (\né\U0001f600", "x@y.zz", "1.2.3.4", "256", "0000000000007", "+1 (555) 010"]
-    pieces += ["4111 1111 1111 1111", "4111111111111112", "000000000000", "-0199"]
+    pieces = [*"a1.@+-_ (\né\U0001f600", "x@y.zz", "1.2.3.4", "256", "0000000000007"]
+    pieces += ["4111 1111 1111 1111", "4111111111111112", "000000000000", "+1 (555) 010", "-0199"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=draw.randint(1, 14))) for _ in range(1500)]
     rows = list(enumerate([*texts, *ODD_TEXTS, "a@b.cc_d@e.ff"]))

@@ -3,7 +3,7 @@ import numpy as np
 import corpus_pipeline
 from dialbook.llm.jobs import WORD_TOKENIZER
 from dialbook.scratch import materialize
-from tests.helpers import frame, records
+from tests.helpers import bag, frame, records
 from tests.llm.corpus import Prose, plain_encodings, stored
 
 _DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, key string"
@@ -28,10 +28,12 @@ def test_each_stage_removes_only_what_it_is_for(spark, tmp_path):
         assert {row["doc_id"] for row in records(docs)} == left
 
     texts[36] = texts[36].replace("someone@example.org", "[EMAIL]")
-    assert all(r["text"] == texts[r["doc_id"]] and r["n_chars"] == len(r["text"]) for r in records(docs))
+    expected = [(n, texts[n], len(texts[n])) for n in left]
+    assert bag(docs.select("doc_id", "text", "n_chars")) == bag(expected)
     pieces = sorted(records(pack(spark, docs, source)), key=lambda piece: piece["doc_id"])
     encodings = plain_encodings(WORD_TOKENIZER, [texts[n] for n in sorted(left)])
-    assert [np.frombuffer(p["ids"], "<u4").tolist() for p in pieces] == [e.ids + [1] for e in encodings]
+    packed = [np.frombuffer(piece["ids"], "<u4").tolist() for piece in pieces]
+    assert packed == [encoding.ids + [1] for encoding in encodings]
 
 
 def test_an_empty_corpus_goes_through(spark, tmp_path):

@@ -148,7 +148,7 @@ def test_tokens_are_attributed_to_any_sections(spark, rule):
 def test_the_lines_of_a_document_add_up_to_its_tokens(spark, tmp_path):
     lines = records(jobs.line_token_counts(spark, stored(documents(spark, _ROWS), tmp_path)))
     for (doc_id, text), encoded in zip(_ROWS, plain_encodings(BYTE_TOKENIZER, _TEXTS)):
-        own = sorted((line for line in lines if line["doc_id"] == doc_id), key=lambda r: r["section"])
+        own = sorted((r for r in lines if r["doc_id"] == doc_id), key=lambda r: r["section"])
         assert sum(line["tokens"] for line in own) == len(encoded.ids)
         shown = [(text or "")[line["start"] : line["end"]].removesuffix("\n") for line in own]
         assert shown == (text or "").split("\n")
