@@ -2,10 +2,14 @@
 
 Each stage takes what the stage before it kept. All but the last return the columns of
 ``documents``, and every result is written as Parquet before the next stage reads it.
+
+Texts that are null, empty or without a letter go in the first stage; a later stage that is given
+one keeps it, and packing makes it the end id alone. A null ``lang`` is only left out of learning,
+and nulls in other columns change nothing. Of repeated rows, one leaves the second stage. Texts of
+any length are processed whole, extra columns are carried along, and an empty table gives no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dialbook.llm.decontamination import drop_contaminated
 from dialbook.llm.jobs import packed_pieces, read_table
@@ -31,8 +35,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and bring ``n_chars`` up to date."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data by markers such as ``[EMAIL]``. Every document stays."""
+    return redact_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
