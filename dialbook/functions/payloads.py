@@ -3,7 +3,7 @@
 import json
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -27,11 +27,27 @@ _TYPE_BY_FIRST_CHAR = {
 }
 _TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
+
+# Spark's parser refuses valid JSON beyond these sizes, so never a text of up to 1,000 bytes.
+_MAX_DEPTH = _MAX_DIGITS = 1000
+_MAX_KEY_CHARS = 50_000
+_MAX_STRING_CHARS = 20_000_000
+
+# How deep Python is asked to recurse, and how deep the variant of an outsized payload goes.
+_SAFE_DEPTH = 200
 
 
 def parse_payload(text: Column) -> Column:
-    """The text as a variant, or SQL null if it is not JSON. The literal ``null`` is JSON."""
-    return F.try_parse_json(text)
+    """The text as a variant, or SQL null if it is not JSON. The literal ``null`` is JSON.
+
+    The rare long text that Spark refuses gets a second hearing from Python's ``json``, which has no
+    size limits. If it is valid, its variant holds all that a variant can: members with huge keys
+    are absent, and huge strings and very deep values are null. The text itself is never cut.
+    """
+    is_long = F.octet_length(text) > min(_MAX_DEPTH, _MAX_DIGITS)
+    refused = F.when(is_long & F.try_parse_json(text).isNull(), text)
+    return F.try_parse_json(F.coalesce(F.arrow_udf(_within_limits, "string")(refused), text))
 
 
 def json_type(text: Column) -> Column:
@@ -78,9 +94,91 @@ def json_shape(text: Column) -> Column:
     return F.arrow_udf(_shapes, "array<struct<path string, json_type string, n bigint>>")(text)
 
 
+def _within_limits(texts: pa.Array) -> pa.Array:
+    """Each valid text written again so that Spark can parse it; null for the others."""
+
+    def written(value: object, depth: int) -> str:
+        if depth > _SAFE_DEPTH or (isinstance(value, str) and _units(value) > _MAX_STRING_CHARS):
+            return "null"
+        if isinstance(value, list):
+            return f"[{','.join(written(child, depth + 1) for child in value)}]"
+        if isinstance(value, dict):
+            keys = (key for key in value if _units(key) <= _MAX_KEY_CHARS)
+            members = (f"{json.dumps(key)}:{written(value[key], depth + 1)}" for key in keys)
+            return f"{{{','.join(members)}}}"
+        text = json.dumps(value)
+        return text.replace("Infinity", "1e999") if isinstance(value, float) else text
+
+    def rewritten(text: str | None) -> str | None:
+        try:
+            return text and written(_decode(text, _whole_or_float), 0)
+        except ValueError:
+            return None
+
+    if texts.null_count == len(texts):
+        return texts
+    return pa.array(map(rewritten, texts.to_pylist()), texts.type)
+
+
+def _units(text: str) -> int:
+    """The length of the text as Java counts it."""
+    return len(text) if text.isascii() else len(text.encode("utf-16-le", "surrogatepass")) // 2
+
+
+def _whole_or_float(digits: str) -> int | float:
+    return int(digits) if len(digits) <= 20 else float(digits)
+
+
+def _decode(text: str, parse_int: Callable[[str], object]) -> object:
+    """The value of a JSON text of any depth. Like Spark, it refuses ``NaN`` and repeated keys.
+
+    ``json`` recurses, so a very deep text is handed to it in layers, innermost first. A layer
+    leaves a ``NaN`` in its place, which is swapped for its value.
+    """
+
+    def decode(layer: list[str], inner: list[object]) -> object:
+        def next_inner(_name: str) -> object:
+            if not inner:
+                raise ValueError("not a JSON value")
+            return inner.pop()
+
+        inner.reverse()
+        hooks = {"parse_constant": next_inner, "object_pairs_hook": _with_distinct_keys}
+        return json.loads("".join(layer), parse_int=parse_int, **hooks)
+
+    layers, depth, done = [([], [])], 0, 0
+    may_be_deep = text.count("[") + text.count("{") >= _SAFE_DEPTH
+    for token in _STRING_OR_BRACKET.finditer(text) if may_be_deep else ():
+        if token[0] in "[{":
+            depth += 1
+            if depth == _SAFE_DEPTH * len(layers):
+                layers[-1][0].append(f"{text[done : token.start()]} NaN ")
+                layers.append(([], []))
+                done = token.start()
+        elif token[0] in "]}":
+            if depth and depth == _SAFE_DEPTH * (len(layers) - 1):
+                layer, inner = layers.pop()
+                layers[-1][1].append(decode([*layer, text[done : token.end()]], inner))
+                done = token.end()
+            depth -= 1
+    if len(layers) > 1:
+        raise ValueError("a bracket never closes")
+    layer, inner = layers[0]
+    return decode([*layer, text[done:]], inner)
+
+
+def _with_distinct_keys(pairs: list[tuple[str, object]]) -> dict:
+    if len(members := dict(pairs)) < len(pairs):
+        raise ValueError("a key is repeated")
+    return members
+
+
 def _walk(text: str, positions: bool) -> Iterator[tuple[str, str, object]]:
     """Every value with its path and type. Spark's expressions cannot recurse to unknown depth."""
-    pending = [("", json.JSONDecoder(parse_int=float).raw_decode(text.lstrip())[0])]
+    try:
+        pending = [("", json.JSONDecoder(parse_int=float).raw_decode(text.lstrip())[0])]
+    except RecursionError:
+        pending = [("", _decode(text, float))]
     while pending:
         path, value = pending.pop()
         yield path, _TYPE_NAMES.get(type(value), "null"), value
