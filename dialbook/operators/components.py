@@ -14,21 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.operators.mutations import repoint
-from dialbook.scratch import materialize
+from dialbook.scratch import materialize, scratch_scope
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of two-column edges, with one node of its ``component`` to stand for it."""
-    edges = edges.toDF("a", "b")
-    merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_best_in_sight(edges, seed=len(merges))))
-        edges = materialize(_contracted(edges, merges[-1]))
-    components = merges.pop()
-    while merges:
-        later = components.toDF("component", "merged")
-        components = materialize(repoint(merges.pop(), "component", later, "merged"))
-    return components
+    edges, merges = edges.toDF("a", "b"), []
+    with scratch_scope(edges.sparkSession) as keep:
+        while not merges or not edges.isEmpty():
+            merges.append(materialize(_best_in_sight(edges, seed=len(merges))))
+            edges = materialize(_contracted(edges, merges[-1]))
+        components = merges.pop()
+        while merges:
+            later = components.toDF("component", "merged")
+            components = repoint(merges.pop(), "component", later, "merged")
+            components = materialize(components) if merges else components
+        return keep(components)
 
 
 def _best_in_sight(edges: DataFrame, seed: int) -> DataFrame:

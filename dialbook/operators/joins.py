@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from dialbook.operators.filters import drop_missing
 from dialbook.operators.reshape import quoted
-from dialbook.operators.sizing import dwarfs, fits_broadcast, shuffle_partitions
+from dialbook.operators.sizing import cheap_to_reread, dwarfs, fits_broadcast, shuffle_partitions
 from dialbook.operators.skew import hot_keys, key_hash, sampled_keys
 from dialbook.operators.tallies import count_rows_by
 from dialbook.scratch import materialize
@@ -62,10 +62,10 @@ def link_groups(
     cannot foresee from its input. So large groups are cut into tiles of about ``tile_rows`` rows
     a side, and the tiles are spread over all tasks. No match is lost or repeated.
     """
-    crowded = materialize(_crowded_keys(left, right, keys, tile_rows))
+    crowded = _crowded_keys(left, right, keys, tile_rows)
     if crowded.isEmpty():
         return left.join(right, list(keys))
-    tile = [*keys, "_left", "_right"]
+    crowded, tile = materialize(crowded), [*keys, "_left", "_right"]
 
     def tiled(side: DataFrame, own: str, opposite: str) -> DataFrame:
         return (
@@ -106,6 +106,7 @@ def lookup(
 
 
 def _salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    rows = cheap_to_reread(rows)
     hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(other, list(keys), how)

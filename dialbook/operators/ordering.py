@@ -8,13 +8,13 @@ executor's work is redone.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dialbook.operators.sizing import cheap_to_reread
 from dialbook.operators.skew import hot_keys, key_hash
 from dialbook.scratch import materialize
 
@@ -28,23 +28,27 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int
         .sortWithinPartitions(*order_by)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    slices = sorted(
-        sliced.groupBy("_slice")
+    return number_slices(sliced, ["_slice"], name, start).drop("_slice")
+
+
+def number_slices(sliced: DataFrame, slice_by: Sequence[str], name: str, start: int) -> DataFrame:
+    """Number written rows that lie in ordered slices, each with consecutive values of ``_place``.
+
+    Only one row per slice is collected, and the rows themselves are not shuffled.
+    """
+    slices = (
+        sliced.groupBy(*slice_by)
         .agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
-        .collect()
-    )
-    first_numbers = accumulate((each.size for each in slices), initial=start)
-    shifts = pa.table(
-        [
-            [each["_slice"] for each in slices],
-            [number - each.first_place for each, number in zip(slices, first_numbers)],
-        ],
-        schema=pa.schema({"_slice": pa.int32(), "_shift": pa.int64()}),
+        .toArrow()
+        .sort_by([(column, "ascending") for column in slice_by])
     )
+    sizes = slices["size"].to_numpy()
+    shift = start + sizes.cumsum() - sizes - slices["first_place"].to_numpy()
+    shifts = slices.select(slice_by).append_column("_shift", pa.array(shift))
     return (
-        sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_slice")
+        sliced.join(F.broadcast(sliced.sparkSession.createDataFrame(shifts)), list(slice_by))
         .withColumn(name, F.col("_place") + F.col("_shift"))
-        .drop("_slice", "_place", "_shift")
+        .drop("_place", "_shift")
     )
 
 
@@ -65,6 +69,7 @@ class SplitWindow:
     @classmethod
     def over(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
         """Set the hot groups of ``rows`` apart and cut them into slices."""
+        rows = cheap_to_reread(rows)
         hot = hot_keys(rows, keys)
         if not hot:
             return cls(rows, None, keys, order)

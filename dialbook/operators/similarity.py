@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.operators.joins import attach, link_groups
-from dialbook.operators.sizing import spread
-from dialbook.scratch import materialize
+from dialbook.operators.sizing import measured, spread
+from dialbook.scratch import materialize, scratch_scope
 
 
 def similar_pairs(
@@ -27,14 +27,13 @@ def similar_pairs(
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie strictly between 0 and 1")
     items = items.select("id", "block", F.sort_array("tokens").alias("tokens"))
-    sets = materialize(
-        items.groupBy("block", "tokens").agg(F.min("id").alias("set"), F.count("*").alias("copies"))
-    )
     bands = math.ceil(math.log(1 - recall) / math.log1p(-(threshold**band_width)))
-    matches = _verified(_candidates(sets, threshold, bands, band_width), sets, threshold)
-    matches = materialize(matches.union(sets.where("copies > 1").select("set", "set", F.lit(1.0))))
-
-    members = materialize(attach(items, sets, ["block", "tokens"], "inner").select("set", "id"))
+    sets = items.groupBy("block", "tokens").agg(F.min("id").alias("set"), F.count("*").alias("n"))
+    with scratch_scope(items.sparkSession) as keep:
+        sets = materialize(sets)
+        matches = _verified(_candidates(sets, threshold, bands, band_width), sets, threshold)
+        matches = keep(matches.union(sets.where("n > 1").select("set", "set", F.lit(1.0))))
+        members = keep(attach(items, sets, ["block", "tokens"], "inner").select("set", "id"))
     for side in "ab":
         matches = link_groups(matches, members.toDF(f"set_{side}", side), [f"set_{side}"])
     return matches.where("set_a <> set_b OR a < b").selectExpr(
@@ -43,26 +42,33 @@ def similar_pairs(
 
 
 def _candidates(sets: DataFrame, threshold: float, bands: int, band_width: int) -> DataFrame:
-    """The pairs of sets that agree on a whole band and are near enough in size."""
+    """The pairs of sets that agree on a whole band and are near enough in size, each once."""
     hashes = F.transform("tokens", lambda token: F.xxhash64("block", token))
     keys = _band_keys(hashes, bands, band_width).alias("keys")
     signed = materialize(spread(sets).select("set", F.size("tokens").alias("size"), keys))
     buckets = signed.select("set", "size", F.explode("keys").alias("bucket"))
     # Nearly all buckets hold a single set, and need not go through the join.
-    shared = materialize(buckets.groupBy("bucket").count().where("count > 1"))
-    buckets = materialize(attach(buckets, shared, ["bucket"], "semi"))
-    left, right = (buckets.toDF(f"set_{side}", f"size_{side}", "bucket") for side in "ab")
+    shared = measured(buckets.groupBy("bucket").count().where("count > 1"))
+    sharing = materialize(
+        attach(buckets, shared, ["bucket"], "semi")
+        .groupBy("set", "size")
+        .agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
+    )
+    members = sharing.select("*", F.posexplode("buckets")).select(
+        "set", "size", F.slice("buckets", 1, F.col("pos")), "col"
+    )
+    left, right = (members.toDF(f"set_{s}", f"size_{s}", f"earlier_{s}", "bucket") for s in "ab")
     size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
+    # A pair leaves the join only in the first bucket that it shares.
     return (
         link_groups(left, right, ["bucket"])
         .where((F.col("set_a") < F.col("set_b")) & (size_ratio >= threshold))
+        .where(~F.arrays_overlap("earlier_a", "earlier_b"))
         .select("set_a", "set_b")
-        .distinct()
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    pairs = materialize(pairs)
     for side in "ab":
         tokens = sets.selectExpr(f"set AS set_{side}", f"tokens AS tokens_{side}")
         pairs = attach(pairs, tokens, [f"set_{side}"], "inner")

@@ -1,5 +1,7 @@
 """Choices that depend on how large a DataFrame is."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dialbook.scratch import materialize
@@ -38,6 +40,12 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def cheap_to_reread(rows: DataFrame) -> DataFrame:
+    """The same rows, written out first if reading them twice would repeat a shuffle by key."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return materialize(rows) if re.search("Exchange (hash|range)partitioning", plan) else rows
+
+
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to the cores ahead of costly per-row work.
 
