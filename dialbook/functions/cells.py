@@ -32,11 +32,12 @@ MISSING_TOKENS = (
 
 MONTH_FIRST_LAYOUT = "MM/dd/yyyy"
 DAY_FIRST_LAYOUT = "dd/MM/yyyy"
-DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", MONTH_FIRST_LAYOUT)
+ISO_LAYOUTS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
+DATE_LAYOUTS = (*ISO_LAYOUTS, MONTH_FIRST_LAYOUT)
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}(\.0+)?\z"
 _DECIMAL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
-_DATE_FIELD = re.compile("yyyy|MM|dd|HH|mm|ss")
+_DATE_FIELD = re.compile("yyyy|MM?|dd?|HH?|mm|ss")
 
 
 @cache
@@ -105,17 +106,22 @@ def parse_timestamp(cell: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Colu
     """The cell as a zoneless time if it is a real one, written exactly in one of ``layouts``.
 
     A layout is made of ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm``, ``ss`` and literal characters.
+    A single ``M``, ``d`` or ``H`` stands for one or two digits.
     Spark's pattern parser is avoided because it moves times that the session's zone skips.
     """
     return F.coalesce(*(_parse_layout(cell, layout) for layout in layouts))
 
 
 def _parse_layout(cell: Column, layout: str) -> Column:
+    letters = [field[0] for field in _DATE_FIELD.findall(layout)]
+    if not {*"yMd"} <= set(letters) or len(set(letters)) < len(letters):
+        raise ValueError(f"a date layout needs a year, a month and a day, once each: {layout!r}")
+
     def digits(field: re.Match) -> str:
-        return f"(?<{field[0]}>[0-9]{{{len(field[0])}}})"
+        return f"(?<{field[0][0]}>[0-9]{{{len(field[0])},{max(len(field[0]), 2)}}})"
 
     def value(field: re.Match) -> str:
-        return f"${{{field[0]}}}" if field[0] in layout else "00"
+        return f"${{{field[0][0]}}}" if field[0][0] in letters else "00"
 
     fields = _DATE_FIELD.sub(digits, re.escape(layout).replace("yyyy", "(?!0000)yyyy"))
     pattern = rf"\A{fields}\z"

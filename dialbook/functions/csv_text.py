@@ -54,12 +54,31 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+def _sound_cell(delimiters: str) -> str:
+    return f'(?:"{_INSIDE_QUOTES}"|(?!")[^{delimiters}]*+)'
+
+
 def has_broken_quotes(record: Column, delimiters: str = ",") -> Column:
     """Whether a quoted cell of the record never closes, or goes on after closing."""
-    cell = f'(?:"{_INSIDE_QUOTES}"|(?!")[^{delimiters}]*+)'
+    cell = _sound_cell(delimiters)
     return record.contains('"') & ~record.rlike(rf"\A{cell}(?:[{delimiters}]{cell})*+\z")
 
 
+def has_more_cells_than(record: Column, count: int) -> Column:
+    """Whether a comma-separated record goes on after ``count`` cells."""
+    return record.rlike(rf"\A(?:{_sound_cell(',')},){{{count}}}+")
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line, read as the start of a record, leaves a quoted cell open."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_sound_cell(",")},)*+"{_INSIDE_QUOTES}\z')
+
+
+def closes_open_quotes(line: Column) -> Column:
+    """Whether a line, read as the rest of a quoted cell, closes that cell properly."""
+    return line.contains('"') & line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,|\z)')
+
+
 def guess_delimiter(header: Column) -> Column:
     """The one of :data:`DELIMITERS` that occurs most often in a header line."""
     candidates = (

@@ -1,6 +1,7 @@
 """Jobs that load the table of campaign file rows, whole or one target table at a time."""
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from dialbook import tables
 from dialbook.operators.dedup import distinct_keys
 from dialbook.operators.tallies import count_rows, count_rows_by
+from dialbook.plans.campaigns.dates import COMMON_DATE_LAYOUTS
 from dialbook.plans.campaigns.loader import CampaignLoad, Stage
-from dialbook.plans.campaigns.members import first_time_members, new_memberships
+from dialbook.plans.campaigns.members import COUNTRY_PAIR, first_time_members, new_memberships
 from dialbook.plans.campaigns.screening import Screening
 from dialbook.sources.warehouse import Warehouse
 
@@ -20,13 +22,12 @@ def load_account(load: CampaignLoad) -> DataFrame:
     """Each target table's rows before and after a finished load, counted from storage."""
 
     def account(table: str) -> DataFrame:
-        read = load.warehouse.read
-        frames = {"rows_before": read(table, before=load.load_id), "rows_after": read(table)}
+        read = partial(load.warehouse.read, table)
+        frames = {"rows_before": read(before=load.load_id), "rows_after": read(after=load.load_id)}
         added = F.col("rows_after") - F.col("rows_before")
         overwritten = F.lit(0).cast("bigint")
         if table == tables.CONTACTS:
             # Each loaded key either added a contact or overwrote one, so no join is needed.
-            frames["rows_after"] = load.written(Stage.CONTACTS)
             frames["keys"] = distinct_keys(load.written(Stage.MEMBERSHIPS), ["id_empresario"])
             overwritten = F.col("keys") - added
         return count_rows(**frames).select(
@@ -55,9 +56,8 @@ def campaign_totals(memberships: DataFrame, details: DataFrame, countries: DataF
     return per_campaign.join(reached, "id_campania", "left").fillna(0, ["details", "countries"])
 
 
-def _load(warehouse: Warehouse, load_id: str | None, link_by_row: bool = False) -> CampaignLoad:
-    rows = warehouse.read(tables.CAMPAIGN_ROWS)
-    return CampaignLoad(warehouse, rows, load_id, link_by_row=link_by_row)
+def _load(warehouse: Warehouse, load_id: str | None, **options: object) -> CampaignLoad:
+    return CampaignLoad(warehouse, warehouse.read(tables.CAMPAIGN_ROWS), load_id, **options)
 
 
 def load_campaign(
@@ -67,12 +67,35 @@ def load_campaign(
     *,
     load_id: str | None = None,
     link_by_row: bool = False,
+    date_layouts: Sequence[str] = (),
 ) -> DataFrame:
     """Load all campaign files into the four stored tables, and account for the rows written.
 
     Give the ``load_id`` of a load that stopped in order to finish it.
     """
-    return load_account(_load(Warehouse(spark, source, destination), load_id, link_by_row).run())
+    warehouse = Warehouse(spark, source, destination)
+    load = _load(warehouse, load_id, link_by_row=link_by_row, date_layouts=date_layouts)
+    return load_account(load.run())
+
+
+def load_campaign_with_date_layouts(
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    *,
+    inputs: Sequence[str] = (tables.CAMPAIGN_ROWS, tables.PARTNER_ROWS),
+    date_layouts: Sequence[str] = COMMON_DATE_LAYOUTS,
+    load_id: str | None = None,
+) -> DataFrame:
+    """Load our own and partners' files, reading each by its best date layout; return the contacts.
+
+    A file takes the layout that fits the most of its rows, keyless and repeated ones included, and
+    on a tie the earliest. Without layouts, dates are read as in any other load.
+    """
+    warehouse = Warehouse(spark, source, destination)
+    rows = reduce(DataFrame.unionByName, map(warehouse.read, inputs))
+    CampaignLoad(warehouse, rows, load_id, date_layouts=date_layouts).run()
+    return warehouse.read(tables.CONTACTS)
 
 
 def resume_campaign_load(
@@ -126,7 +149,7 @@ def load_campaign_countries(
     """Record the countries that each campaign newly reaches, and return all recorded pairs."""
     warehouse = Warehouse(spark, source, destination)
     _load(warehouse, load_id).run([Stage.COUNTRIES])
-    return warehouse.read(tables.CAMPAIGN_COUNTRIES)
+    return distinct_keys(warehouse.read(tables.CAMPAIGN_COUNTRIES), COUNTRY_PAIR)
 
 
 def load_campaign_rejects(

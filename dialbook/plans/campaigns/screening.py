@@ -37,14 +37,15 @@ class Screening:
 
     def __init__(self, rows: DataFrame):
         require_columns(rows, (*ROW_IDENTITY, *PERSONAL_COLUMNS))
-        self._rows = rows
+        self.rows = rows
+        self._may_refuse = True
         self._attributes = _attributes(rows)
         self._rules = {**row_rules(), "file_refused": F.col("_refused")}
 
     @cached_property
     def loaded(self) -> DataFrame:
         """The rows to load: identity, personal columns, ``attributes`` and ``attribute_count``."""
-        keyed = self._rows.where(~self._rules["missing_key"])
+        keyed = self.rows.where(~self._rules["missing_key"])
         accepted = attach(keyed, self._refused_files, ["file_id"], "anti")
         return accepted.select(*ROW_IDENTITY, *PERSONAL_COLUMNS, *self._attributes)
 
@@ -54,6 +55,19 @@ class Screening:
         _, rejected = split_rejects(self._marked(), self._rules)
         return rejected.drop("_refused")
 
+    def fingerprint(self) -> str:
+        """A digest of every cell and where it belongs, whatever order the rows are stored in.
+
+        The same scan shows whether any discount is bad, which may spare looking for its file.
+        """
+        # Hashing skips nulls, so a cell's name goes with it.
+        cells = (F.expr(f"concat('{name}', {name})") for name in (*ROW_IDENTITY, *PERSONAL_COLUMNS))
+        row_hash = F.xxhash64(*cells, F.map_entries(self._attributes[0])).cast("decimal(20)")
+        count, total, self._may_refuse = self.rows.agg(
+            F.count("*"), F.sum(row_hash), F.bool_or(self._rules["bad_discount"])
+        ).first()
+        return f"{count}_{total or 0}"
+
     def numbered_rejects(self) -> DataFrame:
         """The rejected rows with ``record_no``, by which a sender finds them in their file."""
         reason = first_match(self._rules)
@@ -72,12 +86,14 @@ class Screening:
     @cached_property
     def _refused_files(self) -> DataFrame:
         """Checks every discount, once, before any row is handed out."""
-        bad_rows = self._rows.where(self._rules["bad_discount"])
+        if not self._may_refuse:
+            return self.rows.select("file_id").limit(0)
+        bad_rows = self.rows.where(self._rules["bad_discount"])
         return materialize(distinct_keys(bad_rows, ["file_id"]))
 
     def _marked(self) -> DataFrame:
         marks = self._refused_files.withColumn("_refused", F.lit(True))
-        return attach(self._rows, marks, ["file_id"])
+        return attach(self.rows, marks, ["file_id"])
 
 
 def _attributes(rows: DataFrame) -> tuple[Column, Column]:

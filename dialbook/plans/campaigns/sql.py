@@ -61,15 +61,16 @@ _LOAD = f"""WITH
         FROM cells JOIN keyed USING (file_id, id_empresario)),
     countries_after AS (
         SELECT * FROM campanias_paises
-        UNION SELECT id_pais, id_campania
-        FROM loaded JOIN paises p ON p.nombre = {value("pais")})"""
+        UNION ALL (
+            SELECT id_pais, id_campania FROM loaded JOIN paises p ON p.nombre = {value("pais")}
+            EXCEPT FROM campanias_paises))"""
 
 PREPARED_CONTACTS = f"{_LOAD} SELECT * FROM prepared"
 STAGED_CONTACTS = f"{_LOAD} SELECT * FROM incoming"
 CONTACTS_AFTER_LOAD = f"{_LOAD} SELECT * FROM contacts_after"
 MEMBERSHIPS_AFTER_LOAD = f"{_LOAD} SELECT * FROM memberships_after"
 DETAILS_AFTER_LOAD = f"{_LOAD} SELECT * FROM details_after"
-COUNTRIES_AFTER_LOAD = f"{_LOAD} SELECT * FROM countries_after"
+COUNTRIES_AFTER_LOAD = f"{_LOAD} SELECT DISTINCT * FROM countries_after"
 
 OWN_ROW_DETAILS = f"""{_LOAD}
     SELECT own_membership AS id_campania_eo, nombre_detalle, valor_detalle FROM cells"""
@@ -96,6 +97,37 @@ CAMPAIGN_TOTALS = f"""{_LOAD}
     FROM memberships_after m LEFT JOIN details_after USING (id_campania_eo)
     GROUP BY id_campania"""
 
+MEMBERSHIP_OVERVIEW = f"""{_LOAD}
+    SELECT m.*, nombre, id_pais, descuento, fecha_alta,
+        (SELECT count(*) FROM details_after d WHERE d.id_campania_eo = m.id_campania_eo) AS details,
+        (SELECT count(valor_detalle) FROM details_after d WHERE d.id_campania_eo = m.id_campania_eo)
+            AS filled_details,
+        (SELECT count(DISTINCT c.id_pais) FROM countries_after c
+            WHERE c.id_campania = m.id_campania) AS countries
+    FROM memberships_after m LEFT JOIN contacts_after e ON e.id_empresario = m.id_empresario"""
+
+
+def _date_by(separator: str, first: str, second: str) -> str:
+    return rf"""CASE WHEN regexp_full_match(fecha_alta, '(\d\d?[{separator}]){{2}}{YEAR}')
+        THEN try_strptime(fecha_alta, '{separator.join([first, second, "%Y"])}') END"""
+
+
+CONTACTS_BY_BEST_LAYOUT = f"""WITH
+    read_all_ways AS (
+        SELECT *, [{_date_by("/", "%m", "%d")}, {_date_by("/", "%d", "%m")},
+            {_date_by(".", "%d", "%m")}] AS dates
+        FROM (FROM campaign_rows UNION ALL BY NAME FROM partner_rows)),
+    fitted AS (
+        SELECT file_id, [count(dates[1]), count(dates[2]), count(dates[3])] AS fits,
+            bool_or({_BAD_DISCOUNT}) AS refused
+        FROM read_all_ways GROUP BY file_id),
+    loaded AS (
+        SELECT * REPLACE (if(contains(fecha_alta, '-'), fecha_alta,
+            dates[list_position(fits, list_max(fits))]::VARCHAR) AS fecha_alta)
+        FROM read_all_ways JOIN fitted USING (file_id) WHERE NOT refused AND NOT {_KEYLESS}),
+    {CONTACT_STEPS}
+    SELECT * FROM contacts_after"""
+
 REJECTED_ROWS = f"""{_LOAD}
     SELECT row_id, file_id, row_number() OVER (PARTITION BY file_id ORDER BY row_id) AS record_no,
         id_empresario, descuento,

@@ -1,5 +1,7 @@
 """Authenticating signed posts and storing them. Batch jobs and streams share these steps."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from dialbook.functions.csv_text import decode_utf8
 from dialbook.functions.payloads import json_type, parse_payload, string_member
 from dialbook.functions.signatures import Key, hmac_sha256
 from dialbook.operators.filters import first_match, split_rejects
+from dialbook.operators.joins import attach
 from dialbook.operators.reshape import compute_once, conform
 from dialbook.operators.sizing import spread
-from dialbook.scratch import cached
+from dialbook.scratch import cached, materialize
 from dialbook.sources.warehouse import Warehouse
 
 ACCEPTED_EVENTS = "accepted_events"
@@ -73,15 +76,19 @@ def event_rows(judged: DataFrame) -> DataFrame:
     )
 
 
-def write_events(
-    warehouse: Warehouse, judged: DataFrame, label: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Append accepted events to their table and quarantine the rest; return both as written."""
-    rejected = judged.where(F.col("verdict") != ACCEPTED).withColumnRenamed("verdict", "reason")
-    return (
-        warehouse.append(ACCEPTED_EVENTS, event_rows(judged), label),
-        warehouse.append(tables.REJECTED_DELIVERIES, rejected.select(*_DELIVERY, "reason"), label),
-    )
+def write_events(warehouse: Warehouse, judged: DataFrame, label: str, writer: str) -> None:
+    """Append accepted events to their table and quarantine the rest.
+
+    Backfills and the stream may be given the same deliveries, so those that another ``writer``
+    has stored in a table are left out of it.
+    """
+    rejected = judged.where(F.col("verdict") != ACCEPTED).selectExpr(*_DELIVERY, "verdict reason")
+    outputs = {ACCEPTED_EVENTS: event_rows(judged), tables.REJECTED_DELIVERIES: rejected}
+    for table, rows in outputs.items():
+        stored = warehouse.written_by_others(table, writer)
+        if stored is not None:
+            rows = attach(rows, stored.select("delivery_id"), ["delivery_id"], "anti")
+        warehouse.append(table, rows, label)
 
 
 def _payload() -> Column:
@@ -103,23 +110,19 @@ def backfill_signed_events(
     destination: str | None = None,
     *,
     key: Key,
-    load_id: str | None = None,
+    load_id: str = "backfill",
 ) -> DataFrame:
     """Verify and store an archive of posts in one batch, and give every delivery its verdict.
 
-    The verdict is ``missing_signature``, ``bad_signature``, ``bad_json`` or ``accepted``. A
-    backfill that is repeated under the same ``load_id`` stores nothing twice.
+    The verdict is ``missing_signature``, ``bad_signature``, ``bad_json`` or ``accepted``.
+    Deliveries that are stored already, by a backfill or by the stream, are judged but not stored
+    again. ``load_id`` goes into the names of the folders written.
     """
-    warehouse = Warehouse(spark, source, destination)
-    deliveries = spread(warehouse.read(tables.DELIVERIES))
-    with cached(judge_deliveries(deliveries, key).drop("document")) as judged:
-        accepted, rejected = write_events(warehouse, judged, load_id)
-    return accepted.select(
-        "delivery_id",
-        F.lit(ACCEPTED).alias("verdict"),
-        F.octet_length("payload").cast("bigint").alias("body_bytes"),
-        string_member(parse_payload(F.col("payload")), "evento").alias("evento"),
-    ).union(rejected.select("delivery_id", "reason", body_bytes(), F.lit(None)))
+    warehouse, label = Warehouse(spark, source, destination), f"{load_id}_{uuid4().hex}"
+    judged = judge_deliveries(spread(warehouse.read(tables.DELIVERIES)), key)
+    with cached(judged.select(*_DELIVERY, "verdict", field("evento"))) as judged:
+        write_events(warehouse, judged, label, writer=label)
+        return materialize(judged.select("delivery_id", "verdict", body_bytes(), "evento"))
 
 
 def resign_archived_events(

@@ -104,7 +104,9 @@ def merge_duplicate_contacts(
     merged = materialize(survivors(contacts, linked))
     successors = merged.select("component", F.col(_KEY).alias("surviving_id"))
     replaced = attach(linked, successors, ["component"]).where(f"{_KEY} <> surviving_id")
-    moves = warehouse.append(MERGED_KEYS, replaced.drop("component"))
+    moves = materialize(replaced.drop("component"))
+    recorded = warehouse.read(MERGED_KEYS) if warehouse.exists(MERGED_KEYS) else moves.limit(0)
+    warehouse.append(MERGED_KEYS, moves.join(recorded, moves.columns, "anti"))
 
     moved = repoint(warehouse.read(tables.MEMBERSHIPS), _KEY, moves, "surviving_id")
     memberships = warehouse.replace(tables.MEMBERSHIPS, moved)

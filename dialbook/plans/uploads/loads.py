@@ -1,5 +1,7 @@
 """The campaign load for raw CSV files."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from dialbook import tables
 from dialbook.operators.joins import attach
 from dialbook.operators.ordering import number_rows
 from dialbook.operators.reshape import pack_attributes, require_columns, stamp
+from dialbook.operators.sizing import measured
 from dialbook.operators.tallies import count_rows_by
 from dialbook.plans.campaigns.loader import CampaignLoad, Stage
 from dialbook.plans.campaigns.loads import load_account
@@ -16,26 +19,39 @@ from dialbook.plans.uploads.parsing import (
     split_uploads,
     upload_statuses,
 )
-from dialbook.scratch import materialize
+from dialbook.scratch import materialize, scratch_scope
 from dialbook.sources.csv_files import read_csv, read_header
 from dialbook.sources.warehouse import Warehouse
 from dialbook.tables import PERSONAL_COLUMNS
 
 
+class RecordLoad(CampaignLoad):
+    """The load of records that were parsed from raw files into a scratch table."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        rows: DataFrame,
+        load_id: str | None,
+        date_layouts: Sequence[str] = (),
+    ):
+        options = {"date_layouts": date_layouts, "quarantine": tables.REJECTED_RECORDS}
+        super().__init__(warehouse, rows, load_id, snapshot=False, **options)
+
+
 class ValidatedUploads:
     """Uploads that have been parsed, once, and judged.
 
     ``rows`` holds the records of the valid files in the form that a campaign load takes, with the
     upload as ``file_id`` and the record number as ``row_id``. ``refused`` holds the other uploads
-    whole, with their status as ``reason``.
+    whole, with their status as ``reason``. ``statuses`` has a row per upload, written by ``keep``.
     """
 
-    def __init__(self, uploads: DataFrame):
+    def __init__(self, uploads: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize):
         lines = materialize(split_uploads(uploads))
-        self.statuses = upload_statuses(lines)
-        refusals = materialize(
-            self.statuses.where("status <> 'ok'").selectExpr("upload_id", "status AS reason")
-        )
+        self.statuses = keep(upload_statuses(lines))
+        refusals = self.statuses.where("status <> 'ok'").selectExpr("upload_id", "status AS reason")
+        refusals = measured(refusals)
         self.refused = uploads.join(refusals, "upload_id")
         self.rows = attach(lines.where("record_no > 0"), refusals, ["upload_id"], "anti").select(
             F.col("upload_id").alias("file_id"),
@@ -46,12 +62,18 @@ class ValidatedUploads:
         )
 
 
-def load_uploads(warehouse: Warehouse, uploads: DataFrame, load_id: str | None = None) -> DataFrame:
+def load_uploads(
+    warehouse: Warehouse,
+    uploads: DataFrame,
+    load_id: str | None = None,
+    date_layouts: Sequence[str] = (),
+) -> DataFrame:
     """Load the valid uploads by ascending id, quarantine the rest, and report on each."""
-    validated = ValidatedUploads(uploads)
-    load = CampaignLoad(warehouse, validated.rows, load_id, quarantine=tables.REJECTED_RECORDS)
-    warehouse.append(tables.REJECTED_UPLOADS, validated.refused, load.load_id)
-    return _upload_report(validated.statuses, load.run())
+    with scratch_scope(warehouse.spark) as keep:
+        validated = ValidatedUploads(uploads, keep)
+        load = RecordLoad(warehouse, validated.rows, load_id, date_layouts).run()
+        warehouse.append(tables.REJECTED_UPLOADS, validated.refused, load.load_id)
+    return _upload_report(validated.statuses, load)
 
 
 def _upload_report(statuses: DataFrame, load: CampaignLoad) -> DataFrame:
@@ -100,18 +122,18 @@ def uploads_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_campaign_file(spark: SparkSession, path: str, campaign: int) -> DataFrame:
-    """One campaign file of any size, read by many tasks, in the form that a load takes."""
+def read_campaign_file(
+    spark: SparkSession, path: str, campaign: int
+) -> tuple[DataFrame, DataFrame]:
+    """The records of a campaign file in the form that a load takes, and its malformed ones."""
     header = read_header(spark, path)
     if not spark.range(1).select(is_good_header(F.lit(header).cast("array<string>"))).first()[0]:
         raise ValueError(f"{path} does not have the header of a campaign file: {header}")
-    # Attribute names may differ only in case, which column names cannot.
-    personal = header[: len(PERSONAL_COLUMNS)]
-    aliases = {name: f"attribute_{i}" for i, name in enumerate(header[len(personal) :])}
-    records = read_csv(spark, path, names=[*personal, *aliases.values()])
-    attributes = pack_attributes({name: F.col(alias) for name, alias in aliases.items()})
-    rows = records.select("row_id", *personal, attributes.alias("attributes"))
-    return stamp(rows, file_id=1, id_campania=campaign)
+    file = read_csv(spark, path, header)
+    cells = {name: file.cell(name) for name in header}
+    personal = [cells.pop(name) for name in PERSONAL_COLUMNS]
+    rows = file.records.select("row_id", *personal, pack_attributes(cells).alias("attributes"))
+    return stamp(rows, file_id=1, id_campania=campaign), file.malformed
 
 
 def load_uploaded_files(
@@ -122,6 +144,7 @@ def load_uploaded_files(
     table: str = tables.UPLOADS,
     csv_folder: str | None = None,
     load_id: str | None = None,
+    date_layouts: Sequence[str] = (),
 ) -> DataFrame:
     """Run the campaign load from raw CSV files, and report what every file added.
 
@@ -129,7 +152,7 @@ def load_uploaded_files(
     """
     warehouse = Warehouse(spark, source, destination)
     uploads = uploads_in_folder(spark, csv_folder) if csv_folder else warehouse.read(table)
-    return load_uploads(warehouse, uploads, load_id)
+    return load_uploads(warehouse, uploads, load_id, date_layouts)
 
 
 def load_campaign_file(
@@ -140,9 +163,15 @@ def load_campaign_file(
     csv_file: str,
     campaign: int,
     load_id: str | None = None,
+    date_layouts: Sequence[str] = (),
 ) -> DataFrame:
-    """Load one CSV file into a campaign, even a file too large to be held as an upload."""
-    rows = read_campaign_file(spark, csv_file, campaign)
+    """Load one CSV file into a campaign, even a file too large to be held as an upload.
+
+    Records with broken quotes or too many cells are quarantined, and the others are loaded.
+    """
     warehouse = Warehouse(spark, source, destination)
-    load = CampaignLoad(warehouse, rows, load_id, quarantine=tables.REJECTED_RECORDS)
-    return load_account(load.run())
+    with scratch_scope(spark):
+        rows, malformed = read_campaign_file(spark, csv_file, campaign)
+        load = RecordLoad(warehouse, rows, load_id, date_layouts).run()
+        warehouse.append(tables.REJECTED_CSV_RECORDS, malformed, load.load_id)
+    return load_account(load)

@@ -17,7 +17,7 @@ from dialbook.functions.csv_text import (
 from dialbook.operators.filters import first_match
 from dialbook.operators.joins import attach
 from dialbook.operators.reshape import compute_once, require_columns
-from dialbook.operators.sizing import measured, spread
+from dialbook.operators.sizing import measured
 from dialbook.scratch import materialize
 from dialbook.sources.warehouse import Warehouse
 from dialbook.tables import PERSONAL_COLUMNS
@@ -26,8 +26,6 @@ from dialbook.tables import PERSONAL_COLUMNS
 STATUSES = ("bad_encoding", "empty", "bad_header", "bad_csv", "bad_discount", "ok")
 READABLE = ("bad_discount", "ok")
 
-LARGE_UPLOAD_BYTES = 1 << 20
-
 _PERSONAL = len(PERSONAL_COLUMNS)
 
 
@@ -40,9 +38,7 @@ def split_uploads(uploads: DataFrame) -> DataFrame:
     require_columns(uploads, ["upload_id", "id_campania", "content"])
     files = uploads.select("upload_id", "id_campania", "content")
     # Only one task can find a file's line ends, but any task can then split a line into cells.
-    is_large = F.zeroifnull(F.length("content")) > LARGE_UPLOAD_BYTES
-    of_large = _lines(files.where(is_large)).hint("rebalance", "upload_id", "record_no")
-    lines = _lines(spread(files.where(~is_large))).union(of_large)
+    lines = _lines(files).hint("rebalance", "upload_id", "record_no")
     records = lines.withColumn("cells", split_cells(F.col("line")))
     cells = {name: F.get("cells", f"{name}_at") for name in PERSONAL_COLUMNS}
     attributes = F.array_size("attribute_names")

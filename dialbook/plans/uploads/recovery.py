@@ -54,10 +54,26 @@ def rewritten_uploads(refused: DataFrame) -> DataFrame:
         "headings": F.col("names") != F.col("headings"),
         "order": F.col("order") != F.sort_array("order"),
     }
-    content = F.array_join(F.transform("lines", _rewritten_line), "\n").cast("binary")
     made = F.concat_ws(",", *(F.when(needed, name) for name, needed in repairs.items()))
-    rewritten = files.withColumns({"content": F.coalesce(content, "content"), "repairs": made})
-    return rewritten.select(*refused.columns, "repairs")
+    # Lines are rewritten wherever they are dealt. The first carries what its file has only once.
+    is_first = F.zeroifnull("number") == 0
+    untouched = F.when(F.zeroifnull(F.array_size("lines")) == 0, F.col("content"))
+    upload = F.struct(*refused.columns, made.alias("repairs")).withField("content", untouched)
+    lines = (
+        files.select("upload_id", "delimiter", "order", "names", upload.alias("upload"), "lines")
+        .select("*", F.posexplode_outer("lines").alias("number", "line"))
+        .withColumns({name: F.when(is_first, F.col(name)) for name in ("names", "upload")})
+        .drop("lines")
+        .hint("rebalance", "upload_id", "number")
+        .withColumn("line", _rewritten_line(F.col("line"), F.col("number")))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
+    gathered = lines.groupBy("upload_id").agg(
+        F.first("upload", ignorenulls=True).alias("upload"),
+        F.array_join(in_order, "\n").cast("binary").alias("rewritten"),
+    )
+    content = F.coalesce("upload.content", "rewritten")
+    return gathered.select(F.col("upload").withField("content", content).alias("u")).select("u.*")
 
 
 def _cells(line: Column) -> Column:

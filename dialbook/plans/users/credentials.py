@@ -19,11 +19,12 @@ from dialbook.functions.passwords import (
     is_usable_hash,
     random_password,
 )
+from dialbook.operators.dedup import keep_last
 from dialbook.operators.filters import first_match
 from dialbook.operators.joins import attach
 from dialbook.operators.mutations import update_by_key
 from dialbook.operators.sizing import measured
-from dialbook.sources.csv_files import read_export, write_csv
+from dialbook.sources.csv_files import add_csv, read_export, write_csv
 from dialbook.sources.warehouse import Warehouse
 
 CREDENTIALS_EXPORT = "credentials"
@@ -39,10 +40,13 @@ _HASH = "contrasena_encriptada"
 _EXPORT_SCHEMA = f"id_usuario bigint, contrasena string, {_HASH} string"
 
 
-def issue_credentials(users: DataFrame, folder: str, cost: int = DEFAULT_COST) -> DataFrame:
+def issue_credentials(
+    users: DataFrame, folder: str, cost: int = DEFAULT_COST, *, replace: bool = True
+) -> DataFrame:
     """Export a new password and its hash for each user as CSV, and return the exported rows.
 
     Drawing is not repeatable, so the export is the only record: everything else is read from it.
+    Unless it is to ``replace`` the earlier exports in the folder, it is added beside them.
     """
     hashed = bcrypt_hash(F.col("contrasena"), cost)
     credentials = (
@@ -50,7 +54,7 @@ def issue_credentials(users: DataFrame, folder: str, cost: int = DEFAULT_COST) -
         .withColumn("contrasena", random_password())
         .withColumn(_HASH, hashed)
     )
-    write_csv(credentials, folder)
+    (write_csv if replace else add_csv)(credentials, folder)
     return read_export(users.sparkSession, folder, _EXPORT_SCHEMA)
 
 
@@ -96,12 +100,14 @@ def provision_missing_credentials(
 ) -> DataFrame:
     """Issue credentials to users without a usable hash, and store their hashes in the user table.
 
-    The export is written first, so no account is ever left with a password that nobody has.
+    The export is written first, so no account is ever left with a password that nobody has. It
+    is added to those of earlier runs, whose passwords are still in force.
     """
     warehouse = Warehouse(spark, source, destination)
     users = warehouse.read(tables.USERS)
     lacking = users.where(~is_usable_hash(F.col(_HASH)))
-    issued = issue_credentials(lacking, warehouse.folder(NEW_CREDENTIALS_EXPORT), cost)
+    folder = warehouse.folder(NEW_CREDENTIALS_EXPORT)
+    issued = issue_credentials(lacking, folder, cost, replace=False)
     state = update_by_key(users, issued.drop("contrasena"), ["id_usuario"])
     return (
         warehouse.replace(tables.USERS, state)
@@ -115,7 +121,9 @@ def verify_new_credentials(
 ) -> DataFrame:
     """Check that each password last issued to users without one works, before it is handed out."""
     warehouse = Warehouse(spark, source, destination)
-    issued = read_export(spark, warehouse.folder(NEW_CREDENTIALS_EXPORT), _EXPORT_SCHEMA)
+    folder = warehouse.folder(NEW_CREDENTIALS_EXPORT)
+    editions = read_export(spark, folder, _EXPORT_SCHEMA, all_editions=True)
+    issued = keep_last(editions.select("*", "_metadata.file_path"), ["id_usuario"], ["file_path"])
     logins = issued.drop(_HASH).join(warehouse.read(tables.USERS), "id_usuario", "left")
     works = bcrypt_matches(F.col("contrasena"), F.col(_HASH))
     return _spread_for_hashing(logins, DEFAULT_COST).select("id_usuario", works.alias("works"))

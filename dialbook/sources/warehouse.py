@@ -1,6 +1,7 @@
 """The tables that jobs read and change."""
 
-from itertools import groupby, takewhile
+import re
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +10,19 @@ from pyspark.sql.types import StructType
 from dialbook import tables
 from dialbook.operators.dedup import keep_last
 from dialbook.operators.mutations import upsert
-from dialbook.scratch import scratch_folder
+from dialbook.operators.sizing import dwarfs
+from dialbook.scratch import temporary_folder
 from dialbook.sources.folders import (
     Part,
     checked_label,
     finished_parts,
+    locate,
     matching_paths,
     write_part,
 )
 
 _STATE, _ADDED, _CHANGED = "state", "added", "changed"
 
-# Reading a table joins it to its pending changes, so after this many they are folded into it.
-MAX_PENDING_CHANGES = 16
-
 _MAX_REMEMBERED_SCHEMAS = 1000
 
 
@@ -34,13 +34,13 @@ class Warehouse:
     follows the size of the change. A write with a ``label`` happens at most once per table, which
     is what makes loads and streams safe to restart. One job at a time may write to a table.
 
-    Without a destination, changes go to a new scratch folder, as a trial run.
+    Without a destination, changes go to a temporary folder, as a trial run.
     """
 
     def __init__(self, spark: SparkSession, source: str, destination: str | None = None):
         self.spark = spark
         self.source = str(source).rstrip("/")
-        self.destination = str(destination or scratch_folder(spark)).rstrip("/")
+        self.destination = str(destination or temporary_folder(spark)).rstrip("/")
         self._schemas: dict[str, StructType] = {}
 
     def source_path(self, table: str) -> str:
@@ -55,9 +55,9 @@ class Warehouse:
         """Whether the table is in the source or has been written."""
         return bool(self._parts(table)) or self._in_source(table)
 
-    def read(self, table: str, before: str | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the write labelled ``before``."""
-        parts = self._parts(table, before)
+    def read(self, table: str, before: str | None = None, after: str | None = None) -> DataFrame:
+        """The table as it is now, or as it was just ``before`` or ``after`` a labelled write."""
+        parts = self._parts(table, before, after)
         state = None
         if not parts or (parts[0].kind != _STATE and self._in_source(table)):
             state = self._scan(self.source_path(table))
@@ -94,11 +94,35 @@ class Warehouse:
         """
         return self._write(table, rows, _ADDED, label)
 
-    def amend(self, table: str, changes: DataFrame, label: str | None = None) -> None:
-        """Upsert rows, one per key of the table, without rewriting the others."""
-        self._write(table, changes, _CHANGED, label)
-        if len(self._parts(table)) > MAX_PENDING_CHANGES:
-            self.compact(table)
+    def amend(self, table: str, changes: DataFrame, label: str | None = None) -> DataFrame:
+        """Append rows, one per key of the table, to its changes. The table is not rewritten.
+
+        A read lays each key's newest change over the table, until :meth:`compact` folds them in.
+        """
+        return self._write(table, changes, _CHANGED, label)
+
+    def upsert(self, table: str, changes: DataFrame, label: str | None = None) -> None:
+        """Insert or overwrite rows by key. The table is rewritten unless it dwarfs them."""
+        stored = self.read(table)
+        if dwarfs(stored, changes):
+            self.amend(table, changes, label)
+        else:
+            self.replace(table, upsert(stored, changes, tables.KEYS[table]), label)
+
+    def claim(self, label: str, owner: str) -> bool:
+        """Record what the writes under a label stand for, or tell whether it is still the same."""
+        folder = self.folder(f"_claims/{checked_label(label)}")
+        claims = matching_paths(self.spark, f"{folder}/*")
+        if not claims:
+            file_system, path = locate(self.spark, f"{folder}/{checked_label(owner)}")
+            file_system.create(path).close()
+        return all(claim.endswith(f"/{owner}") for claim in claims)
+
+    def written_by_others(self, table: str, writer: str) -> DataFrame | None:
+        """The rows of the writes that are not ``writer`` or a numbered batch of it, if any."""
+        own = re.compile(f"{checked_label(writer)}(-[0-9]+)?")
+        paths = [part.path for part in self._parts(table) if not own.fullmatch(part.label)]
+        return self._scan(*paths) if paths else None
 
     def compact(self, table: str) -> DataFrame:
         """Write the table's present state to one folder, which any Parquet reader can use."""
@@ -126,10 +150,12 @@ class Warehouse:
     def _in_source(self, table: str) -> bool:
         return bool(matching_paths(self.spark, self.source_path(table)))
 
-    def _parts(self, table: str, before: str | None = None) -> list[Part]:
+    def _parts(self, table: str, before: str | None = None, after: str | None = None) -> list[Part]:
         """The writes that still matter: the latest whole state and everything after it."""
-        finished = finished_parts(self.spark, self.folder(table))
-        parts = list(takewhile(lambda part: part.label != before, finished))
+        parts = finished_parts(self.spark, self.folder(table))
+        labels = [part.label for part in parts]
+        if (before or after) in labels:
+            parts = parts[: labels.index(before or after) + bool(after)]
         latest = max((i for i, part in enumerate(parts) if part.kind == _STATE), default=0)
         return parts[latest:]
 

@@ -4,9 +4,6 @@ None has a watermark, because senders retry days later and every delivery must c
 with the number of hours, waybills or distinct payloads, and holds no bodies.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,16 +29,22 @@ from dialbook.streaming.feed import CATCH_UP, Feed, Pace, Sink
 DISTINCT_PAYLOADS = "distinct_payloads"
 EVENTS_WITH_CONTACTS = "events_with_contacts"
 
+_REPLAY_LANES = 1024
 
-def first_sightings(events: DataFrame) -> DataFrame:
-    """Each distinct payload once, with one of the deliveries that brought it."""
-    hashed = events.select(F.sha2("payload", 256).alias("body_sha256"), "payload", "delivery_id")
-    return hashed.mapInPandas(_without_nearby_copies, hashed.schema).dropDuplicates(["body_sha256"])
 
+def first_sightings(events: DataFrame) -> DataFrame:
+    """Each distinct payload once, with one of the deliveries that brought it.
 
-def _without_nearby_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Streaming deduplication shuffles every row, so a flood of one body would swamp one task."""
-    return (batch.drop_duplicates("body_sha256") for batch in batches)
+    Streaming deduplication shuffles every row, so a flood of one body would swamp one task. Its
+    copies are first thinned out in several lanes, and only one per lane goes on.
+    """
+    hashed = events.select(F.sha2("payload", 256).alias("body_sha256"), "payload", "delivery_id")
+    return (
+        hashed.withColumn("lane", F.pmod(F.hash("delivery_id"), _REPLAY_LANES))
+        .dropDuplicates(["body_sha256", "lane"])
+        .drop("lane")
+        .dropDuplicates(["body_sha256"])
+    )
 
 
 def hourly_verdicts(judged: DataFrame) -> DataFrame:
@@ -96,7 +99,7 @@ def ingest_signed_events(
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            write_events(feed.warehouse, batch, label)
+            write_events(feed.warehouse, batch, label, writer="ingest")
 
     feed.run(Sink("ingest", judged, write))
     return feed.output(ACCEPTED_EVENTS, event_rows(judged).schema)

@@ -107,6 +107,13 @@ class Feed:
 
     def _start(self, sink: Sink) -> StreamingQuery:
         def write_batch(batch: DataFrame, batch_id: int) -> None:
+            # A new checkpoint counts from 0 again, and its batches would be taken for written ones.
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if not self.warehouse.claim(sink.name, query_id):
+                raise RuntimeError(
+                    f"{self.warehouse.destination} was fed under another checkpoint of "
+                    f"{sink.name}; restore that checkpoint, or use a new destination"
+                )
             with scratch_scope(self.warehouse.spark):
                 sink.write(batch, f"{sink.name}-{batch_id}")
 

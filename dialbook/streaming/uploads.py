@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from dialbook import tables
 from dialbook.operators.tallies import count_rows_by
-from dialbook.plans.campaigns.loader import CampaignLoad, Stage
-from dialbook.plans.uploads.loads import ValidatedUploads
+from dialbook.plans.campaigns.loader import Stage
+from dialbook.plans.campaigns.screening import Screening
+from dialbook.plans.uploads.loads import RecordLoad, ValidatedUploads
 from dialbook.sources.warehouse import Warehouse
 from dialbook.streaming.feed import CATCH_UP, Feed, Pace, Sink
 
@@ -19,15 +20,15 @@ _LEDGER_SCHEMA = """
     id_campania bigint, details bigint"""
 
 
-class _ArrivalLoad(CampaignLoad):
+class _ArrivalLoad(RecordLoad):
     """The load of one micro-batch, whose uploads may be older than some that came before."""
 
-    def write_contacts(self, table: str) -> None:
+    def write_contacts(self, table: str, screening: Screening) -> None:
         """Write only the incoming contacts, leaving out those that a newer upload has set."""
-        incoming = self.incoming_contacts()
+        incoming = self.incoming_contacts(screening)
         if self.warehouse.exists(UPLOAD_LEDGER):
             # A literal bound lets Parquet statistics skip the ledger when uploads come in order.
-            oldest = self.screening.loaded.agg(F.min("file_id")).first()[0]
+            oldest = screening.loaded.agg(F.min("file_id")).first()[0]
             newer = (
                 self.warehouse.read(UPLOAD_LEDGER)
                 .where(F.col("upload_id") > oldest)
@@ -43,7 +44,7 @@ class _ArrivalLoad(CampaignLoad):
 def load_arrivals(warehouse: Warehouse, uploads: DataFrame, label: str) -> None:
     """Load one micro-batch. Repeated under its label, it only does what was left undone."""
     validated = ValidatedUploads(uploads)
-    load = _ArrivalLoad(warehouse, validated.rows, label, quarantine=tables.REJECTED_RECORDS)
+    load = _ArrivalLoad(warehouse, validated.rows, label)
     warehouse.append(tables.REJECTED_UPLOADS, validated.refused, label)
     load.run()
     details = count_rows_by(["id_campania_eo"], details=load.written(Stage.DETAILS))

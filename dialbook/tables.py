@@ -2,6 +2,7 @@
 
 # Inputs.
 CAMPAIGN_ROWS = "campaign_rows"
+PARTNER_ROWS = "partner_rows"
 UPLOADS = "campaign_uploads"
 EMAIL_UPDATES = "email_updates"
 DELIVERIES = "deliveries"
@@ -16,7 +17,7 @@ CAMPAIGN_COUNTRIES = "campanias_paises"
 USERS = "usuarios"
 CALLS = "registro_llamadas"
 
-# Tables that streams keep current, and their keys.
+# Tables that are upserted, and their keys.
 HOURLY_VERDICTS = "hourly_verdicts"
 TRACKING_STATUS = "tracking_status"
 KEYS = {
@@ -30,6 +31,7 @@ KEYS = {
 REJECTED_ROWS = "rejected_campaign_rows"
 REJECTED_UPLOADS = "rejected_uploads"
 REJECTED_RECORDS = "rejected_upload_records"
+REJECTED_CSV_RECORDS = "rejected_csv_records"
 REJECTED_EMAIL_UPDATES = "rejected_email_updates"
 REJECTED_DELIVERIES = "rejected_deliveries"
 

@@ -16,6 +16,7 @@ from dialbook.tables import INPUT_SCHEMAS, PERSONAL_COLUMNS
 
 SCHEMAS = {
     **INPUT_SCHEMAS,
+    "partner_rows": INPUT_SCHEMAS["campaign_rows"],
     "paises": "id_pais bigint, nombre string",
     "centros": "id_centro bigint, id_pais bigint, nombre_centro string",
     "campanias_paises": "id_pais bigint, id_campania bigint",
@@ -89,6 +90,19 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def file_rows(*rows):
+    """Campaign rows from pairs of file and cells, numbered from 1."""
+    envelope = {"id_campania": 1, "received_at": NOON}
+    return [
+        {"row_id": number, "file_id": file_id, **envelope, **cells}
+        for number, (file_id, cells) in enumerate(rows, 1)
+    ]
+
+
 def sign(body, key=SAMPLE_KEY):
     return hmac.new(key.encode(), body or b"", hashlib.sha256).hexdigest()
 

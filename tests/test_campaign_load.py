@@ -1,15 +1,17 @@
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from dialbook import jobs, tables
+from dialbook import jobs, scratch, tables
 from dialbook.plans.campaigns import sql
 from dialbook.plans.campaigns.loader import CampaignLoad, LoadError, Stage
 from dialbook.sources.warehouse import Warehouse
 from tests.brute_force import edit_distance, value
-from tests.helpers import HEADER, bag, run_sql, stored_rows, write_tables
+from tests.helpers import HEADER, bag, file_rows, run_sql, stored_rows, write_tables
 
 FINAL_TABLES = {
     tables.CONTACTS: sql.CONTACTS_AFTER_LOAD,
@@ -48,6 +50,62 @@ def test_a_load_that_fails_names_its_stage_and_can_be_finished(spark, awkward, d
     assert set(Path(destination).rglob("*")) == files
 
 
+@pytest.mark.parametrize("stages", [[Stage.QUARANTINE], list(Stage)], ids=["stopped", "finished"])
+def test_an_id_cannot_be_used_for_as_many_other_rows(spark, tmp_path, destination, stages):
+    first = file_rows((1, {"id_empresario": "A", "mail": "x"}), (1, {"id_empresario": "B"}))
+    warehouse = Warehouse(spark, write_tables(tmp_path, campaign_rows=first), destination)
+    rows = warehouse.read(tables.CAMPAIGN_ROWS)
+    CampaignLoad(warehouse, rows, "july").run(stages)
+    moved = rows.withColumns({"nombre": F.col("mail"), "mail": F.col("nombre")})
+    for other in (rows.replace("B", "C"), rows.withColumn("nota", F.lit("new")), moved):
+        with pytest.raises(ValueError, match="other rows"):
+            CampaignLoad(warehouse, other, "july").run()
+    CampaignLoad(warehouse, rows.orderBy(F.desc("row_id")), "july").run(stages)
+
+
+def test_a_load_reads_its_rows_once_and_leaves_no_scratch_table(
+    spark, awkward, destination, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(scratch, "scratch_folder", lambda _: f"{tmp_path}/shared/{uuid4().hex}")
+    warehouse, reads = Warehouse(spark, awkward, destination), spark.sparkContext.accumulator(0)
+    rows = warehouse.read(tables.CAMPAIGN_ROWS)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    CampaignLoad(warehouse, rows.mapInArrow(counted, rows.schema)).run()
+    assert reads.value == rows.count()
+    assert not list((tmp_path / "shared").iterdir())
+
+
+def test_a_load_removes_no_stored_pair(spark, tmp_path, destination):
+    source = write_tables(tmp_path, campanias_paises=[(1, 1), (1, 1)])
+    assert bag(jobs.load_campaign_countries(spark, source, destination)) == bag([(1, 1)])
+    assert Warehouse(spark, source, destination).read(tables.CAMPAIGN_COUNTRIES).count() == 2
+
+
+def test_each_file_is_read_by_its_best_date_layout(spark, tmp_path):
+    july, may = datetime(2024, 7, 5), datetime(2024, 5, 7)
+    cases = [
+        (1, "ambiguous", "7/5/2024", july),
+        (2, "day first", "7/5/2024", may),
+        (2, None, "13/5/2024", None),
+        (2, "iso", "2024-07-05", july),
+        (3, "points", "05.07.2024", july),
+        (3, "short points", "5.7.2024", july),
+        (3, "outvoted", "07/05/2024", None),
+        (3, "padded", "5.7.2024 ", None),
+        (3, "unreal", "30.2.2024", None),
+    ]
+    rows = file_rows(*((f, {"id_empresario": k, "fecha_alta": cell}) for f, k, cell, _ in cases))
+    source = write_tables(tmp_path, campaign_rows=rows[:4], partner_rows=rows[4:])
+    loaded = jobs.load_campaign_with_date_layouts(spark, source)
+    expected = [(key, date) for _, key, _, date in cases if key]
+    assert bag(loaded.select("id_empresario", "fecha_alta")) == bag(expected)
+
+
 def test_absent_columns_are_named_before_anything_is_written(spark, awkward, destination):
     warehouse = Warehouse(spark, awkward, destination)
     with pytest.raises(ValueError, match="mail, sexo"):
@@ -58,7 +116,8 @@ def test_absent_columns_are_named_before_anything_is_written(spark, awkward, des
 def test_a_contact_listed_twice_in_a_csv_file(spark, tmp_path, destination):
     source = write_tables(tmp_path, paises=[(1, "Perú"), (2, "Chile")])
     path = tmp_path / "july.csv"
-    lines = [f"{HEADER},saldo,Saldo,a.b", '07,"Ruiz, Ana",,,,Perú,,,,,1', "07,Eva,,,,Chile", ",x"]
+    lines = [f"{HEADER},saldo,Saldo,a.b", '07,"Ruiz, Ana",,,,Perú,,,,,1']
+    lines += ['07,tv 55" negra,,,,Chile', ",x", '08,"cut']
     path.write_text("\n".join(lines), encoding="utf-8")
     jobs.load_campaign_file(spark, source, destination, csv_file=str(path), campaign=68)
     read = Warehouse(spark, source, destination).read
@@ -71,6 +130,8 @@ def test_a_contact_listed_twice_in_a_csv_file(spark, tmp_path, destination):
     assert bag(read(tables.CAMPAIGN_COUNTRIES)) == bag([(1, 68), (2, 68)])
     rejected = read(tables.REJECTED_RECORDS)
     assert bag(rejected.select("row_id", "reason")) == bag([(4, "missing_key")])
+    malformed = read(tables.REJECTED_CSV_RECORDS).drop("file")
+    assert bag(malformed) == bag([(5, '08,"cut', "broken_quotes")])
 
 
 @pytest.mark.parametrize("text", ["", "nombre,id_empresario\n", f"{HEADER},a,a\n"])

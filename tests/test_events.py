@@ -1,6 +1,10 @@
+import shutil
 from collections import defaultdict
 from datetime import timedelta
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from dialbook import jobs, sample_feed, tables
 from dialbook.functions.signatures import padded_keys
 from dialbook.plans.events.verification import (
@@ -32,6 +36,46 @@ def test_a_backfill_stores_every_delivery_once(spark, awkward, destination):
     assert bag(accepted) + bag(rejected) == bag(read(tables.DELIVERIES).select(*rejected.columns))
 
 
+def test_valid_json_beyond_the_limits_of_sparks_parser(spark, tmp_path):
+    values = {
+        "deep": ("[" * 1001 + "]" * 1001, "/x" + "/0" * 1000),
+        "deeper": ('{"a":["]",' * 20_000 + "1" + "]}" * 20_000, None),
+        "digits": ("1" * 1001, "/x"),
+        "key": (f'{{"{"k" * 50_001}": 1}}', "/x/" + "k" * 50_001),
+        "string": (f'"{"s" * 20_000_001}"', "/x"),
+    }
+    bodies = [f'{{"evento": "{name}", "x": {x}}}'.encode() for name, (x, _) in values.items()]
+    broken = [b"[" * 1500 + middle + b"]" * 1500 for middle in (b"NaN", b"1,", b"[", b'"', b"\\")]
+    source = write_tables(tmp_path, deliveries=signed_deliveries(*bodies, *broken))
+    verdicts = sample_feed.backfill_signed_events(spark, source).select("verdict", "evento")
+    assert bag(verdicts) == bag([*(("accepted", n) for n in values), *[("bad_json", None)] * 5])
+
+    flattened = [(body, path) for body, (_, path) in zip(bodies, values.values()) if path]
+    flattened.append((b"[" * 30_000 + b"]" * 30_000, "/0" * 29_999))
+    deliveries = signed_deliveries(*(body for body, _ in flattened))
+    source = write_tables(tmp_path / "flattened", deliveries=deliveries)
+    leaves = sample_feed.flatten_event_payloads(spark, source).where("path <> '/evento'")
+    assert bag(leaves.select("path")) == bag((path,) for _, path in flattened)
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["backfill first", "stream first"])
+def test_a_backfill_and_the_stream_store_each_delivery_once(spark, awkward, destination, order):
+    for job in [jobs.backfill_signed_events, jobs.ingest_signed_events][::order]:
+        job(spark, awkward, destination, key=SAMPLE_KEY)
+    read = Warehouse(spark, awkward, destination).read
+    names = ACCEPTED_EVENTS, tables.REJECTED_DELIVERIES, tables.DELIVERIES
+    accepted, rejected, delivered = (bag(read(name).select("delivery_id")) for name in names)
+    assert accepted + rejected == delivered
+
+
+def test_a_stream_refuses_a_destination_fed_under_another_checkpoint(spark, awkward, tmp_path):
+    jobs.ingest_signed_events(spark, awkward, str(tmp_path / "first"), key=SAMPLE_KEY)
+    without_checkpoints = shutil.ignore_patterns("_checkpoints")
+    shutil.copytree(tmp_path / "first", tmp_path / "copy", ignore=without_checkpoints)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        jobs.ingest_signed_events(spark, awkward, str(tmp_path / "copy"), key=SAMPLE_KEY)
+
+
 def test_the_key_is_in_no_plan(spark, awkward, capsys):
     judged = judge_deliveries(Warehouse(spark, awkward).read(tables.DELIVERIES), SAMPLE_KEY)
     judged.collect()

@@ -7,12 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialbook import scratch
-from dialbook.sources import warehouse as warehouse_module
 from dialbook.sources.csv_files import read_csv, read_export, write_csv
 from dialbook.sources.database import Database
 from dialbook.sources.folders import matching_paths
 from dialbook.sources.warehouse import Warehouse
-from tests.helpers import bag, frame, session_settings, write_tables
+from tests.helpers import bag, frame, plan_of, session_settings, write_tables
 
 
 @pytest.fixture
@@ -24,46 +23,70 @@ def names(users):
     return bag(users.select("id_usuario", "nombre"))
 
 
+def cells(file):
+    named = (file.cell(heading).alias(f"c{place}") for place, heading in enumerate(file.header))
+    return bag(file.records.select("row_id", *named))
+
+
 def test_csv_cells_are_read_as_text(spark, tmp_path):
     path = tmp_path / "a.csv"
-    path.write_bytes('\ufeffa.b,c\r\n007,NA\r\n\r\n"a ""q"", b"," x\ny"\r\nshort\r\n'.encode())
-    rows = read_csv(spark, str(path))
-    assert rows.columns == ["row_id", "a.b", "c"]
-    assert bag(rows) == bag([(2, "007", None), (4, 'a "q", b', " x\ny"), (6, "short", None)])
+    path.write_bytes('\ufeffa.b,row_id\r\n007,NA\r\n\r\n"a ""q"", b"," x\ny"\r\nshort\r\n'.encode())
+    file = read_csv(spark, str(path))
+    assert file.header == ["a.b", "row_id"]
+    assert cells(file) == bag([(2, "007", None), (3, 'a "q", b', " x\ny"), (4, "short", None)])
 
 
-def test_a_file_with_quoted_line_breaks_is_read_in_many_splits(spark, without_broadcasts, tmp_path):
+@pytest.mark.parametrize("breaks", [[], ["a\nb", "a\r\n\r\nb", '"\n"', "\n"]])
+def test_a_large_file_keeps_its_cells_and_order_without_a_shuffle(spark, tmp_path, breaks):
     rng, path = random.Random(0), tmp_path / "a.csv"
-    texts = ["x", "x", "a\nb", "a\r\n\r\nb", '"', '"\n"', ",", "\n"]
+    texts = ["x", " x ", '"', ",", "\\", "#", *breaks]
     written = [(str(n), rng.choice(texts), rng.choice(texts)) for n in range(3000)]
-    with path.open("w", newline="") as file:
-        csv.writer(file).writerows([("n", "a", "b"), *written])
+    with path.open("w", newline="") as stream:
+        csv.writer(stream).writerows([("n", "a", "b"), *written])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        rows = read_csv(spark, str(path))
-    assert [row[1:] for row in sorted(bag(rows).elements())] == written
+        file = read_csv(spark, str(path))
+    assert [row[1:] for row in sorted(cells(file).elements())] == written
+    assert "partitioning" not in plan_of(file.records)
+    assert breaks or len(file.records.inputFiles()) > 5
 
 
-def test_quotes_inside_unquoted_cells_are_text(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('size\n5" tall\nsmall\n7" tall\n')
-    rows = read_csv(spark, str(tmp_path / "a.csv"))
-    assert bag(rows) == bag([(2, '5" tall'), (3, "small"), (4, '7" tall')])
+# Made-up damaged lines.
+@pytest.mark.parametrize(
+    ("lines", "sound", "malformed"),
+    [
+        (
+            ["1,b@x,com", '2,o"neil@x', '3,"cut', '4,tv 55" negra', '"5"x,y', "6,,,,", "7,7"],
+            [(3, "2", 'o"neil@x'), (5, "4", 'tv 55" negra'), (8, "7", "7")],
+            [
+                (2, '"1","b@x","com"', "too_many_cells"),
+                (4, '3,"cut', "broken_quotes"),
+                (6, '"5"x,y', "broken_quotes"),
+                (7, "6,,,,", "too_many_cells"),
+            ],
+        ),
+        (
+            ['1,"two', 'lines"', '2,5" tall', '3,7" tall', '4,"cut', "5,x"],
+            [(2, "1", "two\nlines"), (3, "2", '5" tall'), (4, "3", '7" tall')],
+            [(5, '4,"cut\n5,x', "broken_quotes")],
+        ),
+    ],
+)
+def test_malformed_records_are_set_aside(spark, tmp_path, lines, sound, malformed):
+    (tmp_path / "a.csv").write_text("\n".join(["a,b", *lines]))
+    file = read_csv(spark, str(tmp_path / "a.csv"))
+    assert cells(file) == bag(sound)
+    assert bag(file.malformed.drop("file")) == bag(malformed)
 
 
 # Made-up damaged files, each read together with a sound one.
 @pytest.mark.parametrize(
     ("content", "message"),
-    [
-        (b"a,b\n1,2,\n", "line 2 of"),
-        (b'a,b\n"1"x,2\n', "line 2 of"),
-        (b'a,b\n1,"cut\n2,3\n', "never closes"),
-        (b"a,b\nJos\xe9,2\n", "not UTF-8"),
-        (b"b,a\n1,2\n", "different headers"),
-    ],
+    [(b"a,b\nJos\xe9,2\n", "not UTF-8"), (b"b,a\n1,2\n", "different headers")],
 )
 def test_a_damaged_file_fails_instead_of_losing_cells(spark, tmp_path, content, message):
     (tmp_path / "1.csv").write_bytes(content)
     (tmp_path / "2.csv").write_bytes(b"a,b\n1,2\n")
-    with pytest.raises(Exception, match=message):
+    with pytest.raises(ValueError, match=message):
         read_csv(spark, str(tmp_path))
 
 
@@ -75,6 +98,16 @@ def test_an_export_replaces_the_earlier_one_only_when_it_succeeds(spark, destina
     assert bag(read_export(spark, destination, "a string")) == bag(first)
     write_csv(second, destination)
     assert bag(read_export(spark, destination, "a string")) == bag(second)
+    assert not any("old" in path.read_text() for path in Path(destination).rglob("*.csv"))
+
+
+def test_an_edition_of_another_application_is_named_but_not_removed(spark, destination):
+    foreign = Path(destination, "00000001.export.earlier")
+    spark.range(1).write.csv(str(foreign))
+    with pytest.warns(UserWarning, match=foreign.name):
+        write_csv(frame(spark, "a string", [("new",)]), destination)
+    assert list(foreign.glob("*.csv"))
+    assert bag(read_export(spark, destination, "a string")) == bag([("new",)])
 
 
 def test_changes_apply_in_order_and_leave_the_source_alone(spark, warehouse):
@@ -89,13 +122,21 @@ def test_changes_apply_in_order_and_leave_the_source_alone(spark, warehouse):
     assert names(original) == bag([(1, "Ana"), (2, "Eva")])
 
 
-def test_pending_changes_are_folded_in_when_they_pile_up(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_CHANGES", 2)
-    for name in "abc":
-        warehouse.amend("usuarios", frame(spark, "id_usuario bigint, nombre string", [(1, name)]))
-    users = warehouse.read("usuarios")
-    assert names(users) == bag([(1, "c"), (2, "Eva")])
-    assert len({Path(file).parent for file in users.inputFiles()}) == 1
+def test_many_small_changes_never_rewrite_the_table(spark, warehouse):
+    for number in range(40):
+        warehouse.amend("usuarios", spark.sql(f"SELECT 1L AS id_usuario, '{number}' AS nombre"))
+    assert not list(Path(warehouse.destination).rglob("*.state.*"))
+    users = warehouse.compact("usuarios")
+    assert names(users) == bag([(1, "39"), (2, "Eva")])
+    assert len({Path(file).parent for file in warehouse.read("usuarios").inputFiles()}) == 1
+
+
+def test_a_small_upsert_does_not_copy_a_large_table(spark, warehouse, without_broadcasts):
+    large = spark.range(50_000).selectExpr("id AS id_usuario", "md5(string(id)) AS nombre")
+    warehouse.replace("usuarios", large)
+    warehouse.upsert("usuarios", frame(spark, "id_usuario bigint, nombre string", [(7, "Leo")]))
+    assert len(list(Path(warehouse.destination).rglob("*.state.*"))) == 1
+    assert names(warehouse.read("usuarios").where("id_usuario = 7")) == bag([(7, "Leo")])
 
 
 def test_a_labelled_write_happens_once_and_a_failed_one_not_at_all(warehouse):
@@ -131,10 +172,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     outside = scratch.materialize(spark.range(3))
-    with scratch.scratch_scope(spark):
-        inside = scratch.materialize(outside).inputFiles()
+    with scratch.scratch_scope(spark) as keep:
+        inside, kept = scratch.materialize(outside).inputFiles(), keep(outside)
     assert not any(matching_paths(spark, file) for file in inside)
-    assert outside.count() == 3
+    assert outside.count() == kept.count() == 3
 
 
 def test_staging_replaces_earlier_rows_and_spares_the_live_table(spark):
@@ -149,8 +190,8 @@ def test_staging_replaces_earlier_rows_and_spares_the_live_table(spark):
 
 def test_rows_doubled_by_a_retried_task_are_staged_afresh(spark):
     class RetriesOnce(Database):
-        def write_table(self, rows, table, mode="append"):
-            super().write_table(rows, table, mode)
+        def write_table(self, rows, table, *options):
+            super().write_table(rows, table, *options)
             if next(retries, False):
                 super().write_table(rows, table)
 

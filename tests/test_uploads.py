@@ -6,7 +6,7 @@ from dialbook.plans.uploads.recovery import RECOVERED_UPLOADS
 from dialbook.sources.warehouse import Warehouse
 from dialbook.tables import PERSONAL_COLUMNS
 from tests import brute_force
-from tests.helpers import HEADER, NOON, bag, largest_task_share, records, write_tables
+from tests.helpers import HEADER, NOON, bag, largest_task_share, plan_of, records, write_tables
 
 
 def test_statuses_agree_with_the_csv_module(spark, source):
@@ -45,6 +45,10 @@ def test_the_lines_of_a_large_upload_go_to_many_tasks(spark, without_broadcasts,
     assert largest_task_share(lines) < 0.2
 
 
+def test_validation_scans_the_content_once(spark, awkward):
+    assert plan_of(jobs.validate_uploads(spark, awkward)).count("FileScan") == 1
+
+
 def test_header_drift_compares_consecutive_valid_uploads(spark, source):
     latest, expected = {}, []
     for upload in brute_force.uploads(source):

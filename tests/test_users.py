@@ -24,6 +24,16 @@ def test_corrections_from_a_csv_file(spark, tmp_path, destination):
     )
 
 
+def test_a_malformed_line_does_not_stop_the_others(spark, tmp_path, destination):
+    source = write_tables(tmp_path, usuarios=[(1, "Ana", "old"), (2, "Eva", "old")])
+    path = tmp_path / "corrections.csv"
+    path.write_text('row_id,id_usuario,correo\n9,1,b@x,com\n8,2,first\n7,2,o"neil@x\n')
+    users = jobs.apply_email_updates(spark, source, destination, csv_file=str(path))
+    assert bag(users.select("correo")) == bag([("old",), ('o"neil@x',)])
+    malformed = Warehouse(spark, source, destination).read(tables.REJECTED_CSV_RECORDS)
+    assert bag(malformed.select("row_id", "reason")) == bag([(2, "too_many_cells")])
+
+
 def test_corrections_without_an_address_column_are_refused(spark, empty, tmp_path):
     (tmp_path / "a.csv").write_text("id_usuario,mail\n1,a\n")
     with pytest.raises(ValueError, match="correo"):
@@ -86,3 +96,11 @@ def test_only_users_without_a_usable_hash_get_credentials(spark, awkward, destin
 
     again = jobs.provision_missing_credentials(spark, awkward, destination, cost=4)
     assert again.where("issued").isEmpty()
+    assert bag(jobs.verify_new_credentials(spark, awkward, destination)) == bag(verified)
+
+
+def test_a_second_rollout_leaves_one_password_per_user_on_disk(spark, tmp_path, destination):
+    source = write_tables(tmp_path, usuarios=[(1,), (2,), (3,)])
+    for _ in range(2):
+        jobs.provision_credentials(spark, source, destination, cost=4)
+    assert sum(path.read_text().count("$2b$") for path in Path(destination).rglob("*.csv")) == 3
