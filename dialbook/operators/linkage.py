@@ -9,6 +9,7 @@ in the records and doubles with each field.
 Sets of fields are bit masks throughout.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import log
@@ -21,7 +22,8 @@ from dialbook.operators.dedup import keep_first
 from dialbook.operators.joins import attach
 from dialbook.scratch import materialize
 
-_MAX_EM_STEPS = 500
+# A step works on the table of patterns, not on the records, and takes microseconds.
+MAX_EM_STEPS = 20_000
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,7 @@ class MatchModel:
     prior: float
     agrees_if_same: dict[str, float]
     agrees_if_different: dict[str, float]
+    converged: bool
 
 
 def link_records(
@@ -51,28 +54,39 @@ def _has(mask: str, position: int) -> Column:
     return F.getbit(mask, F.lit(position)) == 1
 
 
-def _subsets(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per record and subset of the fields that it has, with those fields' ``values``."""
-    present = sum(F.isnotnull(name).cast("int") * (1 << i) for i, name in enumerate(fields))
-    hashes = (F.xxhash64(name).alias(name) for name in fields)
+def _hashed(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The records with their fields hashed, and the set of fields that are ``present``."""
+    hashes = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in fields)
+    return records.select("id", _filled(fields).alias("present"), *hashes)
+
+
+def _filled(fields: Sequence[str]) -> Column:
+    return sum(F.isnotnull(name).cast("int") * (1 << i) for i, name in enumerate(fields))
+
+
+def _subsets(hashed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per record and subset of its filled fields, with those fields' ``values``."""
+    masks = range(1 << len(fields))
+    subsets_of = F.lit([[subset for subset in masks if subset & mask == subset] for mask in masks])
     values = (F.when(_has("agreed", i), F.col(name)).alias(name) for i, name in enumerate(fields))
-    return (
-        records.select("id", present.alias("present"), *hashes)
-        .withColumn("agreed", F.explode(F.sequence(F.lit(0), F.lit((1 << len(fields)) - 1))))
-        .where("agreed & present = agreed")
-        .select("id", "present", "agreed", F.struct(*values).alias("values"))
+    return hashed.withColumn("agreed", F.explode(subsets_of[_filled(fields)])).select(
+        "id", "present", "agreed", F.struct(*values).alias("values")
     )
 
 
 def agreement_groups(sought: DataFrame, known: DataFrame, fields: Sequence[str]) -> DataFrame:
     """For each sought record, the groups of known records that agree on at least ``agreed``."""
-    wanted = materialize(_subsets(sought, fields))
+    sought, known = materialize(_hashed(sought, fields)), _hashed(known, fields)
+    # A value that no sought record has cannot agree. Without those, most records have few subsets.
+    for name in fields:
+        asked = sought.select(name, F.col(name).alias("asked")).dropna().distinct()
+        known = attach(known, asked, [name]).withColumn(name, F.col("asked")).drop("asked")
     groups = materialize(
-        attach(_subsets(known, fields), wanted.select("values").distinct(), ["values"], "semi")
+        _subsets(known, fields)
         .groupBy("values", F.col("present").alias("known_present"))
         .agg(F.count("*").alias("ties"), F.min("id").alias("match"))
     )
-    return attach(wanted, groups, ["values"], "inner").selectExpr(
+    return attach(_subsets(sought, fields), groups, ["values"], "inner").selectExpr(
         "id", "agreed", "present & known_present AS compared", "ties", "match"
     )
 
@@ -107,16 +121,17 @@ def _fit(patterns: dict[tuple[int, int], int], fields: Sequence[str]) -> MatchMo
 
     # Start from the guess that pairs agreeing on most fields are the matches.
     same = (2 * agreed.sum(axis=1) > len(fields)).astype(float)
-    for _ in range(_MAX_EM_STEPS):
+    for _ in range(MAX_EM_STEPS):
         prior = (pairs @ same + 0.5) / (pairs.sum() + 1)
         if_same, if_different = rates(pairs * same), rates(pairs * (1 - same))
         support = prior * likelihood(if_same)
         previous, same = same, support / (support + (1 - prior) * likelihood(if_different))
-        if np.allclose(same, previous, rtol=1e-6, atol=0):
+        if converged := np.allclose(same, previous, rtol=1e-6, atol=0):
             break
-    return MatchModel(
-        float(prior), dict(zip(fields, if_same.tolist())), dict(zip(fields, if_different.tolist()))
-    )
+    else:
+        warnings.warn(f"the match model has not converged in {MAX_EM_STEPS} steps", stacklevel=2)
+    named = (dict(zip(fields, rate.tolist())) for rate in (if_same, if_different))
+    return MatchModel(float(prior), *named, converged)
 
 
 def _best_matches(agreements: DataFrame, model: MatchModel) -> DataFrame:

@@ -4,13 +4,16 @@ A signal is something that a row may show: a blank cell, an unreadable date, a c
 Each file's share of rows with a signal is compared with the median share of its peers, as in a
 funnel plot (Spiegelhalter 2005): the excess is weighed against the chance variation in a file of
 that size plus the variation between files, which is learnt too. Medians keep the odd files
-themselves from bending the norm. A file's peers are all files, except that its mix of countries
-is compared only within its campaign.
+themselves from bending the norm, and a file that exceeds a median is never that median itself.
+
+A file's peers are all files, except that campaigns aim at different countries. So its mix of
+countries is compared within its campaign or, if that has few files, with the mix of all other
+files, allowing for how much those differ from each other.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook import tables
@@ -31,8 +34,8 @@ ANOMALY_SCORE = 5.0
 _LEAST_VARIANCE = 0.02**2
 _MEDIAN_OF_SQUARED_NORMAL = 0.455
 
-# Small files seldom show a rare signal at all, so they count for less in the median.
-_ROWS_FOR_A_FULL_VOTE = 500
+# With fewer other files in its campaign, nothing tells which of them is the odd one.
+_LEAST_PEERS = 2
 
 _FILE = ["file_id", "id_campania"]
 
@@ -66,35 +69,68 @@ def signal_shares(rows: DataFrame, countries: DataFrame, centres: DataFrame) ->
 
 def file_anomalies(shares: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """One row per file, with the signal that it shows most in excess of its peers."""
-    shares = materialize(shares.withColumn("norm", F.struct("signal", "peers")))
-    # Four decimals bound the distinct values that the weighted median has to hold.
-    vote = F.least("file_rows", F.lit(_ROWS_FOR_A_FULL_VOTE))
-    norms = shares.groupBy("norm").agg(
-        F.percentile(F.round("share", 4), 0.5, vote).alias("usual_share"),
-        (math.pi / 2 * F.avg(1 / F.col("file_rows")) / F.count("*")).alias("norm_variance"),
+    # Anscombe's transform, under which any share of n rows varies by chance by about 1 / n.
+    angle = F.expr("2 * asin(sqrt((share * file_rows + 3 / 8) / (file_rows + 3 / 4)))")
+    shares = materialize(shares.withColumns({"angle": angle, "norm": F.struct("signal", "peers")}))
+    compared = _against_peers(shares)
+    is_alone = F.isnotnull("peers") & (F.col("files") <= _LEAST_PEERS)
+    alone = _against_all_others(compared.where(is_alone).select(shares.columns), shares)
+    usual = _with_spread(compared.where(~is_alone)).select(alone.columns).union(alone)
+    scored = usual.selectExpr(
+        *_FILE,
+        "file_rows",
+        "signal",
+        "share",
+        "round(pow(sin(usual / 2), 2), 4) AS usual_share",
+        "round((angle - usual) / sqrt(1 / file_rows + variance), 3) AS score",
     )
-    compared = attach(shares, norms, ["norm"]).withColumns(
-        {
-            "excess": _angle("share") - _angle("usual_share"),
-            "by_chance": 1 / F.col("file_rows") + F.col("norm_variance"),
-        }
+    worst = keep_last(scored, _FILE, ["score", "signal"])
+    return worst.withColumn("anomalous", F.col("score") >= threshold)
+
+
+def _against_peers(shares: DataFrame) -> DataFrame:
+    """Add the peers' median as ``usual``, from a sketch, and the ``variance`` of that median.
+
+    Small files can only show a share in coarse steps, which no number of them averages out.
+    """
+    coarseness = 1 / 16
+    variance = F.avg(1 / F.col("file_rows")) * (math.pi / 2 / F.count("*") + coarseness)
+    norms = shares.groupBy("norm").agg(
+        F.percentile_approx("angle", 0.5).alias("usual"),
+        variance.alias("variance"),
+        F.count("*").alias("files"),
     )
-    beyond_chance = F.pow("excess", 2) / _MEDIAN_OF_SQUARED_NORMAL - F.col("by_chance")
-    typical = F.percentile_approx(beyond_chance, 0.5)
+    return attach(shares, materialize(norms), ["norm"])
+
+
+def _with_spread(compared: DataFrame) -> DataFrame:
+    """Add to the ``variance`` how much files differ in each signal beyond chance."""
+    squared = F.pow(F.col("angle") - F.col("usual"), 2) / _MEDIAN_OF_SQUARED_NORMAL
+    typical = F.percentile_approx(squared - 1 / F.col("file_rows") - F.col("variance"), 0.5)
     spreads = compared.groupBy("signal").agg(
         F.greatest(typical, F.lit(_LEAST_VARIANCE)).alias("between_files")
     )
-    scored = attach(compared, measured(spreads), ["signal"]).withColumn(
-        "score", F.expr("round(excess / sqrt(by_chance + between_files), 3)")
-    )
-    shown = scored.select(*_FILE, "file_rows", "signal", "share", "usual_share", "score")
-    worst = keep_last(shown, _FILE, ["score", "signal"])
-    return worst.withColumn("anomalous", F.col("score") >= threshold)
+    spread_out = attach(compared, measured(spreads), ["signal"])
+    return spread_out.withColumn("variance", F.expr("variance + between_files"))
 
 
-def _angle(share: str) -> Column:
-    """Anscombe's transform, under which any share of n rows varies by chance by about 1 / n."""
-    return F.expr(f"2 * asin(sqrt(({share} * file_rows + 3 / 8) / (file_rows + 3 / 4)))")
+def _against_all_others(alone: DataFrame, shares: DataFrame) -> DataFrame:
+    """Add each country's mean and ``variance`` over all other files, absent meaning none.
+
+    Few campaigns aim at a small country, so it is allowed at least the countries' mean variance.
+    """
+    files = shares.select(F.count_distinct(*_FILE)).first()[0]
+    sums = materialize(
+        shares.where(F.isnotnull("peers"))
+        .groupBy("signal")
+        .agg(F.sum("angle").alias("total"), F.sum(F.pow("angle", 2)).alias("squares"))
+    )
+    pooled = sums.selectExpr(f"avg(squares / {files} - pow(total / {files}, 2))").scalar()
+    usual = F.coalesce(F.expr(f"try_divide(total - angle, {files - 1})"), "angle")
+    variance = F.expr(f"try_divide(squares - pow(angle, 2), {files - 1})") - F.pow(usual, 2)
+    return attach(alone, sums, ["signal"]).select(
+        *alone.columns, usual.alias("usual"), F.greatest(variance, pooled).alias("variance")
+    )
 
 
 def flag_anomalous_files(
@@ -102,13 +138,14 @@ def flag_anomalous_files(
     source: str,
     destination: str | None = None,
     *,
+    table: str = tables.CAMPAIGN_ROWS,
     threshold: float = ANOMALY_SCORE,
 ) -> DataFrame:
     """Learn what campaign files usually look like, and flag odd ones before they are loaded.
 
-    One row per file, with its most unusual ``signal``, the share of its rows that show it, the
-    usual share, and a ``score`` in standard deviations that is ``anomalous`` from ``threshold`` on.
+    One row per file of ``table``, with its most unusual ``signal``, the share of its rows that show
+    it, the usual share, and a ``score`` in standard deviations, ``anomalous`` from ``threshold``.
     """
     read = Warehouse(spark, source, destination).read
-    shares = signal_shares(read(tables.CAMPAIGN_ROWS), read(tables.COUNTRIES), read(tables.CENTRES))
+    shares = signal_shares(read(table), read(tables.COUNTRIES), read(tables.CENTRES))
     return file_anomalies(shares, threshold)

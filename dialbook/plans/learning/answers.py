@@ -16,6 +16,9 @@ from dialbook.sources.warehouse import Warehouse
 
 SCORED_FROM = date(2024, 9, 1)
 
+# Hours, campaigns and countries are hashed to this many coefficients. Keep it well above their sum.
+FEATURE_SLOTS = 1 << 14
+
 # The pull of coefficients towards zero, counted in calls, so that it fades as history grows.
 _PRIOR_CALLS = 30.0
 
@@ -47,15 +50,17 @@ def call_features(calls: DataFrame, memberships: DataFrame, contacts: DataFrame)
         "has_mobile",
         "has_landline",
         "descuento IS NULL AS no_discount",
-        # Discounts are percentages; a stray huge one must not dominate the fit.
-        "least(greatest(descuento, 0), 100) / 10 AS discount",
+        # Nearly linear for percentages and logarithmic beyond, so a stray value cannot dominate.
+        "5 * sign(descuento) * asinh(abs(descuento / 50)) AS discount",
     )
 
 
-def answer_probabilities(features: DataFrame, scored_from: date = SCORED_FROM) -> DataFrame:
+def answer_probabilities(
+    features: DataFrame, scored_from: date = SCORED_FROM, feature_slots: int = FEATURE_SLOTS
+) -> DataFrame:
     """Fit a logistic regression on the calls before a day, and score the calls from then on."""
     inputs = [name for name in features.columns if name not in ("id_registro", "day", "answered")]
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1 << 14)
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=feature_slots)
     calls = materialize(features)
     scored = hasher.transform(calls.where(F.col("day") >= scored_from))
     # Calls that are alike count as one weighted case, so the fit iterates over far fewer rows.
@@ -80,6 +85,7 @@ def predict_call_answer(
     destination: str | None = None,
     *,
     scored_from: date = SCORED_FROM,
+    feature_slots: int = FEATURE_SLOTS,
 ) -> DataFrame:
     """Learn from earlier calls how likely each later call was to be answered.
 
@@ -88,4 +94,4 @@ def predict_call_answer(
     """
     read = Warehouse(spark, source, destination).read
     features = call_features(read(tables.CALLS), read(tables.MEMBERSHIPS), read(tables.CONTACTS))
-    return answer_probabilities(features, scored_from)
+    return answer_probabilities(features, scored_from, feature_slots)

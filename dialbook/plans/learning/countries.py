@@ -1,8 +1,5 @@
 """Proposing a country for contacts whose country name could not be resolved."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +7,7 @@ from dialbook import tables
 from dialbook.functions.identifiers import mail_identifier, phone_identifier
 from dialbook.operators.filters import first_match
 from dialbook.operators.joins import attach
-from dialbook.scratch import cached
+from dialbook.scratch import materialize
 from dialbook.sources.warehouse import Warehouse
 
 # Labelled contacts whose key ends in one of these digits are kept out of training, for testing.
@@ -33,17 +30,18 @@ def country_clues() -> Column:
     return F.concat(digit_runs("telefono"), digit_runs("celular"), domain)
 
 
-def fit_country_model(training: DataFrame) -> PipelineModel:
-    """Naive Bayes from ``clues`` to ``id_pais``. Fitting is counting, so it needs no iteration."""
-    labels = StringIndexer(inputCol="id_pais", outputCol="label").fit(training)
-    model = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="clues", outputCol="features", vocabSize=1 << 16),
-            NaiveBayes(modelType="complement"),
-            IndexToString(inputCol="prediction", outputCol="country", labels=labels.labels),
-        ]
-    )
-    return model.fit(labels.transform(training))
+def clue_weights(training: DataFrame, labels: list[int]) -> DataFrame:
+    """Complement naive Bayes (Rennie et al., 2003): each clue's ``weights`` for the ``labels``.
+
+    A clue speaks for a country by how rare it is in all the others. Fitting is counting, and the
+    model stays a table, so it keeps every clue however many there are.
+    """
+    elsewhere = F.array(*(F.count_if(F.col("id_pais") != label) + 1 for label in labels))
+    clues = training.select("id_pais", F.explode("clues").alias("clue"))
+    counts = materialize(clues.groupBy("clue").agg(elsewhere.alias("elsewhere")))
+    totals = counts.agg(*(F.sum(F.col("elsewhere")[i]) for i in range(len(labels)))).first()
+    weights = (F.log(total / F.col("elsewhere")[i]) for i, total in enumerate(totals))
+    return counts.select("clue", F.array(*weights).alias("weights"))
 
 
 def proposed_countries(contacts: DataFrame, countries: DataFrame) -> DataFrame:
@@ -56,15 +54,22 @@ def proposed_countries(contacts: DataFrame, countries: DataFrame) -> DataFrame:
     described = attach(contacts, known, ["id_pais"]).select(
         "id_empresario", first_match(roles).alias("role"), "id_pais", country_clues().alias("clues")
     )
-    wanted = described.where(F.isnotnull("role"))
-    with cached(described.where(F.isnull("role")).select("id_pais", "clues")) as training:
-        if training.isEmpty():
-            no_model = F.raise_error("no contact with a known country is left to learn from")
-            predicted = wanted.withColumn("country", no_model.cast("string"))
-        else:
-            predicted = fit_country_model(training).transform(wanted)
-    return predicted.selectExpr(
-        "id_empresario", "role", "id_pais", "CAST(country AS bigint) AS predicted_id_pais"
+    contact = ["id_empresario", "role", "id_pais"]
+    wanted, training = described.where(F.isnotnull("role")), described.where(F.isnull("role"))
+    # One row per known country at most. The commonest comes first, and so wins ties.
+    by_size = training.groupBy("id_pais").count().orderBy(F.desc("count"), "id_pais")
+    labels = [row.id_pais for row in by_size.collect()]
+    if not labels:
+        no_model = F.raise_error("no contact with a known country is left to learn from")
+        return wanted.select(*contact, no_model.cast("bigint").alias("predicted_id_pais"))
+    sums = (F.round(F.zeroifnull(F.sum(F.col("weights")[i])), 9) for i in range(len(labels)))
+    best = F.element_at(F.lit(labels), F.expr("int(array_position(scores, array_max(scores)))"))
+    clues = wanted.select(*contact, F.explode("clues").alias("clue"))
+    return (
+        attach(clues, clue_weights(training, labels), ["clue"])
+        .groupBy(*contact)
+        .agg(F.array(*sums).alias("scores"))
+        .select(*contact, best.cast("bigint").alias("predicted_id_pais"))
     )
 
 

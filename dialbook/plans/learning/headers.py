@@ -32,8 +32,8 @@ from dialbook.tables import PERSONAL_COLUMNS
 
 ATTRIBUTE = "attribute"
 
-# A clue rarer than this says nothing about a column. That also bounds the size of the model.
-_RAREST_CLUE = 1e-4
+# Every role is taken to show every clue at least this often, so that no one clue rules it out.
+_SMOOTHING = 1e-4
 
 # Headings are what is wrong with these files, so they count for less than cells.
 _HEADING_WEIGHT = 0.5
@@ -45,8 +45,8 @@ def column_profiles(lines: DataFrame) -> DataFrame:
     role = F.coalesce(F.get(F.lit(list(PERSONAL_COLUMNS)), "position"), F.lit(ATTRIBUTE))
     cells = lines.select("record_no", F.posexplode(texts).alias("position", "text"))
     shares = _clue_shares(cells.withColumn("role", role), ["role"])
-    weight = F.log(F.col("share") / _RAREST_CLUE).alias("weight")
-    return materialize(shares.select("role", "kind", "clue", weight).where("weight > 0"))
+    weight = F.log1p(F.col("share") / _SMOOTHING).alias("weight")
+    return materialize(shares.select("role", "kind", "clue", weight))
 
 
 def propose_columns(refused: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -61,12 +61,11 @@ def propose_columns(refused: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy(*column)
         .agg(F.map_from_entries(F.collect_list(F.struct("role", "score"))).alias("scores"))
     )
-    columns = cells.where("record_no = 0").join(scores, column, "left")
-    # A file's columns all fitted in its header line, so they can be looked at together.
-    claims = F.flatten(F.collect_list(_claims()).over(Window.partitionBy("upload_id")))
+    columns = materialize(cells.where("record_no = 0").join(scores, column, "left"))
     role = F.coalesce(F.try_element_at("chosen", "column_no"), F.lit(ATTRIBUTE))
     absent = F.array_except(F.lit(list(PERSONAL_COLUMNS)), F.map_values("chosen"))
-    return columns.withColumn("chosen", _settle(claims)).select(
+    settled = attach(columns, _winners(columns), ["upload_id"])
+    return settled.withColumn("chosen", F.coalesce("chosen", _no_roles())).select(
         *column,
         "delimiter",
         F.col("text").alias("heading"),
@@ -83,11 +82,15 @@ def _cells_by_position(uploads: DataFrame) -> DataFrame:
         compute_once(uploads, "lines", lines)
         .withColumn("delimiter", guess_delimiter(F.get("lines", 0)))
         .select("upload_id", "delimiter", F.posexplode("lines").alias("record_no", "line"))
+        .hint("rebalance", "upload_id", "record_no")
     )
     cells = by_delimiter(F.col("delimiter"), partial(split_cells, F.col("line")))
-    return records.select(
-        "upload_id", "delimiter", "record_no", F.posexplode(cells).alias("pos", "text")
-    ).withColumn("column_no", F.col("pos").cast("bigint") + 1)
+    # A file whose line ends are not recognised is one endless line, so cells are dealt out too.
+    return (
+        records.select("upload_id", "delimiter", "record_no", F.posexplode(cells))
+        .selectExpr("upload_id", "delimiter", "record_no", "pos + 1L AS column_no", "col AS text")
+        .hint("rebalance", "upload_id", "record_no", "column_no")
+    )
 
 
 def _clue_shares(cells: DataFrame, owner: list[str]) -> DataFrame:
@@ -119,14 +122,27 @@ def _score(role: Column) -> Column:
     return F.zeroifnull(F.try_element_at("scores", role))
 
 
-def _claims() -> Column:
-    """A column's claim to each personal role that fits it better than being an attribute."""
+def _winners(columns: DataFrame) -> DataFrame:
+    """For each upload, the ``chosen`` role of the columns that get a personal one.
+
+    A column claims each role that fits it better than being an attribute. A role can lose at most
+    nine claimants to the other roles, so only its ten strongest can matter, however wide the file.
+    """
+    doubt = F.round(_score(F.lit(ATTRIBUTE)) - _score(F.col("role")), 6)
+    strongest = Window.partitionBy("upload_id", "role").orderBy("doubt", "column_no")
+    return (
+        columns.withColumn("role", F.explode(F.lit(list(PERSONAL_COLUMNS))))
+        .select("upload_id", "column_no", "role", doubt.alias("doubt"))
+        .where("doubt < 0")
+        .withColumn("place", F.row_number().over(strongest))
+        .where(F.col("place") <= len(PERSONAL_COLUMNS))
+        .groupBy("upload_id")
+        .agg(_settle(F.collect_list(F.struct("doubt", "column_no", "role"))).alias("chosen"))
+    )
 
-    def claim(role: Column) -> Column:
-        doubt = F.round(_score(F.lit(ATTRIBUTE)) - _score(role), 6)
-        return F.struct(doubt.alias("doubt"), "column_no", role.alias("role"))
 
-    return F.filter(F.transform(F.lit(list(PERSONAL_COLUMNS)), claim), lambda c: c.doubt < 0)
+def _no_roles() -> Column:
+    return F.create_map().cast("map<bigint, string>")
 
 
 def _settle(claims: Column) -> Column:
@@ -139,7 +155,7 @@ def _settle(claims: Column) -> Column:
         granted = F.map_concat(chosen, F.create_map(claim.column_no, claim.role))
         return F.when(taken, chosen).otherwise(granted)
 
-    return F.aggregate(F.sort_array(claims), F.create_map().cast("map<bigint, string>"), grant)
+    return F.aggregate(F.sort_array(claims), _no_roles(), grant)
 
 
 def _confidence(role: Column) -> Column:

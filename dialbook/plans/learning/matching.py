@@ -62,6 +62,7 @@ def _weights(spark: SparkSession, model: MatchModel) -> DataFrame:
         "column_name": list(model.agrees_if_same),
         "agrees_if_same": list(model.agrees_if_same.values()),
         "agrees_if_different": list(model.agrees_if_different.values()),
+        "converged": [model.converged] * len(model.agrees_if_same),
     }
     return spark.createDataFrame(pa.table(rates)).selectExpr(
         "*",
@@ -79,9 +80,10 @@ def learn_contact_matching(
 ) -> DataFrame:
     """Link keyless file rows to stored contacts, by a model learnt without labels.
 
-    What agreement in name, mail, each phone and centre was found to be worth is stored as a table.
-    Each keyless row is returned with its best contact's probability and the columns that agree;
-    ``id_empresario`` is filled in from ``min_probability`` on.
+    What agreement in name, mail, each phone and centre was found to be worth is stored as a table,
+    which also says whether the fit ``converged``; if not, there is a warning too. Each keyless row
+    is returned with its best contact's probability and the columns that agree; ``id_empresario`` is
+    filled in from ``min_probability`` on.
     """
     warehouse = Warehouse(spark, source, destination)
     inputs = (tables.CAMPAIGN_ROWS, tables.CONTACTS, tables.COUNTRIES, tables.CENTRES)

@@ -76,6 +76,20 @@ def test_split_window_equals_a_plain_window_but_spreads_hot_groups(without_broad
     assert largest_task_share(split.result().where("e > 0")) < 0.35
 
 
+def test_looking_for_hot_groups_does_not_repeat_a_shuffle(spark, skewed):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    shuffled = skewed.mapInArrow(counted, skewed.schema).distinct()
+    split = SplitWindow.over(shuffled, ["key"], "id").row_number("n")
+    assert split.sliced is not None
+    assert len(records(split.result())) == reads.value == 20_000
+
+
 def test_the_kept_row_is_taken_whole(spark):
     rows = frame(spark, "v string, k bigint, n bigint", [("x", 1, 2), (None, 1, 1), ("y", None, 3)])
     assert bag(keep_first(rows, ["k"], ["n"])) == bag([(None, 1, 1), ("y", None, 3)])
@@ -167,3 +181,10 @@ def test_linkage_counts_agreement_patterns_as_comparing_all_pairs_would(spark):
             expected[sum(p[0] for p in pairs), sum(bit for bit, x, y in pairs if x == y)] += 1
     sides = (frame(spark, "id bigint, a bigint, b bigint, c bigint", s) for s in (sought, known))
     assert +Counter(linkage.pattern_counts(linkage.agreement_groups(*sides, fields))) == expected
+
+
+def test_linkage_reports_a_fit_that_has_not_converged(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "MAX_EM_STEPS", 1)
+    rows = frame(spark, "id bigint, a bigint, b bigint", [(n, n % 3, n % 4) for n in range(20)])
+    with pytest.warns(UserWarning, match="not converged"):
+        assert not linkage.link_records(rows, rows, ["a", "b"])[1].converged
