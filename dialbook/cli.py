@@ -33,6 +33,9 @@ OPTIONS = {
     "cost": ("--cost", {"type": int}),
     "csv_file": ("--csv-file", {}),
     "csv_folder": ("--csv-folder", {}),
+    "date_layouts": ("--date-layouts", {"nargs": "*", "metavar": "LAYOUT"}),
+    "feature_slots": ("--feature-slots", {"type": int}),
+    "inputs": ("--inputs", {"nargs": "+", "metavar": "TABLE"}),
     "key": ("--key-file", {"type": _read_key, "metavar": "FILE"}),
     "limit": ("--limit-minutes", {"type": _minutes}),
     "link_by_row": ("--link-by-row", {"action": "store_true"}),

@@ -7,7 +7,11 @@ own changes there too. Without a destination it makes a trial run in a scratch f
 
 from dialbook.plans.calls.coverage import campaign_call_coverage
 from dialbook.plans.calls.duplicates import dedupe_call_records
-from dialbook.plans.calls.flags import release_stale_calls, reset_in_call_flags
+from dialbook.plans.calls.flags import (
+    release_stale_calls,
+    reset_in_call_flags,
+    reset_in_call_flags_in_database,
+)
 from dialbook.plans.campaigns.contacts import (
     contact_history,
     merge_contacts_keep_filled,
@@ -24,6 +28,7 @@ from dialbook.plans.campaigns.loads import (
     load_campaign_details,
     load_campaign_memberships,
     load_campaign_rejects,
+    load_campaign_with_date_layouts,
     resume_campaign_load,
 )
 from dialbook.plans.campaigns.lookups import (
@@ -32,7 +37,7 @@ from dialbook.plans.campaigns.lookups import (
     unresolved_lookup_names,
 )
 from dialbook.plans.campaigns.quality import campaign_file_quality, duplicate_contact_conflicts
-from dialbook.plans.campaigns.staging import stage_contacts_in_database
+from dialbook.plans.campaigns.staging import load_campaign_in_database, stage_contacts_in_database
 from dialbook.plans.events.contents import (
     delivery_lag_quantiles,
     extract_typed_events,
@@ -91,6 +96,7 @@ from dialbook.plans.users.emails import (
     email_update_outcomes,
     upsert_user_emails,
 )
+from dialbook.plans.users.live_emails import apply_email_updates_in_database
 from dialbook.streaming.events import (
     ingest_signed_events,
     stream_drop_replays,
@@ -103,6 +109,7 @@ from dialbook.streaming.upserts import stream_contact_upserts, stream_email_upda
 
 __all__ = [
     "apply_email_updates",
+    "apply_email_updates_in_database",
     "approx_campaign_reach",
     "attach_countries_by_contact",
     "attribute_catalog",
@@ -144,8 +151,10 @@ __all__ = [
     "load_campaign_countries",
     "load_campaign_details",
     "load_campaign_file",
+    "load_campaign_in_database",
     "load_campaign_memberships",
     "load_campaign_rejects",
+    "load_campaign_with_date_layouts",
     "load_uploaded_files",
     "merge_contacts_keep_filled",
     "merge_duplicate_contacts",
@@ -164,6 +173,7 @@ __all__ = [
     "repair_stored_contacts",
     "repeated_uploads",
     "reset_in_call_flags",
+    "reset_in_call_flags_in_database",
     "resign_archived_events",
     "resolve_lookup_ids",
     "resume_campaign_load",

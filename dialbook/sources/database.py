@@ -1,22 +1,41 @@
-"""Tables in a relational database, reached through Spark's JDBC source."""
+"""Tables in a relational database.
 
-from collections.abc import Mapping, Sequence
+Rows travel through Spark's JDBC source, over parallel connections. That source can only insert, and
+a retried task inserts twice. So a live table is never written by tasks: rows go to a staging table,
+are counted there, and one statement of the database then moves them, all or nothing.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from typing import Self
+from typing import Any, Self
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.scratch import materialize, runs_locally
+from dialbook.scratch import materialize, runs_locally, scratch_scope
 
 # Spark hides settings and options with "url" in their name from its logs and plans.
 URL_SETTING = "spark.dialbook.database.url"
+CONNECTIONS_SETTING = "spark.dialbook.database.connections"
+
+# Spark would make text a CLOB in some databases, which cannot be compared or indexed.
+_KEY_TEXT_TYPE = "VARCHAR(4000)"
+
+# The SQLSTATE classes of a bad value and of a broken constraint.
+_REFUSALS = ("22", "23")
 
 _SLICE = "staging_slice"
 _STAGING_ATTEMPTS = 3
 
 
+class RefusedRows(ValueError):
+    """The database refused a statement because of the values in it, and changed nothing."""
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL, options such as ``user`` and ``password``, and how many connections to open."""
@@ -29,49 +48,137 @@ class Database:
     def of_session(cls, spark: SparkSession) -> Self:
         """The database that the session names, or for a local trial run a new in-process one."""
         url = spark.conf.get(URL_SETTING, None)
-        if url:
-            return cls(url)
-        if not runs_locally(spark):
-            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        # Derby would otherwise leave a log file in the working folder.
-        system = spark._jvm.java.lang.System
-        system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:{uuid4().hex};create=true")
+        if not url:
+            if not runs_locally(spark):
+                raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+            # Derby would otherwise leave a log file in the working folder.
+            system = spark._jvm.java.lang.System
+            system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+            url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+        return cls(url, connections=int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections))))
 
     def read_table(
         self, spark: SparkSession, table: str, columns: Sequence[str] = ("*",), **options: object
     ) -> DataFrame:
         """Scan a table; ``options`` such as ``partitionColumn`` go to Spark's JDBC source."""
-        settings = {**self.options, "url": self.url, "dbtable": table, **options}
-        return spark.read.format("jdbc").load(preferTimestampNTZ=True, **settings).select(*columns)
+        settings = {"fetchsize": 10_000, **self.options, "url": self.url, "dbtable": table}
+        rows = spark.read.format("jdbc").load(preferTimestampNTZ=True, **settings | options)
+        return rows.select(*columns)
+
+    def read_in_ranges(self, spark: SparkSession, table: str, number: str) -> DataFrame:
+        """Scan a table over all connections, each taking a range of a numeric column."""
+        low, high = self.bounds(spark, table, number) or (0, 0)
+        ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self.read_table(spark, table, partitionColumn=number, **ranges)
 
-    def write_table(self, rows: DataFrame, table: str, mode: str = "append") -> None:
-        """Insert rows in batches over parallel connections, creating the table if it is absent."""
+    def write_table(
+        self, rows: DataFrame, table: str, mode: str = "append", keys: Sequence[str] = ()
+    ) -> None:
+        """Insert rows in batches over parallel connections, creating the table if it is absent.
+
+        The text columns among ``keys`` are then given a type that can be compared.
+        """
         settings = {"batchsize": 10_000, **self.options, "url": self.url, "dbtable": table}
+        if texts := [key for key in keys if dict(rows.dtypes)[key] == "string"]:
+            settings["createTableColumnTypes"] = ", ".join(f"{k} {_KEY_TEXT_TYPE}" for k in texts)
         rows.write.format("jdbc").save(mode=mode, numPartitions=self.connections, **settings)
 
+    def create_table(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Make a new table of the rows, indexed on each of ``keys``. It appears only when whole."""
+        copy = _unused_name(table)
+        self._fill(rows, copy, keys)
+        is_derby = self.url.startswith("jdbc:derby")
+        renaming = f"RENAME TABLE {copy}" if is_derby else f"ALTER TABLE {copy} RENAME"
+        self.execute(rows.sparkSession, f"{renaming} TO {table}")
+
     def stage(self, rows: DataFrame, table: str, key: str) -> DataFrame:
         """Replace the rows of ``<table>_staging``, and return them as the database holds them.
 
-        The live table is never touched; the database merges the staged rows itself. A task that
-        is retried after its commit inserts twice, so a wrong row count means staging afresh.
-        ``staging_slice`` divides the rows evenly for parallel reading, which a text key cannot do.
+        The indexed ``staging_slice`` divides them evenly for reading, which a text key cannot do.
         """
-        spark, staging = rows.sparkSession, f"{table}_staging"
-        sliced = materialize(rows.withColumn(_SLICE, F.pmod(F.hash(key), self.connections)))
-        counting = f"(SELECT COUNT(*) AS n FROM {staging}) counted"
-        for _ in range(_STAGING_ATTEMPTS):
-            self.write_table(sliced, staging, "overwrite")
-            if self.read_table(spark, counting).first()[0] == sliced.count():
-                break
-        else:
-            raise RuntimeError(f"{staging} keeps holding other rows than those written to it")
-        return self.read_table(
-            spark,
-            staging,
-            rows.columns,
-            partitionColumn=_SLICE,
-            lowerBound=0,
-            upperBound=self.connections,
-            numPartitions=self.connections,
-        )
+        staging = f"{table}_staging"
+        self._fill(rows.withColumn(_SLICE, F.hash(key)), staging, [_SLICE])
+        return self.read_in_ranges(rows.sparkSession, staging, _SLICE).drop(_SLICE)
+
+    @contextmanager
+    def staged(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> Iterator[str]:
+        """The name of a new table that holds the rows until the block ends."""
+        staging = _unused_name(table)
+        try:
+            self._fill(rows, staging, keys)
+            yield staging
+        finally:
+            if self.has_table(rows.sparkSession, staging):
+                self.execute(rows.sparkSession, f"DROP TABLE {staging}")
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in one transaction. They must hold no text that comes from the data."""
+        with self._connection(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as runner:
+                    for statement in statements:
+                        runner.executeUpdate(statement)
+                connection.commit()
+            except Py4JJavaError as error:
+                connection.rollback()
+                cause, gateway = error.java_exception, spark.sparkContext._gateway
+                is_sql = is_instance_of(gateway, cause, "java.sql.SQLException")
+                if is_sql and (cause.getSQLState() or "").startswith(_REFUSALS):
+                    raise RefusedRows(cause.getMessage()) from error
+                raise
+
+    def bounds(
+        self, spark: SparkSession, table: str, number: str, condition: str = "1 = 1"
+    ) -> tuple[int, int] | None:
+        """The least and greatest of a numeric column in the matching rows, if it has any."""
+        column = self.quoted(spark, number)
+        query = f"SELECT MIN({column}), MAX({column}) FROM {table} WHERE {condition}"
+        with self._connection(spark) as connection, closing(connection.createStatement()) as runner:
+            found = runner.executeQuery(query)
+            found.next()
+            bounds = found.getLong(1), found.getLong(2)
+            return None if found.wasNull() else bounds
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether the table exists."""
+        with self._connection(spark) as connection:
+            return _jdbc(spark).JdbcUtils.tableExists(connection, self._jdbc_options(spark, table))
+
+    def quoted(self, spark: SparkSession, column: str) -> str:
+        """A column's name as statements must give it."""
+        return self._dialect(spark).quoteIdentifier(column)
+
+    def _fill(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Make a table of exactly these rows, starting afresh if a retried task doubled some."""
+        spark, counting = rows.sparkSession, f"(SELECT COUNT(*) AS n FROM {table}) counted"
+        with scratch_scope(spark):
+            rows = materialize(rows)
+            for _ in range(_STAGING_ATTEMPTS):
+                self.write_table(rows, table, "overwrite", keys)
+                if self.read_table(spark, counting).first()[0] == rows.count():
+                    break
+            else:
+                raise RuntimeError(f"{table} keeps holding other rows than those written to it")
+        for column in (self.quoted(spark, key) for key in keys):
+            self.execute(spark, f"CREATE INDEX {_unused_name('index')} ON {table} ({column})")
+
+    def _connection(self, spark: SparkSession) -> closing:
+        """A connection opened as Spark's tasks open theirs."""
+        factory = self._dialect(spark).createConnectionFactory(self._jdbc_options(spark, "none"))
+        return closing(factory.apply(-1))
+
+    def _dialect(self, spark: SparkSession) -> Any:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _jdbc_options(self, spark: SparkSession, table: str) -> Any:
+        options = spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+        return _jdbc(spark).JdbcOptionsInWrite(self.url, table, options)
+
+
+def _jdbc(spark: SparkSession) -> Any:
+    return spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+
+def _unused_name(prefix: str) -> str:
+    return f"{prefix}_{uuid4().hex[:12]}"
