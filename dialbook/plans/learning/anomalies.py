@@ -46,6 +46,7 @@ def signal_shares(rows: DataFrame, countries: DataFrame, centres: DataFrame) ->
     day_first = parse_timestamp(F.col("fecha_alta"), [DAY_FIRST_LAYOUT]).isNotNull()
     signals["day_first_dates"] = day_first & signals["bad_dates"]
     signals["bad_dates"] &= ~day_first
+    signals["bad_mails"] = ~is_missing(F.col("mail")) & ~F.col("mail").contains("@")
     by_country = materialize(
         with_centre(with_country(spread(rows), countries), centres)
         .groupBy(*_FILE, "id_pais")
