@@ -108,7 +108,7 @@ def _bucket_members(signed: DataFrame, minhash: MinHash) -> DataFrame:
         F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
     )
     shared = materialize(ends.where("leader < last").drop("last"))
-    return join_narrow(bands, shared, ["bucket"], "inner")
+    return join_narrow(bands, shared, ["bucket"], "inner").distinct()
 
 
 def _profiles(docs: DataFrame, signed: DataFrame, members: DataFrame) -> DataFrame:
