@@ -17,7 +17,7 @@ _NUMBER_GLOB = "[0-9]" * 8
 
 @dataclass(frozen=True)
 class Part:
-    """One finished write: where it lies and what kind of rows it holds."""
+    """One write: where it lies and what kind of rows it holds."""
 
     path: str
     kind: str
@@ -45,19 +45,29 @@ def checked_label(label: str | None) -> str:
     return label
 
 
+def started_parts(spark: SparkSession, folder: str, label: str = "*") -> list[Part]:
+    """The writes under ``folder``, finished or not, oldest first. It takes a single listing."""
+    paths = matching_paths(spark, f"{folder}/{_NUMBER_GLOB}.*.{label}")
+    return [Part(path, *path.rsplit(".", 2)[1:]) for path in paths]
+
+
+def is_finished(spark: SparkSession, part: Part) -> bool:
+    """Whether Spark has left its marker there."""
+    file_system, marker = locate(spark, f"{part.path}/_SUCCESS")
+    return file_system.exists(marker)
+
+
 def finished_parts(spark: SparkSession, folder: str, label: str = "*") -> list[Part]:
     """The finished writes under ``folder``, oldest first; by default those of every label."""
-    markers = matching_paths(spark, f"{folder}/{_NUMBER_GLOB}.*.{label}/_SUCCESS")
-    paths = (marker.removesuffix("/_SUCCESS") for marker in markers)
-    return [Part(path, *path.rsplit(".", 2)[1:]) for path in paths]
+    return [part for part in started_parts(spark, folder, label) if is_finished(spark, part)]
 
 
 def write_part(
     spark: SparkSession, writer: DataFrameWriter, folder: str, kind: str, label: str | None = None
 ) -> str:
     """Save to the next numbered subfolder of ``folder`` and return its path."""
-    started = matching_paths(spark, f"{folder}/{_NUMBER_GLOB}.*")
-    number = int(started[-1].rpartition("/")[2].partition(".")[0]) + 1 if started else 1
+    started = started_parts(spark, folder)
+    number = int(started[-1].path.rpartition("/")[2].partition(".")[0]) + 1 if started else 1
     path = f"{folder}/{number:08d}.{kind}.{checked_label(label)}"
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
     return path

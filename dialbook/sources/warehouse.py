@@ -16,8 +16,10 @@ from dialbook.sources.folders import (
     Part,
     checked_label,
     finished_parts,
+    is_finished,
     locate,
     matching_paths,
+    started_parts,
     write_part,
 )
 
@@ -121,7 +123,9 @@ class Warehouse:
     def written_by_others(self, table: str, writer: str) -> DataFrame | None:
         """The rows of the writes that are not ``writer`` or a numbered batch of it, if any."""
         own = re.compile(f"{checked_label(writer)}(-[0-9]+)?")
-        paths = [part.path for part in self._parts(table) if not own.fullmatch(part.label)]
+        started = started_parts(self.spark, self.folder(table))
+        others = [part for part in started if not own.fullmatch(part.label)]
+        paths = [part.path for part in self._since_latest_state(others)]
         return self._scan(*paths) if paths else None
 
     def compact(self, table: str) -> DataFrame:
@@ -151,13 +155,21 @@ class Warehouse:
         return bool(matching_paths(self.spark, self.source_path(table)))
 
     def _parts(self, table: str, before: str | None = None, after: str | None = None) -> list[Part]:
-        """The writes that still matter: the latest whole state and everything after it."""
-        parts = finished_parts(self.spark, self.folder(table))
-        labels = [part.label for part in parts]
-        if (before or after) in labels:
-            parts = parts[: labels.index(before or after) + bool(after)]
-        latest = max((i for i, part in enumerate(parts) if part.kind == _STATE), default=0)
-        return parts[latest:]
+        parts = started_parts(self.spark, self.folder(table))
+        labelled = [i for i, part in enumerate(parts) if part.label == (before or after)]
+        if labelled and is_finished(self.spark, parts[labelled[-1]]):
+            parts = parts[: labelled[-1] + bool(after)]
+        return self._since_latest_state(parts)
+
+    def _since_latest_state(self, parts: list[Part]) -> list[Part]:
+        """The finished writes that still matter. Those before a whole state are not looked at."""
+        kept = []
+        for part in reversed(parts):
+            if is_finished(self.spark, part):
+                kept.append(part)
+                if part.kind == _STATE:
+                    break
+        return kept[::-1]
 
     def _with_changes(
         self, state: DataFrame | None, paths: list[str], keys: tuple[str, ...]
