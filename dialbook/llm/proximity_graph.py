@@ -40,8 +40,7 @@ class ProximityGraph:
         self.size = len(vectors)
         self._points = np.pad(vectors / np.abs(vectors).max(), ((0, 1), (0, 0))).astype(np.float32)
         self._directions = np.pad(_directions(vectors), ((0, 1), (0, 0)))
-        self._edges = np.pad(edges, ((0, 1), (0, 1)), constant_values=self.size).astype(np.intp)
-        self._edges[:-1, -1] = np.arange(1, self.size + 1)
+        self._edges = np.pad(edges, ((0, 1), (0, 0)), constant_values=self.size).astype(np.intp)
 
     @classmethod
     def build(cls, vectors: np.ndarray, shape: GraphShape) -> Self:
@@ -58,7 +57,7 @@ class ProximityGraph:
     @property
     def edges(self) -> np.ndarray:
         """The pruned edges of each node."""
-        return self._edges[:-1, :-1]
+        return self._edges[:-1]
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """The ``beam`` best nodes found for each query, padded like the edges."""
@@ -79,9 +78,9 @@ class ProximityGraph:
             rows = busy[:, None]
             places = np.argsort(entries[busy] & 1 > 0, kind="stable")[:, :_EXPANDED_PER_STEP]
             entries[rows, places] |= 1
-            reached = []
-            for expanded in _nodes(entries[rows, places]).T:
-                ends = self._edges[expanded]
+            expanded, reached = _nodes(entries[rows, places]), []
+            # No node comes twice within one of these lists, so none enters a beam twice.
+            for ends in (*self._edges[expanded.T], np.minimum(expanded + 1, self.size)):
                 cells = origins[busy] + ends
                 reached.append(np.where(seen[cells], self.size, ends))
                 seen[cells] = True

@@ -35,6 +35,7 @@ def test_recall_of_one_graph(kind):
     beams = ProximityGraph.build(vectors, GraphShape()).search(vectors[::20], 128)
     truth = np.argsort(-vectors[::20] @ vectors.T)[:, :20]
     assert np.mean([np.isin(best, beam).mean() for best, beam in zip(truth, beams)]) >= 0.95
+    assert all(len(set(beam)) == 128 for beam in beams)
 
 
 def test_pruning_drops_edges_that_a_nearer_neighbour_covers():
@@ -53,7 +54,7 @@ def test_recall_over_shards_and_blocks_with_a_hot_vector(spark, without_broadcas
     found = records(search_index(index, rows.where("vec_id % 20 = 0"), k=20, block_rows=60))
     scores = np.round(vectors @ vectors.T, 9) - np.diag(np.full(3000, np.inf))
     truth = np.argsort(-scores, kind="stable")[:, :20]
-    assert len(found) == 150 * 20
+    assert len({(row["query_id"], row["vec_id"]) for row in found}) == len(found) == 150 * 20
     assert np.mean([row["vec_id"] in truth[row["query_id"]] for row in found]) >= 0.95
     assert all(abs(row["score"] - scores[row["query_id"], row["vec_id"]]) < 1e-8 for row in found)
 
