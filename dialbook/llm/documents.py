@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialbook.llm.tasks import prefer_small_batches
 from dialbook.operators.joins import attach
 from dialbook.operators.sizing import estimated_bytes
 
@@ -34,6 +35,7 @@ def texts_of(docs: DataFrame, *others: str | Column) -> DataFrame:
     A table that fits in one input split is dealt out to the cores; any other is not shuffled.
     """
     spark, size = docs.sparkSession, estimated_bytes(docs)
+    prefer_small_batches(spark)
     texts = docs.select(*_key_parts(), text_of().alias("text"), *others)
     tasks = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
     if tasks > 1 and size <= spark._jconf.filesMaxPartitionBytes():

@@ -12,9 +12,6 @@ from tokenizers import Tokenizer
 
 from dialbook.llm.ragged import from_binary, offsets_of, ranges, to_binary
 
-# Each slice is looked up in the whole cache, so larger slices than usual pay off.
-ENCODING_SLICE_BYTES = 6 << 20
-
 _MAX_CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 1000
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialbook.llm.documents import KEY, KEY_COLUMNS, keys_of, texts_of
-from dialbook.llm.encoding import ENCODING_SLICE_BYTES, Encoder
+from dialbook.llm.encoding import Encoder
 from dialbook.llm.packing_plan import Layout, plan_packing
 from dialbook.llm.ragged import from_binary, owners, ranges, to_binary
 from dialbook.llm.tasks import PerWorker, arrow_schema, map_slices
@@ -85,7 +85,7 @@ def _pieces(docs: DataFrame, encoder: PerWorker, end_id: int, capacity: int) ->
             "ids": to_binary(tokens.ids, bounds),
         }
 
-    return map_slices(texts_of(docs), cut, _PIECES, max_bytes=ENCODING_SLICE_BYTES)
+    return map_slices(texts_of(docs), cut, _PIECES)
 
 
 def _ranked(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:

@@ -17,6 +17,8 @@ from dialbook.llm.ragged import offsets_of
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, Any]
 
 
@@ -38,6 +40,16 @@ class PerWorker:
         return box["value"]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to a few slices, unless the session has a limit of its own.
+
+    The JVM and the Python worker each hold a batch about twice, which at Spark's default size comes
+    to hundreds of megabytes per task for texts. No result depends on the setting.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES - SLICE_BYTES // 4)
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow form of a schema written as in ``CREATE TABLE``."""
     return to_arrow_schema(StructType.fromDDL(columns))
@@ -57,17 +69,13 @@ def slices(
 
 
 def map_slices(
-    rows: DataFrame,
-    work: Callable[[pa.RecordBatch], Columns],
-    columns: str,
-    sized_by: str = "text",
-    max_bytes: int = SLICE_BYTES,
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], columns: str, sized_by: str = "text"
 ) -> DataFrame:
     """Apply ``work`` to each of the rows' :func:`slices`. It returns ``columns`` by name."""
     schema = arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, sized_by, max_bytes):
+        for batch in slices(batches, sized_by):
             yield pa.RecordBatch.from_pydict(work(batch), schema)
 
     return rows.mapInArrow(run, columns)
@@ -78,7 +86,6 @@ def sum_slices(
     work: Callable[[pa.RecordBatch], np.ndarray],
     shape: tuple[int, ...],
     sized_by: str,
-    max_bytes: int = SLICE_BYTES,
 ) -> np.ndarray:
     """Add up the arrays of a fixed ``shape`` that ``work`` makes of the rows' :func:`slices`.
 
@@ -87,7 +94,7 @@ def sum_slices(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(work, slices(batches, sized_by, max_bytes)), np.zeros(shape)).ravel()
+        total = sum(map(work, slices(batches, sized_by)), np.zeros(shape)).ravel()
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total[cells]})
 

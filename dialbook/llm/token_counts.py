@@ -27,7 +27,6 @@ RULES = ("first", "middle", "last", "proportional")
 _COUNTS = """
     doc_id bigint, section int, name string, start bigint, end bigint, tokens double,
     inner_tokens bigint, crossing_tokens bigint, document_tokens bigint"""
-_SLICE_BYTES = 3 << 20
 
 
 def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:
@@ -85,7 +84,7 @@ def count_tokens(
         whole = F.array(F.struct(F.lit(None), F.lit(None), F.lit(None))).cast(SECTIONS_TYPE)
         own = F.when(F.size(sections) > 0, F.col(sections).cast(SECTIONS_TYPE))
         given = [F.coalesce(own, whole).alias("sections")]
-    return map_slices(texts_of(docs, *given), count, _COUNTS, max_bytes=_SLICE_BYTES)
+    return map_slices(texts_of(docs, *given), count, _COUNTS)
 
 
 _Sections = tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from dialbook.llm.documents import KEY, texts_of
 from dialbook.llm.elias_fano import EliasFano
-from dialbook.llm.encoding import ENCODING_SLICE_BYTES, Encoder, Tokens
+from dialbook.llm.encoding import Encoder, Tokens
 from dialbook.llm.ragged import offsets_of, to_binary
 from dialbook.llm.tasks import PerWorker, arrow_schema, slices
 from dialbook.operators.sizing import shuffle_partitions
@@ -91,7 +91,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = (
             (batch.drop_columns("text"), encoder.get().encode(batch["text"]).ended_with(end_id))
-            for batch in slices(batches, max_bytes=ENCODING_SLICE_BYTES)
+            for batch in slices(batches)
         )
         for number, (rows, tokens) in enumerate(_gathered(encoded, shard_tokens)):
             name = f"shard-{rows['task'][0].as_py():08d}-{number:06d}"
