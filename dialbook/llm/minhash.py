@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,17 +35,13 @@ class MinHash:
 
     def sign(self, texts: pa.Array) -> dict:
         """Each text's ``n_shingles``, a 128-bit ``fingerprint`` of the set, and ``signature``."""
-        words = split_words(texts, WHITE_SPACE)
-        shingles, offsets = gram_hashes(words.hashes(), words.counts, self.shingle_words, True)
         size = self.bands * self.rows
         # Multiply-add hashing modulo 2 ** 32; an odd factor makes each function a permutation.
         factors, addends = np.random.default_rng(self.seed).integers(0, 1 << 32, (2, size), "u4")
         factors |= 1
         signatures = np.full((len(texts), size), np.iinfo(np.uint32).max, "<u4")
         counts, fingerprints = [], []
-        for signature, start, stop in zip(signatures, offsets, offsets[1:]):
-            own = np.sort(shingles[start:stop])
-            own = np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
+        for signature, own in zip(signatures, self.hashed_sets(texts)):
             counts.append(len(own))
             fingerprints.append(xxhash.xxh3_128_digest(own))
             keys = own.astype(np.uint32)[:, None]
@@ -55,6 +52,14 @@ class MinHash:
         packed = to_binary(signatures.ravel(), np.arange(len(texts) + 1) * size)
         return {"n_shingles": counts, "fingerprint": fingerprints, "signature": packed}
 
+    def hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The distinct 64-bit hashes of each text's shingles, in ascending order."""
+        words = split_words(texts, WHITE_SPACE)
+        shingles, offsets = gram_hashes(words.hashes(), words.counts, self.shingle_words, True)
+        for start, stop in pairwise(offsets):
+            own = np.sort(shingles[start:stop])
+            yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
+
     def shingles(self, text: str) -> set[bytes]:
         """The full set of a text that has words: the shingles themselves, not their hashes."""
         words = text.encode().lower().split()

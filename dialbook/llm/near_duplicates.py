@@ -3,12 +3,15 @@
 1. Documents with equal shingle sets are linked to the first of them, which alone goes on.
 2. Signatures are cut into bands, and documents that agree in a band share a bucket.
 3. Every member is compared with the first of its bucket, which is linear in the bucket's size.
-4. Where a bucket still spans several components, those outside its largest one are compared with
+4. A bucket that is still crowded loses the members that provably have no link to gain, and the
+   others are compared with a new leader. That is linear too, and is repeated while it pays.
+5. Where a bucket still spans several components, those outside its largest one are compared with
    all its members. So no link inside a bucket is lost, and none is sought where it changes nothing.
 
 Comparisons run in tiles of bounded size: first on signatures, then on the full sets.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import groupby, islice
 from operator import itemgetter
@@ -18,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialbook.llm.crowds import thin_out
 from dialbook.llm.documents import KEY, KEY_COLUMNS, join_narrow, keys_of, texts_of, without
 from dialbook.llm.minhash import MinHash
 from dialbook.llm.stars import star_components
@@ -31,6 +35,9 @@ from dialbook.scratch import materialize, scratch_scope
 TILE_BYTES = 2 << 20
 _DOCUMENT_OVERHEAD_BYTES = 8 << 10
 
+# Thinning out a bucket costs about as much as copying its texts to this many tiles on each side.
+_CROWD_BLOCKS = 4
+
 _LINKS_PER_BATCH = 10_000
 _SIGNED = f"{KEY_COLUMNS}, weight bigint, n_shingles bigint, fingerprint binary, signature binary"
 
@@ -63,10 +70,7 @@ def group_near_duplicates(
 
         first_links = _compare(_seats_by_leader(members, tile_bytes), profiles, minhash)
         components = star_components(first_links.union(copies.select("doc_id", "original")))
-        seats = _seats_by_bucket(materialize(_placed(members, components)), tile_bytes)
-        more_links = materialize(_compare(seats, profiles, minhash))
-        if not more_links.isEmpty():
-            components = star_components(components.union(more_links))
+        components = _complete(components, members, profiles, minhash, tile_bytes)
 
         grouped = _placed(signed.select(*KEY, "n_shingles"), components)
         named = "component AS component_id", "doc_id <=> component AS kept"
@@ -120,6 +124,35 @@ def _profiles(docs: DataFrame, signed: DataFrame, members: DataFrame) -> DataFra
     return profiles.drop("text_hash")
 
 
+def _complete(
+    components: DataFrame,
+    members: DataFrame,
+    profiles: DataFrame,
+    minhash: MinHash,
+    tile_bytes: int,
+) -> DataFrame:
+    """The components once all links that bypass the buckets' leaders are added."""
+
+    def extended(known: DataFrame, seats: DataFrame) -> DataFrame:
+        links = materialize(_compare(seats, profiles, minhash))
+        return known if links.isEmpty() else star_components(known.union(links))
+
+    tiles = math.inf
+    while True:
+        # A leader has met all members of its bucket already.
+        followers = materialize(_placed(members.where("doc_id <> leader"), components))
+        split = materialize(_split_buckets(followers, tile_bytes))
+        crowded = split.where(F.col("probe_blocks") > _CROWD_BLOCKS)
+        before, tiles = tiles, crowded.selectExpr("sum(probe_blocks * target_blocks)").first()[0]
+        if not tiles or tiles > before / 2:
+            return extended(components, _seats_by_bucket(followers, split))
+        crowded = materialize(crowded.select("bucket"))
+        hopeful = thin_out(join_narrow(followers, crowded, ["bucket"], "semi"), profiles, minhash)
+        components = extended(components, _seats_by_leader(hopeful, tile_bytes))
+        others = join_narrow(members, crowded, ["bucket"], "anti")
+        members = materialize(others.unionByName(hopeful))
+
+
 def _placed(rows: DataFrame, components: DataFrame) -> DataFrame:
     placed = join_narrow(rows, components.toDF("doc_id", "component"), ["doc_id"], "left")
     return placed.withColumn("component", F.coalesce("component", "doc_id"))
@@ -139,19 +172,19 @@ def _seats_by_leader(members: DataFrame, tile_bytes: int) -> DataFrame:
     )
 
 
-def _seats_by_bucket(members: DataFrame, tile_bytes: int) -> DataFrame:
-    """Tiles in which members outside a bucket's largest component probe all its members.
-
-    The leaders have met them all already.
-    """
-    members = members.where("doc_id <> leader")
+def _split_buckets(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """The buckets with several components: the ``largest``, and the blocks of each side."""
     parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
         _blocks(F.sum("weight") - F.max("weight"), tile_bytes, "probe_blocks"),
         _blocks(F.sum("weight"), tile_bytes, "target_blocks"),
     )
-    split = materialize(buckets.where("probe_blocks > 0"))
+    return buckets.where("probe_blocks > 0")
+
+
+def _seats_by_bucket(members: DataFrame, split: DataFrame) -> DataFrame:
+    """Tiles in which members outside a bucket's largest component probe all its members."""
     members = join_narrow(members, split, ["bucket"], "inner")
     probes = (
         members.where("component <> largest")

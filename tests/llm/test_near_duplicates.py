@@ -1,11 +1,13 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import Mock
 
 import duckdb
 import pytest
 
-from dialbook.llm import jobs, sql
+from dialbook.llm import jobs, near_duplicates, sql
+from dialbook.llm.crowds import thin_out
 from dialbook.llm.minhash import MinHash
 from dialbook.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from dialbook.llm.stars import star_components
@@ -71,6 +73,35 @@ def test_crowded_buckets_lose_no_link(spark, request, settings):
     assert bag(groups.drop("text_hash")) == _brute_force(rows, 2)
 
 
+def _numbered(prefix, count):
+    return " ".join(f"{prefix}_{n}" for n in range(count))
+
+
+def test_thinning_leaves_only_those_that_could_link(spark):
+    passage, core = _numbered("passage", 40), _numbered("core", 87)
+    # Bucket 0 shares a passage. Documents 0 and 1 are exactly at the threshold, as 40 of 50.
+    rows = [(0, 0, 0, f"{passage} {_numbered(0, 3)}"), (0, 1, 1, f"{passage} {_numbered(1, 7)}")]
+    rows += [(0, n, n, f"{passage} {_numbered(n, n)}") for n in range(8, 40)]
+    # Bucket 1 holds two components that are just too far apart.
+    rows += [(1, n, n // 50 * 50, f"{core} {_numbered(n // 50, 10)} {n}") for n in range(100, 200)]
+    members = frame(spark, "bucket bigint, doc_id bigint, component bigint, text string", rows)
+    hopeful = thin_out(members.drop("text"), members, MinHash(shingle_words=1))
+    assert bag(hopeful.select("bucket", "doc_id")) == bag([(0, 0), (0, 1)])
+
+
+def test_thinned_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "thin_out", Mock(wraps=thin_out))
+    prose = Prose()
+    passage = prose.text(100)
+    # The leaders have too much text of their own to link with the later, shorter documents.
+    texts = [f"{passage} {prose.text(own)}" for own in [*range(70, 30, -1), *range(30, 4, -2)]]
+    texts += [prose.reworded(text, 2) for text in texts[20:30]]
+    rows, minhash = list(enumerate(texts)), MinHash(shingle_words=2, bands=12, rows=1)
+    groups = group_near_duplicates(documents(spark, rows), minhash, tile_bytes=50_000)
+    assert near_duplicates.thin_out.called
+    assert bag(groups.drop("text_hash")) == _brute_force(rows, 2)
+
+
 def test_one_document_of_each_group_stays(spark):
     prose = Prose()
     text = prose.text(300)
