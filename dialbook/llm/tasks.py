@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from dialbook.llm.ragged import offsets_of
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
