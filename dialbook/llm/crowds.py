@@ -4,6 +4,9 @@ A common passage, or two large groups that are similar but below the threshold,
 documents that no link joins. Comparing them all would be quadratic. But two documents of different
 components overlap only in shingles that occur in several components, and counting those is linear.
 A document with too few of them can gain no link, so leaving it out changes no result.
+
+Shingles are counted within a crowd: the buckets that are connected through their members. The
+longer the shingles, the fewer recur there by chance, and the more documents are left out.
 """
 
 import numpy as np
@@ -11,23 +14,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialbook.llm.documents import KEY, KEY_COLUMNS, join_narrow, keys_of, texts_of
+from dialbook.llm.documents import KEY, KEY_COLUMNS, join_narrow, texts_of
 from dialbook.llm.minhash import MinHash
+from dialbook.llm.stars import star_components
 from dialbook.llm.tasks import map_slices
 from dialbook.scratch import materialize
 
-_SETS = f"{KEY_COLUMNS}, component bigint, size bigint, shingles array<bigint>"
+_SETS = f"{KEY_COLUMNS}, crowd bigint, component bigint, size bigint, shingles array<bigint>"
 
 
 def thin_out(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The ``members`` that might link with another component of their bucket.
 
-    A member has a ``bucket``, a ``doc_id`` and a ``component``; ``texts`` has each id's ``text``.
-    Every bucket gets a new ``leader``. It is drawn by hash, so it tends to belong to the bucket's
-    largest group, whatever their ids.
+    A member has a ``bucket``, its ``leader``, a ``doc_id`` and a ``component``; ``texts`` has each
+    id's ``text``. Every bucket gets a new leader. It is drawn by hash, so it tends to belong to the
+    bucket's largest group, whatever their ids.
     """
-    involved = materialize(members.select("doc_id", "component").distinct())
-    placed = join_narrow(texts_of(texts), involved, ["doc_id"], "inner")
+    placed = join_narrow(texts_of(texts), materialize(_crowds(members)), ["doc_id"], "inner")
     sized = join_narrow(members, materialize(_partner_sizes(placed, minhash)), ["doc_id"], "inner")
     extremes = sized.groupBy("bucket").agg(
         F.min("size").alias("smallest"), F.max("largest_partner").alias("largest_wanted")
@@ -42,6 +45,13 @@ def thin_out(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     return join_narrow(hopeful, leaders, ["bucket"], "inner")
 
 
+def _crowds(members: DataFrame) -> DataFrame:
+    """Each document once, with its ``component`` and its ``crowd``."""
+    crowds = star_components(members.select("doc_id", "leader")).toDF("doc_id", "crowd")
+    docs = join_narrow(members.select("doc_id", "component").distinct(), crowds, ["doc_id"], "left")
+    return docs.withColumn("crowd", F.coalesce("crowd", "doc_id"))
+
+
 def _partner_sizes(texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Each document's set ``size``, and that of the ``largest_partner`` that it could have.
 
@@ -50,11 +60,13 @@ def _partner_sizes(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
     def cut(batch: pa.RecordBatch) -> dict:
         sets = [own.view(np.int64) for own in minhash.hashed_sets(batch["text"])]
-        sizes = [len(own) for own in sets]
-        return {**keys_of(batch), "component": batch["component"], "size": sizes, "shingles": sets}
+        named = {name: batch[name] for name in (*KEY, "crowd", "component")}
+        return {**named, "size": [len(own) for own in sets], "shingles": sets}
 
     sets = materialize(map_slices(texts, cut, _SETS))
-    held = sets.select(*KEY, "component", "size", F.explode("shingles").alias("shingle"))
+    held = sets.select("*", F.explode("shingles").alias("shingle")).select(
+        *KEY, "component", "size", F.xxhash64("crowd", "shingle").alias("shingle")
+    )
     spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
     shared = materialize(spread.where("shared").select("shingle"))
     overlap, size, percent = F.col("count"), F.col("size"), minhash.min_percent

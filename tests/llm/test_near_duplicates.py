@@ -84,8 +84,11 @@ def test_thinning_leaves_only_those_that_could_link(spark):
     rows += [(0, n, n, f"{passage} {_numbered(n, n)}") for n in range(8, 40)]
     # Bucket 1 holds two components that are just too far apart.
     rows += [(1, n, n // 50 * 50, f"{core} {_numbered(n // 50, 10)} {n}") for n in range(100, 200)]
-    members = frame(spark, "bucket bigint, doc_id bigint, component bigint, text string", rows)
-    hopeful = thin_out(members.drop("text"), members, MinHash(shingle_words=1))
+    # Bucket 2 repeats the words of bucket 1, but shares no member with it.
+    rows += [(2, 200, 200, " ".join(text for *_, text in rows[-100:]))]
+    texts = frame(spark, "bucket bigint, doc_id bigint, component bigint, text string", rows)
+    members = texts.selectExpr("bucket", "-bucket - 1 AS leader", "doc_id", "component")
+    hopeful = thin_out(members, texts, MinHash(shingle_words=1))
     assert bag(hopeful.select("bucket", "doc_id")) == bag([(0, 0), (0, 1)])
 
 
