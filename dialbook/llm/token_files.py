@@ -97,7 +97,7 @@ def write_token_files(
             name = f"shard-{rows['task'][0].as_py():08d}-{number:06d}"
             yield pa.RecordBatch.from_pylist([_write_shard(uri, name, rows, tokens)], schema)
 
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions(*KEY)
+    ordered = texts_of(docs).repartitionByRange(*KEY).sortWithinPartitions(*KEY)
     numbered = ordered.select("doc_id", "text", F.spark_partition_id().alias("task"))
     numbered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
