@@ -22,10 +22,11 @@ from dialbook.llm.chat_template import (
     read_turns,
     unescape,
 )
-from dialbook.llm.documents import text_of
+from dialbook.llm.documents import join_narrow, text_of
 from dialbook.llm.encoding import Encoder
 from dialbook.llm.ragged import offsets_of
 from dialbook.llm.tasks import SLICE_BYTES, PerWorker, arrow_schema
+from dialbook.scratch import materialize
 
 PARTS_TYPE = """array<struct<
     type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int
@@ -97,11 +98,13 @@ def format_conversations(
 
 
 def digest_conversations(segments: DataFrame) -> DataFrame:
-    """Read formatted segments back into one row of counts and digests per conversation.
+    """Read written segments back into one row of counts and digests per conversation.
 
     ``turns_sha256`` covers role, line feed, content and line feed of every turn, as parsed from the
     text. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. Equal
     digests of the source show that formatting lost nothing and masks the right text.
+
+    A conversation of one segment is read where it is stored; only longer ones are brought together.
     """
     schema = arrow_schema(_DIGESTS)
 
@@ -110,8 +113,15 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
         while some := list(islice(digests, _ROWS_PER_STEP)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "segment")
-    return ordered.mapInArrow(run, _DIGESTS)
+    # Unlike the id itself, its hash also joins when the id is null.
+    keyed = segments.withColumn("key", F.xxhash64("conv_id"))
+    several = materialize(keyed.groupBy("key").count().where("count > 1").select("key"))
+    whole = join_narrow(keyed, several, ["key"], "anti").mapInArrow(run, _DIGESTS)
+    if several.isEmpty():
+        return whole
+    cut = join_narrow(keyed, several, ["key"], "semi")
+    ordered = cut.repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "segment")
+    return whole.union(ordered.mapInArrow(run, _DIGESTS))
 
 
 class _Segment:

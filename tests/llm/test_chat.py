@@ -82,9 +82,17 @@ def test_odd_turns_survive_the_round_trip(spark):
     assert jobs.formatted_chat_digests(frame(spark, _TURNS, [])).isEmpty()
 
 
+def test_short_conversations_are_read_back_without_a_shuffle(spark):
+    rows = [(n, 0, "assistant", f"answer {n}") for n in (None, *range(20))]
+    digests = jobs.formatted_chat_digests(frame(spark, _TURNS, rows))
+    assert _digests(digests) == bag(_digest(row[0], [row[2:]]) for row in rows)
+    assert "hashpartitioning" not in digests._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_huge_conversation_is_cut_into_bounded_segments(spark):
-    rows = [(1, n, "assistant", f"turn {n}") for n in range(3000)]
+    said = [("assistant", f"turn {n}") for n in range(3000)]
+    rows = [(conv_id, n, *turn) for conv_id in (1, None) for n, turn in enumerate(said)]
     turns = text_turns(frame(spark, _TURNS, rows))
     segments = format_conversations(turns, tokenizer_file(BYTE_TOKENIZER), segment_chars=5000)
     assert max(len(segment["text"]) for segment in records(segments)) < 5020
-    assert _digests(digest_conversations(segments)) == bag([_digest(1, [r[2:] for r in rows])])
+    assert _digests(digest_conversations(segments)) == bag([_digest(1, said), _digest(None, said)])
