@@ -1,17 +1,21 @@
-"""Thinning out buckets that many documents share without being near duplicates.
+"""Thinning out and splitting buckets that many documents share without being near duplicates.
 
 A common passage, or two large groups that are similar but below the threshold, fill a bucket with
 documents that no link joins. Comparing them all would be quadratic. But two documents of different
 components overlap only in shingles that occur in several components, and counting those is linear.
 A document with too few of them can gain no link, so leaving it out changes no result.
 
-Shingles are counted within a crowd: the buckets that are connected through their members. The
-longer the shingles, the fewer recur there by chance, and the more documents are left out.
+Short shingles recur by chance, so many documents pass that count. Yet a linked pair overlaps only
+in its rarest common shingle and in those that are less rare. So each document has just a few
+shingles that could be that one, and these split its buckets, again without losing a link (Xiao,
+Wang, Lin and Yu, WWW 2008).
+
+Shingles are counted within a crowd: the buckets that are connected through their members.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialbook.llm.documents import KEY, KEY_COLUMNS, join_narrow, texts_of
@@ -30,32 +34,56 @@ def thin_out(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     id's ``text``. Every bucket gets a new leader. It is drawn by hash, so it tends to belong to the
     bucket's largest group, whatever their ids.
     """
-    placed = join_narrow(texts_of(texts), materialize(_crowds(members)), ["doc_id"], "inner")
-    sized = join_narrow(members, materialize(_partner_sizes(placed, minhash)), ["doc_id"], "inner")
-    extremes = sized.groupBy("bucket").agg(
-        F.min("size").alias("smallest"), F.max("largest_partner").alias("largest_wanted")
+    shared = _shared_shingles(_crowds(members), texts, minhash)
+    overlaps = shared.groupBy(*KEY, "size").agg(F.count("*").alias("overlap"))
+    sizes = (
+        _with_largest_partner(overlaps, minhash)
+        .groupBy("doc_id")
+        .agg(F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner"))
     )
-    hopeful = materialize(
-        join_narrow(sized, materialize(extremes), ["bucket"], "inner")
-        .where("smallest <= largest_partner AND size <= largest_wanted")
-        .select(members.drop("leader", "component").columns)
+    hopeful = _hopeful(join_narrow(members, materialize(sizes), ["doc_id"], "inner"))
+    hopeful = hopeful.select(members.drop("leader", "component").columns)
+    return _led_by_least(hopeful, F.xxhash64("bucket", "doc_id"))
+
+
+def split_crowds(
+    members: DataFrame, texts: DataFrame, minhash: MinHash, tile_bytes: int
+) -> DataFrame:
+    """The ``members`` in buckets of their rare shingles, for each crowd in which that is cheaper.
+
+    Members are those of :func:`thin_out`, with a ``weight`` in bytes and a ``band``. Linked
+    documents of different components that shared a bucket still share one. Its new leader is the
+    member with the most room for a partner, which links with all that the passage alone can link.
+    """
+    crowds = _crowds(members)
+    commonest_first = Window.partitionBy(*KEY).orderBy(F.desc("holders"), "shingle")
+    overlaps = _shared_shingles(crowds, texts, minhash).select(
+        F.col("shingle").alias("bucket"),
+        "doc_id",
+        "size",
+        F.row_number().over(commonest_first).cast("bigint").alias("overlap"),
     )
-    leader = F.min_by("doc_id", F.xxhash64("bucket", "doc_id")).alias("leader")
-    leaders = materialize(hopeful.groupBy("bucket").agg(leader))
-    return join_narrow(hopeful, leaders, ["bucket"], "inner")
+    by_band = join_narrow(members.drop("leader", "component"), crowds, ["doc_id"], "inner")
+    docs = materialize(by_band.groupBy(crowds.columns).agg(F.max("weight").alias("weight")))
+    hopeful = _hopeful(materialize(_with_largest_partner(overlaps, minhash)))
+    # In the first band, no pair is skipped for having met before.
+    by_shingle = join_narrow(hopeful, docs, ["doc_id"], "inner").withColumn("band", F.lit(0))
+    chosen = _cheaper(by_band, by_shingle, tile_bytes)
+    led = _led_by_least(chosen, F.struct(-F.col("largest_partner"), F.xxhash64("doc_id")))
+    return led.select(members.drop("component").columns)
 
 
 def _crowds(members: DataFrame) -> DataFrame:
     """Each document once, with its ``component`` and its ``crowd``."""
     crowds = star_components(members.select("doc_id", "leader")).toDF("doc_id", "crowd")
     docs = join_narrow(members.select("doc_id", "component").distinct(), crowds, ["doc_id"], "left")
-    return docs.withColumn("crowd", F.coalesce("crowd", "doc_id"))
+    return materialize(docs.withColumn("crowd", F.coalesce("crowd", "doc_id")))
 
 
-def _partner_sizes(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each document's set ``size``, and that of the ``largest_partner`` that it could have.
+def _shared_shingles(crowds: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``shingle`` of a text that another component of its crowd has too.
 
-    Documents that could have none are left out.
+    It comes with the ``size`` of the text's set, and the number of its ``holders`` in the crowd.
     """
 
     def cut(batch: pa.RecordBatch) -> dict:
@@ -63,20 +91,63 @@ def _partner_sizes(texts: DataFrame, minhash: MinHash) -> DataFrame:
         named = {name: batch[name] for name in (*KEY, "crowd", "component")}
         return {**named, "size": [len(own) for own in sets], "shingles": sets}
 
-    sets = materialize(map_slices(texts, cut, _SETS))
+    placed = join_narrow(texts_of(texts), crowds, ["doc_id"], "inner")
+    sets = materialize(map_slices(placed, cut, _SETS))
     held = sets.select("*", F.explode("shingles").alias("shingle")).select(
         *KEY, "component", "size", F.xxhash64("crowd", "shingle").alias("shingle")
     )
-    spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
-    shared = materialize(spread.where("shared").select("shingle"))
-    overlap, size, percent = F.col("count"), F.col("size"), minhash.min_percent
+    spread = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("shared")
+    )
+    shared = materialize(spread.where("shared").drop("shared"))
+    return join_narrow(held.drop("component"), shared, ["shingle"], "inner")
+
+
+def _with_largest_partner(overlaps: DataFrame, minhash: MinHash) -> DataFrame:
+    """Turn the most ``overlap`` that a set of some ``size`` can have into its ``largest_partner``.
+
+    Sets that could have none are left out.
+    """
+    overlap, size, percent = F.col("overlap"), F.col("size"), minhash.min_percent
     # A link needs 100 * overlap >= percent * (size + partner's size - overlap).
     largest_partner = F.floor((100 + percent) * overlap / percent) - size
+    enough = overlaps.where(100 * overlap >= percent * size)
+    return enough.withColumn("largest_partner", largest_partner).drop("overlap")
+
+
+def _hopeful(members: DataFrame) -> DataFrame:
+    """The members whose bucket has one small enough for them, and one with room for them."""
+    extremes = members.groupBy("bucket").agg(
+        F.min("size").alias("smallest"), F.max("largest_partner").alias("largest_wanted")
+    )
     return (
-        join_narrow(held, shared, ["shingle"], "semi")
-        .groupBy(*KEY, "size")
-        .count()
-        .where(100 * overlap >= percent * size)
-        .groupBy("doc_id")
-        .agg(F.min(size).alias("size"), F.max(largest_partner).alias("largest_partner"))
+        join_narrow(members, materialize(extremes), ["bucket"], "inner")
+        .where("smallest <= largest_partner AND size <= largest_wanted")
+        .drop("smallest", "largest_wanted")
     )
+
+
+def _cheaper(by_band: DataFrame, by_shingle: DataFrame, tile_bytes: int) -> DataFrame:
+    """Each crowd's members in whichever buckets would have less text copied to tiles."""
+    both = materialize(
+        by_band.withColumn("split", F.lit(False)).unionByName(
+            by_shingle.withColumn("split", F.lit(True)), allowMissingColumns=True
+        )
+    )
+    probing = F.sum("weight") - F.max("weight")
+    copied = F.when(probing > 0, F.sum("weight") * (1 + 2 * probing / tile_bytes)).otherwise(0)
+    choices = (
+        both.groupBy("crowd", "split", "bucket", "component")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("crowd", "split", "bucket")
+        .agg(copied.alias("copied"))
+        .groupBy("crowd")
+        .agg(F.expr("sum(if(split, copied, -copied)) < 0").alias("split"))
+    )
+    return join_narrow(both, materialize(choices), ["crowd", "split"], "semi")
+
+
+def _led_by_least(members: DataFrame, order: Column) -> DataFrame:
+    members = materialize(members)
+    leaders = members.groupBy("bucket").agg(F.min_by("doc_id", order).alias("leader"))
+    return join_narrow(members, materialize(leaders), ["bucket"], "inner")

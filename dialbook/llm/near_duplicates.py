@@ -5,7 +5,8 @@
 3. Every member is compared with the first of its bucket, which is linear in the bucket's size.
 4. A bucket that is still crowded loses the members that provably have no link to gain, and the
    others are compared with a new leader. That is linear too, and is repeated while it pays.
-5. Where a bucket still spans several components, those outside its largest one are compared with
+5. Crowds that remain are split by their members' rare shingles, and meet new leaders once more.
+6. Where a bucket still spans several components, those outside its largest one are compared with
    all its members. So no link inside a bucket is lost, and none is sought where it changes nothing.
 
 Comparisons run in tiles of bounded size: first on signatures, then on the full sets.
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialbook.llm.crowds import thin_out
+from dialbook.llm.crowds import split_crowds, thin_out
 from dialbook.llm.documents import KEY, KEY_COLUMNS, join_narrow, keys_of, texts_of, without
 from dialbook.llm.minhash import MinHash
 from dialbook.llm.stars import star_components
@@ -137,17 +138,21 @@ def _complete(
         links = materialize(_compare(seats, profiles, minhash))
         return known if links.isEmpty() else star_components(known.union(links))
 
-    tiles = math.inf
+    tiles, was_split = math.inf, False
     while True:
         # A leader has met all members of its bucket already.
         followers = materialize(_placed(members.where("doc_id <> leader"), components))
         split = materialize(_split_buckets(followers, tile_bytes))
         crowded = split.where(F.col("probe_blocks") > _CROWD_BLOCKS)
         before, tiles = tiles, crowded.selectExpr("sum(probe_blocks * target_blocks)").first()[0]
-        if not tiles or tiles > before / 2:
+        if not tiles or was_split:
             return extended(components, _seats_by_bucket(followers, split))
         crowded = materialize(crowded.select("bucket"))
-        hopeful = thin_out(join_narrow(followers, crowded, ["bucket"], "semi"), profiles, minhash)
+        in_crowds = join_narrow(followers, crowded, ["bucket"], "semi")
+        if tiles <= before / 2:
+            hopeful = thin_out(in_crowds, profiles, minhash)
+        else:
+            hopeful, was_split = split_crowds(in_crowds, profiles, minhash, tile_bytes), True
         components = extended(components, _seats_by_leader(hopeful, tile_bytes))
         others = join_narrow(members, crowded, ["bucket"], "anti")
         members = materialize(others.unionByName(hopeful))

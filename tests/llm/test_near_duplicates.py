@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from dialbook.llm import jobs, near_duplicates, sql
-from dialbook.llm.crowds import thin_out
+from dialbook.llm.crowds import split_crowds, thin_out
 from dialbook.llm.minhash import MinHash
 from dialbook.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from dialbook.llm.stars import star_components
@@ -105,6 +105,51 @@ def test_thinned_buckets_lose_no_link(spark, monkeypatch):
     assert bag(groups.drop("text_hash")) == _brute_force(rows, 2)
 
 
+def _split(spark, texts, tile_bytes):
+    """The sets of ids in which the documents of one bucket meet after it is split."""
+    docs = frame(spark, "doc_id bigint, text string", list(enumerate(texts)))
+    members = docs.selectExpr(
+        "0L AS bucket", "-1L AS leader", "doc_id", "doc_id AS component", "1L AS weight", "3 AS band"
+    )
+    split = split_crowds(members, docs, MinHash(shingle_words=1), tile_bytes)
+    buckets = split.groupBy("bucket").agg({"doc_id": "collect_set"}).collect()
+    return {frozenset(ids) for _, ids in buckets if len(ids) > 1}
+
+
+def test_a_common_passage_is_split_by_rare_shingles(spark):
+    passage = _numbered("passage", 40)
+    # Documents 0 and 1 are exactly at the threshold by the passage alone. Each of the others has
+    # no word to itself, but shares half of its tail with either neighbour in a ring.
+    texts = [f"{passage} {_numbered('a', 3)}", f"{passage} {_numbered('b', 7)}"]
+    texts += [f"{passage} {_numbered(n, 9)} {_numbered((n + 1) % 60, 9)}" for n in range(60)]
+    neighbours = {frozenset({n + 2, (n + 1) % 60 + 2}) for n in range(60)}
+    assert _split(spark, texts, tile_bytes=2) - neighbours == {frozenset({0, 1})}
+
+
+def test_a_crowd_stays_whole_where_splitting_would_cost_more(spark):
+    texts = [f"{_numbered(n // 2, 100)} {n}" for n in range(10)]
+    assert _split(spark, texts, tile_bytes=100) == {frozenset(range(10))}
+
+
+@pytest.mark.parametrize(
+    "settings", ["spark", pytest.param("without_broadcasts", marks=pytest.mark.thorough)]
+)
+def test_split_crowds_lose_no_link(spark, monkeypatch, request, settings):
+    request.getfixturevalue(settings)
+    monkeypatch.setattr(near_duplicates, "split_crowds", Mock(wraps=split_crowds))
+    passage, tails = _numbered("passage", 60), _numbered("tail", 1500).split()
+    # Nearly every word of a tail recurs by chance, so that thinning leaves the buckets crowded.
+    draw = random.Random(0)
+    own = [draw.sample(tails, draw.randint(28, 32)) for _ in range(300)]
+    # These fall on both sides of the threshold, and some exactly on it.
+    own += [words[n % 4 + 8 :] + draw.sample(tails, 10) for n, words in enumerate(own[100:200])]
+    rows = [(n, " ".join([passage, *words])) for n, words in enumerate(own)]
+    minhash = MinHash(shingle_words=1, bands=12, rows=1)
+    groups = group_near_duplicates(documents(spark, rows), minhash, tile_bytes=100_000)
+    assert near_duplicates.split_crowds.called
+    assert bag(groups.drop("text_hash")) == _brute_force(rows, 1)
+
+
 def test_one_document_of_each_group_stays(spark):
     prose = Prose()
     text = prose.text(300)
