@@ -108,9 +108,8 @@ def test_thinned_buckets_lose_no_link(spark, monkeypatch):
 def _split(spark, texts, tile_bytes):
     """The sets of ids in which the documents of one bucket meet after it is split."""
     docs = frame(spark, "doc_id bigint, text string", list(enumerate(texts)))
-    members = docs.selectExpr(
-        "0L AS bucket", "-1L AS leader", "doc_id", "doc_id AS component", "1L AS weight", "3 AS band"
-    )
+    bucket = "0L AS bucket", "-1L AS leader", "3 AS band"
+    members = docs.selectExpr(*bucket, "doc_id", "doc_id AS component", "1L AS weight")
     split = split_crowds(members, docs, MinHash(shingle_words=1), tile_bytes)
     buckets = split.groupBy("bucket").agg({"doc_id": "collect_set"}).collect()
     return {frozenset(ids) for _, ids in buckets if len(ids) > 1}
