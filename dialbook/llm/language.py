@@ -3,28 +3,36 @@
 Every language has a Bloom filter of its n-grams. All use the same size and hash functions and are
 stored transposed, one bit per language in each slot, so a few probes return the mask of all
 languages that contain an n-gram. A text's masks are counted per language, the counts are corrected
-for each filter's false positives, and the highest wins.
+for each filter's false positives, and the highest wins. Filters too large to broadcast stay in a
+table, to which the texts' n-grams are joined, with the same results.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialbook.llm.documents import KEY, KEY_COLUMNS, keys_of, texts_of, without
+from dialbook.llm.documents import KEY, KEY_COLUMNS, keys_of, texts_of, with_findings, without
 from dialbook.llm.ragged import from_binary, offsets_of, ranges, row_sums
 from dialbook.llm.tasks import PerWorker, map_slices
 from dialbook.llm.words import gram_hashes, plain_words
+from dialbook.operators.joins import attach
 from dialbook.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _GRAM_SIZES = (3, 4)
+
+# With hundreds or thousands of characters, most longer n-grams of a new text were never seen, and
+# short ones tell its language. In a small alphabet they would vouch for any jumble of its letters.
+_SHORT_GRAM_SIZES = (1, 2)
+_LARGE_SCRIPTS = r"[^\x{0}-\x{10FF}\p{Latin}\p{Greek}\p{Cyrillic}\p{Arabic}\p{Hebrew}]"
+
 _PROBES = 3
 _BITS_PER_GRAM = 8
 _LOW_HALF = 0xFFFFFFFF
@@ -65,19 +73,32 @@ class LanguageFilters:
                 yield (masks >> bit) & 1
 
 
+@dataclass(frozen=True)
+class StoredFilters:
+    """Filters as a table of ``slices``: each ``slot`` in use, with a mask per 64 ``languages``."""
+
+    languages: tuple[str, ...]
+    slices: DataFrame
+    size: int
+    false_positive_rates: np.ndarray
+
+
+Filters = LanguageFilters | StoredFilters
+
+
 def learn_languages(
-    docs: DataFrame, min_share: float = 1e-6, dominance: float = 8.0
-) -> LanguageFilters:
+    docs: DataFrame, *, dominance: float = 8.0, broadcast_bytes: int = 32 << 20
+) -> Filters:
     """Build the filters from the ``text`` of all documents whose ``lang`` is not null.
 
-    A language gets the n-grams that make up ``min_share`` of its own or more, unless another uses
-    them over ``dominance`` times as often, as happens with quotations and wrong labels. So a filter
-    holds at most ``1 / min_share`` n-grams, whatever the corpus: a megabyte by default.
+    A language gets all its n-grams, however rare, unless another uses them over ``dominance`` times
+    as often, as happens with quotations and wrong labels. The filters are sized from the number of
+    distinct n-grams, and stay in a scratch table if they take more than ``broadcast_bytes``.
     More than :data:`MAX_LANGUAGES` labels are refused.
     """
     labelled = texts_of(docs.where(F.isnotnull("lang")), F.col("lang").cast("string"))
     partial = map_slices(labelled, _count_grams, "lang string, gram bigint, uses bigint")
-    with scratch_scope(docs.sparkSession):
+    with scratch_scope(docs.sparkSession) as keep:
         counts = materialize(partial.groupBy("gram", "lang").agg(F.sum("uses").alias("uses")))
         totals = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
         totals = dict(totals.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).collect())
@@ -90,14 +111,18 @@ def learn_languages(
         members = (
             counts.withColumn("language", language)
             .withColumn("share", share)
-            .where(F.col("share") >= min_share)
             .withColumn("top", F.max("share").over(Window.partitionBy("gram")))
             .where(F.col("share") * dominance >= F.col("top"))
         )
-        return _filters(tuple(totals), materialize(members.select("language", "gram")))
+        members = materialize(members.select("language", "gram"))
+        largest = members.groupBy("language").count().agg(F.max("count")).first()[0] or 1
+        size = 1 << max((largest * _BITS_PER_GRAM - 1).bit_length(), 16)
+        if size * -(-len(totals) // 8) > broadcast_bytes:
+            return _stored_filters(tuple(totals), members, size, keep)
+        return _filters(tuple(totals), members, size)
 
 
-def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+def identify_languages(docs: DataFrame, filters: Filters) -> DataFrame:
     """Each row's ``doc_id``, ``text_hash``, ``lang_pred`` and ``score``, from its text alone.
 
     The score, from 0 to 1, is the share of the whole text's n-grams that the language has. Ties go
@@ -105,6 +130,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     score 0, as is every text if no language was learned. Rows with null or repeated ids each get a
     result, an empty table gives none, and other columns are ignored.
     """
+    if isinstance(filters, StoredFilters):
+        return _identify_by_join(docs, filters)
     shared = PerWorker(docs.sparkSession, filters)
 
     def identify(batch: pa.RecordBatch) -> dict:
@@ -121,9 +148,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return map_slices(texts_of(docs), identify, f"{KEY_COLUMNS}, lang_pred string, score double")
 
 
-def drop_unknown_languages(
-    docs: DataFrame, filters: LanguageFilters, min_score: float = 0.2
-) -> DataFrame:
+def drop_unknown_languages(docs: DataFrame, filters: Filters, min_score: float = 0.2) -> DataFrame:
     """The documents, unchanged, that have a letter and reach ``min_score`` in some language.
 
     If no language was learned, only the texts without a letter go.
@@ -136,13 +161,17 @@ def drop_unknown_languages(
 
 
 def _character_grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, the hashed n-grams of the words with a space at both ends, and offsets."""
+    """For each size, the words' hashed n-grams and offsets. Long ones see a space at both ends."""
     characters = np.frombuffer(from_binary(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     lengths = pc.utf8_length(words.view(pa.large_string())).to_numpy()
     starts = offsets_of(lengths + 2)
     spaced = np.full(starts[-1], ord(" "), np.uint32)
     spaced[ranges(starts[:-1] + 1, lengths)] = characters
-    return (gram_hashes(spaced, lengths + 2, size) for size in _GRAM_SIZES)
+    yield from (gram_hashes(spaced, lengths + 2, size) for size in _GRAM_SIZES)
+    is_large = np.asarray(pc.match_substring_regex(words.view(pa.large_string()), _LARGE_SCRIPTS))
+    if is_large.any():
+        own = characters[np.repeat(is_large, lengths)]
+        yield from (gram_hashes(own, lengths * is_large, size) for size in _SHORT_GRAM_SIZES)
 
 
 def _count_grams(batch: pa.RecordBatch) -> dict:
@@ -164,14 +193,18 @@ def _count_grams(batch: pa.RecordBatch) -> dict:
     }
 
 
-def _filters(languages: tuple[str, ...], members: DataFrame) -> LanguageFilters:
-    """Set the bits in Spark, 64 slots to a row, and transpose the collected filters."""
-    largest = members.groupBy("language").count().agg(F.max("count")).first()[0] or 1
-    size = 1 << max((largest * _BITS_PER_GRAM - 1).bit_length(), 16)
-    first, step = F.col("gram").bitwiseAND(_LOW_HALF), F.shiftrightunsigned("gram", 32)
+def _slots(size: int) -> Column:
+    """A row for each ``slot`` that ``gram`` probes. Past 2**32 slots, the whole hash counts."""
+    swapped = F.shiftrightunsigned("gram", 32).bitwiseOR(F.shiftleft("gram", 32))
+    first, step = F.col("gram").bitwiseAND(size - 1), swapped.bitwiseAND(size - 1)
     slots = F.array(*((first + probe * step) % size for probe in range(_PROBES)))
+    return F.explode(slots).alias("slot")
+
+
+def _filters(languages: tuple[str, ...], members: DataFrame, size: int) -> LanguageFilters:
+    """Set the bits in Spark, 64 slots to a row, and transpose the collected filters."""
     rows = (
-        members.select("language", F.explode(slots).alias("slot"))
+        members.select("language", _slots(size))
         .groupBy("language", F.expr("slot DIV 64").alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits"))
         .toArrow()
@@ -184,3 +217,62 @@ def _filters(languages: tuple[str, ...], members: DataFrame) -> LanguageFilters:
         masks[language // 8] |= bits << (language % 8)
         filled.append(bits.mean())
     return LanguageFilters(languages, masks, np.array(filled) ** _PROBES)
+
+
+def _stored_filters(
+    languages: tuple[str, ...],
+    members: DataFrame,
+    size: int,
+    keep: Callable[[DataFrame], DataFrame],
+) -> StoredFilters:
+    """Set the same bits as :func:`_filters`, and collect only how many each language has."""
+    bit = F.expr("shiftleft(1L, int(language % 64))")
+    masks = [
+        F.bit_or(F.when(F.expr("language DIV 64") == part, bit).otherwise(0)).alias(f"mask_{part}")
+        for part in range(-(-len(languages) // 64))
+    ]
+    slices = keep(members.select("language", _slots(size)).groupBy("slot").agg(*masks))
+    filled = slices.agg(*(F.sum(_bit_of(language)) for language in range(len(languages)))).first()
+    return StoredFilters(languages, slices, size, (np.array(filled) / size) ** _PROBES)
+
+
+def _bit_of(language: int) -> Column:
+    return F.getbit(f"mask_{language // 64}", F.lit(language % 64))
+
+
+def _grams_of_texts(batch: pa.RecordBatch) -> dict:
+    """The n-grams of each text that has a letter, in one list per size."""
+    batch = batch.filter(pc.match_substring_regex(batch["text"], r"\pL"))
+    words = plain_words(batch["text"], digits=False)
+    lists = [
+        pa.ListArray.from_arrays(offsets[words.offsets], hashes.view(np.int64))
+        for hashes, offsets in _character_grams(words.values)
+    ]
+    rows = np.tile(np.arange(len(batch)), len(lists))
+    return {**keys_of(batch, rows), "grams": pa.concat_arrays(lists)}
+
+
+def _identify_by_join(docs: DataFrame, filters: StoredFilters) -> DataFrame:
+    """Probe the slices once per distinct n-gram, and count the masks per text, all by shuffles."""
+    masks = [F.bit_and(F.zeroifnull(name)).alias(name) for name in filters.slices.columns[1:]]
+    shares = []
+    for language, rate in enumerate(filters.false_positive_rates.tolist()):
+        observed = F.sum(F.col("uses") * F.zeroifnull(_bit_of(language))) / F.sum("uses")
+        shares.append(F.greatest((observed - rate) / (1 - rate), F.lit(0.0)))
+    score = F.array_max("shares")
+    place = F.array_position("shares", score).cast("int")
+    best = F.element_at(F.lit(list(filters.languages)), place)
+    listed = map_slices(texts_of(docs), _grams_of_texts, f"{KEY_COLUMNS}, grams array<bigint>")
+    with scratch_scope(docs.sparkSession) as keep:
+        grams = listed.select(*KEY, F.explode("grams").alias("gram"))
+        grams = materialize(grams.groupBy(*KEY, "gram").agg(F.count("*").alias("uses")))
+        probes = grams.select("gram").distinct().select("gram", _slots(filters.size))
+        known = materialize(probes.join(filters.slices, "slot", "left").groupBy("gram").agg(*masks))
+        verdicts = keep(
+            attach(grams, known, ["gram"], "inner")
+            .groupBy(*KEY)
+            .agg(F.array(*shares).alias("shares"))
+            .select(*KEY, best.alias("lang_pred"), score.alias("score"))
+        )
+    found = with_findings(docs, verdicts).select("key.*", "lang_pred", "score")
+    return found.fillna({"lang_pred": UNDETERMINED, "score": 0.0})

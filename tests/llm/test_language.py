@@ -2,11 +2,12 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from dialbook.llm import jobs
 from dialbook.llm.language import drop_unknown_languages, identify_languages, learn_languages
 from tests.helpers import bag, records, stored_rows
-from tests.llm.corpus import Prose, documents, stored
+from tests.llm.corpus import ODD_TEXTS, Prose, documents, stored
 
 _ALPHABETS = ["abcd", "cdef", "efgh", "ghij", "ijkl", "klmn", "mnop", "opqr", "αβγδ", "日本語文"]
 _LANGUAGES = {f"l{n}": Prose(n, letters, 500) for n, letters in enumerate(_ALPHABETS)}
@@ -56,6 +57,34 @@ def test_false_positives_are_corrected_for(spark):
     assert filters.shares(pa.array([foreign]))[0, 0] < filters.false_positive_rates[0] / 2
 
 
+@pytest.mark.parametrize("count", [100, 2500])
+def test_a_large_alphabet_keeps_its_documents_at_any_corpus_size(spark, count):
+    # Made-up text over 3,500 characters. The larger corpus has millions of n-grams.
+    weights = 1 / np.arange(1, 3501)
+    drawn = np.random.default_rng(0).choice(3500, (count + 50, 500), p=weights / weights.sum())
+    texts = ["".join(map(chr, 0x4E00 + row)) for row in drawn]
+    docs = documents(spark, [(n, own, "zh" if n < count else None) for n, own in enumerate(texts)])
+    filters = learn_languages(docs)
+    assert drop_unknown_languages(docs, filters).count() == len(texts)
+    assert filters.shares(pa.array(texts[:count])).min() == 1
+
+
+def test_jumbled_letters_of_a_known_alphabet_are_no_language(spark):
+    filters = learn_languages(documents(spark, [(0, Prose(vocabulary=300).text(5000), "x")]))
+    docs = documents(spark, [(1, Prose(vocabulary=300).text(50)), (2, Prose(1).text(200))])
+    assert bag(drop_unknown_languages(docs, filters).select("doc_id")) == bag([(1,)])
+
+
+def test_filters_too_large_to_broadcast_give_the_same_results(spark, without_broadcasts):
+    proses = [Prose(n, _ALPHABETS[n % 10], 50) for n in range(66)]
+    labelled = documents(spark, [(n, own.text(60), f"l{n}") for n, own in enumerate(proses)])
+    rows = [(n or None, own.text(20)) for n, own in enumerate(proses)]
+    docs = documents(spark, [*rows, *rows[:2], *enumerate(ODD_TEXTS), (1, "совсем другой язык")])
+    joined, broadcast = learn_languages(labelled, broadcast_bytes=0), learn_languages(labelled)
+    assert not joined.slices.isEmpty()
+    assert bag(identify_languages(docs, joined)) == bag(identify_languages(docs, broadcast))
+
+
 def test_nothing_to_learn_from(spark):
     filters = learn_languages(documents(spark, []))
     docs = documents(spark, [(1, "words"), (2, "123"), (3, None)])
