@@ -32,6 +32,7 @@ class Bootstrap:
     A pattern needs ``min_support`` distinct identifiers of one kind, and a smoothed share of
     ``min_confidence`` of that kind among all it extracts. Its rarest word must also stand next to
     an identifier ``min_lift`` times as often as the average word, which rules out ``the _``.
+    That lift counts every occurrence, of words and of identifiers alike.
     """
 
     turns: int = 3
@@ -105,25 +106,32 @@ def _telling_edges(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -
             for size in (1, 2)
         )
     )
+    unknown = (F.col("kind") == UNKNOWN).alias("unknown")
     edges = materialize(
-        mentions.select("instance", (F.col("kind") == UNKNOWN).alias("unknown"), F.inline(contexts))
+        mentions.select("instance", unknown, "copies", F.inline(F.array_distinct(contexts)))
         .where(F.size("words") > 0)
         .withColumn("pattern", F.xxhash64("side", "words"))
-        .distinct()
+        .groupBy("pattern", "words", "instance", "unknown")
+        .agg(F.sum("copies").alias("mentions"))
     )
     patterns = materialize(
         edges.groupBy("pattern", "words")
-        .agg(F.count("*").alias("instances"), F.bool_or("unknown").alias("unknown"))
+        .agg(
+            F.count("*").alias("instances"),
+            F.sum("mentions").alias("mentions"),
+            F.bool_or("unknown").alias("unknown"),
+        )
         .where(F.col("unknown") & (F.col("instances") > bootstrap.min_support))
-        .select("pattern", "instances", F.explode("words").alias("word"))
+        .select("pattern", "instances", "mentions", F.explode("words").alias("word"))
         .withColumn("word", F.xxhash64("word"))
     )
     uses = materialize(_word_uses(docs, materialize(patterns.select("word").distinct())))
-    usual = mentions.count() / (uses.agg(F.sum("uses")).first()[0] or 1)
+    mentioned = mentions.agg(F.sum("copies")).first()[0] or 0
+    usual = mentioned / (uses.agg(F.sum("uses")).first()[0] or 1)
     telling = (
         attach(patterns, uses, ["word"], "inner")
         .groupBy("pattern", "instances")
-        .agg((F.col("instances") / F.min("uses")).alias("share"))
+        .agg((F.max("mentions") / F.min("uses")).alias("share"))
         .where(F.col("share") >= min(bootstrap.min_lift * usual, _ALWAYS_TELLING_SHARE))
     )
     edges = edges.select("pattern", "instance", "unknown")

@@ -35,7 +35,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     """Each document's seed entities, and the ``unknown`` identifiers that overlap none of them.
 
     A mention has a ``kind``, a ``value``, a ``start`` and an exclusive ``end`` in code points, and
-    up to two lower-case words of the same line ``before`` and ``after`` it, nearest first.
+    up to two lower-case words of the same line ``before`` and ``after`` it, nearest first. Rows
+    equal in id and text share their mentions, and ``copies`` says how many they are.
     """
     patterns = {**SEED_PATTERNS, UNKNOWN: _UNKNOWN_PATTERN}
     found = F.concat(*(_matches(kind, pattern) for kind, pattern in patterns.items()))
@@ -43,7 +44,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         texts_of(docs)
         .where(F.col("text").rlike("[0-9@]"))
         .select(*KEY, F.inline(found))
-        .distinct()
+        .groupBy(*KEY, "kind", "number", "value", "step", "before", "after")
+        .agg(F.count("*").alias("copies"))
         .repartition(*KEY)
         .withColumn("end", F.sum("step").over(Window.partitionBy(*KEY, "kind").orderBy("number")))
         .withColumn("start", F.col("end") - F.length("value"))
@@ -55,6 +57,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         "value",
         "start",
         "end",
+        "copies",
         F.transform(_first_words(F.reverse("before")), F.reverse).alias("before"),
         _first_words(F.col("after")).alias("after"),
     )

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from dialbook.llm import jobs
 from dialbook.llm.documents import texts_of
 from dialbook.llm.pii import find_personal_data, redact_personal_data
@@ -77,6 +79,27 @@ def test_contexts_discover_identifiers_turn_by_turn(spark, without_broadcasts):
     assert bag(discovered) == bag(("phone_like", n) for n in [*local, *local, "77/12345"])
 
 
+def _discovered(spark, rows):
+    texts = dict(rows)
+    return bag(
+        (span["kind"], texts[row["doc_id"]][span["start"] : span["end"]])
+        for row in records(find_personal_data(documents(spark, rows)))
+        for span in row["spans"]
+        if not span["seed"]
+    )
+
+
+@pytest.mark.parametrize("whole_rows", [False, True])
+def test_a_seed_line_in_a_third_of_the_documents_hides_nothing(spark, whole_rows):
+    prose, local = Prose(), [f"555-01{n}0" for n in range(4)]
+    lines = [f"Please ring: +1 202 555 01{n:02}" for n in range(12)]
+    lines += [f"please ring {number}" for number in local] + [""] * 184
+    rows = [(n, f"{prose.text(20)}\n{line}") for n, line in enumerate(lines)]
+    footers = [(n, f"{prose.text(20)}\n{lines[0]}") for n in range(200, 300)]
+    rows += [rows[0]] * 100 if whole_rows else footers
+    assert _discovered(spark, rows) == bag(("phone_like", number) for number in local)
+
+
 def test_redaction_and_texts_that_would_stall_a_plain_pattern(spark):
     runs = " ".join(["a" * 300_000, "1" * 300_000, "x", "1-" * 100_000, "q@" + "b" * 100_000])
     changed = {
