@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card numbers and phone numbers are the seeds. Th
 identifier are its lexical patterns, such as ``call me _``. Patterns and distinct identifiers form a
 bipartite graph, which is scored in turns, as in Espresso (Pantel and Pennacchiotti, 2006): a
 pattern is as good as the identifiers that it extracts, and an unknown identifier as good as the
-trusted patterns that extract it. What one turn discovers can win trust for more patterns.
+trusted patterns that extract it. What one turn discovers can win trust for more patterns. In the
+end the trusted patterns are applied to the texts, for what is too short or plain to stand out.
 """
 
 import codecs
@@ -24,6 +25,9 @@ _DECAY = 0.9
 # In a corpus that is dense with identifiers, no word could reach the lift that is asked for.
 _ALWAYS_TELLING_SHARE = 0.25
 
+_PLACE = (*KEY, "start", "end")
+_SPAN = (*_PLACE, "kind", "confidence")
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -48,6 +52,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     ``seed``, and a ``confidence``. Spans are sorted by start and then by the order of
     :data:`SEED_PATTERNS`; seeds of different kinds may overlap. A discovered span is named after
     the seeds in whose contexts it stands, as in ``phone_like``, and is reported wherever it occurs.
+    Short numbers and identifiers without a digit, such as handles, are reported only where a
+    trusted pattern stands next to them, since elsewhere they may mean anything.
 
     Null and empty texts hold nothing, and an empty table gives no rows. Texts of any length are
     searched whole. A null id is reported as it is, rows equal in id and text are reported once,
@@ -58,10 +64,13 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
         mentions = materialize(mentions)
         seeds = mentions.where(F.col("kind") != UNKNOWN).withColumn("confidence", F.lit(1.0))
         edges = materialize(_telling_edges(docs, mentions, bootstrap))
-        discovered = _discover(edges, seeds, bootstrap)
+        discovered, trusted = _discover(edges, seeds, bootstrap)
         unknown = mentions.where(F.col("kind") == UNKNOWN).drop("kind")
-        found = attach(unknown, discovered, ["instance"], "inner")
-        spans = seeds.unionByName(found.withColumn("kind", F.concat("kind", F.lit("_like"))))
+        found = attach(unknown, discovered, ["instance"], "inner").select(*_SPAN)
+        if not trusted.isEmpty():
+            found = _outermost(found.unionByName(_fill_slots(docs, trusted)))
+        found = found.withColumn("kind", F.concat("kind", F.lit("_like")))
+        spans = seeds.select(*_SPAN).unionByName(found)
         order = F.array_position(F.lit(list(SEED_PATTERNS)), F.col("kind"))
         span = F.struct(
             "start", order.alias("order"), "end", "kind", (order > 0).alias("seed"), "confidence"
@@ -97,8 +106,8 @@ def redact_personal_data(
     return found.select(F.inline(F.array(doc)))
 
 
-def _telling_edges(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """The distinct pairs of ``pattern`` and ``instance``, for the patterns that could discover."""
+def _with_patterns(mentions: DataFrame, *columns: str | Column) -> DataFrame:
+    """The ``columns`` of a mention once for each ``pattern`` around it, with its ``words``."""
     contexts = F.array(
         *(
             F.struct(F.lit(side).alias("side"), F.slice(side, 1, size).alias("words"))
@@ -106,22 +115,25 @@ def _telling_edges(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -
             for size in (1, 2)
         )
     )
-    unknown = (F.col("kind") == UNKNOWN).alias("unknown")
-    edges = materialize(
-        mentions.select("instance", unknown, "copies", F.inline(F.array_distinct(contexts)))
+    return (
+        mentions.select(*columns, F.inline(F.array_distinct(contexts)))
         .where(F.size("words") > 0)
         .withColumn("pattern", F.xxhash64("side", "words"))
+    )
+
+
+def _telling_edges(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The distinct pairs of ``pattern`` and ``instance``, for the patterns that could discover."""
+    unknown = (F.col("kind") == UNKNOWN).alias("unknown")
+    edges = materialize(
+        _with_patterns(mentions, "instance", unknown, "copies")
         .groupBy("pattern", "words", "instance", "unknown")
         .agg(F.sum("copies").alias("mentions"))
     )
     patterns = materialize(
         edges.groupBy("pattern", "words")
-        .agg(
-            F.count("*").alias("instances"),
-            F.sum("mentions").alias("mentions"),
-            F.bool_or("unknown").alias("unknown"),
-        )
-        .where(F.col("unknown") & (F.col("instances") > bootstrap.min_support))
+        .agg(F.count("*").alias("instances"), F.sum("mentions").alias("mentions"))
+        .where(F.col("instances") >= bootstrap.min_support)
         .select("pattern", "instances", "mentions", F.explode("words").alias("word"))
         .withColumn("word", F.xxhash64("word"))
     )
@@ -146,12 +158,15 @@ def _word_uses(docs: DataFrame, cues: DataFrame) -> DataFrame:
     return marked.groupBy(F.col("cue").alias("word")).agg(F.count("*").alias("uses"))
 
 
-def _discover(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """The ``kind`` and ``confidence`` of each unknown ``instance`` of a trusted pattern."""
+def _discover(
+    edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap
+) -> tuple[DataFrame, DataFrame]:
+    """The ``kind`` and ``confidence`` of each discovered ``instance``, and the trusted patterns."""
     seeds = seeds.select("instance", "kind", "confidence").distinct()
     discovered, count = seeds.limit(0), 0
+    trusted = edges.sparkSession.createDataFrame([], "pattern bigint, kind string, score double")
     for _ in range(bootstrap.turns):
-        trusted = (
+        trusted = materialize(
             attach(edges, seeds.unionByName(discovered), ["instance"], "inner")
             .groupBy("pattern", "kind", "instances")
             .agg(F.count("*").alias("support"), F.sum("confidence").alias("evidence"))
@@ -160,19 +175,39 @@ def _discover(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataF
             .where(F.col("score") >= bootstrap.min_confidence)
             .select("pattern", "kind", "score")
         )
-        any_is_right = 1 - F.exp(F.sum(F.log1p(-F.col("score"))))
-        discovered = materialize(
-            attach(edges.where("unknown"), materialize(trusted), ["pattern"], "inner")
-            .groupBy("instance", "kind")
-            .agg(F.round(_DECAY * any_is_right, 6).alias("confidence"))
-            .groupBy("instance")
-            .agg(F.max(F.struct("confidence", "kind")).alias("best"))
-            .select("instance", "best.kind", "best.confidence")
-        )
+        extracted = attach(edges.where("unknown"), trusted, ["pattern"], "inner")
+        discovered = materialize(_likeliest_kind(extracted, "instance"))
         before, count = count, discovered.count()
         if count == before:
             break
-    return discovered
+    return discovered, trusted
+
+
+def _likeliest_kind(extracted: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the ``kind`` that its patterns' scores speak for most, and their ``confidence``."""
+    any_is_right = 1 - F.exp(F.sum(F.log1p(-F.col("score"))))
+    return (
+        extracted.groupBy(*keys, "kind")
+        .agg(F.round(_DECAY * any_is_right, 6).alias("confidence"))
+        .groupBy(*keys)
+        .agg(F.max(F.struct("confidence", "kind")).alias("best"))
+        .select(*keys, "best.kind", "best.confidence")
+    )
+
+
+def _fill_slots(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The spans of all but plain words and seeds that stand in the slot of a trusted pattern."""
+    candidates = find_mentions(docs, loose=True).where(F.col("kind") == UNKNOWN)
+    slots = _with_patterns(candidates, *_PLACE).select(*_PLACE, "pattern")
+    return _likeliest_kind(attach(slots, trusted, ["pattern"], "inner"), *_PLACE)
+
+
+def _outermost(spans: DataFrame) -> DataFrame:
+    """The spans that lie inside no other; of equal ones, the most confident."""
+    order = "start", F.desc("end"), F.desc("confidence"), F.desc("kind")
+    earlier = Window.partitionBy(*KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.zeroifnull(F.max("end").over(earlier))
+    return spans.withColumn("outer", F.col("end") > reached).where(F.col("outer")).drop("outer")
 
 
 def _redacted(text: str, cuts: str) -> Column:

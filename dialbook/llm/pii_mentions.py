@@ -27,29 +27,40 @@ _UNKNOWN_PATTERN = (
 )
 _MIN_UNKNOWN_LENGTH = 6
 
+# Anything but a plain word: numbers of any length, handles, and local or spelled-out addresses.
+_SPELLED = r" ?[(\[{](?i:at|dot)[)\]}] ?"
+_LETTERS = r"\p{IsLatin}\p{IsGreek}\p{IsCyrillic}\p{M}"
+_PART = rf"[\w{_LETTERS}]"
+_LOOSE_PATTERN = (
+    rf"(?<![\w{_LETTERS}.@+/-])"
+    rf"(?=[{_LETTERS}+/-]*+(?:[0-9_]|(?:[@.]|{_SPELLED}){_PART}))"
+    rf"[@+]?{_PART}++(?:(?:[.@+/-]|{_SPELLED}|(?<=[0-9]) (?=[0-9])){_PART}++)*+"
+)
+
 _CONTEXT_CHARS = 64
 _BETWEEN_WORDS = r"[^\p{L}\p{N}\n]{1,4}"
 
 
-def find_mentions(docs: DataFrame) -> DataFrame:
+def find_mentions(docs: DataFrame, loose: bool = False) -> DataFrame:
     """Each document's seed entities, and the ``unknown`` identifiers that overlap none of them.
 
     A mention has a ``kind``, a ``value``, a ``start`` and an exclusive ``end`` in code points, and
     up to two lower-case words of the same line ``before`` and ``after`` it, nearest first. Rows
     equal in id and text share their mentions, and ``copies`` says how many they are.
+    With ``loose``, short numbers and shapes without a digit are unknown identifiers too.
     """
-    patterns = {**SEED_PATTERNS, UNKNOWN: _UNKNOWN_PATTERN}
+    patterns = {**SEED_PATTERNS, UNKNOWN: _LOOSE_PATTERN if loose else _UNKNOWN_PATTERN}
     found = F.concat(*(_matches(kind, pattern) for kind, pattern in patterns.items()))
     matches = (
         texts_of(docs)
-        .where(F.col("text").rlike("[0-9@]"))
+        .where(F.col("text").rlike(r"[0-9@_(\[{]|\.\S" if loose else "[0-9@]"))
         .select(*KEY, F.inline(found))
         .groupBy(*KEY, "kind", "number", "value", "step", "before", "after")
         .agg(F.count("*").alias("copies"))
         .repartition(*KEY)
         .withColumn("end", F.sum("step").over(Window.partitionBy(*KEY, "kind").orderBy("number")))
         .withColumn("start", F.col("end") - F.length("value"))
-        .where(_is_valid(F.col("kind"), F.col("value")))
+        .where(_is_valid(F.col("kind"), F.col("value"), loose))
     )
     return _clear_of_seeds(matches).select(
         *KEY,
@@ -84,7 +95,7 @@ def _matches(kind: str, pattern: str) -> Column:
     return F.flatten(F.transform(F.array(gaps), describe))
 
 
-def _is_valid(kind: Column, value: Column) -> Column:
+def _is_valid(kind: Column, value: Column, loose: bool) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     parts_fit = F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255)
     is_card = F.when(F.length(digits).between(12, 19), _luhn_sum(digits) % 10 == 0)
@@ -92,7 +103,7 @@ def _is_valid(kind: Column, value: Column) -> Column:
         F.when(kind == "ip", parts_fit)
         .when(kind == "card", is_card)
         .when(kind == "phone", F.length(digits).between(9, 15))
-        .when(kind == UNKNOWN, F.length(value) >= _MIN_UNKNOWN_LENGTH)
+        .when(kind == UNKNOWN, loose or F.length(value) >= _MIN_UNKNOWN_LENGTH)
         .otherwise(True)
     )
 

@@ -100,6 +100,18 @@ def test_a_seed_line_in_a_third_of_the_documents_hides_nothing(spark, whole_rows
     assert _discovered(spark, rows) == bag(("phone_like", number) for number in local)
 
 
+def test_trusted_patterns_find_handles_and_short_numbers(spark):
+    prose, numbers = Prose(), ["54321", "42", "555-0100"]
+    names = ["jane@intranet", "@jane_doe", "jane(at)example.org", "jane99 [at] intranet", "josé.p"]
+    lines = [f"mail me user{n}@example.org" for n in range(12)]
+    lines += [f"ring +1 202 555 01{n:02}" for n in range(12)]
+    lines += [f"mail me {name}." for name in names] + [f"ring {number}" for number in numbers]
+    lines += ["mail me tomorrow.", "ring follow-up", "page 42", "a-" * 100_000 + " _"]
+    rows = [(n, f"{prose.text(20)}\n{line}\n{prose.text(20)}") for n, line in enumerate(lines)]
+    expected = [("email_like", name) for name in names] + [("phone_like", n) for n in numbers]
+    assert _discovered(spark, rows) == bag(expected)
+
+
 def test_redaction_and_texts_that_would_stall_a_plain_pattern(spark):
     runs = " ".join(["a" * 300_000, "1" * 300_000, "x", "1-" * 100_000, "q@" + "b" * 100_000])
     changed = {
