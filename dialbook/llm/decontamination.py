@@ -2,13 +2,15 @@
 
 Every passage of the corpus is compared with every passage of a bounded block of the benchmark, by
 cosine in a latent space. The few that are near are then checked word by word: by the longest common
-subsequence with the whole item, and by whether the item's answer is there.
+subsequence with the whole item, and by whether the item's answer is there. A short quotation
+need not bring its passage near, so runs of words are also looked up exactly.
 
 Only the benchmark's own words are told apart, since no other can add to a match. The corpus is
 rewritten once as numbers of those words, and all later scans read that; no text is shuffled.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -27,9 +29,9 @@ from dialbook.llm.latent import (
     cut_passages,
     fit_latent_space,
 )
-from dialbook.llm.ragged import from_binary, to_binary
+from dialbook.llm.ragged import from_binary, offsets_of, to_binary
 from dialbook.llm.tasks import PerWorker, map_slices
-from dialbook.llm.words import Words, common_subsequence, plain_words
+from dialbook.llm.words import Words, common_subsequence, gram_hashes, plain_words
 from dialbook.scratch import materialize, scratch_scope
 
 # The kinds of match, weakest first.
@@ -58,14 +60,19 @@ class Criteria:
     an ``answer`` with the item's answer and ``min_share_with_answer``, or an ``excerpt`` of
     ``excerpt_words`` in a row. An item of under ``min_words`` only matches verbatim. An item with
     no stated answer is read as a completion task, whose answer is its last ``answer_words``.
+
+    An excerpt of under ``long_excerpt_words`` could be a stock phrase, so its words must have on
+    average ``min_excerpt_weight`` of the mean IDF weight of the item's words.
     """
 
     min_share: float = 0.6
     min_share_with_answer: float = 0.45
-    excerpt_words: int = 20
+    excerpt_words: int = 13
     min_words: int = 8
     answer_words: int = 5
     retrieval_margin: float = 0.1
+    long_excerpt_words: int = 20
+    min_excerpt_weight: float = 0.5
 
     @property
     def least_share(self) -> float:
@@ -130,27 +137,36 @@ class _Matcher:
         self._items, self._space, self._criteria = items, space, criteria
         self._queries = space.fold_in(items.passages.terms)
         self._lengths = np.maximum(np.linalg.norm(self._queries, axis=1), 1e-9)
+        self._runs = _index_runs(items, criteria.excerpt_words)
+        self._run_hashes = pa.array(list(self._runs), pa.uint64())
 
     def __call__(self, batch: pa.RecordBatch) -> dict:
         terms, offsets = from_binary(batch["terms"], TERM_TYPE)
-        texts, best = np.split(terms, offsets[1:-1]), {}
-        for (doc, item, _), (start, end, cosine) in self._regions(terms, offsets).items():
+        texts = np.split(terms, offsets[1:-1])
+        best = self._matches(texts, self._candidates(terms, offsets))
+        best |= self._matches(texts, self._quotations(terms, offsets, set(best)))
+        return {
+            **keys_of(batch, np.array([doc for doc, _ in best], np.int64)),
+            "item_id": [self._items.ids[item] for _, item in best],
+            **{name: [row[i] for _, row in best.values()] for i, name in enumerate(_FINDING)},
+        }
+
+    def _matches(self, texts: list[np.ndarray], candidates: Iterator[tuple]) -> dict[tuple, tuple]:
+        """The strength and the evidence of the best match, per text and item."""
+        best = {}
+        for (doc, item, _), (start, end, cosine) in self._regions(candidates).items():
             start, end = max(start, 0), min(end, len(texts[doc]))
             if checked := self._check(item, texts[doc][start:end]):
                 kind, share, has_answer = checked
                 strength = KINDS.index(kind), share, cosine
                 if (doc, item) not in best or strength > best[doc, item][0]:
                     best[doc, item] = strength, (kind, share, cosine, has_answer, start, end)
-        return {
-            **keys_of(batch, np.array([doc for doc, _ in best], np.int64)),
-            "item_id": [self._items.ids[item] for _, item in best],
-            **{name: [row[i] for _, row in best.values()] for i, name in enumerate(_FINDING)},
-        }
+        return best
 
-    def _regions(self, terms: np.ndarray, offsets: np.ndarray) -> dict[tuple, tuple]:
+    def _regions(self, candidates: Iterator[tuple]) -> dict[tuple, tuple]:
         """The words to check and the best cosine, per text, item and rough start of the item."""
         queries, regions = self._items.passages, {}
-        for doc, place, query, cosine in self._candidates(terms, offsets):
+        for doc, place, query, cosine in candidates:
             item, before = int(queries.text[query]), int(queries.start[query])
             size = max(len(self._items.texts[item]), _ITEM_PASSAGE_WORDS)
             # Room for the rest of the item, even if it was rewritten half as long again.
@@ -176,6 +192,22 @@ class _Matcher:
             found = passages.text[first + rows], passages.start[first + rows], queries, cosines
             yield from zip(*(column.tolist() for column in found))
 
+    def _quotations(self, terms: np.ndarray, offsets: np.ndarray, matched: set) -> Iterator[tuple]:
+        """A candidate wherever a text shares an excerpt with an item that it has not matched."""
+        hashes, bounds = gram_hashes(terms, np.diff(offsets), self._criteria.excerpt_words)
+        hits = np.flatnonzero(pc.is_in(pa.array(hashes), self._run_hashes))
+        docs, seen = np.searchsorted(bounds, hits, "right") - 1, set()
+        found = docs, hits - bounds[docs], hashes[hits]
+        for doc, at, run in zip(*(column.tolist() for column in found)):
+            for item, query, lead in self._runs[run]:
+                place = max(at - lead, 0)
+                if (doc, item) not in matched and (doc, place, query) not in seen:
+                    seen.add((doc, place, query))
+                    words = terms[offsets[doc] + place : offsets[doc + 1]][:PASSAGE_WORDS]
+                    vector = self._space.term_vectors[np.unique(words)].sum(axis=0)
+                    length = max(np.linalg.norm(vector), 1e-9) * self._lengths[query]
+                    yield doc, place, query, min(float(vector @ self._queries[query] / length), 1.0)
+
     def _check(self, item: int, region: np.ndarray) -> tuple[str, float, bool] | None:
         """The kind of match, the share of the item found in order, and whether its answer is."""
         criteria, text, answer = self._criteria, self._items.texts[item], self._items.answers[item]
@@ -198,10 +230,29 @@ class _Matcher:
             return "paraphrase", share, has_answer
         if has_answer and weakest >= criteria.min_share_with_answer:
             return "answer", share, has_answer
-        if may_quote and _share_a_run(text, region, criteria.excerpt_words):
+        if may_quote and self._quotes(text, region, weights):
             return "excerpt", share, has_answer
         return None
 
+    def _quotes(self, text: np.ndarray, region: np.ndarray, weights: np.ndarray) -> bool:
+        """Whether the region has a run of the item that is too weighty or too long for chance."""
+        criteria, length = self._criteria, self._criteria.excerpt_words
+        bar = criteria.min_excerpt_weight * weights.mean()
+        if any(weights[at : at + length].mean() >= bar for at in _runs_in(text, region, length)):
+            return True
+        return bool(_runs_in(text, region, max(length, criteria.long_excerpt_words)))
+
+
+def _index_runs(items: _Items, length: int) -> dict[int, list[tuple[int, int, int]]]:
+    """By the hash of ``length`` terms in a row: each item and passage, and the place in that."""
+    firsts = offsets_of(np.bincount(items.passages.text, minlength=len(items.texts))).tolist()
+    starts, index = items.passages.start.tolist(), defaultdict(list)
+    for item, text in enumerate(items.texts):
+        for at, run in enumerate(gram_hashes(text, np.array([len(text)]), length)[0].tolist()):
+            query = min(firsts[item] + at // _STRIDE, firsts[item + 1] - 1)
+            index[run].append((item, query, at - starts[query]))
+    return dict(index)
+
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[_Items]:
     answer = text_of("answer") if "answer" in benchmark.columns else F.lit("")
@@ -241,11 +292,12 @@ def _contains(found: np.ndarray, wanted: np.ndarray) -> bool:
     return at >= 0
 
 
-def _share_a_run(wanted: np.ndarray, found: np.ndarray, length: int) -> bool:
-    """Whether both hold the same ``length`` terms in a row."""
+def _runs_in(wanted: np.ndarray, found: np.ndarray, length: int) -> list[int]:
+    """Where ``wanted`` starts ``length`` terms in a row that ``found`` holds too."""
 
     def runs(terms: np.ndarray) -> Iterator[bytes]:
         data, size = terms.tobytes(), length * terms.itemsize
         return (data[at : at + size] for at in range(0, len(data) - size + 1, terms.itemsize))
 
-    return not set(runs(wanted)).isdisjoint(runs(found))
+    held = set(runs(found))
+    return [at for at, run in enumerate(runs(wanted)) if run in held]

@@ -9,6 +9,9 @@ from tests.llm.corpus import ODD_TEXTS, Prose, documents
 
 _ITEMS = "item_id bigint, text string, answer string, kind string"
 
+# Words ahead of an excerpt, so that it starts at each place between two passages' starts.
+_LEADS = range(16, 32)
+
 
 def test_every_copied_item_of_the_sample_and_nothing_else(spark, sample):
     items = stored_rows(sample, "benchmark")
@@ -68,6 +71,30 @@ def test_a_leak_that_a_third_of_the_corpus_repeats(spark):
     assert bag(found.select("doc_id", "item_id")) == bag((n, 0) for n in range(0, 900, 3))
 
 
+def test_excerpts_and_half_items_are_found_at_every_alignment(spark):
+    prose = Prose()
+    items = [prose.words(45) for _ in range(200)]
+    cuts = [(size, at, lead) for size in (13, 19, 22) for at in range(46 - size) for lead in _LEADS]
+    rows = [
+        (n, f"{'pad0 ' * lead} {' '.join(items[n % 200][at : at + size])} pad0 {prose.text(40)}")
+        for n, (size, at, lead) in enumerate(cuts)
+    ]
+    clean = [(-n, prose.text(100)) for n in range(1, 300)]
+    benchmark = frame(spark, _ITEMS, [(n, " ".join(words)) for n, words in enumerate(items)])
+    found = find_contamination(documents(spark, rows + clean), benchmark)
+    assert found.count() == len(rows)
+    assert bag(found.select("doc_id", "item_id")) == bag((n, n % 200) for n, _ in rows)
+
+
+def test_a_stock_phrase_is_no_excerpt(spark):
+    stock = " ".join(f"stock{n}" for n in range(14))
+    own = [f"rare{n}" for n in range(40)]
+    rows = [(0, " ".join(own[5:18])), *((n, f"{stock} other") for n in range(1, 200))]
+    benchmark = frame(spark, _ITEMS, [(1, f"{stock} {' '.join(own)}")])
+    found = find_contamination(documents(spark, rows), benchmark)
+    assert bag(found.select("doc_id", "kind")) == bag([(0, "excerpt")])
+
+
 def test_a_very_long_item_is_checked_whole(spark):
     prose = Prose()
     item = prose.text(5000)
