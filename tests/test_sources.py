@@ -50,6 +50,17 @@ def test_a_large_file_keeps_its_cells_and_order_without_a_shuffle(spark, tmp_pat
     assert breaks or len(file.records.inputFiles()) > 5
 
 
+def test_a_lone_file_with_line_breaks_is_checked_and_written_by_many_tasks(spark, tmp_path):
+    # Made-up records, of which the last has a cell too many.
+    lines = ["a,b", *(f'{n},"x\ny"' for n in range(3000)), "1,2,3,4"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        file = read_csv(spark, str(tmp_path / "a.csv"))
+    assert cells(file) == bag((n + 2, str(n), "x\ny") for n in range(3000))
+    assert bag(file.malformed.select("row_id", "reason")) == bag([(3002, "too_many_cells")])
+    assert len(file.records.inputFiles()) > 5
+
+
 # Made-up damaged lines.
 @pytest.mark.parametrize(
     ("lines", "sound", "malformed"),
