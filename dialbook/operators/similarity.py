@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.operators.joins import attach, link_groups
-from dialbook.operators.sizing import measured, spread
+from dialbook.operators.sizing import measured, shuffle_partitions, spread
 from dialbook.scratch import materialize, scratch_scope
 
+_BITS_PER_TOKEN = 6
+_MEMBERS_PER_TASK = 1_000_000
+_MEMBERS_PER_PART = 1_000
+_SAMPLED_PER_PART = 10
+
 
 def similar_pairs(
     items: DataFrame, threshold: float, recall: float = 0.98, band_width: int = 6
@@ -27,13 +32,16 @@ def similar_pairs(
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie strictly between 0 and 1")
     items = items.select("id", "block", F.sort_array("tokens").alias("tokens"))
+    items = items.dropna(subset=["id", "block"])
     bands = math.ceil(math.log(1 - recall) / math.log1p(-(threshold**band_width)))
-    sets = items.groupBy("block", "tokens").agg(F.min("id").alias("set"), F.count("*").alias("n"))
+    sets = items.groupBy("block", "tokens").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     with scratch_scope(items.sparkSession) as keep:
-        sets = materialize(sets)
+        sets = materialize(sets.withColumn("set", F.monotonically_increasing_id()))
+        copied = measured(sets.where("n > 1").select("block", "tokens", "set"))
         matches = _verified(_candidates(sets, threshold, bands, band_width), sets, threshold)
-        matches = keep(matches.union(sets.where("n > 1").select("set", "set", F.lit(1.0))))
-        members = keep(attach(items, sets, ["block", "tokens"], "inner").select("set", "id"))
+        matches = keep(matches.union(copied.select("set", "set", F.lit(1.0))))
+        copies = attach(items, copied, ["block", "tokens"], "inner")
+        members = keep(copies.select("set", "id").union(sets.where("n = 1").select("set", "id")))
     for side in "ab":
         matches = link_groups(matches, members.toDF(f"set_{side}", side), [f"set_{side}"])
     return matches.where("set_a <> set_b OR a < b").selectExpr(
@@ -42,33 +50,59 @@ def similar_pairs(
 
 
 def _candidates(sets: DataFrame, threshold: float, bands: int, band_width: int) -> DataFrame:
-    """The pairs of sets that agree on a whole band and are near enough in size, each once."""
+    """The pairs of sets that agree on a whole band and may reach the threshold, each once.
+
+    Chance agreements grow with the square of a block, so they must not leave the join. Each set
+    brings a bitmap in which every token flips one bit. Two sets differ in at least as many tokens
+    as their bitmaps do in bits, which bounds their similarity from above (Sandes et al. 2017).
+    """
+    count, mean_size = sets.agg(F.count("*"), F.avg(F.size("tokens"))).first()
+    words = [f"bits{n}" for n in range(math.ceil((mean_size or 1) * _BITS_PER_TOKEN / 64))]
     hashes = F.transform("tokens", lambda token: F.xxhash64("block", token))
-    keys = _band_keys(hashes, bands, band_width).alias("keys")
-    signed = materialize(spread(sets).select("set", F.size("tokens").alias("size"), keys))
-    buckets = signed.select("set", "size", F.explode("keys").alias("bucket"))
-    # Nearly all buckets hold a single set, and need not go through the join.
-    shared = measured(buckets.groupBy("bucket").count().where("count > 1"))
-    sharing = materialize(
-        attach(buckets, shared, ["bucket"], "semi")
-        .groupBy("set", "size")
-        .agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
-    )
-    members = sharing.select("*", F.posexplode("buckets")).select(
-        "set", "size", F.slice("buckets", 1, F.col("pos")), "col"
-    )
-    left, right = (members.toDF(f"set_{s}", f"size_{s}", f"earlier_{s}", "bucket") for s in "ab")
-    size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
-    # A pair leaves the join only in the first bucket that it shares.
+    keys, bitmap = _band_keys(hashes, bands, band_width), _bitmap(hashes, len(words))
+    bits = (bitmap[n].alias(word) for n, word in enumerate(words))
+    signed = spread(sets).select("set", F.size("tokens").alias("size"), *bits, keys.alias("keys"))
+    members = materialize(signed).withColumn("bucket", F.explode("keys")).drop("keys")
+    tasks = max(shuffle_partitions(sets.sparkSession), count * bands // _MEMBERS_PER_TASK)
+    tiles = _tiled(members).repartition(tasks, "tile")
+    left, right = (tiles.toDF(*(f"{name}_{side}" for name in tiles.columns)) for side in "ab")
+
+    sizes = F.col("size_a") + F.col("size_b")
+    differing = sum(F.expr(f"bit_count({word}_a ^ {word}_b)") for word in words)
+    # Size estimates do not count the bands, so the hint rules out a broadcast.
     return (
-        link_groups(left, right, ["bucket"])
-        .where((F.col("set_a") < F.col("set_b")) & (size_ratio >= threshold))
-        .where(~F.arrays_overlap("earlier_a", "earlier_b"))
+        left.join(right.hint("merge"), F.col("tile_a") == F.col("tile_b"))
+        .where("set_a < set_b AND side_a + side_b = 0")
+        .where((sizes - differing) / (sizes + differing) >= threshold)
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
         .select("set_a", "set_b")
+        .distinct()
+    )
+
+
+def _tiled(members: DataFrame) -> DataFrame:
+    """Cut crowded buckets into parts, and give each part and each pair of parts a ``tile``.
+
+    Any two members of a bucket meet in exactly one tile where their values of ``side`` sum to 0.
+    Both sides of a join can thus read the same shuffle, and only crowds are copied.
+    """
+    sample = members.select("bucket").sample(_SAMPLED_PER_PART / _MEMBERS_PER_PART, seed=0)
+    sized = sample.groupBy("bucket").agg(F.ceil(F.count("*") / _SAMPLED_PER_PART).alias("parts"))
+    parts = F.coalesce("parts", F.lit(1))
+    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    return (
+        attach(members, materialize(sized.where("parts > 1")), ["bucket"])
+        .withColumn("own", F.pmod(F.xxhash64("set"), parts))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumns({"tile": tile, "side": F.expr("int(sign(own - other))")})
+        .drop("bucket", "parts", "own", "other")
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    pairs = materialize(pairs)
+    paired = pairs.select(F.explode(F.array("set_a", "set_b")).alias("set")).distinct()
+    sets = materialize(attach(sets.select("set", "tokens"), measured(paired), ["set"], "semi"))
     for side in "ab":
         tokens = sets.selectExpr(f"set AS set_{side}", f"tokens AS tokens_{side}")
         pairs = attach(pairs, tokens, [f"set_{side}"], "inner")
@@ -84,11 +118,30 @@ def _band_keys(hashes: Column, bands: int, band_width: int) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def sign(sets: pa.Array) -> pa.Array:
-        values = sets.flatten().to_numpy().view("u8")
-        starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+        values, starts = _flattened(sets)
         keys = np.zeros((len(sets), bands), "u8")
         for (band, _), multiplier in np.ndenumerate(multipliers):
             keys[:, band] += np.minimum.reduceat(values * multiplier, starts)
         return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * bands, keys.view("i8").ravel())
 
     return sign(hashes)
+
+
+def _bitmap(hashes: Column, words: int) -> Column:
+    """So many 64-bit words, in which each hash has flipped one bit."""
+
+    @F.arrow_udf("array<bigint>")
+    def flip(sets: pa.Array) -> pa.Array:
+        values, starts = _flattened(sets)
+        places, bits = values // 64 % words, np.uint64(1) << values % 64
+        flipped = [np.bitwise_xor.reduceat(bits * (places == n), starts) for n in range(words)]
+        bitmaps = np.column_stack(flipped).view("i8")
+        return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * words, bitmaps.ravel())
+
+    return flip(hashes)
+
+
+def _flattened(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All the sets' hashes in a row, and where each set starts."""
+    starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+    return sets.flatten().to_numpy().view("u8"), starts

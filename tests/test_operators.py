@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dialbook.operators import linkage, mutations, reshape
+from dialbook.operators import linkage, mutations, reshape, similarity
 from dialbook.operators.components import connected_components
 from dialbook.operators.dedup import keep_first, keep_last
 from dialbook.operators.filters import split_rejects
@@ -168,6 +168,36 @@ def test_a_crowd_of_equal_sets_gives_each_pair_once(spark):
     assert bag(similar_pairs(items, 0.7)) == bag(expected)
 
 
+def test_sets_that_agree_on_a_band_by_chance_are_not_shuffled_as_pairs(spark, monkeypatch):
+    checked, verified = [], similarity._verified
+
+    def counting(pairs, *others):
+        checked.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(similarity, "_verified", counting)
+    # Any two sets share 10 of their 18 tokens, but the last ten are the first ten with one more.
+    own = "sequence(id % 1000 * 10 + 10, id % 1000 * 10 + 17 + id div 1000)"
+    tokens = f"concat(sequence(0L, 9L), {own}) AS tokens"
+    found = similar_pairs(spark.range(1010).selectExpr("id", "0 AS block", tokens), 0.7)
+    assert bag(found) == bag((n, n + 1000, 18 / 19) for n in range(10))
+    assert 10 <= sum(checked) < 100
+
+
+def test_crowded_buckets_are_tiled_without_losing_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_MEMBERS_PER_PART", 20)
+    tokens = "array_append(sequence(-40L, -1L), id) AS tokens"
+    items = spark.range(150).selectExpr("id", "0 AS block", tokens)
+    expected = [(a, b, 40 / 42) for a, b in combinations(range(150), 2)]
+    assert bag(similar_pairs(items, 0.7)) == bag(expected)
+
+    tiles = similarity._tiled(items.selectExpr("id AS set", "0L AS bucket"))
+    met = tiles.alias("a").join(tiles.alias("b"), "tile").where("a.side + b.side = 0")
+    pairs = met.where("a.set < b.set").selectExpr("a.set AS a", "b.set AS b")
+    assert bag(pairs) == bag(combinations(range(150), 2))
+    assert max(bag(tiles.select("tile")).values()) < 75
+
+
 def test_linkage_counts_agreement_patterns_as_comparing_all_pairs_would(spark):
     rng, fields = random.Random(0), ["a", "b", "c"]
     sought, known = (
