@@ -1,5 +1,6 @@
 """Choices that depend on how large a DataFrame is."""
 
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from dialbook.scratch import materialize
 
 _ROW_GROUP_BYTES = 128 << 20
 _WORTH_A_TASK_BYTES = 128 << 10
+_FILLS_A_TASK_BYTES = 16 << 20
 _DWARFING_RATIO = 20
 
 
@@ -51,11 +53,16 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
 
     A Parquet row group is read by one task. Inputs with enough row groups are not shuffled. A
     stream has no size of its own, so it is ``sized_like`` the files that it is about to read.
+
+    Rows take several times more room in a shuffle than in Parquet. So as the input grows, each
+    core gets more tasks rather than a larger one.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows if sized_like is None else sized_like)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    if tasks <= 1 or size >= cores * _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(tasks * math.ceil(size / (tasks * _FILLS_A_TASK_BYTES)))
 
 
 def _input_bytes(rows: DataFrame) -> int:

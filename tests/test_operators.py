@@ -15,6 +15,7 @@ from dialbook.operators.filters import split_rejects
 from dialbook.operators.joins import attach, link_groups, lookup
 from dialbook.operators.ordering import SplitWindow, number_rows
 from dialbook.operators.similarity import similar_pairs
+from dialbook.operators.sizing import spread
 from dialbook.scratch import materialize
 from tests.helpers import bag, frame, largest_task_share, records, session_settings
 
@@ -150,6 +151,14 @@ def test_keys_start_at_one_in_an_empty_table(spark):
     assert bag(keyed) == bag([(10, 1), (30, 2)])
 
 
+@pytest.mark.parametrize("megabytes_per_core", [10, 100])
+def test_spread_gives_a_larger_input_more_tasks_not_larger_ones(spark, megabytes_per_core):
+    megabytes = megabytes_per_core * spark.sparkContext.defaultParallelism
+    eight_bytes_a_row = spark.range((megabytes << 20) // 8)
+    rows = spread(spark.range(100_000, numPartitions=1), sized_like=eight_bytes_a_row)
+    assert largest_task_share(rows) * megabytes <= 16
+
+
 def test_components_follow_long_chains_across_batches(spark, without_broadcasts):
     rng = random.Random(0)
     nodes = rng.sample(range(10**6), 700)
