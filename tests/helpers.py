@@ -94,6 +94,18 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(rows):
+    """The same rows, and a counter of how many of them have been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), reads
+
+
 def file_rows(*rows):
     """Campaign rows from pairs of file and cells, numbered from 1."""
     envelope = {"id_campania": 1, "received_at": NOON}

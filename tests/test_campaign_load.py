@@ -8,10 +8,22 @@ from pyspark.sql import functions as F
 
 from dialbook import jobs, scratch, tables
 from dialbook.plans.campaigns import sql
+from dialbook.plans.campaigns.dates import COMMON_DATE_LAYOUTS, best_layouts, layout_fits
 from dialbook.plans.campaigns.loader import CampaignLoad, LoadError, Stage
+from dialbook.plans.campaigns.screening import Screening
 from dialbook.sources.warehouse import Warehouse
 from tests.brute_force import edit_distance, value
-from tests.helpers import HEADER, bag, file_rows, run_sql, stored_rows, write_tables
+from tests.helpers import (
+    HEADER,
+    SCHEMAS,
+    bag,
+    counting_reads,
+    file_rows,
+    frame,
+    run_sql,
+    stored_rows,
+    write_tables,
+)
 
 FINAL_TABLES = {
     tables.CONTACTS: sql.CONTACTS_AFTER_LOAD,
@@ -80,6 +92,40 @@ def test_a_load_reads_its_rows_once_and_leaves_no_scratch_table(
     assert not list((tmp_path / "shared").iterdir())
 
 
+def odd_rows():
+    """Made-up rows with null keys and cells, a refused file, and one row that comes twice."""
+    rows = file_rows(
+        (1, {"id_empresario": "A", "fecha_alta": "7/5/2024", "nota": "x"}),
+        (1, {"fecha_alta": "13/5/2024"}),
+        (2, {"id_empresario": "B"}),
+        (2, {"descuento": "half"}),
+        (None, {"id_empresario": "C", "fecha_alta": "5.7.2024"}),
+    )
+    return [*rows, rows[0]]
+
+
+def test_one_scan_serves_the_fingerprint_the_discounts_and_the_layouts(spark, empty, destination):
+    rows, reads = counting_reads(frame(spark, SCHEMAS[tables.CAMPAIGN_ROWS], odd_rows()))
+    warehouse = Warehouse(spark, empty, destination)
+    load = CampaignLoad(warehouse, rows, "july", date_layouts=COMMON_DATE_LAYOUTS)
+    contacts = load.run([Stage.CONTACTS]).written(Stage.CONTACTS)
+    dates = contacts.select("id_empresario", "fecha_alta")
+    assert bag(dates) == bag([("A", datetime(2024, 5, 7)), ("C", None)])
+    assert reads.value == 2 * len(odd_rows())
+    load.run([Stage.CONTACTS])
+    assert reads.value == 3 * len(odd_rows())
+
+
+@pytest.mark.parametrize("cells, recorded", [(odd_rows(), "6_4257596309896962819"), ([], "0_0")])
+def test_file_summaries_change_no_verdict_and_no_recorded_fingerprint(spark, cells, recorded):
+    rows, layouts = frame(spark, SCHEMAS[tables.CAMPAIGN_ROWS], cells), COMMON_DATE_LAYOUTS
+    plain, summarized = Screening(rows), Screening(rows).summarized(layout_fits(layouts))
+    assert summarized.fingerprint() == plain.fingerprint() == recorded
+    assert bag(summarized.loaded.drop("attributes")) == bag(plain.loaded.drop("attributes"))
+    assert bag(summarized.rejected) == bag(plain.rejected)
+    assert bag(best_layouts(rows, layouts, summarized.files)) == bag(best_layouts(rows, layouts))
+
+
 def test_a_load_removes_no_stored_pair(spark, tmp_path, destination):
     source = write_tables(tmp_path, campanias_paises=[(1, 1), (1, 1)])
     assert bag(jobs.load_campaign_countries(spark, source, destination)) == bag([(1, 1)])
