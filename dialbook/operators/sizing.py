resume_campaign_load: read Parquet input where it lies

Symptom: Every sitting with several tables to write shuffled all its input and wrote it to a scratch table, even when the input was a fixed list of small Parquet files already.
Evidence: On 1 million input rows the two copies took 384 of 649 MB shuffled, 150 of 235 MB written and 33 of 117 s of raw task CPU.
Fix: Parquet read by path is used as it is when its files are as small as the copy's tasks, or when it is too large to be dealt out. Computed rows, catalog tables, other formats and a few large files are still copied. Input files must stay unchanged during a run; files added meanwhile are not loaded.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1511 -> 989 s, shuffle 6.69 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 3.49 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4299 -> 3435 s, shuffle 15.55 -> 15.54 GB, spill 0.55 -> 0.54 GB, read 33.89 -> 20.93 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1308 -> 952 s, shuffle 6.23 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.37 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 247 -> 247 MB.

@@ -2,6 +2,8 @@
 
 import math
 import re
+from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,7 +50,14 @@ def cheap_to_reread(rows: DataFrame) -> DataFrame:
     return materialize(rows) if re.search("Exchange (hash|range)partitioning", plan) else rows
 
 
-def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+def in_parquet(rows: DataFrame) -> DataFrame:
+    """The same rows, written out first unless they come straight from a fixed list of files."""
+    return rows if _parquet_listings(rows) else materialize(rows)
+
+
+def spread(
+    rows: DataFrame, sized_like: DataFrame | None = None, *, keep_files: bool = False
+) -> DataFrame:
     """Deal a small input out to the cores ahead of costly per-row work.
 
     A Parquet row group is read by one task. Inputs with enough row groups are not shuffled. A
@@ -56,16 +65,50 @@ def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
 
     Rows take several times more room in a shuffle than in Parquet. So as the input grows, each
     core gets more tasks rather than a larger one.
+
+    With ``keep_files``, Parquet files that are already as small as those tasks are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows if sized_like is None else sized_like)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     if tasks <= 1 or size >= cores * _ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(tasks * math.ceil(size / (tasks * _FILLS_A_TASK_BYTES)))
+    tasks *= math.ceil(size / (tasks * _FILLS_A_TASK_BYTES))
+    largest = _largest_file_bytes(rows) if keep_files else None
+    return rows if largest and math.ceil(size / largest) >= tasks else rows.repartition(tasks)
 
 
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the rows' inputs. Unlike their estimate, it is not inflated by joins."""
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+
+
+def _largest_file_bytes(rows: DataFrame) -> int | None:
+    files = (file for listing in _parquet_listings(rows) for file in _items(listing.allFiles()))
+    return max((file.getLen() for file in files), default=None)
+
+
+def _parquet_listings(rows: DataFrame) -> list[Any]:
+    """Spark's lists of the files read, or none if the plan does more than read and union them."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    scans = list(_items(plan.children())) if plan.nodeName() == "Union" else [plan]
+    if not all(map(_reads_fixed_files, scans)):
+        return []
+    return [scan.relation().location() for scan in scans]
+
+
+def _reads_fixed_files(plan: Any) -> bool:
+    """Parquet read by path is listed once, while a table's files may differ from job to job."""
+    return (
+        plan.nodeName() == "LogicalRelation"
+        and plan.catalogTable().isEmpty()
+        and plan.relation().toString() == "parquet"
+        and plan.relation().location().getClass().getSimpleName() == "InMemoryFileIndex"
+    )
+
+
+def _items(scala_sequence: Any) -> Iterator[Any]:
+    items = scala_sequence.iterator()
+    while items.hasNext():
+        yield items.next()

@@ -3,6 +3,7 @@ from datetime import datetime
 from pathlib import Path
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tests.brute_force import edit_distance, value
 from tests.helpers import (
     HEADER,
     SCHEMAS,
+    arrow_table,
     bag,
     counting_reads,
     file_rows,
@@ -126,6 +128,30 @@ def test_file_summaries_change_no_verdict_and_no_recorded_fingerprint(spark, cel
     assert bag(best_layouts(rows, layouts, summarized.files)) == bag(best_layouts(rows, layouts))
 
 
+def test_parquet_rows_are_loaded_in_place_and_without_a_late_file(
+    spark, empty, tmp_path, destination
+):
+    def deliver(name, rows):
+        pq.write_table(arrow_table(SCHEMAS[tables.CAMPAIGN_ROWS], rows), landing / name)
+
+    class Watched(Warehouse):
+        def append(self, table, rows, label=None):
+            files_read[table] = {Path(file).name for file in rows.inputFiles()}
+            deliver("late.parquet", file_rows((3, {"id_empresario": "late"})))
+            return super().append(table, rows, label)
+
+    landing, files_read = tmp_path / "landing", {}
+    landing.mkdir()
+    deliver("early.parquet", odd_rows())
+    warehouse = Watched(spark, empty, destination)
+    load = CampaignLoad(warehouse, spark.read.parquet(str(landing)))
+    load.run([Stage.QUARANTINE, Stage.CONTACTS, Stage.MEMBERSHIPS]).run()
+    assert bag(warehouse.read(tables.MEMBERSHIPS)) == bag([(1, "C", 1), (2, "A", 1), (3, "A", 1)])
+    assert bag(warehouse.read(tables.DETAILS).select("id_campania_eo")) == {(2,): 8, (3,): 8}
+    assert warehouse.read(tables.REJECTED_ROWS).count() == 3
+    assert "early.parquet" in files_read[tables.REJECTED_ROWS] & files_read[tables.DETAILS]
+
+
 def test_a_load_removes_no_stored_pair(spark, tmp_path, destination):
     source = write_tables(tmp_path, campanias_paises=[(1, 1), (1, 1)])
     assert bag(jobs.load_campaign_countries(spark, source, destination)) == bag([(1, 1)])

@@ -15,9 +15,9 @@ from dialbook.operators.filters import split_rejects
 from dialbook.operators.joins import attach, link_groups, lookup
 from dialbook.operators.ordering import SplitWindow, number_rows
 from dialbook.operators.similarity import similar_pairs
-from dialbook.operators.sizing import spread
+from dialbook.operators.sizing import in_parquet, spread
 from dialbook.scratch import materialize
-from tests.helpers import bag, frame, largest_task_share, records, session_settings
+from tests.helpers import bag, frame, largest_task_share, plan_of, records, session_settings
 
 
 @pytest.fixture
@@ -159,6 +159,32 @@ def test_spread_gives_a_larger_input_more_tasks_not_larger_ones(spark, megabytes
     assert largest_task_share(rows) * megabytes <= 16
 
 
+def test_spread_keeps_small_files_but_deals_out_a_large_one(spark, tmp_path):
+    def with_files(count, rows_each):
+        numbers = spark.range(count * rows_each, numPartitions=count).selectExpr("xxhash64(id) n")
+        numbers.write.parquet(str(tmp_path), mode="append")
+        return spark.read.parquet(str(tmp_path))
+
+    cores = spark.sparkContext.defaultParallelism
+    even = with_files(2 * cores, 20_000)
+    assert "Exchange" not in plan_of(spread(even, keep_files=True))
+    uneven = with_files(1, 100_000 * cores)
+    assert largest_task_share(spread(uneven, keep_files=True)) < 1.1 / cores
+
+
+def test_only_rows_straight_from_parquet_files_are_not_copied(spark, awkward, tmp_path):
+    files = spark.read.parquet(f"{awkward}/paises.parquet")
+    for rows in (files, files.unionByName(files)):
+        assert in_parquet(rows) is rows
+    files.write.json(f"{tmp_path}/json")
+    files.write.saveAsTable("countries_in_catalog", mode="overwrite")
+    others = (spark.read.json(f"{tmp_path}/json"), spark.table("countries_in_catalog"))
+    for rows in (files.where("id_pais > 1"), files.union(files.distinct()), *others):
+        copy = in_parquet(rows)
+        assert not set(copy.inputFiles()) & set(rows.inputFiles())
+        assert bag(copy) == bag(rows)
+
+
 def test_components_follow_long_chains_across_batches(spark, without_broadcasts):
     rng = random.Random(0)
     nodes = rng.sample(range(10**6), 700)
