load_campaign: count each stored table once for the account

Symptom: The account counted the stored memberships, details and campaign countries twice, for rows_before and again inside rows_after, in a separate aggregation per table.
Evidence: On 1 million input rows the account read 9,053,917 of the job's 21,394,097 rows; the job had 38 scans and 54 stages.
Fix: An appended table's rows_after is its stored count plus the count of what the load wrote, both still from storage, and all counts share one aggregation.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1092 -> 857 s, shuffle 4.65 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.42 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3332 -> 2867 s, shuffle 14.94 -> 14.92 GB, spill 0.00 -> 0.00 GB, read 23.03 -> 14.52 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 978 -> 695 s, shuffle 4.22 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.33 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 247 -> 247 MB.

@@ -1,9 +1,9 @@
 """Jobs that load the table of campaign file rows, whole or one target table at a time."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook import tables
@@ -15,30 +15,40 @@ from dialbook.plans.campaigns.members import COUNTRY_PAIR, first_time_members, n
 from dialbook.plans.campaigns.screening import Screening
 from dialbook.sources.warehouse import Warehouse
 
-_TARGETS = (tables.CONTACTS, tables.MEMBERSHIPS, tables.DETAILS, tables.CAMPAIGN_COUNTRIES)
+_APPENDED = (tables.MEMBERSHIPS, tables.DETAILS, tables.CAMPAIGN_COUNTRIES)
+_TARGETS = (tables.CONTACTS, *_APPENDED)
 
 
 def load_account(load: CampaignLoad) -> DataFrame:
-    """Each target table's rows before and after a finished load, counted from storage."""
+    """Each target table's rows before and after a finished load, counted from storage.
 
-    def account(table: str) -> DataFrame:
-        read = partial(load.warehouse.read, table)
-        frames = {"rows_before": read(before=load.load_id), "rows_after": read(after=load.load_id)}
-        added = F.col("rows_after") - F.col("rows_before")
-        overwritten = F.lit(0).cast("bigint")
+    An append leaves the stored rows as they are, so those are counted only once.
+    """
+    warehouse, label = load.warehouse, load.load_id
+    counts = count_rows(
+        **{f"{table}_before": warehouse.read(table, before=label) for table in _TARGETS},
+        **{f"{table}_added": warehouse.written(table, label) for table in _APPENDED},
+        contacts_after=warehouse.read(tables.CONTACTS, after=label),
+        keys=distinct_keys(load.written(Stage.MEMBERSHIPS), ["id_empresario"]),
+    )
+
+    def account(table: str) -> Column:
+        before = F.col(f"{table}_before")
         if table == tables.CONTACTS:
+            added = F.col("contacts_after") - before
             # Each loaded key either added a contact or overwrote one, so no join is needed.
-            frames["keys"] = distinct_keys(load.written(Stage.MEMBERSHIPS), ["id_empresario"])
             overwritten = F.col("keys") - added
-        return count_rows(**frames).select(
+        else:
+            added, overwritten = F.col(f"{table}_added"), F.lit(0).cast("bigint")
+        return F.struct(
             F.lit(table).alias("table_name"),
-            "rows_before",
+            before.alias("rows_before"),
             added.alias("rows_added"),
             overwritten.alias("rows_overwritten"),
-            "rows_after",
+            (before + added).alias("rows_after"),
         )
 
-    return reduce(DataFrame.union, map(account, _TARGETS))
+    return counts.select(F.inline(F.array(*map(account, _TARGETS))))
 
 
 def campaign_totals(memberships: DataFrame, details: DataFrame, countries: DataFrame) -> DataFrame:

@@ -152,6 +152,29 @@ def test_parquet_rows_are_loaded_in_place_and_without_a_late_file(
     assert "early.parquet" in files_read[tables.REJECTED_ROWS] & files_read[tables.DETAILS]
 
 
+def test_the_account_counts_each_stored_table_once(spark, tmp_path, destination):
+    source = write_tables(
+        tmp_path,
+        campaign_rows=odd_rows(),
+        empresarios=[("A",), ("Z",)],
+        campania_eos=[(1, None, 1)],
+        detalle_contactos=[("nota", None, 1)] * 2,
+    )
+    account = jobs.load_campaign(spark, source, destination, load_id="july")
+    expected = [
+        (tables.CONTACTS, 2, 1, 1, 3),
+        (tables.MEMBERSHIPS, 1, 3, 0, 4),
+        (tables.DETAILS, 2, 16, 0, 18),
+        (tables.CAMPAIGN_COUNTRIES, 0, 0, 0, 0),
+    ]
+    assert bag(account) == bag(expected)
+    later = frame(spark, SCHEMAS[tables.DETAILS], [("nota", "later", 1)])
+    Warehouse(spark, source, destination).append(tables.DETAILS, later)
+    assert bag(jobs.load_campaign(spark, source, destination, load_id="july")) == bag(expected)
+    # Four stored tables, four writes, and the loaded keys.
+    assert account._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 9
+
+
 def test_a_load_removes_no_stored_pair(spark, tmp_path, destination):
     source = write_tables(tmp_path, campanias_paises=[(1, 1), (1, 1)])
     assert bag(jobs.load_campaign_countries(spark, source, destination)) == bag([(1, 1)])
