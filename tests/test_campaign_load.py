@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialbook import jobs, scratch, tables
-from dialbook.plans.campaigns import sql
+from dialbook.plans.campaigns import members, sql
 from dialbook.plans.campaigns.dates import COMMON_DATE_LAYOUTS, best_layouts, layout_fits
 from dialbook.plans.campaigns.loader import CampaignLoad, LoadError, Stage
 from dialbook.plans.campaigns.screening import Screening
@@ -175,6 +175,16 @@ def test_the_account_counts_each_stored_table_once(spark, tmp_path, destination)
     assert account._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 9
 
 
+def test_details_read_the_rows_once_when_no_contact_is_crowded(spark):
+    columns = "id_campania_eo bigint, id_empresario string, file_id bigint"
+    memberships = frame(spark, columns, [(1, "A", 1), (2, "A", 1), (3, "A", 2), (4, None, 2)])
+    rows, reads = counting_reads(memberships.drop("id_campania_eo"))
+    loaded = rows.selectExpr("*", "map('nota', 'NaN') AS attributes", "1 AS attribute_count")
+    details = members.details_by_contact(loaded, memberships).drop("file_id")
+    assert bag(details) == {(1, "nota", None): 2, (2, "nota", None): 2, (3, "nota", None): 1}
+    assert reads.value == 4
+
+
 def test_a_load_removes_no_stored_pair(spark, tmp_path, destination):
     source = write_tables(tmp_path, campanias_paises=[(1, 1), (1, 1)])
     assert bag(jobs.load_campaign_countries(spark, source, destination)) == bag([(1, 1)])

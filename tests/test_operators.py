@@ -51,6 +51,14 @@ def test_link_groups_is_exact_and_spreads_a_large_group(spark, without_broadcast
     assert largest_task_share(linked) < 0.3
 
 
+def test_link_groups_finds_a_large_group_from_the_covering_side(spark, without_broadcasts):
+    right = spark.range(400).selectExpr("if(id < 300, 0, nullif(id % 30, 7)) AS key", "id AS b")
+    left = right.where("b % 3 > 0").withColumnRenamed("b", "a")
+    linked = link_groups(left, right, ["key"], tile_rows=25, right_covers_left=True)
+    assert bag(linked) == bag(left.join(right, "key"))
+    assert largest_task_share(linked) < 0.3
+
+
 def test_lookup_is_exact_and_keeps_rows_without_a_match(spark):
     rows = frame(spark, "name string", [("Perú",), ("Peru",), (None,), ("NA",)])
     table = frame(spark, "id bigint, n string", [(2, "Perú"), (1, "Perú"), (3, None), (4, "NA")])
