@@ -182,12 +182,11 @@ def test_spread_keeps_small_files_but_deals_out_a_large_one(spark, tmp_path):
 
 def test_only_rows_straight_from_parquet_files_are_not_copied(spark, awkward, tmp_path):
     files = spark.read.parquet(f"{awkward}/paises.parquet")
-    for rows in (files, files.unionByName(files)):
-        assert in_parquet(rows) is rows
+    assert in_parquet(files) is files
     files.write.json(f"{tmp_path}/json")
     files.write.saveAsTable("countries_in_catalog", mode="overwrite")
     others = (spark.read.json(f"{tmp_path}/json"), spark.table("countries_in_catalog"))
-    for rows in (files.where("id_pais > 1"), files.union(files.distinct()), *others):
+    for rows in (files.where("id_pais > 1"), files.union(files), files.distinct(), *others):
         copy = in_parquet(rows)
         assert not set(copy.inputFiles()) & set(rows.inputFiles())
         assert bag(copy) == bag(rows)
